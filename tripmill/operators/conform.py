@@ -14,7 +14,7 @@ class SchemaError(ValueError):
     """An upload's columns can't be brought to the target schema."""
 
 
-def conform(rows: DataFrame, target: StructType = SOURCE_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
+def conform(rows: DataFrame, target: StructType = SOURCE_SCHEMA, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Select and cast the target's columns, whatever their case or order, followed by the columns in ``keep``.
 
     A missing column is an error, and so is a value that doesn't fit its type, with or without ANSI mode.

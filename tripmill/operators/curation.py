@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import holds
+from tripmill.functions.numbers import holds, is_number
 from tripmill.functions.reshape import named
 from tripmill.functions.times import duration_seconds, stamp
 from tripmill.operators.ranks import approx_quantiles, exact_quantile, for_sketching
@@ -88,10 +88,13 @@ def kept_trips(trips: DataFrame, period: Period = PERIOD) -> DataFrame:
 
 
 def outlier_threshold(kept: DataFrame, rule: OutlierRule = OUTLIERS) -> DataFrame:
-    """One row with the ``threshold`` above which a total is an outlier; null if there is no total."""
+    """One row: the number of totals as ``amounts``, and the ``threshold`` above which one is an outlier, if any."""
     if rule.rank_error == 0:
-        return exact_quantile(kept, [], "total_amount", rule.quantile, "threshold")
-    return for_sketching(kept).agg(approx_quantiles("total_amount", rule.quantile, rule.rank_error).alias("threshold"))
+        return exact_quantile(kept, [], "total_amount", rule.quantile).toDF("amounts", "threshold")
+    return for_sketching(kept).agg(
+        F.count_if(is_number("total_amount")).alias("amounts"),
+        approx_quantiles("total_amount", rule.quantile, rule.rank_error).alias("threshold"),
+    )
 
 
 def to_silver(kept: DataFrame, threshold: Column | float | None, updated_at: datetime | None = None) -> DataFrame:
@@ -108,7 +111,7 @@ def to_silver(kept: DataFrame, threshold: Column | float | None, updated_at: dat
 def silver_rows(bronze: DataFrame, period: Period = PERIOD, outliers: OutlierRule = OUTLIERS) -> DataFrame:
     """All of Silver as one plan. The threshold is a subquery, so a reader that skips its flag never computes it."""
     kept = kept_trips(bronze, period)
-    return to_silver(kept, outlier_threshold(kept, outliers).scalar())
+    return to_silver(kept, outlier_threshold(kept, outliers).select("threshold").scalar())
 
 
 def curation_sql(source: str = "trips", period: Period = PERIOD) -> str:
@@ -131,3 +134,16 @@ kept AS (SELECT * FROM judged WHERE is_kept)"""
 
 
 CURATION_SQL = curation_sql()
+
+# Silver without the outlier flag, whose threshold is approximate, and without the run's time.
+SILVER_SQL = f"""
+WITH {CURATION_SQL}
+SELECT {", ".join(SILVER_TRIP_COLUMNS)},
+    passenger_count IS NOT NULL AS has_passenger_information,
+    (passenger_count > 0) IS TRUE AS has_valid_passenger_count,
+    total_amount < 0 AS has_negative_amount,
+    payment_type = 4 AS is_disputed_trip,
+    trip_distance > 0 AS has_valid_distance,
+    source_file, ingestion_timestamp
+FROM kept
+"""

@@ -62,14 +62,15 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return rows.where(is_number(column)).groupBy(*keys, column).agg(F.count("*").alias("copies"))
 
 
-def quantile_of_counts(counts: DataFrame, keys: Sequence[str], column: str, quantile: float, name: str) -> DataFrame:
-    """For each group of ``value_counts``, the value at ascending position ``ceil(quantile * n)``."""
+def quantile_of_counts(counts: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:
+    """For each group of ``value_counts`` its n ``records``, and as ``quantile`` the value at rank ceil(quantile * n)."""
     share = Fraction(quantile).limit_denominator(100_000)
     ranked = running_totals(counts, keys, column, magnitude_bucket(column), ["copies"])
     reached = F.col("running_copies") * share.denominator >= F.col("total_copies") * share.numerator
-    return ranked.where(reached).groupBy(*keys).agg(F.min(column).alias(name))
+    records = F.coalesce(F.max("total_copies"), F.lit(0)).alias("records")
+    return ranked.where(reached).groupBy(*keys).agg(records, F.min(column).alias("quantile"))
 
 
-def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile: float, name: str) -> DataFrame:
+def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:
     """Each group's exact quantile. Spark's ``percentile_disc`` would hold a group's values in one task's memory."""
-    return quantile_of_counts(value_counts(rows, keys, column), keys, column, quantile, name)
+    return quantile_of_counts(value_counts(rows, keys, column), keys, column, quantile)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.lakehouse import Lakehouse
 from tripmill.operators.curation import kept_trips, outlier_threshold, to_silver
@@ -20,7 +20,7 @@ class CurationReport:
     """A few rows of the written table, and its null, range, flag and retention figures by name."""
 
     outlier_threshold: float | None
-    preview: list[Row]
+    preview: DataFrame
     audit: dict
 
 
@@ -30,7 +30,7 @@ def curate(lake: Lakehouse) -> CurationReport:
     silver = lake.silver.read()
     audit = audits.full_audit(lake.bronze.read(), silver).first().asDict()
     log.info("Published %s with outlier threshold %s: %s", lake.silver.name, threshold, audit)
-    return CurationReport(threshold, audits.preview(silver).collect(), audit)
+    return CurationReport(threshold, audits.preview(silver), audit)
 
 
 def write_silver(lake: Lakehouse) -> float | None:

@@ -30,7 +30,7 @@ _SIZES = {
     "amount": "total_amount",
     "distance": "trip_distance",
     "duration": "trip_duration_minutes",
-    "speed": "60 * trip_distance / trip_duration_minutes",
+    "speed": "try_divide(60 * trip_distance, trip_duration_minutes)",
 }
 _CODES = ("VendorID", "RatecodeID", "payment_type", "store_and_fwd_flag")
 

@@ -48,9 +48,10 @@ def busiest_routes(kept: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("route_rank") <= top)
     )
     on_leaders = trips.join(leaders, keys, "semi")
-    medians = exact_quantile(on_leaders, keys, "trip_duration_minutes", 0.5, "median_duration_minutes")
+    medians = exact_quantile(on_leaders, keys, "trip_duration_minutes", 0.5)
+    median = F.col("quantile").alias("median_duration_minutes")
     return medians.join(leaders, keys).select(
-        "pickup_month", "route_rank", *ROUTE, "total_trips", "avg_total_amount", "median_duration_minutes"
+        "pickup_month", "route_rank", *ROUTE, "total_trips", "avg_total_amount", median
     )
 
 

@@ -53,16 +53,21 @@ class Period:
 
 @dataclass(frozen=True)
 class OutlierRule:
-    """Totals above this quantile of all kept totals are outliers. A ``rank_error`` of 0 asks for the exact one."""
+    """Totals above this quantile of all kept totals are outliers. A ``rank_error`` of 0 asks for the exact one.
+
+    A stream never has all totals, so it flags those above ``frozen_threshold`` instead.
+    """
 
     quantile: float = 0.995
     rank_error: float = 0.001
+    frozen_threshold: float = 100.0
 
     def __post_init__(self) -> None:
         if not (0 < self.quantile <= 1 and 0 <= self.rank_error < 1):
             raise ValueError(f"The quantile must lie in (0, 1] and the rank error in [0, 1), got {self}")
 
 
+YEARS = (2023,)
 PERIOD = Period(date(2023, 1, 1), date(2023, 6, 1))
 REPORT_MONTH = Period.month(2023, 5)
 OUTLIERS = OutlierRule()
@@ -84,6 +89,7 @@ class TableNames:
     verdicts: str = "monitoring.expectation_verdicts"
     quality_windows: str = "monitoring.quality_windows"
     late_trips: str = "monitoring.late_trips"
+    zones: str = "lookups.taxi_zones"
 
     def with_schema_suffix(self, suffix: str) -> TableNames:
         """The same tables in schemas of their own, such as ``bronze_dev.trips`` for the suffix ``dev``."""
@@ -102,7 +108,7 @@ class Settings:
     landing_path: str
     warehouse_path: str
     tables: TableNames = TableNames()
-    years: tuple[int, ...] = (2023,)
+    years: tuple[int, ...] = YEARS
     period: Period = PERIOD
     report_month: Period = REPORT_MONTH
     outliers: OutlierRule = OUTLIERS

@@ -119,8 +119,8 @@ def find_broken(files: DataFrame) -> DataFrame:
     for group in _groups(files.where(obvious.isNull())):
         try:
             if (column := uncastable_column(group.schema)) is not None:
-                rows = group.read().withColumn("reason", F.concat(F.lit("uncastable value in "), column))
-                findings.append(rows.select("source_file", "reason"))
+                reason = F.concat(F.lit("uncastable value in "), column).alias("reason")
+                findings.append(conform(group.read(), keep=["source_file", reason]).select("source_file", "reason"))
         except SchemaError as error:
             findings.append(group.files.select("source_file", F.lit(f"unusable schema: {error}").alias("reason")))
     reasons = reduce(DataFrame.unionByName, findings).where(F.col("reason").isNotNull())

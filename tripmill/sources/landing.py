@@ -28,9 +28,9 @@ class NoUploadsError(ValueError):
     """A job found nothing to load, which more often means a wrong path than a month without trips."""
 
 
-def list_uploads(spark: SparkSession, upload_path: str) -> DataFrame:
-    """The routed manifest of the ``.parquet`` names in the upload folder."""
-    return route(_list(spark, qualify(spark, upload_path), [""]).drop("folder"))
+def list_uploads(spark: SparkSession, upload_path: str, suffix: str = UPLOAD_SUFFIX) -> DataFrame:
+    """The routed manifest of the names in the upload folder that end in ``suffix``."""
+    return route(_list(spark, qualify(spark, upload_path), [""], suffix).drop("folder"))
 
 
 def route(files: DataFrame) -> DataFrame:
@@ -98,12 +98,12 @@ def list_landed(spark: SparkSession, landing_path: str, months: Collection[Month
     return with_period(files.withColumn("source_file", F.concat("folder", "file_name")).drop("folder"))
 
 
-def _list(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+def _list(spark: SparkSession, root: str, folders: Sequence[str], suffix: str = UPLOAD_SUFFIX) -> DataFrame:
     def list_folder(row: dict) -> Iterator[dict]:
         folder = f"{root}/{row['folder']}"
         for upload in storage.entries(folder.rstrip("/")):
             name, path = upload.base_name, folder + upload.base_name
-            if not name.endswith(UPLOAD_SUFFIX):
+            if not name.endswith(suffix):
                 continue
             if upload.is_file:
                 yield {"file_name": name, "path": path, "size_bytes": upload.size}

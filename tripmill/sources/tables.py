@@ -209,7 +209,8 @@ class Table:
         partition_by = [sql_name(column) for column in (*release.partition_by, _RELEASE)]
         if not shown:
             if schema := self.name.rpartition(".")[0]:
-                schema_folder = _sql_text(self.location.rpartition("/")[0])
+                # Dropping a schema deletes its folder, so that folder must not be the one above the data.
+                schema_folder = _sql_text(f"{self.location.rpartition('/')[0]}/_schema")
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {schema_folder}")
             columns = ", ".join(f"{sql_name(name)} {kind}" for name, kind in release.columns.items())
             self.spark.sql(

@@ -18,8 +18,6 @@ from tripmill.sources.datasets import literal_path
 from tripmill.sources.tables import clustered
 from tripmill.streaming.feeds import BACKLOG, Pace, drain, file_stream, keep_current, start, trip_feed
 
-FROZEN_THRESHOLD = 100.0
-
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_PATH = rf"/(year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*{re.escape(UPLOAD_SUFFIX)})(?:/([^/]+))?\z"
 
@@ -54,10 +52,9 @@ def follow_landing(lake: Lakehouse, pace: Pace = BACKLOG) -> StreamingQuery:
     return start(files, lake.bronze, load, pace)
 
 
-def curate_feed(
-    lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG, threshold: float = FROZEN_THRESHOLD
-) -> StreamingQuery:
-    """Append arriving trips to Silver. A stream has no last total, so the outlier threshold is a setting."""
+def curate_feed(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> StreamingQuery:
+    """Append arriving trips to Silver, however late they are, with the outlier threshold frozen as a setting."""
+    threshold = lake.settings.outliers.frozen_threshold
     curated = to_silver(kept_trips(trip_feed(lake.spark, feed_path, pace), lake.settings.period), threshold)
 
     def append(batch: DataFrame, note: dict) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.times import first_of_month
 from tripmill.lakehouse import Lakehouse
-from tripmill.operators.joins import join_on, might_match
+from tripmill.operators.joins import might_match
 from tripmill.schema import PICKUP, SOURCE_COLUMNS
 from tripmill.streaming.feeds import BACKLOG, Pace, drain, start, trip_feed
 
@@ -40,7 +40,8 @@ def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     touched = [row[0] for row in batch.select(_MONTH).distinct().select(month).collect()]
     record_hash = F.xxhash64(*SOURCE_COLUMNS)
     suspects = might_match(stored.where(month.isin(touched)), record_hash, batch.select(record_hash.alias("hash")))
-    return join_on(batch.distinct(), suspects.drop(_MONTH), SOURCE_COLUMNS, "anti")
+    record = F.struct(*SOURCE_COLUMNS)
+    return batch.distinct().join(suspects.select(record.alias("seen")), record == F.col("seen"), "anti")
 
 
 UNIQUE_RECORDS_SQL = f"SELECT DISTINCT {', '.join(SOURCE_COLUMNS)} FROM trips"
