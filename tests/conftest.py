@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -49,7 +51,8 @@ def data_dir(request) -> str:
 def lake(spark, tmp_path_factory) -> Lakehouse:
     """An empty lakehouse whose path has a space, a quote and a percent sign in it."""
     folder = tmp_path_factory.mktemp("lake")
-    return Lakehouse(spark, Settings.under(f"{folder}/fleet's 100%", tables=TableNames().with_schema_suffix(folder.name)))
+    tables = TableNames().with_schema_suffix(folder.name)
+    return Lakehouse(spark, Settings.under(f"{folder}/fleet's 100%", tables=tables))
 
 
 @pytest.fixture

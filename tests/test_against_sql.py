@@ -17,7 +17,7 @@ from tripmill.quality import (
     repeats,
     thresholds,
 )
-from tripmill.reports import dashboard, fleet_use, revenue, routes
+from tripmill.reports import dashboard, fleet_use, revenue, routes, settlement
 from tripmill.streaming import layers, monitors, resends
 
 STATEMENTS = {
@@ -35,6 +35,7 @@ STATEMENTS = {
     evidence.zero_distance_profile: evidence.ZERO_DISTANCE_SIGNS_SQL,
     evidence.anomaly_concentration: evidence.CONCENTRATION_SQL,
     policies.rule_impact: policies.REJECTIONS_BY_RULE_SQL,
+    policies.phantom_rule_sensitivity: policies.REMOVALS_BY_CUTOFF_SQL,
     policies.policy_comparison: policies.REMOVALS_BY_POLICY_SQL,
     policies.policy_metric_bias: policies.METRIC_BIAS_SQL,
     profiles.column_profile: profiles.NUMERIC_PROFILE_SQL,
@@ -56,6 +57,8 @@ STATEMENTS = {
     dashboard.trip_metrics_cube: dashboard.TRIP_CUBE_SQL,
     revenue.monthly_fleet_revenue: revenue.FLEET_REVENUE_SQL,
     revenue.monthly_amount_growth: revenue.COMPONENT_GROWTH_SQL,
+    settlement.monthly_amount_settlement: settlement.KNOWN_AFTER_SQL,
+    settlement.net_monthly_amount: settlement.NET_MEANS_SQL,
     fleet_use.weekday_hour_occupancy: fleet_use.WEEKLY_OCCUPANCY_SQL,
     fleet_use.peak_concurrent_trips: fleet_use.DAILY_PEAKS_SQL,
     routes.borough_flows: routes.BOROUGH_FLOWS_SQL,

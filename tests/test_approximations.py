@@ -110,8 +110,7 @@ def test_the_sample_does_not_depend_on_the_order_of_rows(spark):
 
 def test_copies_are_drawn_as_often_as_distinct_rows_are(spark):
     """In each of 200 strata, 100 of 300 rows are equal. Drawing 30 takes a hypergeometric number of them."""
-    position = F.floor(F.col("id") / 200)
-    rows = spark.range(60_000).select((F.col("id") % 200).alias("stratum"), F.greatest(position, F.lit(99)).alias("value"))
+    rows = spark.range(60_000).selectExpr("id % 200 AS stratum", "greatest(id DIV 200, 99) AS value")
     sample = stratified_sample(rows, "stratum", 30)
     strata = sample.groupBy("stratum").agg(F.count("*").alias("size"), F.count_if(F.col("value") == 99).alias("copies"))
     sizes, mean, deviation = strata.agg(F.collect_set("size"), F.avg("copies"), F.stddev("copies")).first()

@@ -22,7 +22,7 @@ def stocked(spark, tmp_path_factory, odd_dir) -> Lakehouse:
     lake = Lakehouse(spark, Settings.under(str(root), tables=TableNames().with_schema_suffix("stocked")))
     deliver(root / "uploads", "2023-01", odd_trips()[:60])
     run_all(lake)
-    lake.table(lake.settings.tables.zones).replace(spark.read.parquet(f"{odd_dir}/taxi_zones.parquet"))
+    tripmill(lake, "load-zones", f"{odd_dir}/taxi_zones.parquet")
     return lake
 
 
@@ -45,13 +45,13 @@ def test_the_check_exits_with_1_when_an_expectation_fails(stocked, tmp_path):
     assert (tripmill(stocked, "check"), tripmill(stocked, "check", "--expectations", lenient)) == (1, 0)
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in ("handled-files", "late-trips")])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in ("handled_files", "late_trips")])
 def test_each_report_runs_on_the_stored_tables(stocked, capsys, name):
     assert tripmill(stocked, "report", name) == 0
     assert capsys.readouterr().out.startswith("+-")
 
 
-@pytest.mark.parametrize("job", ["cube", "quarantine", "summarize", "refresh-outliers", "backfill"])
+@pytest.mark.parametrize("job", ["cube", "quarantine", "summarize", "refresh-outliers", "backfill", "verify"])
 def test_each_further_job_runs_on_the_stored_tables(spark, stocked, tmp_path, job):
     assert tripmill(stocked, job, "--output", tmp_path / "result") == 0
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
@@ -60,10 +60,10 @@ def test_each_further_job_runs_on_the_stored_tables(spark, stocked, tmp_path, jo
 def test_the_ledger_and_the_lateness_monitor_can_be_reported(lake, uploads, tmp_path, capsys):
     (uploads / "yellow_tripdata_2023-01.parquet").touch()
     tripmill(lake, "load-new")
-    tripmill(lake, "stream", "lateness", write(tmp_path / "feed.parquet", arrow([trip()])))
+    tripmill(lake, "stream", "late_trips", write(tmp_path / "feed.parquet", arrow([trip()])))
     capsys.readouterr()
-    tripmill(lake, "report", "handled-files")
-    tripmill(lake, "report", "late-trips")
+    tripmill(lake, "report", "handled_files")
+    tripmill(lake, "report", "late_trips")
     printed = capsys.readouterr().out
     assert "quarantined" in printed
     assert "2023-02-02 06:00:00" in printed

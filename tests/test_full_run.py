@@ -23,7 +23,10 @@ OPEN_COLUMNS = ["is_total_amount_outlier", "updated_at"]
 @pytest.fixture
 def delivered(lake, uploads) -> Lakehouse:
     deliver(uploads, "2023-01", [trip("2023-01-05 09:00", total_amount=10.0), trip("2023-01-05 09:00", 0)])
-    may = [trip("2023-05-02 07:10", passenger_count=3.0), trip("2023-05-02 07:20", passenger_count=None, total_amount=-20.0)]
+    may = [
+        trip("2023-05-02 07:10", passenger_count=3.0),
+        trip("2023-05-02 07:20", passenger_count=None, total_amount=-20.0),
+    ]
     deliver(uploads, "2023-05", [trip("2023-01-31 23:50"), *may], passenger_count=pa.int64())
     return lake
 
@@ -65,7 +68,7 @@ def test_curation_audits_the_table_that_it_wrote(delivered):
     report = curate(delivered)
     expected = {"bronze_count": 5, "removed_percentage": 20.0, "negative_amount_flagged": 1, "max_total_amount": 20.0}
     assert expected.items() <= report.audit.items()
-    assert (report.outlier_threshold, report.preview.count()) == (20.0, 4)
+    assert (report.outlier_threshold, len(report.preview)) == (20.0, 4)
     assert delivered.silver.published().partitions == {("2023-01-05",), ("2023-01-31",), ("2023-05-02",)}
 
 

@@ -11,8 +11,10 @@ from tripmill.operators.curation import silver_rows
 from tripmill.plans import increments
 from tripmill.plans.curate import write_silver
 from tripmill.plans.ingest import ingest
+from tripmill.plans.maintenance import compact
 from tripmill.plans.outlier_flags import refresh_outliers
 from tripmill.plans.publish import publish_monthly_amount
+from tripmill.quality.consistency import compare_layers
 from tripmill.sources.drifting import BrokenUploadError
 from tripmill.sources.landing import NoUploadsError
 from tripmill.sources.tables import Table
@@ -69,7 +71,8 @@ def test_a_revision_reaches_every_layer_even_across_a_stop(built, uploads):
     assert built.silver.read().count() == 5
     update = increments.update_silver(built)
 
-    assert list(map(str, update.touched_dates)) == ["2023-01-31", "2023-02-28", "2023-03-05", "2023-03-06", "2023-04-01"]
+    touched = ["2023-01-31", "2023-02-28", "2023-03-05", "2023-03-06", "2023-04-01"]
+    assert list(map(str, update.touched_dates)) == touched
     assert never_rewritten(built.silver) == {"2023-01-10"}
     assert_as_if_rebuilt(built)
     assert sorted(tuples(increments.merge_monthly_amount(built))) == [
@@ -133,3 +136,26 @@ def test_refreshing_outliers_rewrites_only_dates_whose_flags_change(built, uploa
     assert tuples(refresh.after.where(flag).select("total_amount")) == [(90.0,)]
     assert built.silver.changes_since(start).withdrawn == {("2023-04-02",)}
     assert_same_rows(refresh.after.drop(flag), refresh.before.drop(flag))
+
+
+def test_comparing_layers_finds_what_an_update_has_not_reached_yet(built, uploads):
+    def behind() -> set[tuple[str, int]]:
+        months = compare_layers(built).collect()
+        layers = ("silver", "gold")
+        return {(layer, row.pickup_month.month) for row in months for layer in layers if not row[f"{layer}_is_current"]}
+
+    assert behind() == set()
+    revised = [trip("2023-01-31 09:00"), trip("2023-03-05 08:00", total_amount=20.01), trip("2023-04-01 00:05")]
+    increments.reload_months(built, [deliver(uploads, "2023-03", revised)])
+    assert behind() == {("silver", 2), ("silver", 3), ("silver", 4)}
+    increments.update_silver(built)
+    assert behind() == {("gold", 2), ("gold", 3), ("gold", 4)}
+    increments.merge_monthly_amount(built)
+    assert behind() == set()
+
+
+def test_silver_stays_right_when_bronze_is_compacted_between_updates(built, uploads):
+    increments.add_uploads(built, [deliver(uploads, "2023-01_late", [trip("2023-01-10 09:00")])])
+    assert compact(built.bronze) == [("2023", "1")]
+    increments.update_silver(built)
+    assert_as_if_rebuilt(built)

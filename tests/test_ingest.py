@@ -53,7 +53,8 @@ def test_landing_routes_by_the_first_period_in_the_name(lake, uploads):
             assert report[name] == ("skipped", *[None] * 5)
             continue
         content, period = contents[name], (int(folder[5:9]), int(folder[-2:]))
-        assert report[name] == ("landed", *period, f"{folder}/{name}", len(content), hashlib.sha256(content).hexdigest())
+        digest = hashlib.sha256(content).hexdigest()
+        assert report[name] == ("landed", *period, f"{folder}/{name}", len(content), digest)
         assert Path(lake.settings.landing_path, folder, name).read_bytes() == content
     assert len(snapshot(lake.settings.landing_path)) == 4
     assert snapshot(uploads) == before

@@ -15,7 +15,8 @@ from tripmill.reports.zone_rank import rank_zones, zone_flow_rank
 
 
 def billed(data_dir: str) -> list[dict]:
-    return [row for row in kept_records(data_dir) if row["total_amount"] is not None and math.isfinite(row["total_amount"])]
+    kept = kept_records(data_dir)
+    return [row for row in kept if row["total_amount"] is not None and math.isfinite(row["total_amount"])]
 
 
 def route(row: dict) -> tuple:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import tuples
 from tests.trips import frame, kept_records, trip
 from tripmill import Period
 from tripmill.models import anomalies, demand, segments, trip_estimates
@@ -36,10 +37,27 @@ def test_passenger_estimates_beat_the_training_mean(spark, sample_dir, kept):
     assert ((result.role == "test") == (result.passenger_count > 0)).all()
     assert result.estimated_passengers.between(training.min(), training.max()).all()
     test = result[result.role == "test"]
-    error, baseline = (((test.passenger_count - guess) ** 2).mean() for guess in (test.estimated_passengers, training.mean()))
+    guesses = (test.estimated_passengers, training.mean())
+    error, baseline = (((test.passenger_count - guess) ** 2).mean() for guess in guesses)
     assert error <= 0.98 * baseline
 
 
+def test_completed_occupancy_fills_only_the_invalid_counts_of_the_report_month(spark):
+    counts = {"02-01 08": 2.0, "03-01 09": 2.0, "04-30 08": None, "05-01 08": 5.0, "05-02 08": 0.0, "05-03 09": None}
+    trips = frame(spark, [trip(f"2023-{time}:00", passenger_count=count) for time, count in counts.items()])
+    occupancy = trip_estimates.completed_occupancy(kept_trips(trips))
+    assert sorted(tuples(occupancy)) == [(8, 2, 1, 5.0, 3.5), (9, 1, 1, None, 2.0)]
+
+
+def test_completed_occupancy_covers_every_trip_of_the_report_month(spark, sample_dir, kept):
+    may = kept[kept[PICKUP] >= MAY]
+    result = pandas(trip_estimates.imputed_hourly_passengers(spark, sample_dir)).sort_values("pickup_hour")
+    counted = may[may.passenger_count > 0].groupby("pickup_hour").passenger_count.mean()
+    assert list(result.total_trips) == list(may.groupby("pickup_hour").size())
+    assert np.allclose(result.avg_counted_passengers, counted)
+    assert np.allclose(result.avg_passengers, counted, atol=0.1)
+
+
 def test_expected_amounts_beat_the_training_median(spark, sample_dir, kept):
     paid = kept[kept.total_amount > 0]
     result = pandas(trip_estimates.expected_amount_model(spark, sample_dir))
@@ -80,7 +98,8 @@ def test_estimates_without_training_trips_or_without_variety(spark):
     later = [trip("2023-05-02", passenger_count=2.0)]
     untrained, uniform = (kept_trips(frame(spark, rows)) for rows in (later, [trip(), trip(), *later]))
     assert [trip_estimates.estimate_passengers(each).first()[-1] for each in (untrained, uniform)] == [None, 1.0]
-    assert [trip_estimates.expect_amounts(each).first()[-2] for each in (untrained, uniform)] == [None, pytest.approx(20)]
+    amounts = [trip_estimates.expect_amounts(each).first().expected_amount for each in (untrained, uniform)]
+    assert amounts == [None, pytest.approx(20)]
     assert [trip_estimates.score_dispute_risk(each).first()[-1] for each in (untrained, uniform)] == [0.0, 0.0]
 
 
@@ -91,7 +110,8 @@ def test_the_forecast_beats_last_week_and_the_flat_mean(spark, sample_dir, kept)
     result = pandas(demand.hourly_trip_forecast(spark, sample_dir))
     places = list(zip(result.PULocationID, result.hour_start, strict=True))
 
-    assert sorted(places) == [(zone, hour) for zone in flat.index for hour in pd.date_range(start, periods=168, freq="h")]
+    hours = pd.date_range(start, periods=168, freq="h")
+    assert sorted(places) == [(zone, hour) for zone in flat.index for hour in hours]
     assert list(result.actual_trips) == [counts.get(place, 0) for place in places]
     assert 0.85 <= result.forecast_trips.sum() / result.actual_trips.sum() <= 1.15
     guesses = (result.forecast_trips, result.PULocationID.map(flat), [counts.get((z, h - week), 0) for z, h in places])
@@ -104,7 +124,8 @@ def test_the_forecast_repeats_a_steady_week_and_copes_with_a_short_history(spark
     trips = kept_trips(frame(spark, [*mondays, trip("2023-01-30 08:00", PULocationID=9), trip(PULocationID=None)]))
     steady = pandas(demand.forecast_week(trips, Period(date(2023, 1, 1), date(2023, 1, 29))))
     assert len(steady) == 168
-    assert steady[steady.forecast_trips > 0].values.tolist() == [[1, pd.Timestamp("2023-01-30 08:00"), 0, pytest.approx(3)]]
+    busy_hours = steady[steady.forecast_trips > 0].values.tolist()
+    assert busy_hours == [[1, pd.Timestamp("2023-01-30 08:00"), 0, pytest.approx(3)]]
     short = pandas(demand.forecast_week(trips, Period(date(2023, 1, 1), date(2023, 1, 3))))
     assert short.forecast_trips.sum(skipna=False) == pytest.approx(3)
 

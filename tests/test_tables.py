@@ -1,11 +1,14 @@
 from datetime import date
+from fnmatch import fnmatch
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
+from tests.trips import Stop, stopping_before_release
+from tripmill.plans.maintenance import compact, load_zones, unused_folders
 from tripmill.plans.publish import upsert
 from tripmill.sources.storage import Journal
 from tripmill.sources.tables import Table
@@ -117,6 +120,43 @@ def test_a_name_may_include_the_catalog(spark, lake):
     assert content(table) == {(MONDAY, 1)}
 
 
+def test_writing_leaves_the_settings_of_the_session_as_they_were(spark, table):
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_compacting_merges_only_scattered_partitions_and_changes_no_row(spark, table):
+    table.append(days(spark, (MONDAY, 1), (None, 4), (FRIDAY, 5)))
+    before = table.read().toArrow()
+    assert compact(table, max_writes=2) == []
+    assert set(compact(table)) == {("2023-01-02",), (None,)}
+    assert_same_rows(table.read(), before)
+    assert len(table.read().inputFiles()) == 4
+    assert (compact(table), table.properties()) == ([], {"origin": "first"})
+
+
+def test_a_table_without_partitions_can_be_compacted(spark, lake):
+    for trips in (1, 2):
+        lake.silver.append(days(spark, (MONDAY, trips)))
+    compact(lake.silver)
+    assert (content(lake.silver), len(lake.silver.read().inputFiles())) == ({(MONDAY, 1), (MONDAY, 2)}, 1)
+
+
+def test_unused_folders_are_those_of_replaced_rows_and_failed_writes(spark, table):
+    assert unused_folders(table) == []
+    table.replace_partitions(days(spark, (MONDAY, 10)), [(MONDAY,)])
+    with stopping_before_release(table), pytest.raises(Stop):
+        table.append(days(spark, (FRIDAY, 4)))
+    replaced, failed = (folder.removeprefix(f"{table.location}/") for folder in unused_folders(table))
+    assert fnmatch(replaced, "write-1-*/day=2023-01-02")
+    assert fnmatch(failed, "write-3-????????")
+
+
+def test_a_zone_lookup_with_a_repeated_id_is_refused(spark, lake):
+    zones = spark.createDataFrame([(7, "Harbour"), (7, "Hills")], "location_id bigint, borough string")
+    with pytest.raises(ValueError, match="zone 7 more than once"):
+        load_zones(lake, zones)
+
+
 def test_a_second_writer_of_the_same_release_is_noticed(tmp_path):
     journal = Journal(str(tmp_path))
     journal.append({"writer": "first"})

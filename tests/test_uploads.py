@@ -69,11 +69,11 @@ def expected_verdicts(files: dict[str, bytes]) -> set[tuple]:
 
 
 def expected_drift(files: dict[str, bytes]) -> set[tuple]:
+    def typed(leaf: pq.ColumnSchema) -> tuple[str, str]:
+        return leaf.path.split(".")[0].lower(), "GROUP" if "." in leaf.path else leaf.physical_type
+
     footers = [found for name, content in files.items() if name.endswith(".parquet") and (found := footer(content))]
-    layouts = [
-        {(leaf.path.split(".")[0].lower(), "GROUP" if "." in leaf.path else leaf.physical_type) for leaf in found.schema}
-        for found in footers
-    ]
+    layouts = [set(map(typed, found.schema)) for found in footers]
     counts = Counter(entry for layout in layouts for entry in layout)
     types = Counter(name for name, _ in counts)
     return {

@@ -135,7 +135,8 @@ def write_data_dir(folder: Path, rows: list[dict]) -> str:
     write(folder / "trips.parquet", arrow(rows), row_group_size=400)
     write(folder / "tripdata_2023_03.parquet", upload(rows[25:], PULocationID=pa.int32()))
     write(folder / "tripdata_2023_03_revised.parquet", upload(rows[:-25], payment_type=pa.int32()))
-    zones = {"location_id": [1, 2, 3, 4], "borough": ["Harbour", "Harbour", "harbour ", None], "zone_name": list("abcd")}
+    boroughs = ["Harbour", "Harbour", "harbour ", None]
+    zones = {"location_id": [1, 2, 3, 4], "borough": boroughs, "zone_name": list("abcd")}
     write(folder / "taxi_zones.parquet", pa.table(zones))
     return str(folder)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.lakehouse import Lakehouse
 from tripmill.menu import FEED_STREAMS, REPORTS, Inputs
-from tripmill.plans import increments
+from tripmill.plans import increments, maintenance
 from tripmill.plans.curate import curate
 from tripmill.plans.full_run import run_all
 from tripmill.plans.ingest import ingest
@@ -19,12 +19,14 @@ from tripmill.plans.new_files import load_new_files
 from tripmill.plans.outlier_flags import refresh_outliers
 from tripmill.plans.publish import publish
 from tripmill.quality import thresholds
+from tripmill.quality.consistency import compare_layers
 from tripmill.quality.expectations import EXPECTATIONS, Expectation, check_expectations
 from tripmill.quality.quarantine import quarantine
 from tripmill.quality.repeats import issue_difference
 from tripmill.reports.dashboard import publish_cube
-from tripmill.session import start_session
+from tripmill.session import materialize, start_session
 from tripmill.settings import OUTLIERS, PERIOD, REPORT_MONTH, YEARS, OutlierRule, Period, Settings, TableNames
+from tripmill.sources.datasets import literal_path
 from tripmill.streaming import layers
 from tripmill.streaming.feeds import Pace
 
@@ -44,7 +46,7 @@ def _ingest(lake: Lakehouse, args: Namespace) -> None:
 def _curate(lake: Lakehouse, args: Namespace) -> None:
     """Replace Silver from Bronze, and audit it."""
     report = curate(lake)
-    _show(report.preview, args)
+    _show(lake.spark.createDataFrame(report.preview, lake.silver.read().schema), args)
     print(json.dumps({"outlier_threshold": report.outlier_threshold, **report.audit}, indent=2, default=str))
 
 
@@ -95,7 +97,8 @@ def _refresh_outliers(lake: Lakehouse, args: Namespace) -> None:
 def _summarize(lake: Lakehouse, args: Namespace) -> None:
     """Store monthly summaries of the totals, and show the threshold as months accumulate."""
     months = args.months and [month for period in args.months for month in period.months]
-    _show(thresholds.running_thresholds(thresholds.summarize_months(lake, months), lake.settings.outliers.quantile), args)
+    summaries = thresholds.summarize_months(lake, months)
+    _show(thresholds.running_thresholds(summaries, lake.settings.outliers.quantile), args)
 
 
 def _cube(lake: Lakehouse, args: Namespace) -> None:
@@ -115,9 +118,30 @@ def _check(lake: Lakehouse, args: Namespace) -> int:
     return 0 if outcome.passed else 1
 
 
+def _verify(lake: Lakehouse, args: Namespace) -> int:
+    """Check month by month that Silver follows from Bronze, and Gold from Silver."""
+    months = materialize(compare_layers(lake))
+    _show(months.orderBy("pickup_month"), args)
+    return 0 if months.where("NOT (silver_is_current AND gold_is_current)").isEmpty() else 1
+
+
+def _compact(lake: Lakehouse, args: Namespace) -> None:
+    """Merge the small files that many writes have left in a table, and print the folders that it no longer uses."""
+    table = lake.table(getattr(lake.settings.tables, args.role))
+    maintenance.compact(table, args.max_writes)
+    for folder in maintenance.unused_folders(table):
+        print(folder)
+
+
+def _load_zones(lake: Lakehouse, args: Namespace) -> None:
+    """Replace the zone lookup."""
+    _show(maintenance.load_zones(lake, lake.spark.read.parquet(literal_path(args.path))), args)
+
+
 def _diff(lake: Lakehouse, args: Namespace) -> None:
     """Show the records that a revised upload withdraws and adds."""
-    _show(issue_difference(lake.spark.read.parquet(args.old), lake.spark.read.parquet(args.new)), args)
+    old, new = (lake.spark.read.parquet(literal_path(path)) for path in (args.old, args.new))
+    _show(issue_difference(old, new), args)
 
 
 def _report(lake: Lakehouse, args: Namespace) -> None:
@@ -181,7 +205,7 @@ def _shared_options() -> ArgumentParser:
     option("--report-month", type=Period.parse, default=REPORT_MONTH, metavar="YYYY-MM", help="of the hourly metric")
     option("--outlier-quantile", type=float, default=OUTLIERS.quantile, help="default: %(default)s")
     option("--rank-error", type=float, default=OUTLIERS.rank_error, help="0 is exact (default: %(default)s)")
-    option("--frozen-threshold", type=float, default=OUTLIERS.frozen_threshold, help="for streams (default: %(default)s)")
+    option("--frozen-threshold", type=float, default=OUTLIERS.frozen_threshold, help="streams flag totals above it")
     option("--rows", type=int, default=50, help="how many rows of the result to print (default: %(default)s)")
     option("--output", help="write the whole result as Parquet to this new folder instead of printing it")
     return shared
@@ -212,6 +236,11 @@ def _parser() -> ArgumentParser:
     command("check", _check).add_argument(
         "--expectations", type=_expectations_file, default=EXPECTATIONS, metavar="FILE", help="a JSON list of your own"
     )
+    command("verify", _verify)
+    compact = command("compact", _compact)
+    compact.add_argument("role", choices=asdict(TableNames()), metavar="ROLE", help=", ".join(asdict(TableNames())))
+    compact.add_argument("--max-writes", type=int, default=1, help="leave partitions of no more writes as they are")
+    command("load-zones", _load_zones).add_argument("path", help="Parquet with location_id and borough")
     diff = command("diff", _diff)
     diff.add_argument("old", help="path of the first issue")
     diff.add_argument("new", help="path of the revised issue")

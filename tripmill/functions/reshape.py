@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+def labelled_rows(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """An array with one struct for each key of ``rows``: the key under ``label``, then the key's columns.
 
     The columns may be aggregates, so one pass over a table can compute every row of a report; ``inline`` unpacks them.

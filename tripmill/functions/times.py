@@ -25,23 +25,33 @@ def duration_seconds() -> Column:
     return epoch_seconds(DROPOFF) - epoch_seconds(PICKUP)
 
 
-def first_of_month(column: str) -> Column:
-    """The first day of the month of a date or time."""
-    return F.trunc(F.col(column).cast("date"), "month")
+def date_of(time: str) -> Column:
+    """The date of a time. Nearly every job takes it of every trip, and dividing is far cheaper than a cast.
 
+    Before 1970 whole seconds are cut upwards, which could cross midnight, so such times are cast after all.
+    """
+    wall_clock = F.col(time).cast("timestamp_ntz")
+    seconds = epoch_seconds(wall_clock)
+    divided = F.date_from_unix_date((seconds / SECONDS_PER_DAY).cast("int"))
+    return F.when(seconds > 0, divided).otherwise(wall_clock.cast("date"))
 
-def pickup_month(column: str = "pickup_date") -> Column:
-    """The first midnight of the month, under the name that monthly reports use."""
-    return first_of_month(column).cast("timestamp_ntz").alias("pickup_month")
+
+def first_of_month(day: Column | str) -> Column:
+    return F.trunc(day, "month")
+
+
+def pickup_month(day: Column | str = "pickup_date") -> Column:
+    """The first midnight of a date's month, under the name that monthly reports use."""
+    return first_of_month(day).cast("timestamp_ntz").alias("pickup_month")
 
 
 def month_after(column: str) -> Column:
     return F.col(column) + F.make_ym_interval(months=F.lit(1))
 
 
-def iso_weekday(column: str) -> Column:
+def iso_weekday(day: str) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return F.weekday(F.col(column).cast("date")) + 1
+    return F.weekday(day) + 1
 
 
 def stamp(run_time: datetime | None = None) -> Column:

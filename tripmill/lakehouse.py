@@ -63,3 +63,7 @@ class Lakehouse:
     @property
     def hourly_passengers(self) -> Table:
         return self.table(self.settings.tables.hourly_passengers)
+
+    @property
+    def zones(self) -> Table:
+        return self.table(self.settings.tables.zones)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +23,7 @@ from tripmill.quality import (
     thresholds,
     uploads,
 )
-from tripmill.reports import clipped_mean, dashboard, fleet_use, revenue, route_mix, routes, zone_rank
+from tripmill.reports import clipped_mean, dashboard, fleet_use, revenue, route_mix, routes, settlement, zone_rank
 from tripmill.settings import Period
 from tripmill.sources import landing
 from tripmill.sources.manifests import spread
@@ -41,6 +40,10 @@ class Inputs:
     def period(self) -> Period:
         return self.lake.settings.period
 
+    @property
+    def report_month(self) -> Period:
+        return self.lake.settings.report_month
+
     @property
     def uploads(self) -> DataFrame:
         files = landing.list_uploads(self.lake.spark, self.lake.settings.upload_path, suffix="")
@@ -59,71 +62,81 @@ class Inputs:
     def silver(self) -> DataFrame:
         return self.lake.silver.read()
 
-    @property
-    def zones(self) -> DataFrame:
-        return self.lake.table(self.lake.settings.tables.zones).read()
-
 
+# A report has the name of the function that runs it on a data folder.
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
-    "monthly-amount": lambda on: publish.mean_amount_by_month(on.lake),
-    "hourly-passengers": lambda on: publish.mean_passengers_by_hour(on.lake),
-    "hourly-extremes": lambda on: dashboard.occupancy_extremes(on.lake.hourly_passengers.read()),
-    "dashboard": lambda on: dashboard.series(on.lake.monthly_amount.read(), on.lake.hourly_passengers.read()),
-    "last-run": lambda on: full_run.run_summary(on.lake),
-    "handled-files": lambda on: new_files.handled_files(on.lake),
-    "upload-verdicts": lambda on: uploads.upload_verdicts(on.uploads),
-    "schema-drift": lambda on: uploads.type_drift(on.uploads),
-    "preview": lambda on: audits.preview(on.silver),
-    "audit": lambda on: audits.full_audit(on.bronze, on.silver),
-    "missing-count-sources": lambda on: evidence.missing_count_sources(on.bronze),
-    "missing-count-quantiles": lambda on: evidence.missing_count_quantiles(on.bronze),
-    "negative-examples": lambda on: evidence.negative_examples(on.bronze),
-    "negatives-by-payment": lambda on: evidence.negatives_by_payment(on.bronze),
-    "zero-distance": lambda on: evidence.zero_distance_signs(on.bronze),
-    "anomaly-concentration": lambda on: evidence.concentration(on.bronze),
-    "rule-impact": lambda on: policies.rejections_by_rule(on.bronze, removal_rules(on.period)),
-    "policy-removals": lambda on: policies.removals_by_policy(on.bronze, policies.cleaning_policies(on.period)),
-    "policy-bias": lambda on: policies.metric_bias(on.silver),
-    "column-profile": lambda on: profiles.numeric_profile(on.bronze),
-    "cardinalities": lambda on: profiles.cardinalities(on.bronze),
-    "segment-quantiles": lambda on: profiles.segment_quantiles(on.kept),
-    "recurring-totals": lambda on: profiles.recurring_totals(on.silver),
-    "threshold": lambda on: outlier_threshold(on.silver, on.lake.settings.outliers),
-    "zone-outliers": lambda on: thresholds.zone_outliers(on.kept, on.lake.settings.outliers.quantile),
-    "sample": lambda on: hand_review.sample_by_anomaly(on.bronze),
-    "suggested-rules": lambda on: suggestions.suggest_rules(on.kept),
-    "file-traces": lambda on: lineage.trace_files(on.bronze, on.period),
-    "months-late": lambda on: lineage.months_late(on.bronze),
-    "repeated-records": lambda on: repeats.repeated_records(on.bronze),
-    "reversals": lambda on: billing.match_reversals(on.bronze),
-    "billing-gaps": lambda on: billing.billing_gaps(on.bronze),
-    "daily-alerts": lambda on: monitoring.daily_alerts(on.bronze, on.period),
-    "silences": lambda on: monitoring.silences(on.bronze, on.period),
-    "distribution-drift": lambda on: monitoring.distribution_drift(on.silver),
-    "late-trips": lambda on: monitors.late_trips_by_load(on.lake),
-    "daily-series": lambda on: dashboard.daily_series(on.silver, on.period),
-    "fleet-revenue": lambda on: revenue.fleet_revenue(on.silver),
-    "amount-growth": lambda on: revenue.component_growth(on.kept),
-    "clipped-means": lambda on: clipped_mean.clipped_means(on.silver),
-    "mix-adjusted-means": lambda on: route_mix.mix_adjusted_means(on.kept, on.period),
-    "weekly-occupancy": lambda on: fleet_use.weekly_occupancy(on.silver),
-    "daily-peaks": lambda on: fleet_use.daily_peaks(on.silver, on.period),
-    "borough-flows": lambda on: routes.flows_between_boroughs(on.kept, on.zones),
-    "busiest-routes": lambda on: routes.busiest_routes(on.kept),
-    "zone-rank": lambda on: zone_rank.rank_zones(on.kept),
-    "passenger-estimates": lambda on: trip_estimates.estimate_passengers(on.kept, on.lake.settings.report_month.start),
-    "expected-amounts": lambda on: trip_estimates.expect_amounts(on.kept, on.lake.settings.report_month.start),
-    "dispute-risk": lambda on: trip_estimates.score_dispute_risk(on.kept, on.lake.settings.report_month.start),
-    "forecast": lambda on: demand.forecast_week(on.kept, Period(on.period.start, on.period.end - timedelta(weeks=1))),
-    "segments": lambda on: segments.find_segments(on.silver),
-    "anomaly-scores": lambda on: anomalies.score_trips(on.kept),
+    # The business questions and the dashboard
+    "answer_monthly_amount": lambda on: publish.mean_amount_by_month(on.lake),
+    "answer_hourly_passengers": lambda on: publish.mean_passengers_by_hour(on.lake),
+    "hourly_extremes": lambda on: dashboard.occupancy_extremes(on.lake.hourly_passengers.read()),
+    "dashboard_series": lambda on: dashboard.series(on.lake.monthly_amount.read(), on.lake.hourly_passengers.read()),
+    "daily_rolling_metrics": lambda on: dashboard.daily_series(on.silver, on.period),
+    # Uploads, runs and the audit of Silver
+    "validate_uploads": lambda on: uploads.upload_verdicts(on.uploads),
+    "schema_drift_report": lambda on: uploads.type_drift(on.uploads),
+    "last_run": lambda on: full_run.run_summary(on.lake),
+    "handled_files": lambda on: new_files.handled_files(on.lake),
+    "silver_preview": lambda on: audits.preview(on.silver),
+    "silver_null_audit": lambda on: on.silver.agg(*audits.null_counts()),
+    "silver_range_audit": lambda on: on.silver.agg(*audits.ranges()),
+    "silver_flag_audit": lambda on: on.silver.agg(*audits.flag_counts()),
+    "retention_report": lambda on: audits.retention_between(on.bronze, on.silver),
+    # The evidence for the rules
+    "null_passenger_breakdown": lambda on: evidence.missing_count_sources(on.bronze),
+    "null_passenger_quantiles": lambda on: evidence.missing_count_quantiles(on.bronze),
+    "negative_amount_samples": lambda on: evidence.negative_examples(on.bronze),
+    "negative_amount_breakdown": lambda on: evidence.negatives_by_payment(on.bronze),
+    "zero_distance_profile": lambda on: evidence.zero_distance_signs(on.bronze),
+    "anomaly_concentration": lambda on: evidence.concentration(on.bronze),
+    "rule_impact": lambda on: policies.rejections_by_rule(on.bronze, removal_rules(on.period)),
+    "phantom_rule_sensitivity": lambda on: policies.removals_by_cutoff(on.bronze, on.period),
+    "policy_comparison": lambda on: policies.removals_by_policy(on.bronze, policies.cleaning_policies(on.period)),
+    "policy_metric_bias": lambda on: policies.metric_bias(on.silver),
+    "column_profile": lambda on: profiles.numeric_profile(on.bronze),
+    "approx_column_cardinality": lambda on: profiles.cardinalities(on.bronze),
+    "approx_segment_quantiles": lambda on: profiles.segment_quantiles(on.kept),
+    "frequent_amounts": lambda on: profiles.recurring_totals(on.silver),
+    "amount_threshold": lambda on: outlier_threshold(on.silver, on.lake.settings.outliers),
+    "zone_amount_outliers": lambda on: thresholds.zone_outliers(on.kept, on.lake.settings.outliers.quantile),
+    "stratified_review_sample": lambda on: hand_review.sample_by_anomaly(on.bronze),
+    "suggest_quality_rules": lambda on: suggestions.suggest_rules(on.kept),
+    # Reconciliation and monitoring
+    "source_file_reconciliation": lambda on: lineage.trace_files(on.bronze, on.period),
+    "file_month_mismatch": lambda on: lineage.months_late(on.bronze),
+    "duplicate_trips": lambda on: repeats.repeated_records(on.bronze),
+    "reversal_matching": lambda on: billing.match_reversals(on.bronze),
+    "fare_reconciliation": lambda on: billing.billing_gaps(on.bronze),
+    "daily_quality_alerts": lambda on: monitoring.daily_alerts(on.bronze, on.period),
+    "vendor_feed_gaps": lambda on: monitoring.silences(on.bronze, on.period),
+    "monthly_distribution_drift": lambda on: monitoring.distribution_drift(on.silver),
+    "late_trips": lambda on: monitors.late_trips_by_load(on.lake),
+    # Business reports
+    "monthly_fleet_revenue": lambda on: revenue.fleet_revenue(on.silver),
+    "monthly_amount_growth": lambda on: revenue.component_growth(on.kept),
+    "monthly_amount_settlement": lambda on: settlement.as_known_after(on.silver),
+    "net_monthly_amount": lambda on: settlement.net_means(on.bronze, on.period),
+    "clipped_monthly_amount": lambda on: clipped_mean.clipped_means(on.silver),
+    "mix_adjusted_monthly_amount": lambda on: route_mix.mix_adjusted_means(on.kept, on.period),
+    "weekday_hour_occupancy": lambda on: fleet_use.weekly_occupancy(on.silver),
+    "peak_concurrent_trips": lambda on: fleet_use.daily_peaks(on.silver, on.period),
+    "borough_flows": lambda on: routes.flows_between_boroughs(on.kept, on.lake.zones.read()),
+    "top_routes_by_month": lambda on: routes.busiest_routes(on.kept),
+    "zone_flow_rank": lambda on: zone_rank.rank_zones(on.kept),
+    # Models
+    "impute_passenger_count": lambda on: trip_estimates.estimate_passengers(on.kept, on.report_month.start),
+    "imputed_hourly_passengers": lambda on: trip_estimates.completed_occupancy(on.kept, on.report_month),
+    "expected_amount_model": lambda on: trip_estimates.expect_amounts(on.kept, on.report_month.start),
+    "dispute_risk_model": lambda on: trip_estimates.score_dispute_risk(on.kept, on.report_month.start),
+    "hourly_trip_forecast": lambda on: demand.forecast_last_week(on.kept, on.period),
+    "trip_segments": lambda on: segments.find_segments(on.silver),
+    "trip_anomaly_scores": lambda on: anomalies.score_trips(on.kept),
 }
 
 FEED_STREAMS = {
-    "silver": layers.curate_feed,
-    "monthly-amount": layers.maintain_monthly_amount,
-    "hourly-passengers": layers.maintain_hourly_passengers,
-    "quality": monitors.watch_quality,
-    "lateness": monitors.watch_lateness,
-    "unique-trips": resends.drop_resends,
+    "curate_silver": layers.curate_feed,
+    "monthly_amount": layers.maintain_monthly_amount,
+    "hourly_passengers": layers.maintain_hourly_passengers,
+    "quality_windows": monitors.watch_quality,
+    "late_trips": monitors.watch_lateness,
+    "drop_resent_trips": resends.drop_resends,
 }

@@ -6,72 +6,61 @@ the same circumstances. The score adds the surprises up (after Goldstein and Den
 One pass counts and a second scores; the trips themselves are not shuffled.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds
-from tripmill.functions.times import iso_weekday
-from tripmill.models.additive import size_class
+from tripmill.models.features import Feature, code, crossed, dollar_class, size_class, time_of_day, weekday, zone
 from tripmill.operators.curation import kept_trips
-from tripmill.operators.joins import broadcast_if_small, with_totals
 from tripmill.quality.billing import charge_gap
 from tripmill.quality.evidence import anomalies
 from tripmill.schema import JOURNEY, MEASURES
+from tripmill.session import materialize
 from tripmill.sources.datasets import read_trips
 
+# For each aspect the traits that are judged, and the traits that make up the circumstances.
+ASPECTS = {
+    "time_of_day": (["hour"], ["weekday"]),
+    "destination": (["destination"], ["origin"]),
+    "distance": (["distance"], ["origin", "destination"]),
+    "duration": (["duration"], ["distance"]),
+    "fare": (["fare"], ["distance", "rate"]),
+    "tip": (["tip"], ["fare", "payment"]),
+    "billing_gap": (["gap"], ["vendor"]),
+    "size": (["distance", "total"], []),
+}
 
-class Aspect(NamedTuple):
-    """Something about a trip, and the circumstances under which it is compared with other trips."""
-
-    value: Column
-    given: tuple[Column | str, ...]
-
-
-def trip_aspects() -> dict[str, Aspect]:
-    distance = size_class("trip_distance", 0.1, 500, step=1.5).value
-    duration = size_class("trip_duration_minutes", 0.5, 1500, step=1.5).value
-    return {
-        "time_of_day": Aspect(F.col("pickup_hour"), (iso_weekday("pickup_date"),)),
-        "destination": Aspect(F.col("DOLocationID"), ("PULocationID",)),
-        "distance": Aspect(distance, ("PULocationID", "DOLocationID")),
-        "duration": Aspect(duration, (distance,)),
-        "fare": Aspect(_dollar_class(F.col("fare_amount")), (distance, "RatecodeID")),
-        "tip": Aspect(_dollar_class(F.col("tip_amount")), (_dollar_class(F.col("fare_amount")), "payment_type")),
-        "billing_gap": Aspect(_dollar_class(charge_gap()), ("VendorID",)),
-        "size": Aspect(F.struct(distance, _dollar_class(F.col("total_amount"))), ()),
-    }
+_MAX_TASKS = 1 << 20
 
 
 def score_trips(kept: DataFrame) -> DataFrame:
     """Every trip with its ``anomaly_score``, its most surprising aspect, and whether a known anomaly covers it."""
-    aspects = trip_aspects()
-    keys = {
-        f"{name}_{part}": _key(name, *columns)
-        for name, aspect in aspects.items()
-        for part, columns in (("context", aspect.given), ("cell", (*aspect.given, aspect.value)))
-    }
-    keyed = kept.withColumns(keys)
-    places = F.array(*(F.struct(*(F.col(f"{name}_{p}").alias(p) for p in ("context", "cell"))) for name in aspects))
-    counts = keyed.select(F.inline(places)).groupBy("context", "cell").count()
-    surprises = broadcast_if_small(
-        with_totals(counts, ["context"], commonest=F.max("count")).select(
-            "context", "cell", F.log(F.col("commonest") / F.col("count"))
-        )
-    )
-    for name in aspects:
-        place = [f"{name}_context", f"{name}_cell"]
-        keyed = keyed.join(surprises.toDF(*place, f"{name}_surprise"), place, "left")
+    traits = _traits()
+
+    def combined(names: list[str]) -> Feature:
+        return crossed(*(Feature(F.col(name), traits[name].levels) for name in names))
 
-    parts = [F.col(f"{name}_surprise") for name in aspects]
-    largest = F.greatest(*parts)
-    return keyed.select(
+    scored = kept.withColumns({name: trait.value for name, trait in traits.items()}).select(
         *JOURNEY,
         *MEASURES,
-        sum(parts).alias("anomaly_score"),
-        F.coalesce(*(F.when(part == largest, name) for name, part in zip(aspects, parts, strict=True))).alias("oddest_aspect"),
         holds(F.greatest(*anomalies().values())).alias("has_known_anomaly"),
+        *(combined(given + judged).value.alias(f"{name}_cell") for name, (judged, given) in ASPECTS.items()),
+    )
+    surprises = _surprises(scored, [combined(judged).levels for judged, _ in ASPECTS.values()])
+    # Classing and looking up would make one generated method, too long for the JVM to compile. This parts the two.
+    scored = scored.coalesce(_MAX_TASKS)
+    for number, name in enumerate(ASPECTS):
+        # The traits' levels bound each histogram: the largest, distance by route, has under two million cells.
+        histogram = surprises.where(F.col("aspect") == number).select("cell", "surprise").toDF(f"{name}_cell", name)
+        scored = scored.join(F.broadcast(histogram), f"{name}_cell", "left")
+
+    oddest = F.coalesce(*(F.when(F.col(name) == F.col("largest"), name) for name in ASPECTS))
+    return scored.withColumn("largest", F.greatest(*ASPECTS)).select(
+        *JOURNEY,
+        *MEASURES,
+        sum(map(F.col, ASPECTS)).alias("anomaly_score"),
+        oddest.alias("oddest_aspect"),
+        "has_known_anomaly",
     )
 
 
@@ -80,11 +69,27 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_trips(kept_trips(read_trips(spark, data_dir)))
 
 
-def _dollar_class(amount: Column) -> Column:
-    """Signed classes about 40% wide, with 0 for anything under a few cents."""
-    return F.signum(amount) * F.floor(3 * F.log1p(F.abs(amount)) + 0.9)
+def _traits() -> dict[str, Feature]:
+    return {
+        "hour": time_of_day(),
+        "weekday": weekday(),
+        "origin": zone("PULocationID"),
+        "destination": zone("DOLocationID"),
+        "distance": size_class("trip_distance", 0.1, 500, step=1.5),
+        "duration": size_class("trip_duration_minutes", 0.5, 1500, step=1.5),
+        "vendor": code("VendorID"),
+        "rate": code("RatecodeID"),
+        "payment": code("payment_type"),
+        "fare": dollar_class(F.col("fare_amount")),
+        "tip": dollar_class(F.col("tip_amount")),
+        "total": dollar_class(F.col("total_amount")),
+        "gap": dollar_class(charge_gap()),
+    }
 
 
-def _key(aspect: str, *columns: Column | str) -> Column:
-    """Spark's hashes skip nulls, so null marks keep (1, null) and (null, 1) apart."""
-    return F.xxhash64(F.lit(aspect), *columns, *map(F.isnull, columns))
+def _surprises(placed: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``surprise`` of each aspect's occupied cells. Runs of ``width`` cells share their circumstances."""
+    cells = F.posexplode(F.array(*(f"{name}_cell" for name in ASPECTS))).alias("aspect", "cell")
+    circumstances = Window.partitionBy("aspect", F.floor(F.col("cell") / F.lit(widths)[F.col("aspect")]))
+    surprise = F.log(F.max("count").over(circumstances) / F.col("count"))
+    return materialize(placed.select(cells).groupBy("aspect", "cell").count().withColumn("surprise", surprise))

@@ -4,7 +4,7 @@ The forecast is the fleet's weekly rhythm times the zone's share of it. Two corr
 and its recent level, each as far as the zone has the trips to show them.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,11 @@ def forecast_week(kept: DataFrame, history: Period) -> DataFrame:
     )
 
 
-def hourly_trip_forecast(spark: SparkSession, data_dir: str, start: date = PERIOD.end - timedelta(weeks=1)) -> DataFrame:
-    """Forecast the period's last week from the trips before it."""
-    return forecast_week(kept_trips(read_trips(spark, data_dir)), Period(PERIOD.start, start))
+def forecast_last_week(kept: DataFrame, period: Period = PERIOD) -> DataFrame:
+    """Forecast the period's last week from the trips before it, so that forecast and outcome can be compared."""
+    return forecast_week(kept, Period(period.start, period.end - timedelta(weeks=1)))
+
+
+def hourly_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's expected and actual pickups in every hour of the period's last week."""
+    return forecast_last_week(kept_trips(read_trips(spark, data_dir)))

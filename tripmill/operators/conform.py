@@ -58,9 +58,10 @@ def _cast_fails(stored: StructField, wanted: StructField) -> Column:
 
 
 def _strict_cast(stored: StructField, wanted: StructField) -> Column:
-    value = F.col(stored.name)
+    kind = wanted.dataType.simpleString()
     if _always_casts(stored.dataType, wanted.dataType):
-        return value.cast(wanted.dataType).alias(wanted.name)
-    complaint = F.concat(F.lit(f"{wanted.name} must be {wanted.dataType.simpleString()}, not "), value.cast("string"))
-    checked = F.when(_cast_fails(stored, wanted), F.raise_error(complaint)).otherwise(value.try_cast(wanted.dataType))
+        return F.expr(f"CAST(`{stored.name}` AS {kind}) AS `{wanted.name}`")
+    value = F.col(stored.name)
+    complaint = F.concat(F.lit(f"{wanted.name} must be {kind}, not "), value.cast("string"))
+    checked = F.when(_cast_fails(stored, wanted), F.raise_error(complaint)).otherwise(value.try_cast(kind))
     return checked.alias(wanted.name)

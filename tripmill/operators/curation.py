@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds, is_number
 from tripmill.functions.reshape import named
-from tripmill.functions.times import duration_seconds, stamp
+from tripmill.functions.times import date_of, duration_seconds, stamp
 from tripmill.operators.ranks import approx_quantiles, exact_quantile, for_sketching
 from tripmill.schema import DISPUTE, DROPOFF, PICKUP
 from tripmill.settings import OUTLIERS, PERIOD, OutlierRule, Period
 
+PHANTOM_SECONDS = 60
+
 # What Silver shows of a trip, ahead of its flags and lineage. Consumers depend on the first five.
 SILVER_TRIP_COLUMNS = (
     "VendorID",
@@ -34,7 +36,7 @@ SILVER_TRIP_COLUMNS = (
 )
 
 
-def removal_rules(period: Period = PERIOD) -> dict[str, Column]:
+def removal_rules(period: Period = PERIOD, phantom_seconds: int = PHANTOM_SECONDS) -> dict[str, Column]:
     """What a trip must meet to be kept, by rule name. The filter and every report on it use this one definition.
 
     A ``phantom`` is a record of under a minute in which the cab is not known to have moved.
@@ -42,7 +44,7 @@ def removal_rules(period: Period = PERIOD) -> dict[str, Column]:
     return {
         "period": period.contains(PICKUP),
         "duration": duration_seconds() > 0,
-        "phantom": (duration_seconds() >= 60) | (F.col("trip_distance") != 0),
+        "phantom": (duration_seconds() >= phantom_seconds) | (F.col("trip_distance") != 0),
     }
 
 
@@ -75,7 +77,7 @@ def is_kept(period: Period = PERIOD) -> Column:
 def with_trip_times(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
-            "pickup_date": F.col(PICKUP).cast("date"),
+            "pickup_date": date_of(PICKUP),
             "pickup_hour": F.hour(PICKUP),
             "trip_duration_minutes": duration_seconds() / 60,
         }

@@ -10,8 +10,9 @@ from tripmill.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A key filter has at most this many 64-bit words, however many keys go into it.
-KEY_FILTER_WORDS = 1 << 22
+# A key filter has at most this many 64-bit words. With the most keys it still drops about half of the other rows.
+MAX_FILTER_WORDS = 1 << 22
+MAX_FILTER_KEYS = 32 * MAX_FILTER_WORDS
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,15 +39,18 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
     return join_on(stored, stored.groupBy(*keys).agg(*named(totals)), keys)
 
 
-def might_match(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) -> DataFrame:
+def might_match(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame, expected_keys: int) -> DataFrame:
     """Drop, without a shuffle, most rows whose 64-bit key hash is not in the one column of ``wanted_hashes``.
 
-    The hashes are folded into a Bloom filter of fixed size. No matching row is ever lost, and the exact join or
-    grouping that follows removes the false hits. Past about a hundred million keys the filter lets everything pass.
+    The hashes are folded into a Bloom filter whose size is set beforehand, so a wrong ``expected_keys`` costs only
+    time. No matching row is ever lost, and the exact join or grouping that follows removes the false hits. With too
+    many keys for a filter to help, all rows pass and the hashes are not computed at all.
     """
+    if expected_keys > MAX_FILTER_KEYS:
+        return rows
 
     def word(value: Column) -> Column:
-        return F.pmod(value, F.lit(KEY_FILTER_WORDS))
+        return F.pmod(value, F.lit(min(expected_keys + 1, MAX_FILTER_WORDS)))
 
     def bits(value: Column) -> Column:
         first, second, third = (
@@ -60,3 +64,10 @@ def might_match(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) ->
     row = F.col("key_hash")
     hit = (word(row) == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits(row)) == bits(row))
     return rows.withColumn("key_hash", key_hash).join(F.broadcast(words), hit, "semi").drop("key_hash")
+
+
+def might_recur(rows: DataFrame, keys: Sequence[Column | str], expected_share: float = 0.02) -> DataFrame:
+    """Drop most rows whose keys no other row has. Only hashes are shuffled, so this pays where few keys recur."""
+    key_hash = F.xxhash64(*keys)
+    recurring = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
+    return might_match(rows, key_hash, recurring, round(rows.count() * expected_share))

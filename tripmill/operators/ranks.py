@@ -63,7 +63,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 
 def quantile_of_counts(counts: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:
-    """For each group of ``value_counts`` its n ``records``, and as ``quantile`` the value at rank ceil(quantile * n)."""
+    """For each group of ``value_counts`` its n ``records`` and its ``quantile``, at rank ceil(quantile * n)."""
     share = Fraction(quantile).limit_denominator(100_000)
     ranked = running_totals(counts, keys, column, magnitude_bucket(column), ["copies"])
     reached = F.col("running_copies") * share.denominator >= F.col("total_copies") * share.numerator

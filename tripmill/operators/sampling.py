@@ -1,40 +1,73 @@
-"""Repeatable random samples of rows that have no key."""
+"""Repeatable random samples of rows that have no key.
+
+``rand`` depends on the order of the rows, and a hash of their content would take all copies of a record or none.
+Instead each stratum is thought of as lined up by hash, with copies side by side, and random places in that line are
+drawn. The line is never sorted: one pass counts the rows in each of its stretches, and a second fetches only the
+stretches that hold a drawn place.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, join_on
+from tripmill.operators.ranks import running_totals
+from tripmill.session import materialize
+
+_STRETCHES = 1 << 15
 
 
-def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, stratum: str, size: int, seed: int = 0, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Draw ``size`` rows without replacement from each stratum, or all of a smaller one.
 
-    Every row gets an exponentially distributed waiting time, and the shortest waits win. The times come from the
-    row's content and the seed, so neither order, partitioning nor retried tasks change the sample. Equal rows are
-    separate candidates: their shortest waits are generated one after the other, so a record with a billion copies
-    costs no more than one with ``size``. Only fingerprints are shuffled; a second scan fetches the winners.
+    Equal rows are separate candidates, and neither order, partitioning nor retried tasks change the sample. The first
+    pass reads only the ``spread_by`` columns, which should tell most rows apart; by default it reads all.
     """
-    columns = rows.columns
-    # Spark's hashes skip nulls, so (1, null) and (null, 1) need the null marks to differ.
-    content = [*columns, *map(F.isnull, columns)]
-    halves = {f"fingerprint_{half}": F.xxhash64(F.lit(seed), F.lit(half), *content) for half in (0, 1)}
-    marked = rows.withColumns(halves)
-
-    def add_wait(waits: Column, drawn: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(*halves, drawn), 11) + 1) / float(2**53)
-        latest = F.coalesce(F.try_element_at(waits, F.lit(-1)), F.lit(0.0))
-        return F.array_append(waits, latest - F.log(uniform) / (F.col("count") - drawn))
-
-    draws = F.sequence(F.lit(0), F.least("count", F.lit(size)).cast("int") - 1)
-    waits = F.aggregate(draws, F.array().cast("array<double>"), add_wait)
-    winners = (
-        marked.groupBy(stratum, *halves)
-        .count()
-        .select(stratum, *halves, F.explode(waits).alias("wait"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(stratum).orderBy("wait", *halves)))
-        .where(F.col("rank") <= size)
-        .groupBy(*halves)
-        .agg(F.count("*").cast("int").alias("times_drawn"))
+    placed = rows.withColumn("stretch", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(_STRETCHES)))
+    drawn = broadcast_if_small(_drawn_stretches(placed.groupBy(stratum, "stretch").count(), stratum, size, seed))
+    records = (
+        join_on(placed, drawn, [stratum, "stretch"])
+        .groupBy(*placed.columns, "offsets")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("order", F.struct(F.hash(*rows.columns).alias("content_hash"), *rows.columns))
+    )
+    part_of_stretch = F.shiftright("order.content_hash", 26)
+    lined_up = running_totals(records, [stratum, "stretch"], "order", part_of_stretch, ["copies"])
+    end = F.col("running_copies")
+    hits = F.filter("offsets", lambda offset: (offset >= end - F.col("copies")) & (offset < end))
+    return lined_up.withColumn("offset", F.explode(hits)).select(*rows.columns)
+
+
+def _drawn_stretches(counts: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
+    """The stretches that hold drawn places, with the ``offsets`` of those places from the stretch's start."""
+    counts = materialize(counts)
+    so_far = Window.partitionBy(stratum).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum("count").over(so_far.orderBy("stretch")) - F.col("count")
+    starts = counts.select(stratum, start.alias("place"), F.struct("stretch", start.alias("start")).alias("within"))
+    places = (
+        counts.groupBy(stratum)
+        .agg(F.sum("count").alias("length"))
+        .select(stratum, F.explode(_distinct_places(F.col("length"), size, stratum, seed)).alias("place"))
     )
-    drawn_records = marked.join(broadcast_if_small(winners), list(halves)).distinct()
-    return drawn_records.withColumn("copy", F.explode(F.sequence(F.lit(1), "times_drawn"))).select(*columns)
+    latest_start = F.last("within", ignorenulls=True).over(so_far.orderBy("place", F.isnull("within")))
+    return (
+        starts.unionByName(places, allowMissingColumns=True)
+        .select(stratum, "place", F.isnull("within").alias("is_drawn"), latest_start.alias("within"))
+        .where("is_drawn")
+        .groupBy(stratum, "within.stretch")
+        .agg(F.collect_list(F.col("place") - F.col("within.start")).alias("offsets"))
+    )
+
+
+def _distinct_places(length: Column, size: int, stratum: str, seed: int) -> Column:
+    """Up to ``size`` different numbers below ``length``, each set as likely as any other (Bentley and Floyd, 1987)."""
+
+    def draw(drawn: Column, highest: Column) -> Column:
+        place = F.pmod(F.xxhash64(F.lit(seed), stratum, highest), highest + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, place), highest).otherwise(place))
+
+    steps = F.sequence(F.greatest(length - size, F.lit(0)), length - 1)
+    return F.aggregate(steps, F.array().cast("array<bigint>"), draw)

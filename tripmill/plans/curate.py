@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripmill.lakehouse import Lakehouse
 from tripmill.operators.curation import kept_trips, outlier_threshold, to_silver
@@ -20,7 +20,7 @@ class CurationReport:
     """A few rows of the written table, and its null, range, flag and retention figures by name."""
 
     outlier_threshold: float | None
-    preview: DataFrame
+    preview: list[Row]
     audit: dict
 
 
@@ -30,15 +30,18 @@ def curate(lake: Lakehouse) -> CurationReport:
     silver = lake.silver.read()
     audit = audits.full_audit(lake.bronze.read(), silver).first().asDict()
     log.info("Published %s with outlier threshold %s: %s", lake.silver.name, threshold, audit)
-    return CurationReport(threshold, audits.preview(silver), audit)
+    return CurationReport(threshold, audits.preview(silver).collect(), audit)
 
 
 def write_silver(lake: Lakehouse) -> float | None:
-    """Replace Silver with the kept, flagged trips of Bronze, and return the outlier threshold that it uses."""
+    """Replace Silver with the kept, flagged trips of Bronze, and return the outlier threshold that it uses.
+
+    One pass finds the threshold and a second writes. The flags are added after the shuffle, which keeps it narrow.
+    """
     kept = kept_trips(lake.bronze.read(), lake.settings.period)
     threshold = outlier_threshold(kept, lake.settings.outliers).first().threshold
     lake.silver.replace(
-        clustered(to_silver(kept, threshold), SILVER_PARTITIONS),
+        to_silver(clustered(kept, SILVER_PARTITIONS), threshold),
         SILVER_PARTITIONS,
         silver_origin(lake) | {"outlier_threshold": threshold},
     )

@@ -61,12 +61,18 @@ def upsert(
 
 def mean_amount_by_month(lake: Lakehouse) -> DataFrame:
     """What does a trip bring in, on average, in each month?"""
-    return _ask(lake.monthly_amount, "SELECT * EXCEPT (updated_at) FROM IDENTIFIER(:table) ORDER BY pickup_month")
+    return _ask(
+        lake.monthly_amount,
+        "SELECT pickup_month, avg_total_amount, total_trips FROM IDENTIFIER(:table) ORDER BY pickup_month",
+    )
 
 
 def mean_passengers_by_hour(lake: Lakehouse) -> DataFrame:
     """How many passengers ride in a cab, on average, at each hour of the day in the report month?"""
-    return _ask(lake.hourly_passengers, "SELECT * EXCEPT (updated_at) FROM IDENTIFIER(:table) ORDER BY pickup_hour")
+    return _ask(
+        lake.hourly_passengers,
+        "SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM IDENTIFIER(:table) ORDER BY pickup_hour",
+    )
 
 
 def both_answers(lake: Lakehouse) -> DataFrame:

@@ -57,6 +57,12 @@ def retention(bronze_count: Column, silver_count: Column) -> list[Column]:
     )
 
 
+def retention_between(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """How many of a stored Bronze table's trips a stored Silver table holds."""
+    counted = silver.agg(F.count("*").alias("rows"))
+    return counted.select(*retention(bronze.agg(F.count("*")).scalar(), F.col("rows")))
+
+
 def full_audit(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """All the audits as one row, from a single pass over Silver and a count of Bronze."""
     figures = silver.agg(*null_counts(), *ranges(), *flag_counts())

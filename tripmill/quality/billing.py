@@ -23,8 +23,9 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     billed = trips.select(*JOURNEY, F.abs(total).alias("amount"), total)
     key_hash = F.xxhash64(*JOURNEY, "amount")
+    reversals = billed.where(total < 0).select(key_hash.alias("hash"))
     return (
-        might_match(billed, key_hash, billed.where(total < 0).select(key_hash.alias("hash")))
+        might_match(billed, key_hash, reversals, reversals.count())
         .groupBy(*JOURNEY, "amount")
         .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"))
         .where(F.col("reversals") > 0)

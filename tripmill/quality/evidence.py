@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import is_number
 from tripmill.functions.reshape import labelled_rows
 from tripmill.functions.times import duration_seconds
-from tripmill.operators.curation import CURATION_SQL, with_trip_times
+from tripmill.operators.curation import CURATION_SQL, PHANTOM_SECONDS, with_trip_times
 from tripmill.operators.joins import with_totals
 from tripmill.operators.ranks import approx_quantiles, for_sketching
 from tripmill.schema import MEASURES, PAYMENT_LABELS
@@ -48,7 +48,8 @@ def measure_quantiles(trips: DataFrame, keys: Sequence[str], percents: Sequence[
 
 def missing_count_sources(trips: DataFrame) -> DataFrame:
     """Which payment types and vendors the trips without a passenger count come from."""
-    return with_totals(breakdown(trips, "null_passengers", "payment_type", "VendorID"), [], all_records=F.sum("records"))
+    counts = breakdown(trips, "null_passengers", "payment_type", "VendorID")
+    return with_totals(counts, [], all_records=F.sum("records"))
 
 
 def missing_count_quantiles(trips: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def negatives_by_payment(trips: DataFrame, labels: Mapping[int, str] = PAYMENT_L
 
 def zero_distance_signs(trips: DataFrame) -> DataFrame:
     """How many trips without distance still lasted a minute or more, or were paid for."""
-    lasted = (duration_seconds() >= 60).alias("has_real_duration")
+    lasted = (duration_seconds() >= PHANTOM_SECONDS).alias("has_real_duration")
     return breakdown(trips, "zero_distance", lasted, (F.col("total_amount") > 0).alias("has_payment"))
 
 
@@ -92,7 +93,8 @@ def concentration(trips: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> D
         .agg(F.count("*").alias("records"), affected.alias("affected"))
         .select("attribute", "attribute_value", "records", F.inline("affected"))
     )
-    totalled = with_totals(counts, ["anomaly", "attribute"], all_affected=F.sum("affected"), all_records=F.sum("records"))
+    totals = {"all_affected": F.sum("affected"), "all_records": F.sum("records")}
+    totalled = with_totals(counts, ["anomaly", "attribute"], **totals)
     overall_share = F.col("all_affected") / F.col("all_records")
     return totalled.where(F.col("affected") > 0).select(
         "anomaly",

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.sampling import stratified_sample
 from tripmill.quality.evidence import anomalies
+from tripmill.schema import PICKUP
 from tripmill.sources.datasets import read_trips
 
 
 def sample_by_anomaly(trips: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Equally many trips of each kind of anomaly and of ordinary ones. A trip counts under its gravest anomaly."""
     stratum = F.coalesce(*(F.when(applies, name) for name, applies in anomalies().items()), F.lit("ordinary"))
-    return stratified_sample(trips.select(stratum.alias("stratum"), "*"), "stratum", size, seed)
+    marked = trips.select(stratum.alias("stratum"), "*")
+    return stratified_sample(marked, "stratum", size, seed, spread_by=[PICKUP, "trip_distance", "total_amount"])
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

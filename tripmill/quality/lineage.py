@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.lineage import file_month, file_year
-from tripmill.functions.times import pickup_month
+from tripmill.functions.times import date_of, first_of_month, pickup_month
 from tripmill.operators.curation import CURATION_SQL, is_kept
 from tripmill.schema import PICKUP
 from tripmill.settings import PERIOD, Period
@@ -13,7 +13,7 @@ from tripmill.sources.datasets import read_trips
 
 def trace_files(trips: DataFrame, period: Period = PERIOD) -> DataFrame:
     """For each file its rows in Bronze and in Silver, and the pickup dates that it feeds."""
-    kept_date = F.when(is_kept(period), F.col(PICKUP).cast("date")).alias("kept_date")
+    kept_date = F.when(is_kept(period), date_of(PICKUP)).alias("kept_date")
     kept_rows = F.when(F.col("kept_date").isNotNull(), F.col("count")).otherwise(0)
     return (
         trips.groupBy("source_file", kept_date)
@@ -34,14 +34,13 @@ def trace_files(trips: DataFrame, period: Period = PERIOD) -> DataFrame:
 
 def months_late(trips: DataFrame) -> DataFrame:
     """Trips by the month of their file and of their pickup. Bronze is laid out by the first, Gold by the second."""
-    lateness = 12 * (F.col("file_year") - F.year("pickup_day")) + F.col("file_month") - F.month("pickup_day")
+    lateness = 12 * (F.col("file_year") - F.year("happened")) + F.col("file_month") - F.month("happened")
     return (
-        trips.groupBy("source_file", pickup_month(PICKUP))
+        trips.groupBy("source_file", first_of_month(date_of(PICKUP)).alias("happened"))
         .count()
-        .groupBy(file_year().alias("file_year"), file_month().alias("file_month"), "pickup_month")
+        .groupBy(file_year().alias("file_year"), file_month().alias("file_month"), "happened")
         .agg(F.sum("count").alias("records"))
-        .withColumn("pickup_day", F.col("pickup_month").cast("date"))
-        .select("file_year", "file_month", "pickup_month", lateness.alias("months_late"), "records")
+        .select("file_year", "file_month", pickup_month("happened"), lateness.alias("months_late"), "records")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.reshape import labelled_rows
-from tripmill.functions.times import epoch_seconds, from_epoch_seconds, month_after, pickup_month
+from tripmill.functions.times import date_of, epoch_seconds, from_epoch_seconds, month_after, pickup_month
 from tripmill.operators.curation import CURATION_SQL, is_kept, kept_trips
 from tripmill.operators.ranks import magnitude_bucket, running_totals, value_counts
 from tripmill.quality.evidence import anomalies
@@ -25,7 +25,7 @@ def daily_alerts(trips: DataFrame, period: Period = PERIOD, baseline_days: int =
     affected = labelled_rows("indicator", {name: {"affected": F.count_if(c)} for name, c in indicators(period).items()})
     daily = (
         trips.where(period.contains(PICKUP))
-        .groupBy(F.col(PICKUP).cast("date").alias("pickup_date"))
+        .groupBy(date_of(PICKUP).alias("pickup_date"))
         .agg(F.count("*").alias("records"), affected.alias("rows"))
         .select("pickup_date", "records", F.inline("rows"))
     )

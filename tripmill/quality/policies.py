@@ -1,6 +1,6 @@
 """What the removal rules cost, and what stricter ones would: in trips lost and in bias on the monthly metric."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tripmill.operators.curation import CURATION_SQL, all_of, is_kept, kept_trip
 from tripmill.settings import PERIOD, Period
 from tripmill.sources.datasets import read_trips
 
+PHANTOM_CUTOFFS = (1, 10, 30, 60, 120, 300, 600)
+
 
 def blanket_filters() -> dict[str, Column]:
     """The tempting filters that would remove every doubtful trip instead of flagging it."""
@@ -66,6 +68,28 @@ def metric_bias(kept: DataFrame) -> DataFrame:
     return kept.groupBy(pickup_month()).agg(rows.alias("rows")).select("pickup_month", F.inline("rows"))
 
 
+def removals_by_cutoff(
+    trips: DataFrame, period: Period = PERIOD, cutoffs: Sequence[int] = PHANTOM_CUTOFFS
+) -> DataFrame:
+    """What the phantom rule would remove if it drew its line at other durations, and the mean total of the rest.
+
+    Only trips that pass the other rules count. The line is too high where it starts to take mostly paid trips.
+    """
+    total, rules = F.col("total_amount"), removal_rules(period)
+
+    def figures(seconds: int) -> dict[str, Column]:
+        stays = holds(removal_rules(period, seconds)["phantom"])
+        return {
+            "removed_records": F.count_if(~stays),
+            "removed_paid_records": F.count_if(~stays & (total > 0)),
+            "kept_records": F.count_if(stays),
+            "avg_total_amount": F.avg(F.when(stays, total)),
+        }
+
+    rows = labelled_rows("cutoff_seconds", {seconds: figures(seconds) for seconds in cutoffs})
+    return trips.where(rules["period"] & rules["duration"]).agg(rows.alias("rows")).select(F.inline("rows"))
+
+
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each removal rule rejects, and those that it alone rejects."""
     return rejections_by_rule(read_trips(spark, data_dir), removal_rules())
@@ -81,6 +105,11 @@ def policy_metric_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_bias(kept_trips(read_trips(spark, data_dir)))
 
 
+def phantom_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much depends on calling a trip without distance a phantom at under one minute, rather than more or less."""
+    return removals_by_cutoff(read_trips(spark, data_dir))
+
+
 REJECTIONS_BY_RULE_SQL = f"""
 WITH {CURATION_SQL}
 SELECT 'period' AS rule, count(*) AS rejected_rows, count(*) FILTER (has_duration AND no_phantom) AS only_this_rule
@@ -119,3 +148,14 @@ SELECT pickup_month, policy, count(*) FILTER (chosen) AS total_trips,
     avg_total_amount / nullif(avg(total_amount), 0) AS bias_ratio
 FROM choices GROUP BY pickup_month, policy
 """
+
+REMOVALS_BY_CUTOFF_SQL = f"""
+WITH {CURATION_SQL},
+cutoffs AS (SELECT unnest({list(PHANTOM_CUTOFFS)}) AS cutoff_seconds),
+tried AS (SELECT *, unnest({list(PHANTOM_CUTOFFS)}) AS cutoff_seconds FROM judged WHERE in_period AND has_duration),
+verdicts AS (SELECT *, seconds < cutoff_seconds AND coalesce(trip_distance, 0) = 0 AS goes FROM tried)
+SELECT cutoff_seconds, count(*) FILTER (goes) AS removed_records,
+    count(*) FILTER (goes AND total_amount > 0) AS removed_paid_records,
+    count(*) FILTER (NOT goes) AS kept_records, avg(total_amount) FILTER (NOT goes) AS avg_total_amount
+FROM cutoffs LEFT JOIN verdicts USING (cutoff_seconds) GROUP BY cutoff_seconds
+"""

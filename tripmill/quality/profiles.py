@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from tripmill.functions.numbers import number_or_null
 from tripmill.functions.reshape import labelled_rows
-from tripmill.functions.times import first_of_month, pickup_month
+from tripmill.functions.times import date_of, first_of_month, pickup_month
 from tripmill.operators.curation import CURATION_SQL, kept_trips
 from tripmill.operators.joins import with_totals
 from tripmill.operators.ranks import for_sketching, value_counts
@@ -43,15 +43,16 @@ def cardinalities(trips: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
 
     A jump reveals a new code, and a drop a field that has collapsed. The overall figure merges the monthly sketches.
     """
-
-    def summary(column: str) -> dict[str, Column]:
-        fingerprint = F.when(F.isnotnull(column), F.xxhash64(column))
-        return {"filled": F.count(column), "sketch": F.hll_sketch_agg(fingerprint, _HLL_REGISTER_BITS)}
-
+    month = first_of_month(date_of("ingestion_timestamp")).alias("loaded")
+    fingerprints = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in columns]
+    summaries = {
+        column: {"filled": F.count(column), "sketch": F.hll_sketch_agg(column, _HLL_REGISTER_BITS)}
+        for column in columns
+    }
     monthly = (
-        for_sketching(trips)
-        .groupBy(first_of_month("ingestion_timestamp").alias("loaded"))
-        .agg(labelled_rows("column_name", {column: summary(column) for column in columns}).alias("columns"))
+        for_sketching(trips.select(month, *fingerprints))
+        .groupBy("loaded")
+        .agg(labelled_rows("column_name", summaries).alias("columns"))
         .select(F.substring(F.col("loaded").cast("string"), 1, 7).alias("loaded"), F.inline("columns"))
     )
     return (

@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.conform import conform
-from tripmill.operators.joins import might_match
-from tripmill.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from tripmill.operators.joins import might_recur
+from tripmill.schema import JOURNEY, SOURCE_COLUMNS, SOURCE_SCHEMA
 from tripmill.sources.datasets import read_table, read_trips
 
 
 def repeated_records(trips: DataFrame) -> DataFrame:
     """Each record that was delivered more than once, with its copies, files and first and last load.
 
-    Repeats are rare, so a first pass shuffles only hashes, and the wide rows follow only where a hash recurs.
+    Repeats are rare, so whole rows are shuffled only where a journey recurs with the same total.
     """
-    record_hash = F.xxhash64(*SOURCE_COLUMNS)
-    recurring = trips.groupBy(record_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
     return (
-        might_match(trips, record_hash, recurring)
+        might_recur(trips, [*JOURNEY, "total_amount"])
         .groupBy(*SOURCE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),

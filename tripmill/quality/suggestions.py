@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds, is_finite
+from tripmill.functions.times import date_of
 from tripmill.operators.curation import kept_trips
 from tripmill.operators.joins import with_totals
 from tripmill.operators.ranks import approx_quantiles, for_sketching
@@ -36,7 +37,6 @@ _CODES = ("VendorID", "RatecodeID", "payment_type", "store_and_fwd_flag")
 
 # A code is usual if one trip in this many has it, so a column has at most this many usual codes.
 _USUAL_ONE_IN = 1000
-_EVERY_TRIP = -1
 
 
 class Candidate(NamedTuple):
@@ -55,7 +55,7 @@ def suggest_rules(kept: DataFrame, recent_days: int = 30) -> DataFrame:
     the affected past trips with two or more signs of a ride, and ``known_share`` that with a known anomaly.
     ``suggested_limit`` lies three deviations above the daily share in the past, and ``holds`` tests it on the rest.
     """
-    trips = kept.withColumn("load_date", F.col("ingestion_timestamp").cast("date"))
+    trips = kept.withColumn("load_date", date_of("ingestion_timestamp"))
     first, last = trips.agg(F.min("load_date"), F.max("load_date")).first()
     last_past = last - timedelta(days=min(recent_days, (last - first).days // 2)) if last else date.max
     trips = trips.withColumn("is_past", F.col("load_date") <= last_past)
@@ -101,7 +101,8 @@ def _rare_codes(past: DataFrame) -> Iterator[Candidate]:
     as_text = [F.col(column).cast("string").alias(column) for column in _CODES]
     codes = past.groupBy(*_CODES).count().unpivot("count", as_text, "column", "code").where(F.isnotnull("code"))
     counts = codes.groupBy("column", "code").agg(F.sum("count").alias("trips"))
-    usual = with_totals(counts, ["column"], filled=F.sum("trips")).where(F.col("trips") * _USUAL_ONE_IN >= F.col("filled"))
+    is_usual = F.col("trips") * _USUAL_ONE_IN >= F.col("filled")
+    usual = with_totals(counts, ["column"], filled=F.sum("trips")).where(is_usual)
     quoted = F.format_string("'%s'", F.regexp_replace("code", r"['\\]", r"\\$0"))
     for column, listed in sorted(usual.groupBy("column").agg(F.sort_array(F.collect_list(quoted))).collect()):
         condition = f"CAST({column} AS STRING) NOT IN ({', '.join(listed)})"
@@ -119,37 +120,37 @@ def _limits() -> Iterator[Candidate]:
 
 def _evidence(trips: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """The figures of each candidate that affects any trip, by its ``number``, from one pass."""
-    met = F.array(F.lit(_EVERY_TRIP), *(F.when(F.expr(each.condition), i) for i, each in enumerate(candidates)))
-    is_ride = sum(holds(F.expr(sign)).cast("int") for sign in _SIGNS_OF_A_RIDE.values()) >= 2
-    daily = (
-        trips.select("load_date", "is_past", is_ride.alias("ride"), F.greatest(*anomalies().values()).alias("known"), met.alias("met"))
-        .withColumn("number", F.explode("met"))
-        .where(F.isnotnull("number"))
-        .groupBy("number", "load_date", "is_past")
-        .agg(F.count("*").alias("rows"), F.count_if("ride").alias("rides"), F.count_if("known").alias("known"))
-    )
-    daily = with_totals(daily, ["load_date"], day_rows=F.max("rows"))
-    rows, is_past = F.col("rows"), F.col("is_past")
+    rows, day_rows, is_past = F.col("rows"), F.col("day_rows"), F.col("is_past")
 
     def total(value: Column, when: Column = is_past) -> Column:
-        return F.coalesce(F.sum(F.when(when, value)), F.lit(0))
+        return F.sum(F.when(when, value).otherwise(0))
 
-    all_past, all_recent = daily.where(F.col("number") == _EVERY_TRIP).agg(total(rows), total(rows, ~is_past)).first()
-    past_share = F.try_divide(total(rows), F.lit(all_past))
-    recent_share = F.try_divide(total(rows, ~is_past), F.lit(all_recent))
-    daily_variance = F.try_divide(total(rows / F.col("day_rows") * rows), F.lit(all_past)) - past_share**2
-    limit = F.least(F.floor((past_share + 3 * F.sqrt(F.abs(daily_variance))) * 1000 + 1) / 1000, F.lit(1.0))
-    return (
-        daily.where(F.col("number") != _EVERY_TRIP)
-        .groupBy("number")
+    is_ride = sum(holds(F.expr(sign)).cast("int") for sign in _SIGNS_OF_A_RIDE.values()) >= 2
+    affected = F.array(*(F.count_if(F.expr(candidate.condition)) for candidate in candidates))
+    daily = (
+        trips.groupBy("load_date", "is_past", is_ride.alias("ride"), F.greatest(*anomalies().values()).alias("known"))
+        .agg(F.count("*").alias("trips"), affected.alias("affected"))
+        .select("*", F.posexplode("affected").alias("number", "rows"))
+        .groupBy("number", "load_date", "is_past")
         .agg(
-            total(rows).alias("past_rows"),
-            past_share.alias("past_share"),
-            F.try_divide(total(F.col("rides")), total(rows)).alias("ride_share"),
-            F.try_divide(total(F.col("known")), total(rows)).alias("known_share"),
-            limit.alias("suggested_limit"),
-            total(rows, ~is_past).alias("recent_rows"),
-            recent_share.alias("recent_share"),
-            (recent_share <= limit).alias("holds"),
+            F.sum("trips").alias("day_rows"),
+            F.sum(rows).alias("rows"),
+            total(rows, F.col("ride")).alias("rides"),
+            total(rows, F.col("known")).alias("known"),
         )
     )
+    past_share = F.try_divide(total(rows), total(day_rows))
+    recent_share = F.try_divide(total(rows, ~is_past), total(day_rows, ~is_past))
+    daily_variance = F.try_divide(total(rows / day_rows * rows), total(day_rows)) - past_share**2
+    limit = F.least(F.floor((past_share + 3 * F.sqrt(F.abs(daily_variance))) * 1000 + 1) / 1000, F.lit(1.0))
+    figures = daily.groupBy("number").agg(
+        total(rows).alias("past_rows"),
+        past_share.alias("past_share"),
+        F.try_divide(total(F.col("rides")), total(rows)).alias("ride_share"),
+        F.try_divide(total(F.col("known")), total(rows)).alias("known_share"),
+        limit.alias("suggested_limit"),
+        total(rows, ~is_past).alias("recent_rows"),
+        recent_share.alias("recent_share"),
+        (recent_share <= limit).alias("holds"),
+    )
+    return figures.where(F.col("past_rows") + F.col("recent_rows") > 0)

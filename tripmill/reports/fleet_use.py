@@ -1,6 +1,6 @@
 """How busy the cabs are: passengers per trip through the week, and trips under way at once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import (
@@ -12,7 +12,6 @@ from tripmill.functions.times import (
     pickup_month,
 )
 from tripmill.operators.curation import CURATION_SQL, kept_trips
-from tripmill.operators.ranks import running_totals
 from tripmill.schema import DROPOFF, PICKUP
 from tripmill.settings import PERIOD, Period
 from tripmill.sources.datasets import read_trips
@@ -33,32 +32,37 @@ def weekly_occupancy(kept: DataFrame) -> DataFrame:
 def daily_peaks(kept: DataFrame, period: Period = PERIOD) -> DataFrame:
     """For each date the most trips under way in one second, and the first second with that many.
 
-    A trip adds one at its pickup and takes it away at its dropoff. The changes are netted for each second, so the
-    running count is taken over at most 86,400 rows a day. An empty change at each midnight carries it into the date.
+    A trip adds one at its pickup and takes it away at its dropoff. The changes are netted for each second, so a date
+    has at most 86,400 rows. Each date finds its own highest rise since midnight, and only then are the trips that
+    were under way at midnight carried over from the dates before.
     """
 
     def change(time: Column | str, by: int) -> Column:
         return F.struct(epoch_seconds(time).alias("second"), F.lit(by).alias("change"))
 
+    second = F.col("second")
     midnights = calendar(kept.sparkSession, period, "day").select(change(F.col("day").cast("timestamp_ntz"), 0))
-    changes = (
+    since_midnight = Window.partitionBy("service_date").orderBy(second).rowsBetween(Window.unboundedPreceding, 0)
+    dates = (
         kept.select(F.explode(F.array(change(PICKUP, 1), change(DROPOFF, -1))).alias("event"))
         .union(midnights)
         .groupBy("event.second")
         .agg(F.sum("event.change").alias("change"))
-        .withColumn("service_date", F.date_from_unix_date(F.floor(F.col("second") / SECONDS_PER_DAY).cast("int")))
-        .where(period.contains("service_date"))
-    )
-    under_way = running_totals(changes, [], "second", F.col("service_date"), ["change"])
-    busiest_first = F.struct((-F.col("running_change")).alias("fewer"), "second")
-    return (
-        under_way.where(F.col("running_change") > 0)
+        .withColumn("service_date", F.date_from_unix_date(F.floor(second / SECONDS_PER_DAY).cast("int")))
+        .withColumn("rise", F.sum("change").over(since_midnight))
         .groupBy("service_date")
-        .agg(F.min(busiest_first).alias("peak"))
-        .select(
-            "service_date", (-F.col("peak.fewer")).alias("peak_trips"), from_epoch_seconds("peak.second").alias("peak_at")
+        .agg(
+            F.max("rise").alias("rise"),
+            F.max_by(second, F.col("rise") * SECONDS_PER_DAY - second).alias("second"),
+            F.sum("change").alias("change"),
         )
+        .where(period.contains("service_date"))
+    )
+    at_midnight = F.sum("change").over(Window.orderBy("service_date")) - F.col("change")
+    peaks = dates.select(
+        "service_date", (at_midnight + F.col("rise")).alias("peak_trips"), from_epoch_seconds(second).alias("peak_at")
     )
+    return peaks.where(F.col("peak_trips") > 0)
 
 
 def weekday_hour_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def _month_equations(kept: DataFrame, period: Period) -> DataFrame:
     )
     route = Window.partitionBy(*ROUTE)
     route_trips = F.sum(trips).over(route)
-    month_shares = [F.sum(F.when(F.col("month") == m, trips).otherwise(0)).over(route) / route_trips for m in period.months]
+    month_shares = [
+        F.sum(F.when(F.col("month") == month, trips).otherwise(0)).over(route) / route_trips for month in period.months
+    ]
     return (
         cells.withColumns({"route_mean": F.sum(takings).over(route) / route_trips, "shares": F.array(*month_shares)})
         .groupBy("month")

@@ -17,19 +17,15 @@ def with_known_route(trips: DataFrame) -> DataFrame:
 
 
 def flows_between_boroughs(kept: DataFrame, zones: DataFrame) -> DataFrame:
-    """Monthly trips and takings for each pair of boroughs. A zone that the lookup lacks counts under a null borough.
-
-    Trips are summed by route before the lookups, so a busy zone can't skew the joins.
-    """
-    routes = kept.groupBy(pickup_month(), *ROUTE).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("takings"))
+    """Monthly trips and takings for each pair of boroughs. A zone that the lookup lacks has a null borough."""
+    lookup = broadcast_if_small(zones.select("location_id", "borough", F.lit(True).alias("known")))
+    located = kept
     for end, zone in zip(("pickup", "dropoff"), ROUTE, strict=True):
-        lookup = zones.select("location_id", "borough", F.lit(True)).toDF(zone, f"{end}_borough", f"{end}_known")
-        routes = routes.join(lookup, zone, "left")
-    unknown = F.when(F.col("pickup_known") & F.col("dropoff_known"), 0).otherwise(F.col("trips"))
-    return routes.groupBy("pickup_month", "pickup_borough", "dropoff_borough").agg(
-        F.sum("trips").alias("total_trips"),
-        F.sum(unknown).alias("unknown_zone_trips"),
-        F.round(F.sum("takings"), 2).alias("net_amount"),
+        located = located.join(lookup.toDF(zone, f"{end}_borough", f"{end}_known"), zone, "left")
+    return located.groupBy(pickup_month(), "pickup_borough", "dropoff_borough").agg(
+        F.count("*").alias("total_trips"),
+        F.count_if(F.isnull("pickup_known") | F.isnull("dropoff_known")).alias("unknown_zone_trips"),
+        F.round(F.sum("total_amount"), 2).alias("net_amount"),
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -39,6 +39,11 @@ def entries(folder: str) -> list[FileInfo]:
     return filesystem.get_file_info(FileSelector(path, allow_not_found=True))
 
 
+def exists(location: str) -> bool:
+    filesystem, path = _resolve(location)
+    return filesystem.get_file_info(path).type != FileType.NotFound
+
+
 def size(location: str) -> int | None:
     """The size of a file in bytes, or None if there is no such file."""
     filesystem, path = _resolve(location)

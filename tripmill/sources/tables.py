@@ -17,12 +17,20 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.session import overriding
 from tripmill.sources import storage
 
 # The partition column that holds the number of the release that added a row. The public view hides it.
 _RELEASE = "added_in_release"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task meets only a few partitions, so it keeps a file open for each instead of sorting and spilling its rows.
+# Opening a file takes time whatever its size, so even small partitions are worth spreading over the cores.
+_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": 16,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+}
+
 Partition = tuple[str | None, ...]
 
 
@@ -170,7 +178,8 @@ class Table:
     def write_files(self, rows: DataFrame, partition_by: Sequence[str], number: int) -> list[Folder]:
         """Write rows to a new folder. Readers don't see them until a release lists it."""
         path = f"write-{number}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{path}")
+        with overriding(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
+            rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{path}")
         return [Folder(number, leaf) for leaf in self._folders_below(path, partition_by)]
 
     @property

@@ -3,8 +3,7 @@
 A job keeps its checkpoint beside the table that it maintains, so starting it again continues where it stopped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tripmill.lakehouse import Lakehouse
 from tripmill.plans.publish import upsert
 from tripmill.schema import TRIP_SCHEMA
+from tripmill.session import overriding, qualify
+from tripmill.sources import storage
 from tripmill.sources.datasets import literal_path, table_path
 from tripmill.sources.tables import Table
 
@@ -38,8 +39,11 @@ def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def trip_feed(spark: SparkSession, feed_path: str, pace: Pace = BACKLOG) -> DataFrame:
     """The loaded trips in a growing folder, or in a single file, as a stream with their declared schema."""
+    feed = qualify(spark, feed_path)
+    if not storage.exists(feed):
+        raise FileNotFoundError(f"There is no feed at {feed}")
     # Spark takes a plain path for a folder, but a pattern may match a file as well.
-    parent, slash, name = literal_path(feed_path.rstrip("/")).rpartition("/")
+    parent, slash, name = literal_path(feed).rpartition("/")
     return file_stream(spark, pace).schema(TRIP_SCHEMA).parquet(parent + slash + "{" + name.replace(",", "\\,") + "}")
 
 
@@ -50,6 +54,9 @@ def start(
 
     After a stop Spark offers the last batch again. The properties show whether the table already has it.
     """
+    checkpoint = f"{table.location}/_checkpoint"
+    if table.release() and not (_LAST_BATCH in table.properties() and storage.exists(checkpoint)):
+        raise ValueError(f"{table.name} was built by another job or has lost its checkpoint; stream into a new table")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         written = table.properties().get(_LAST_BATCH, -1)
@@ -61,18 +68,21 @@ def start(
             # A stateful stream saves its state only as its batch is consumed.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.location}/_checkpoint")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     return paced.foreachBatch(write_once).start()
 
 
-def keep_current(totals: DataFrame, table: Table, keys: Sequence[str], pace: Pace, state_partitions: int) -> StreamingQuery:
+def keep_current(
+    totals: DataFrame, table: Table, keys: Sequence[str], pace: Pace, state_partitions: int
+) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregation into a table after each batch.
 
     There is no watermark, since no trip may be dropped for being late. The keys must therefore be bounded, as by the
     period. Rows are summed before the shuffle, so few ``state_partitions`` serve a feed of any size.
     """
-    with _shuffle_partitions(totals.sparkSession, state_partitions):
+    # A stream copies the session's settings as it starts, and takes the width of its state from this one.
+    with overriding(totals.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
         return start(totals, table, lambda batch, note: upsert(table, batch, keys, properties=note), pace, "update")
 
 
@@ -81,15 +91,3 @@ def drain(spark: SparkSession, data_dir: str, job: Callable[[Lakehouse, str], St
     lake = Lakehouse.scratch(spark)
     job(lake, table_path(data_dir, "trips")).awaitTermination()
     return lake
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and takes the width of its state from this one."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmill.functions.times import date_of
 from tripmill.lakehouse import Lakehouse
 from tripmill.operators.curation import CURATION_SQL
 from tripmill.operators.joins import broadcast_if_small
@@ -49,7 +50,7 @@ def watch_lateness(
 
     Spark's watermark moves from batch to batch, so counts based on it would depend on the batching. Here the feed's
     progress is kept for each load in the table itself, and a load may be split over any number of batches. Files must
-    arrive in the order of their loads.
+    arrive in the order of their loads; if one comes too late for that, a stream into a new table counts all afresh.
     """
     table = lake.table(lake.settings.tables.late_trips)
     pickups = trip_feed(lake.spark, feed_path, pace).where(lake.settings.period.contains(PICKUP)).select(_LOAD, PICKUP)
@@ -66,7 +67,7 @@ def add_loads(counted: DataFrame | None, pickups: DataFrame, allowance: timedelt
     if counted is not None:
         reach = reach.union(counted.select(*reach.columns))
     cutoffs = broadcast_if_small(_cutoffs(reach, allowance))
-    late_date = F.when(F.col(PICKUP) < F.col("cutoff"), F.col(PICKUP).cast("date"))
+    late_date = F.when(F.col(PICKUP) < F.col("cutoff"), date_of(PICKUP))
     tallies = (
         pickups.join(cutoffs, _LOAD)
         .groupBy(_LOAD, late_date.alias("late_date"))
@@ -108,7 +109,7 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cutoffs(reach: DataFrame, allowance: timedelta) -> DataFrame:
     """Each load's latest pickup and cutoff. Loads are ordered within their day, and the days among themselves."""
     latest = F.max("latest_pickup")
-    loads = reach.groupBy(_LOAD).agg(latest.alias("latest_pickup")).withColumn("day", F.col(_LOAD).cast("date"))
+    loads = reach.groupBy(_LOAD).agg(latest.alias("latest_pickup")).withColumn("day", date_of(_LOAD))
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier_today = Window.partitionBy("day").orderBy(_LOAD).rowsBetween(Window.unboundedPreceding, -1)
     days = loads.groupBy("day").agg(latest.alias("latest_pickup"))
@@ -136,7 +137,8 @@ timed AS (
         ORDER BY ingestion_timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
     )
 )
-SELECT ingestion_timestamp, count(*) AS records, cutoff, count(*) FILTER (tpep_pickup_datetime < cutoff) AS late_records,
+SELECT ingestion_timestamp, count(*) AS records, cutoff,
+    count(*) FILTER (tpep_pickup_datetime < cutoff) AS late_records,
     count(DISTINCT pickup_date) FILTER (tpep_pickup_datetime < cutoff) AS late_dates
 FROM timed GROUP BY ALL
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.times import first_of_month
+from tripmill.functions.times import date_of, first_of_month
 from tripmill.lakehouse import Lakehouse
 from tripmill.operators.joins import might_match
 from tripmill.schema import PICKUP, SOURCE_COLUMNS
@@ -21,7 +21,8 @@ _MONTH = "pickup_month"
 def drop_resends(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> StreamingQuery:
     """Append each distinct record of the feed to the table of unique trips when it is first seen."""
     table = lake.table(lake.settings.tables.unique_trips)
-    records = trip_feed(lake.spark, feed_path, pace).select(*SOURCE_COLUMNS, first_of_month(PICKUP).alias(_MONTH))
+    month = first_of_month(date_of(PICKUP)).alias(_MONTH)
+    records = trip_feed(lake.spark, feed_path, pace).select(*SOURCE_COLUMNS, month)
 
     def append_unseen(batch: DataFrame, note: dict) -> None:
         table.append(_unseen(batch, table.read()) if table.release() else batch.distinct(), [_MONTH], note)
@@ -37,9 +38,10 @@ def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     month = F.coalesce(F.col(_MONTH).cast("string"), F.lit("unknown"))
-    touched = [row[0] for row in batch.select(_MONTH).distinct().select(month).collect()]
+    arrivals = dict(batch.groupBy(_MONTH).count().select(month, "count").collect())
     record_hash = F.xxhash64(*SOURCE_COLUMNS)
-    suspects = might_match(stored.where(month.isin(touched)), record_hash, batch.select(record_hash.alias("hash")))
+    same_months, arriving = stored.where(month.isin(list(arrivals))), batch.select(record_hash.alias("hash"))
+    suspects = might_match(same_months, record_hash, arriving, sum(arrivals.values()))
     record = F.struct(*SOURCE_COLUMNS)
     return batch.distinct().join(suspects.select(record.alias("seen")), record == F.col("seen"), "anti")
 
