@@ -130,6 +130,13 @@ def test_the_forecast_repeats_a_steady_week_and_copes_with_a_short_history(spark
     assert short.forecast_trips.sum(skipna=False) == pytest.approx(3)
 
 
+def test_the_forecast_does_not_expect_a_single_surge_again(spark):
+    mondays = [trip(f"2023-01-{day:02d} 08:30") for day in (2, 9, 16, 23)] * 20
+    trips = kept_trips(frame(spark, mondays + [trip("2023-01-09 08:30")] * 5000))
+    forecast = pandas(demand.forecast_week(trips, Period(date(2023, 1, 1), date(2023, 1, 29))))
+    assert 20 <= forecast.forecast_trips.sum() < 40
+
+
 @pytest.mark.parametrize(("folder", "max_cells"), [("sample_dir", 20_000), ("sample_dir", 100), ("odd_dir", 20_000)])
 def test_segment_centres_are_the_means_of_their_nearest_trips(spark, request, monkeypatch, folder, max_cells):
     monkeypatch.setattr(segments, "MAX_GRID_CELLS", max_cells)

@@ -14,6 +14,11 @@ MAX_PARTIAL_SKETCHES = 8192
 
 # Merging adds a little error to a quantile sketch, so sketches are built this many times finer than promised.
 _SKETCH_MARGIN = 5
+
+# A KLL sketch of size k misplaces a rank by about 1/k, give or take. Sketches are sized for eight times that.
+_KLL_MARGIN = 8
+_KLL_SIZES = range(200, 65_536)
+
 _BUCKETS_PER_E_FOLD = 1024
 
 
@@ -22,6 +27,14 @@ def approx_quantiles(column: str, quantiles: float | Sequence[float], rank_error
     return F.percentile_approx(number_or_null(column), quantiles, math.ceil(_SKETCH_MARGIN / rank_error))
 
 
+def rank_sketch(column: str, rank_error: float) -> Column:
+    """An aggregate for a KLL sketch of the column's numbers. It is small, and can be stored and merged later."""
+    size = max(math.ceil(_KLL_MARGIN / rank_error), _KLL_SIZES.start)
+    if size not in _KLL_SIZES:
+        raise ValueError(f"No compact sketch can keep a rank error of {rank_error}")
+    return F.kll_sketch_agg_double(number_or_null(column), size)
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Read all rows with a bounded number of tasks, since one task merges a group's sketches from all of them."""
     return rows.coalesce(MAX_PARTIAL_SKETCHES)

@@ -59,7 +59,7 @@ def _unhandled_files(lake: Lakehouse) -> DataFrame:
 
 
 def _judge(lake: Lakehouse, landed: DataFrame) -> DataFrame:
-    files = drifting.describe(landed, decode=True)
+    files = drifting.describe(landed)
     due = F.col("year").isin(*lake.settings.years)
     status = F.when(~due, "deferred").when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
     # Spark can't estimate the size of a manifest, so it must not choose to broadcast one.

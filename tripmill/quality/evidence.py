@@ -35,26 +35,22 @@ def breakdown(trips: DataFrame, anomaly: str, *keys: Column | str) -> DataFrame:
     return trips.where(anomalies()[anomaly]).groupBy(*keys).agg(F.count("*").alias("records"))
 
 
-def measure_quantiles(trips: DataFrame, keys: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
-    """For each group and measure the exact number of values, and approximate percentiles named like ``p50``."""
-
-    def figures(measure: str) -> dict[str, Column]:
-        quantiles = approx_quantiles(measure, [percent / 100 for percent in percents], rank_error)
-        return {"records": F.count_if(is_number(measure))} | {f"p{p}": quantiles[i] for i, p in enumerate(percents)}
-
-    rows = labelled_rows("measure", {measure: figures(measure) for measure in MEASURES})
-    return for_sketching(trips).groupBy(*keys).agg(rows.alias("rows")).select(*keys, F.inline("rows"))
-
-
 def missing_count_sources(trips: DataFrame) -> DataFrame:
     """Which payment types and vendors the trips without a passenger count come from."""
     counts = breakdown(trips, "null_passengers", "payment_type", "VendorID")
     return with_totals(counts, [], all_records=F.sum("records"))
 
 
-def missing_count_quantiles(trips: DataFrame) -> DataFrame:
-    """The typical amount, distance and duration of the trips without a passenger count."""
-    return measure_quantiles(with_trip_times(trips.where(anomalies()["null_passengers"])), [], (50, 75), 0.001)
+def missing_count_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """The median and upper quartile of the amount, distance and duration of the trips without a passenger count."""
+
+    def figures(measure: str) -> dict[str, Column]:
+        quantiles = approx_quantiles(measure, [0.5, 0.75], rank_error)
+        return {"records": F.count_if(is_number(measure)), "p50": quantiles[0], "p75": quantiles[1]}
+
+    uncounted = with_trip_times(trips.where(anomalies()["null_passengers"]))
+    rows = labelled_rows("measure", {measure: figures(measure) for measure in MEASURES})
+    return for_sketching(uncounted).agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def negative_examples(trips: DataFrame, rows: int = 4) -> DataFrame:

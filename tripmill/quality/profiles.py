@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tripmill.functions.numbers import number_or_null
+from tripmill.functions.numbers import is_number, number_or_null
 from tripmill.functions.reshape import labelled_rows
 from tripmill.functions.times import date_of, first_of_month, pickup_month
 from tripmill.operators.curation import CURATION_SQL, kept_trips
 from tripmill.operators.joins import with_totals
-from tripmill.operators.ranks import for_sketching, value_counts
-from tripmill.quality.evidence import measure_quantiles
-from tripmill.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from tripmill.operators.ranks import for_sketching, rank_sketch, value_counts
+from tripmill.schema import MEASURES, SOURCE_COLUMNS, SOURCE_SCHEMA
+from tripmill.session import materialize, overriding
 from tripmill.sources.datasets import read_trips
 
 PROFILED = tuple(f.name for f in SOURCE_SCHEMA if isinstance(f.dataType, NumericType) and f.name != "VendorID")
@@ -22,6 +22,9 @@ PROFILED = tuple(f.name for f in SOURCE_SCHEMA if isinstance(f.dataType, Numeric
 # 2**14 registers give a standard error of 0.8%, which puts an error of 5% six deviations away.
 _HLL_REGISTER_BITS = 14
 
+# The segments that a task sketches in memory, at some 60 KB each. It sorts the trips of any further ones.
+_MAX_SEGMENTS = 2048
+
 
 def numeric_profile(trips: DataFrame, by: str = "VendorID", columns: Sequence[str] = PROFILED) -> DataFrame:
     """Nulls, zeros, negatives, range and mean of each column in each group. NaN is left out of range and mean."""
@@ -62,9 +65,22 @@ def cardinalities(trips: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
     )
 
 
-def segment_quantiles(kept: DataFrame) -> DataFrame:
-    """Typical and high amounts, distances and durations for each pickup zone and payment type."""
-    return measure_quantiles(kept, ["PULocationID", "payment_type"], (50, 75, 95), 0.01).where(F.col("records") > 0)
+def segment_quantiles(kept: DataFrame, percents: Sequence[int] = (50, 75, 95), rank_error: float = 0.01) -> DataFrame:
+    """Typical and high amounts, distances and durations for each pickup zone and payment type, named like ``p50``.
+
+    Beyond 128 groups Spark would sort a task's trips to sketch one group at a time. These sketches are small enough
+    to keep every segment's in memory at once.
+    """
+    keys = ("PULocationID", "payment_type")
+    summaries = {
+        measure: {"records": F.count_if(is_number(measure)), "sketch": rank_sketch(measure, rank_error)}
+        for measure in MEASURES
+    }
+    quantiles = {f"p{p}": F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for p in percents}
+    sketches = for_sketching(kept).groupBy(*keys).agg(labelled_rows("measure", summaries).alias("rows"))
+    filled = sketches.select(*keys, F.inline("rows")).where(F.col("records") > 0)
+    with overriding(kept.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _MAX_SEGMENTS}):
+        return materialize(filled.withColumns(quantiles).drop("sketch"))
 
 
 def recurring_totals(kept: DataFrame, least_share: Fraction = Fraction(1, 200)) -> DataFrame:

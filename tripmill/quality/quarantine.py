@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds
 from tripmill.lakehouse import Lakehouse
-from tripmill.operators.curation import CURATION_SQL, is_kept, kept_trips, removal_rules
+from tripmill.operators.curation import CURATION_SQL, is_kept, removal_rules
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.settings import PERIOD, Period
 from tripmill.sources.datasets import read_trips
@@ -32,7 +32,8 @@ def quarantine(lake: Lakehouse) -> DataFrame:
     table = lake.table(lake.settings.tables.quarantine)
     table.replace(clustered(rejected_trips(bronze, period), ()))
     stored = table.read()
-    loaded, retained, quarantined = bronze.count(), kept_trips(bronze, period).count(), stored.count()
+    loaded, retained = bronze.agg(F.count("*"), F.count_if(is_kept(period))).first()
+    quarantined = stored.count()
     if retained + quarantined != loaded:
         raise ReconciliationError(f"{retained} retained and {quarantined} quarantined trips don't add up to {loaded}")
     log.info("Quarantined %d of %d trips in %s", quarantined, loaded, table.name)

@@ -23,8 +23,8 @@ from tripmill.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from tripmill.session import materialize
 from tripmill.sources import storage
 from tripmill.sources.datasets import literal_path
-from tripmill.sources.footers import missing_columns, with_footers
-from tripmill.sources.manifests import spread, task_count
+from tripmill.sources.footers import damaged_pages, missing_columns, with_footers
+from tripmill.sources.manifests import spread, task_count, workload
 
 SMALL_FILE_BYTES = 256 << 10
 MAX_SCAN_PATHS = 200_000
@@ -75,14 +75,11 @@ class _Group:
                 for part in batch.to_pylist():
                     yield from _read_row_group(stored, **part)
 
-        row_groups = self.files.where(F.col("row_count") > 0).select(
-            "path", "source_file", F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
-        )
-        tasks = task_count(self.file_count, self.size_bytes, self.files.sparkSession.sparkContext.defaultParallelism)
-        return row_groups.repartition(tasks).mapInArrow(decode, StructType([*self.schema, _SOURCE_FILE]))
+        row_groups = _row_groups(self.files, self.file_count, self.size_bytes)
+        return row_groups.mapInArrow(decode, StructType([*self.schema, _SOURCE_FILE]))
 
 
-def describe(files: DataFrame, decode: bool = False) -> DataFrame:
+def describe(files: DataFrame) -> DataFrame:
     """Read the footers of a manifest of landed files, once, for ``read_described`` and ``find_broken``."""
     wanted = [name.lower() for name in SOURCE_COLUMNS]
     layout = F.sort_array(F.filter("columns", lambda column: F.lower(column["name"]).isin(wanted)))
@@ -91,7 +88,7 @@ def describe(files: DataFrame, decode: bool = False) -> DataFrame:
         & F.concat_ws("/", "source_file", "piece").rlike(_PLAIN_PATH)
         & ~F.exists(layout, lambda column: column["needs_conversion"])
     )
-    footers = with_footers(spread(files), decode)
+    footers = with_footers(spread(files))
     summary = {"layout": layout, "scannable": scannable, "missing_columns": missing_columns()}
     described = footers.withColumns(summary).drop("columns")
     return materialize(described.withColumn("group", F.sha2(F.to_json(F.struct("layout", "scannable")), 256)))
@@ -112,11 +109,16 @@ def read_described(files: DataFrame) -> DataFrame:
 
 def find_broken(files: DataFrame) -> DataFrame:
     """The ``source_file`` of each described upload that can't be loaded whole, with the ``reason``."""
-    obvious = F.coalesce(
-        F.concat(F.lit("unreadable: "), "error"), F.concat(F.lit("missing columns: "), "missing_columns")
-    )
-    findings = [files.select("source_file", obvious.alias("reason"))]
-    for group in _groups(files.where(obvious.isNull())):
+    unreadable = F.concat(F.lit("unreadable: "), "error")
+    obvious = F.coalesce(unreadable, F.concat(F.lit("missing columns: "), "missing_columns"))
+    plausible = files.where(obvious.isNull())
+    damaged = materialize(damaged_pages(_row_groups(plausible, *workload(plausible))))
+    findings = [
+        files.select("source_file", obvious.alias("reason")),
+        damaged.select("source_file", unreadable.alias("reason")),
+    ]
+    # Spark can't estimate the size of a manifest, so it must not choose to broadcast one.
+    for group in _groups(plausible.join(damaged.hint("merge"), "path", "anti")):
         try:
             if (column := uncastable_column(group.schema)) is not None:
                 reason = F.concat(F.lit("uncastable value in "), column).alias("reason")
@@ -132,6 +134,13 @@ def _groups(files: DataFrame) -> list[_Group]:
     return [_Group(files.where(F.col("group") == group), *facts) for group, *facts in sizes.collect()]
 
 
+def _row_groups(files: DataFrame, file_count: int, size_bytes: int) -> DataFrame:
+    """A row for each row group of the files, dealt out so that many tasks share the work on a huge file."""
+    row_group = F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
+    tasks = task_count(file_count, size_bytes, files.sparkSession.sparkContext.defaultParallelism)
+    return files.where(F.col("row_count") > 0).select("path", "source_file", row_group).repartition(tasks)
+
+
 def _read_row_group(schema: pa.Schema, path: str, source_file: str, row_group: int) -> Iterator[pa.RecordBatch]:
     with storage.open_file(path) as source:
         parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")

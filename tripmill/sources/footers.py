@@ -12,30 +12,43 @@ from tripmill.schema import SOURCE_COLUMNS
 from tripmill.sources import storage
 from tripmill.sources.manifests import map_files
 
+_DAMAGE = (pa.ArrowException, OSError, ValueError)
+
 _FOOTER_COLUMNS = """
     error string, row_count bigint, row_groups int,
     columns array<struct<name: string, physical_type: string, spark_type: string, needs_conversion: boolean>>
 """
 
 
-def with_footers(files: DataFrame, decode: bool = False) -> DataFrame:
-    """Add ``row_count``, ``row_groups``, ``columns`` and ``error`` to files given by ``path`` or by ``content``.
-
-    With ``decode`` the data pages are read as well, which finds the damage that a sound footer can hide.
-    """
+def with_footers(files: DataFrame) -> DataFrame:
+    """Add ``row_count``, ``row_groups``, ``columns`` and ``error`` to files given by ``path`` or by ``content``."""
 
     def describe(file: dict) -> Iterator[dict]:
         # Failing to reach a file says nothing about it, so that fails the task and Spark tries again.
         with pa.BufferReader(file["content"]) if "content" in file else storage.open_file(file["path"]) as source:
             try:
-                footer = _footer(pq.ParquetFile(source), decode)
-            except (pa.ArrowException, OSError, ValueError) as error:
-                footer = {"error": str(error).strip() or type(error).__name__}
+                footer = _footer(pq.ParquetFile(source))
+            except _DAMAGE as error:
+                footer = _complaint(error)
         yield footer
 
     return map_files(files, describe, _FOOTER_COLUMNS, drop=["content"])
 
 
+def damaged_pages(row_groups: DataFrame) -> DataFrame:
+    """Each ``row_group`` of a ``path`` that can't be decoded, with its ``error``. A sound footer can hide these."""
+
+    def decode(part: dict) -> Iterator[dict]:
+        with storage.open_file(part["path"]) as source:
+            try:
+                for batch in pq.ParquetFile(source).iter_batches(row_groups=[part["row_group"]], use_threads=False):
+                    batch.validate()
+            except _DAMAGE as error:
+                yield _complaint(error)
+
+    return map_files(row_groups, decode, "error string")
+
+
 def column_names() -> Column:
     """A described file's column names, in lower case."""
     return F.transform("columns", lambda column: F.lower(column["name"]))
@@ -47,10 +60,11 @@ def missing_columns() -> Column:
     return F.nullif(F.array_join(missing, ","), F.lit(""))
 
 
-def _footer(parquet: pq.ParquetFile, decode: bool) -> dict:
-    if decode:
-        for batch in parquet.iter_batches(use_threads=False):
-            batch.validate()
+def _complaint(error: Exception) -> dict:
+    return {"error": str(error).strip() or type(error).__name__}
+
+
+def _footer(parquet: pq.ParquetFile) -> dict:
     physical_types = {column.path: column.physical_type for column in parquet.schema}
     return {
         "row_count": parquet.metadata.num_rows,

@@ -31,6 +31,12 @@ def map_files(
     return files.mapInArrow(run, schema)
 
 
+def workload(files: DataFrame) -> tuple[int, int]:
+    """How many files and bytes a manifest stands for."""
+    count, size_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    return count, size_bytes or 0
+
+
 def task_count(files: int, size_bytes: int, cores: int) -> int:
     """Enough tasks to use every core, and to keep each one short in both files and bytes."""
     return max(1, min(files, cores), math.ceil(files / FILES_PER_TASK), math.ceil(size_bytes / BYTES_PER_TASK))
@@ -38,6 +44,6 @@ def task_count(files: int, size_bytes: int, cores: int) -> int:
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal a manifest out to tasks by the work that it stands for. Spark would go by its own few bytes."""
-    count, size_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
-    tasks = task_count(count, size_bytes or 0, files.sparkSession.sparkContext.defaultParallelism)
+    count, size_bytes = workload(files)
+    tasks = task_count(count, size_bytes, files.sparkSession.sparkContext.defaultParallelism)
     return files.repartition(max(1, min(tasks, count)))
