@@ -73,3 +73,8 @@ def test_the_ledger_and_the_lateness_monitor_can_be_reported(lake, uploads, tmp_
 def test_a_bad_setting_is_a_usage_error(lake, option):
     with pytest.raises(SystemExit, match="2"):
         tripmill(lake, "curate", option)
+
+
+def test_an_empty_upload_folder_is_reported_in_one_line(lake, uploads, caplog):
+    assert tripmill(lake, "ingest") == 1
+    assert caplog.messages[-1].endswith("holds no .parquet file")

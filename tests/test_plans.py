@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.trips import frame, trip
+from tests.trips import arrow, frame, trip, write
 from tripmill.models import anomalies
 from tripmill.operators import joins, metrics
 from tripmill.operators.curation import silver_rows
@@ -17,6 +17,7 @@ from tripmill.quality import audits, billing, policies, profiles, repeats, sugge
 from tripmill.reports import fleet_use, revenue, settlement
 from tripmill.session import overriding
 from tripmill.sources.datasets import read_trips
+from tripmill.streaming.layers import curate_feed
 
 # The JVM only interprets a method with more bytes than this, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -65,11 +66,19 @@ def test_trips_pass_only_through_compiled_code_and_are_never_paired(spark, odd_d
         assert not re.search("Python|CartesianProduct|NestedLoop", plan(rows))
 
 
-def test_a_date_with_most_of_the_trips_is_written_by_several_tasks(spark, lake):
-    ordinary = frame(spark, [trip()]).select(F.struct("*")).scalar()
-    trips = spark.range(0, 80_000, 1, 8).select(ordinary.withField("VendorID", F.xxhash64("id")).alias("trip"))
-    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}):
-        write_silver(lake.with_inputs(bronze=trips.select("trip.*")))
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_a_date_with_most_of_the_trips_is_written_by_several_tasks(spark, lake, tmp_path, streamed):
+    for part in range(8):
+        write(tmp_path / f"{part}.parquet", arrow([trip(total_amount=number**0.5) for number in range(10_000)]))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1MB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+    }
+    with overriding(spark, small_tasks):
+        if streamed:
+            curate_feed(lake, str(tmp_path)).awaitTermination()
+        else:
+            write_silver(lake.with_inputs(bronze=spark.read.parquet(str(tmp_path))))
     assert lake.silver.read().count() == 80_000
     assert len(lake.silver.read().inputFiles()) >= 4
 

@@ -120,6 +120,14 @@ def test_a_name_may_include_the_catalog(spark, lake):
     assert content(table) == {(MONDAY, 1)}
 
 
+def test_someone_elses_table_can_be_read_but_is_not_replaced(spark, lake, tmp_path):
+    days(spark, (MONDAY, 1)).write.saveAsTable("default.their_trips", path=str(tmp_path / "theirs"))
+    theirs = lake.table("default.their_trips")
+    with pytest.raises(ValueError, match="another kind"):
+        theirs.replace(days(spark, (FRIDAY, 4)))
+    assert tuples(theirs.read()) == [(MONDAY, 1)]
+
+
 def test_writing_leaves_the_settings_of_the_session_as_they_were(spark, table):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 

@@ -1,4 +1,4 @@
-"""Run the jobs and reports from a shell or a scheduler. The exit status is 1 if a check fails."""
+"""Run the jobs and reports from a shell or a scheduler. The exit status is 1 if a job or a check fails."""
 
 import json
 import logging
@@ -27,15 +27,24 @@ from tripmill.reports.dashboard import publish_cube
 from tripmill.session import materialize, start_session
 from tripmill.settings import OUTLIERS, PERIOD, REPORT_MONTH, YEARS, OutlierRule, Period, Settings, TableNames
 from tripmill.sources.datasets import literal_path
+from tripmill.sources.drifting import BrokenUploadError
+from tripmill.sources.landing import NoUploadsError
 from tripmill.streaming import layers
 from tripmill.streaming.feeds import Pace
 
+log = logging.getLogger("tripmill")
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tripmill").setLevel(logging.INFO)
-    return args.command(Lakehouse(spark or start_session(), _settings(args)), args) or 0
+    log.setLevel(logging.INFO)
+    settings = _settings(args)
+    try:
+        return args.command(Lakehouse(spark or start_session(), settings), args) or 0
+    except (NoUploadsError, BrokenUploadError) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _ingest(lake: Lakehouse, args: Namespace) -> None:

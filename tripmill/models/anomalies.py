@@ -2,15 +2,16 @@
 
 A trip is judged on several aspects, such as its fare given its distance and rate. For each, all trips are counted in
 a coarse histogram, and the trip's surprise is the logarithm of how much rarer its cell is than the commonest one in
-the same circumstances. The score adds the surprises up (after Goldstein and Dengel's histogram-based outlier score).
-One pass counts and a second scores; the trips themselves are not shuffled.
+the same circumstances (after Goldstein and Dengel's histogram-based outlier score). The score is the root of the summed
+squares, so that one glaring aspect outweighs several mildly unusual ones. One pass counts and a second scores; the
+trips themselves are not shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds
-from tripmill.models.features import Feature, code, crossed, dollar_class, size_class, time_of_day, weekday, zone
+from tripmill.models.features import Feature, code, crossed, signed_class, size_class, time_of_day, weekday, zone
 from tripmill.operators.curation import kept_trips
 from tripmill.quality.billing import charge_gap
 from tripmill.quality.evidence import anomalies
@@ -27,7 +28,7 @@ ASPECTS = {
     "fare": (["fare"], ["distance", "rate"]),
     "tip": (["tip"], ["fare", "payment"]),
     "billing_gap": (["gap"], ["vendor"]),
-    "size": (["distance", "total"], []),
+    "size": (["miles", "total"], []),
 }
 
 _MAX_TASKS = 1 << 20
@@ -58,7 +59,7 @@ def score_trips(kept: DataFrame) -> DataFrame:
     return scored.withColumn("largest", F.greatest(*ASPECTS)).select(
         *JOURNEY,
         *MEASURES,
-        sum(map(F.col, ASPECTS)).alias("anomaly_score"),
+        F.sqrt(sum(F.col(name) * F.col(name) for name in ASPECTS)).alias("anomaly_score"),
         oddest.alias("oddest_aspect"),
         "has_known_anomaly",
     )
@@ -80,10 +81,11 @@ def _traits() -> dict[str, Feature]:
         "vendor": code("VendorID"),
         "rate": code("RatecodeID"),
         "payment": code("payment_type"),
-        "fare": dollar_class(F.col("fare_amount")),
-        "tip": dollar_class(F.col("tip_amount")),
-        "total": dollar_class(F.col("total_amount")),
-        "gap": dollar_class(charge_gap()),
+        "miles": signed_class(F.col("trip_distance")),
+        "fare": signed_class(F.col("fare_amount")),
+        "tip": signed_class(F.col("tip_amount")),
+        "total": signed_class(F.col("total_amount")),
+        "gap": signed_class(charge_gap()),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_number, number_or_null
+from tripmill.functions.reshape import named
 from tripmill.session import materialize
 
 MAX_PARTIAL_SKETCHES = 8192
@@ -46,28 +47,34 @@ def magnitude_bucket(column: str) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, weights: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: Column,
+    weights: Sequence[str],
+    only_buckets: Column | None = None,
 ) -> DataFrame:
     """For each weight ``w`` add ``running_w``, its sum in the group up to this row, and ``total_w``.
 
     ``rows`` has one row for each group and ``order`` value, and ``bucket`` must never fall as ``order`` grows. Each
     bucket is summed by itself and then shifted by the buckets before it, so no task sorts a whole group.
+
+    ``only_buckets`` limits the result to the buckets that meet it. It can use ``total_w``, and the running total at
+    the bucket's ends as ``before_w`` and ``through_w``.
     """
     placed = materialize(rows.withColumn("place", F.struct(*keys, bucket.alias("bucket"))))
     in_group = Window.partitionBy(F.col("place").withField("bucket", F.lit(0)))
-    earlier_buckets = in_group.orderBy("place.bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    through = {w: F.sum(w).over(in_group.orderBy("place.bucket")) for w in weights}
+    ends = {f"before_{w}": through[w] - F.col(w) for w in weights} | {f"through_{w}": through[w] for w in weights}
+    buckets = (
         placed.groupBy("place")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            "place",
-            *(F.coalesce(F.sum(w).over(earlier_buckets), F.lit(0)).alias(f"running_{w}") for w in weights),
-            *(F.sum(w).over(in_group).alias(f"total_{w}") for w in weights),
-        )
+        .agg(*(F.sum(w).alias(w) for w in weights))
+        .select("place", *named(ends), *(F.sum(w).over(in_group).alias(f"total_{w}") for w in weights))
+        .where(F.lit(True) if only_buckets is None else only_buckets)
     )
     so_far = Window.partitionBy("place").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{w}": F.col(f"running_{w}") + F.sum(w).over(so_far) for w in weights}
-    return placed.join(offsets, "place").withColumns(running).drop("place")
+    running = {f"running_{w}": F.col(f"before_{w}") + F.sum(w).over(so_far) for w in weights}
+    return placed.join(buckets, "place").withColumns(running).drop("place", *ends)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -78,10 +85,14 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 def quantile_of_counts(counts: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:
     """For each group of ``value_counts`` its n ``records`` and its ``quantile``, at rank ceil(quantile * n)."""
     share = Fraction(quantile).limit_denominator(100_000)
-    ranked = running_totals(counts, keys, column, magnitude_bucket(column), ["copies"])
-    reached = F.col("running_copies") * share.denominator >= F.col("total_copies") * share.numerator
+
+    def reached(running: str) -> Column:
+        return F.col(running) * share.denominator >= F.col("total_copies") * share.numerator
+
+    holds_the_rank = reached("through_copies") & ((F.col("before_copies") == 0) | ~reached("before_copies"))
+    ranked = running_totals(counts, keys, column, magnitude_bucket(column), ["copies"], holds_the_rank)
     records = F.coalesce(F.max("total_copies"), F.lit(0)).alias("records")
-    return ranked.where(reached).groupBy(*keys).agg(records, F.min(column).alias("quantile"))
+    return ranked.where(reached("running_copies")).groupBy(*keys).agg(records, F.min(column).alias("quantile"))
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:

@@ -73,7 +73,7 @@ def removals_by_cutoff(
 ) -> DataFrame:
     """What the phantom rule would remove if it drew its line at other durations, and the mean total of the rest.
 
-    Only trips that pass the other rules count. The line is too high where it starts to take mostly paid trips.
+    Only trips that pass the other rules count. A line is well placed where moving it changes little.
     """
     total, rules = F.col("total_amount"), removal_rules(period)
 

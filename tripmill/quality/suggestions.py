@@ -93,8 +93,10 @@ def _far_out_sizes(past: DataFrame) -> Iterator[Candidate]:
     for (name, size), pair in zip(_SIZES.items(), quartiles, strict=True):
         if pair and 0 < (width := math.log(pair[1]) - math.log(pair[0])) < 10:
             basis = f"The middle half of past trips lies between {pair[0]:.3g} and {pair[1]:.3g}"
-            yield Candidate(f"{name}_too_low", f"{size} > 0 AND {size} < {pair[0] / math.exp(3 * width):.2g}", basis)
-            yield Candidate(f"{name}_too_high", f"{size} > {pair[1] * math.exp(3 * width):.2g}", basis)
+            reach = math.exp(3 * width)
+            low, high = (float(f"{fence:.2g}") for fence in (pair[0] / reach, pair[1] * reach))
+            yield Candidate(f"{name}_too_low", f"{size} > 0 AND {size} < {low:g}", basis)
+            yield Candidate(f"{name}_too_high", f"{size} > {high:g}", basis)
 
 
 def _rare_codes(past: DataFrame) -> Iterator[Candidate]:

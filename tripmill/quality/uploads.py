@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import lineage
-from tripmill.operators.joins import with_totals
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import materialize
 from tripmill.sources import storage
 from tripmill.sources.datasets import read_table
@@ -59,7 +59,7 @@ def upload_verdicts(files: DataFrame) -> DataFrame:
         .when(missing_columns().isNotNull(), "missing_columns")
         .otherwise("ok")
     )
-    verdicts = (
+    verdicts = materialize(
         with_footers(hashed)
         .withColumn("status", status)
         .select(
@@ -70,7 +70,8 @@ def upload_verdicts(files: DataFrame) -> DataFrame:
             "sha256",
         )
     )
-    return with_totals(verdicts, ["sha256"], copies=F.count("*")).drop("sha256")
+    copies = verdicts.groupBy("sha256").agg(F.count("*").alias("copies"))
+    return verdicts.join(broadcast_if_small(copies), "sha256").drop("sha256")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

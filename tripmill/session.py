@@ -12,8 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def start_session(app_name: str = "tripmill") -> SparkSession:
-    """Start or join a session. Master, memory, catalog and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """Start or join a session for unattended jobs. Master, memory and catalog are left to ``spark-submit``."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 @contextmanager

@@ -19,11 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.operators.conform import SchemaError, conform, uncastable_column
-from tripmill.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from tripmill.schema import SOURCE_SCHEMA
 from tripmill.session import materialize
 from tripmill.sources import storage
 from tripmill.sources.datasets import literal_path
-from tripmill.sources.footers import damaged_pages, missing_columns, with_footers
+from tripmill.sources.footers import damaged_pages, missing_columns, source_names, with_footers
 from tripmill.sources.manifests import spread, task_count, workload
 
 SMALL_FILE_BYTES = 256 << 10
@@ -81,12 +81,11 @@ class _Group:
 
 def describe(files: DataFrame) -> DataFrame:
     """Read the footers of a manifest of landed files, once, for ``read_described`` and ``find_broken``."""
-    wanted = [name.lower() for name in SOURCE_COLUMNS]
-    layout = F.sort_array(F.filter("columns", lambda column: F.lower(column["name"]).isin(wanted)))
+    layout = F.sort_array(F.filter("columns", lambda column: F.array_contains(source_names(), F.lower(column["name"]))))
     scannable = (
         (F.col("size_bytes") >= SMALL_FILE_BYTES)
         & F.concat_ws("/", "source_file", "piece").rlike(_PLAIN_PATH)
-        & ~F.exists(layout, lambda column: column["needs_conversion"])
+        & ~F.array_contains(layout["needs_conversion"], True)
     )
     footers = with_footers(spread(files))
     summary = {"layout": layout, "scannable": scannable, "missing_columns": missing_columns()}

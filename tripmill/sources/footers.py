@@ -51,12 +51,17 @@ def damaged_pages(row_groups: DataFrame) -> DataFrame:
 
 def column_names() -> Column:
     """A described file's column names, in lower case."""
-    return F.transform("columns", lambda column: F.lower(column["name"]))
+    return F.expr("transform(columns, c -> lower(c.name))")
+
+
+def source_names() -> Column:
+    """The names of the source columns, in lower case and sorted."""
+    return F.split(F.lit(",".join(sorted(name.lower() for name in SOURCE_COLUMNS))), ",")
 
 
 def missing_columns() -> Column:
     """The source columns that a described file lacks, sorted and joined by commas; null if it has them all."""
-    missing = F.array_except(F.lit(sorted(name.lower() for name in SOURCE_COLUMNS)), column_names())
+    missing = F.array_except(source_names(), column_names())
     return F.nullif(F.array_join(missing, ","), F.lit(""))
 
 

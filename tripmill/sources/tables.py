@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table as CatalogEntry
 
 from tripmill.session import overriding
 from tripmill.sources import storage
@@ -24,10 +25,10 @@ from tripmill.sources import storage
 _RELEASE = "added_in_release"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A task meets only a few partitions, so it keeps a file open for each instead of sorting and spilling its rows.
+# In a large write most tasks hold rows of one partition. These need no sort; a task that meets a second one sorts.
 # Opening a file takes time whatever its size, so even small partitions are worth spreading over the cores.
 _WRITE_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": 16,
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
 }
 
@@ -128,6 +129,8 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> None:
         """Replace rows, schema and properties. If the write fails, readers keep the earlier table."""
         current = self.release()
+        if current is None and (entry := self._catalog_entry()) and entry.tableType != "VIEW":
+            raise ValueError(f"{self.name} is already a table of another kind; publish under another name")
         number = current.number + 1 if current else 1
         self._publish(
             current,
@@ -238,11 +241,14 @@ class Table:
 
     def _shown_number(self, release: Release) -> int:
         """The release that the public view shows, or 0 if it doesn't rest on this release's external table."""
-        catalog = self.spark.catalog
-        comment = catalog.getTable(sql_name(self.name)).description if catalog.tableExists(sql_name(self.name)) else ""
-        external_table, _, number = (comment or "").rpartition("@")
+        entry = self._catalog_entry()
+        external_table, _, number = ((entry and entry.description) or "").rpartition("@")
         return int(number) if external_table == release.external_table else 0
 
+    def _catalog_entry(self) -> CatalogEntry | None:
+        catalog, name = self.spark.catalog, sql_name(self.name)
+        return catalog.getTable(name) if catalog.tableExists(name) else None
+
     def _partition_clause(self, folder: Folder, columns: Sequence[str]) -> str:
         values = map(_sql_text, (*folder.partition, str(folder.release)))
         spec = ", ".join(f"{column} = {value}" for column, value in zip(columns, values, strict=True))
