@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests.compare import records, tuples
 from tests.trips import at, frame, trip
 from tripmill import OutlierRule, Period
+from tripmill.functions.times import date_of
 from tripmill.operators.curation import kept_trips, outlier_threshold, silver_rows, to_silver
 from tripmill.operators.metrics import hourly_passengers, monthly_amount
 from tripmill.quality.quarantine import rejected_trips
@@ -68,6 +69,13 @@ def test_times_stay_on_the_wall_clock_when_daylight_saving_starts(spark):
     assert tuples(kept.select("pickup_hour", "trip_duration_minutes")) == [(1, 70.0), (2, 1.5)]
 
 
+def test_dates_are_right_next_to_midnight_in_any_year(spark):
+    midnights = [at(f"{year}-01-01") for year in (1900, 1969, 1970, 2023, 9999)]
+    times = [midnight + timedelta(microseconds=step) for midnight in midnights for step in (-1, 0, 1)]
+    dates = frame(spark, [trip(time) for time in times]).select(date_of(PICKUP))
+    assert tuples(dates) == [(time.date(),) for time in times]
+
+
 def test_silver_needs_only_nine_columns_and_takes_zoned_times(spark):
     narrow = frame(spark, [trip(), trip(), trip("2023-06-01 10:00")]).selectExpr(
         *("VendorID", "passenger_count", "total_amount", "payment_type", "trip_distance", "source_file"),

@@ -16,7 +16,7 @@ from tripmill.operators.curation import kept_trips
 from tripmill.quality.billing import charge_gap
 from tripmill.quality.evidence import anomalies
 from tripmill.schema import JOURNEY, MEASURES
-from tripmill.session import materialize
+from tripmill.session import in_long_tasks, materialize
 from tripmill.sources.datasets import read_trips
 
 # For each aspect the traits that are judged, and the traits that make up the circumstances.
@@ -31,8 +31,6 @@ ASPECTS = {
     "size": (["miles", "total"], []),
 }
 
-_MAX_TASKS = 1 << 20
-
 
 def score_trips(kept: DataFrame) -> DataFrame:
     """Every trip with its ``anomaly_score``, its most surprising aspect, and whether a known anomaly covers it."""
@@ -47,9 +45,9 @@ def score_trips(kept: DataFrame) -> DataFrame:
         holds(F.greatest(*anomalies().values())).alias("has_known_anomaly"),
         *(combined(given + judged).value.alias(f"{name}_cell") for name, (judged, given) in ASPECTS.items()),
     )
+    # This also parts the classing from the lookups, which as one generated method are too long for the JVM to compile.
+    scored = in_long_tasks(scored)
     surprises = _surprises(scored, [combined(judged).levels for judged, _ in ASPECTS.values()])
-    # Classing and looking up would make one generated method, too long for the JVM to compile. This parts the two.
-    scored = scored.coalesce(_MAX_TASKS)
     for number, name in enumerate(ASPECTS):
         # The traits' levels bound each histogram: the largest, distance by route, has under two million cells.
         histogram = surprises.where(F.col("aspect") == number).select("cell", "surprise").toDF(f"{name}_cell", name)

@@ -29,6 +29,7 @@ def forecast_week(kept: DataFrame, history: Period) -> DataFrame:
     recent_hours = 24 * min(7 * _RECENT_WEEKS, history.days)
     slots = materialize(_weekly_slots(kept, history, recent_hours))
     zones = slots.groupBy(zone).agg(F.sum(past).alias("zone_past"), F.sum(recent).alias("zone_recent"))
+    # The fleet has one row for each of the week's hours, so it fits in one window and can be broadcast.
     whole_week = Window.partitionBy()
     fleet = slots.groupBy("slot").agg(
         (F.sum(past) / F.greatest(F.sum(F.sum(past)).over(whole_week), F.lit(1))).alias("slot_share"),

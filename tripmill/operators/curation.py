@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import holds, is_number
 from tripmill.functions.reshape import named
 from tripmill.functions.times import date_of, duration_seconds, stamp
-from tripmill.operators.ranks import approx_quantiles, exact_quantile, for_sketching
+from tripmill.operators.ranks import approx_quantiles, exact_quantile
 from tripmill.schema import DISPUTE, DROPOFF, PICKUP
+from tripmill.session import in_long_tasks
 from tripmill.settings import OUTLIERS, PERIOD, OutlierRule, Period
 
 PHANTOM_SECONDS = 60
@@ -93,7 +94,7 @@ def outlier_threshold(kept: DataFrame, rule: OutlierRule = OUTLIERS) -> DataFram
     """One row: the number of totals as ``amounts``, and the ``threshold`` above which one is an outlier, if any."""
     if rule.rank_error == 0:
         return exact_quantile(kept, [], "total_amount", rule.quantile).toDF("amounts", "threshold")
-    return for_sketching(kept).agg(
+    return in_long_tasks(kept).agg(
         F.count_if(is_number("total_amount")).alias("amounts"),
         approx_quantiles("total_amount", rule.quantile, rule.rank_error).alias("threshold"),
     )

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_number, number_or_null
 from tripmill.functions.reshape import named
-from tripmill.session import materialize
-
-MAX_PARTIAL_SKETCHES = 8192
+from tripmill.session import in_long_tasks, materialize
 
 # Merging adds a little error to a quantile sketch, so sketches are built this many times finer than promised.
 _SKETCH_MARGIN = 5
@@ -36,11 +34,6 @@ def rank_sketch(column: str, rank_error: float) -> Column:
     return F.kll_sketch_agg_double(number_or_null(column), size)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read all rows with a bounded number of tasks, since one task merges a group's sketches from all of them."""
-    return rows.coalesce(MAX_PARTIAL_SKETCHES)
-
-
 def magnitude_bucket(column: str) -> Column:
     """A bucket number that grows with the value. Buckets are a thousandth wide, relative to the value's size."""
     return F.signum(column) * F.floor(F.log1p(F.abs(column)) * _BUCKETS_PER_E_FOLD)
@@ -79,7 +72,8 @@ def running_totals(
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """How often each number occurs in each group, as ``copies``. Nulls and NaN are left out."""
-    return rows.where(is_number(column)).groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    numbers = rows.where(is_number(column)).select(*keys, column)
+    return in_long_tasks(numbers).groupBy(*keys, column).agg(F.count("*").alias("copies"))
 
 
 def quantile_of_counts(counts: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:

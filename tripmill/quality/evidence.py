@@ -13,8 +13,9 @@ from tripmill.functions.reshape import labelled_rows
 from tripmill.functions.times import duration_seconds
 from tripmill.operators.curation import CURATION_SQL, PHANTOM_SECONDS, with_trip_times
 from tripmill.operators.joins import with_totals
-from tripmill.operators.ranks import approx_quantiles, for_sketching
+from tripmill.operators.ranks import approx_quantiles
 from tripmill.schema import MEASURES, PAYMENT_LABELS
+from tripmill.session import in_long_tasks
 from tripmill.sources.datasets import read_trips
 
 ATTRIBUTES = ("VendorID", "payment_type", "PULocationID", "pickup_hour")
@@ -50,7 +51,7 @@ def missing_count_quantiles(trips: DataFrame, rank_error: float = 0.001) -> Data
 
     uncounted = with_trip_times(trips.where(anomalies()["null_passengers"]))
     rows = labelled_rows("measure", {measure: figures(measure) for measure in MEASURES})
-    return for_sketching(uncounted).agg(rows.alias("rows")).select(F.inline("rows"))
+    return in_long_tasks(uncounted).agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def negative_examples(trips: DataFrame, rows: int = 4) -> DataFrame:

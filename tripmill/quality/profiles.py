@@ -12,9 +12,9 @@ from tripmill.functions.reshape import labelled_rows
 from tripmill.functions.times import date_of, first_of_month, pickup_month
 from tripmill.operators.curation import CURATION_SQL, kept_trips
 from tripmill.operators.joins import with_totals
-from tripmill.operators.ranks import for_sketching, rank_sketch, value_counts
+from tripmill.operators.ranks import rank_sketch, value_counts
 from tripmill.schema import MEASURES, SOURCE_COLUMNS, SOURCE_SCHEMA
-from tripmill.session import materialize, overriding
+from tripmill.session import in_long_tasks, materialize, overriding
 from tripmill.sources.datasets import read_trips
 
 PROFILED = tuple(f.name for f in SOURCE_SCHEMA if isinstance(f.dataType, NumericType) and f.name != "VendorID")
@@ -53,7 +53,7 @@ def cardinalities(trips: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
         for column in columns
     }
     monthly = (
-        for_sketching(trips.select(month, *fingerprints))
+        in_long_tasks(trips.select(month, *fingerprints))
         .groupBy("loaded")
         .agg(labelled_rows("column_name", summaries).alias("columns"))
         .select(F.substring(F.col("loaded").cast("string"), 1, 7).alias("loaded"), F.inline("columns"))
@@ -77,7 +77,7 @@ def segment_quantiles(kept: DataFrame, percents: Sequence[int] = (50, 75, 95), r
         for measure in MEASURES
     }
     quantiles = {f"p{p}": F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for p in percents}
-    sketches = for_sketching(kept).groupBy(*keys).agg(labelled_rows("measure", summaries).alias("rows"))
+    sketches = in_long_tasks(kept).groupBy(*keys).agg(labelled_rows("measure", summaries).alias("rows"))
     filled = sketches.select(*keys, F.inline("rows")).where(F.col("records") > 0)
     with overriding(kept.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _MAX_SEGMENTS}):
         return materialize(filled.withColumns(quantiles).drop("sketch"))

@@ -20,10 +20,11 @@ from tripmill.functions.numbers import holds, is_finite
 from tripmill.functions.times import date_of
 from tripmill.operators.curation import kept_trips
 from tripmill.operators.joins import with_totals
-from tripmill.operators.ranks import approx_quantiles, for_sketching
+from tripmill.operators.ranks import approx_quantiles
 from tripmill.quality.evidence import anomalies
 from tripmill.quality.expectations import EXPECTATIONS
 from tripmill.schema import SOURCE_COLUMNS
+from tripmill.session import in_long_tasks
 from tripmill.sources.datasets import read_trips
 
 _SIGNS_OF_A_RIDE = {"moved": "trip_distance > 0", "lasted": "trip_duration_minutes >= 1", "billed": "total_amount <> 0"}
@@ -89,7 +90,7 @@ def _far_out_sizes(past: DataFrame) -> Iterator[Candidate]:
     """Tukey's outer fences, taken on a logarithmic scale since sizes are skewed."""
     sizes = past.select(*(F.expr(size).alias(name) for name, size in _SIZES.items()))
     positive = sizes.select(*(F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).alias(name) for name in _SIZES))
-    quartiles = for_sketching(positive).agg(*(approx_quantiles(name, [0.25, 0.75], 0.005) for name in _SIZES)).first()
+    quartiles = in_long_tasks(positive).agg(*(approx_quantiles(name, [0.25, 0.75], 0.005) for name in _SIZES)).first()
     for (name, size), pair in zip(_SIZES.items(), quartiles, strict=True):
         if pair and 0 < (width := math.log(pair[1]) - math.log(pair[0])) < 10:
             basis = f"The middle half of past trips lies between {pair[0]:.3g} and {pair[1]:.3g}"

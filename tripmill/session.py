@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, how its work is cut into tasks, and the shared folder that keeps intermediate results."""
 
 import os
 import tempfile
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Several tasks for each core even out slow ones. The minimum is for a cluster that has yet to get its executors.
+_LONG_TASKS_PER_CORE = 4
+_MIN_LONG_TASKS = 8192
+
 
 def start_session(app_name: str = "tripmill") -> SparkSession:
     """Start or join a session for unattended jobs. Master, memory and catalog are left to ``spark-submit``."""
@@ -58,3 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """All rows, without a shuffle, in a number of tasks that grows with the cluster but not with the data.
+
+    Each task sends on its own sketches or counts. Where these are large, fewer tasks leave less to shuffle and merge.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(_MIN_LONG_TASKS, _LONG_TASKS_PER_CORE * cores))
