@@ -66,11 +66,13 @@ def test_trips_pass_only_through_compiled_code_and_are_never_paired(spark, odd_d
         assert not re.search("Python|CartesianProduct|NestedLoop", plan(rows))
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
-def test_a_date_with_most_of_the_trips_is_written_by_several_tasks(spark, lake, tmp_path, streamed):
+def test_a_date_with_most_of_the_trips_is_written_by_several_tasks(spark, lake, tmp_path, streamed, adaptive):
     for part in range(8):
         write(tmp_path / f"{part}.parquet", arrow([trip(total_amount=number**0.5) for number in range(10_000)]))
     small_tasks = {
+        "spark.sql.adaptive.enabled": adaptive,
         "spark.sql.files.maxPartitionBytes": "1MB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
     }

@@ -18,7 +18,11 @@ from tripmill.sources.datasets import read_trips
 HOURS_PER_WEEK = 168
 
 _RECENT_WEEKS = 4
+
+# With this many expected trips, a zone's own count weighs as much as the expectation from the fleet.
 _PRIOR_TRIPS = 200
+
+# An hour counts for at most this many times the same hour of other weeks, plus a margin for quiet zones.
 _SURGE_FACTOR = 3
 _SURGE_MARGIN_TRIPS = 10
 

@@ -25,11 +25,14 @@ from tripmill.sources import storage
 _RELEASE = "added_in_release"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# In a large write most tasks hold rows of one partition. These need no sort; a task that meets a second one sorts.
-# Opening a file takes time whatever its size, so even small partitions are worth spreading over the cores.
 _WRITE_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": 2,
+    # These two are what spreads a partition with a large share of the rows over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Opening a file takes time whatever its size, so even small partitions are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+    # In a large write most tasks hold rows of one partition. These need no sort; a task that meets a second one sorts.
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
 }
 
 Partition = tuple[str | None, ...]
