@@ -78,3 +78,9 @@ def test_a_bad_setting_is_a_usage_error(lake, option):
 def test_an_empty_upload_folder_is_reported_in_one_line(lake, uploads, caplog):
     assert tripmill(lake, "ingest") == 1
     assert caplog.messages[-1].endswith("holds no .parquet file")
+
+
+def test_settings_can_come_from_a_file(stocked, tmp_path, capsys):
+    (tmp_path / "quiet.args").write_text("--rows=1\n--period=2023-01\n")
+    assert tripmill(stocked, "report", "rule_impact", f"@{tmp_path}/quiet.args") == 0
+    assert "only showing top 1 row" in capsys.readouterr().out

@@ -95,7 +95,9 @@ def _update(lake: Lakehouse, args: Namespace) -> None:
 
 def _backfill(lake: Lakehouse, args: Namespace) -> None:
     """Extend the tables to wider --years and a wider --period."""
-    _show(increments.backfill(lake), args)
+    months = increments.backfill(lake)
+    increments.merge_hourly_passengers(lake)
+    _show(months, args)
 
 
 def _refresh_outliers(lake: Lakehouse, args: Namespace) -> None:
@@ -221,7 +223,8 @@ def _shared_options() -> ArgumentParser:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tripmill", description=__doc__)
+    epilog = "@FILE stands for the arguments in that file, one on each line."
+    parser = ArgumentParser(prog="tripmill", description=__doc__, epilog=epilog, fromfile_prefix_chars="@")
     commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
 
     def command(name: str, run: Callable[[Lakehouse, Namespace], int | None]) -> ArgumentParser:

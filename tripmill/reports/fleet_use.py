@@ -49,6 +49,7 @@ def daily_peaks(kept: DataFrame, period: Period = PERIOD) -> DataFrame:
         .groupBy("event.second")
         .agg(F.sum("event.change").alias("change"))
         .withColumn("service_date", F.date_from_unix_date(F.floor(second / SECONDS_PER_DAY).cast("int")))
+        .where(F.col("service_date") < period.end)
         .withColumn("rise", F.sum("change").over(since_midnight))
         .groupBy("service_date")
         .agg(
@@ -56,13 +57,12 @@ def daily_peaks(kept: DataFrame, period: Period = PERIOD) -> DataFrame:
             F.max_by(second, F.col("rise") * SECONDS_PER_DAY - second).alias("second"),
             F.sum("change").alias("change"),
         )
-        .where(period.contains("service_date"))
     )
     at_midnight = F.sum("change").over(Window.orderBy("service_date")) - F.col("change")
     peaks = dates.select(
         "service_date", (at_midnight + F.col("rise")).alias("peak_trips"), from_epoch_seconds(second).alias("peak_at")
     )
-    return peaks.where(F.col("peak_trips") > 0)
+    return peaks.where(period.contains("service_date") & (F.col("peak_trips") > 0))
 
 
 def weekday_hour_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
