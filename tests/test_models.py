@@ -16,6 +16,7 @@ from tripmill.operators.curation import kept_trips
 from tripmill.quality.expectations import Expectation, judge
 from tripmill.quality.suggestions import suggest_quality_rules, suggest_rules
 from tripmill.schema import PICKUP
+from tripmill.session import overriding
 from tripmill.sources.datasets import read_trips
 
 MAY = "2023-05-01"
@@ -94,6 +95,14 @@ def test_estimates_are_finite_on_odd_trips_and_ignore_later_labels(spark, odd_di
     assert np.allclose(first, second, rtol=1e-9)
 
 
+def test_dispute_risk_does_not_depend_on_how_the_trips_are_partitioned(spark, sample_dir):
+    def risks(partitions: int) -> np.ndarray:
+        with overriding(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}):
+            return np.sort(pandas(trip_estimates.dispute_risk_model(spark, sample_dir)).dispute_probability)
+
+    assert np.allclose(risks(1), risks(7), rtol=1e-9, atol=0)
+
+
 def test_estimates_without_training_trips_or_without_variety(spark):
     later = [trip("2023-05-02", passenger_count=2.0)]
     untrained, uniform = (kept_trips(frame(spark, rows)) for rows in (later, [trip(), trip(), *later]))
