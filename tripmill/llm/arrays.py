@@ -45,11 +45,26 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a position in ``wanted`` and a position in the sorted array that hold the same value."""
-    first = np.searchsorted(ordered, wanted)
-    index, nth = expand(np.searchsorted(ordered, wanted, side="right") - first)
-    return index, first[index] + nth
+class KeyTable:
+    """Finds 64-bit keys, which may repeat. Most absent keys are turned away by a bitmap before any search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._entries = np.argsort(keys)
+        self._keys = keys[self._entries]
+        self._bits = min(len(keys).bit_length() + 7, 25)
+        self._present = np.zeros(1 << self._bits, bool)
+        self._present[self._slots(keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * GOLDEN >> 64 - self._bits).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a position in ``wanted`` and a position in the table's keys that hold the same value."""
+        likely = np.flatnonzero(self._present.take(self._slots(wanted)))
+        likely = likely[np.argsort(wanted[likely])]
+        first = np.searchsorted(self._keys, wanted[likely])
+        index, nth = expand(np.searchsorted(self._keys, wanted[likely], side="right") - first)
+        return likely[index], self._entries[first[index] + nth]
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

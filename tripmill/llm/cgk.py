@@ -8,7 +8,7 @@ from tripmill.llm.arrays import GOLDEN, mix, portions
 _PADDING = 0xFF
 
 _STEPS_PER_BYTE = 2
-_EMBEDDED_BYTES = 1 << 24
+_EMBEDDED_BYTES = 1 << 22
 
 SAMPLES_PER_KEY = 8
 KEYS_PER_WALK = 8
@@ -50,9 +50,10 @@ class Walks:
             windows = by_size[part]
             output, size = self.embed(data, starts[windows], sizes[windows]), sizes[windows, None, None]
             sampled = np.zeros((len(windows), KEYS_PER_WALK, self.count), np.uint64)
+            walk = np.arange(output[0].size).reshape(len(windows), 1, self.count)
             for places in self._places:
                 step = (places * _STEPS_PER_BYTE * size).astype(np.int64)
-                sampled = sampled << 8 | output[step, np.arange(len(windows))[:, None, None], np.arange(self.count)]
+                sampled = sampled << 8 | output.take(step * output[0].size + walk)
             keys[windows] = mix(mix(sampled) + size.view(np.uint64) * GOLDEN).reshape(len(windows), -1) ^ tables
         return keys
 

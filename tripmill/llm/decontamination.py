@@ -27,7 +27,6 @@ from tripmill.llm.words import Words
 
 _WORK_BYTES = 1 << 20
 _WINDOWS_AT_ONCE = 2048
-_FILTER_BITS = 20
 
 _WALK_COUNTS = (8, 16, 32, 64, 128, 256, 512)
 _TRIALS = 400
@@ -117,21 +116,15 @@ class WindowScreen:
         for piece in np.unique(piece_sizes).tolist():
             item, nth = arrays.expand(np.where(piece_sizes == piece, sizes // piece, 0))
             pieces = arrays.leading_bytes(data)[starts[item] + nth * piece] & arrays.byte_mask(piece)
-            entries = np.unique(np.stack([pieces.view(np.int64), sizes[item], nth * piece]), axis=1)
-            present = np.zeros(1 << _FILTER_BITS, bool)
-            present[self._slot(pieces)] = True
-            self._tables.append((piece, present, *entries))
+            pieces, *entries = np.unique(np.stack([pieces.view(np.int64), sizes[item], nth * piece]), axis=1)
+            self._tables.append((piece, arrays.KeyTable(pieces.view(np.uint64)), *entries))
 
     def allowed_edits(self, sizes: np.ndarray) -> np.ndarray:
         return (sizes * self._rate + 1e-9).astype(np.int64)
 
     def _piece_size(self, sizes: np.ndarray) -> np.ndarray:
         edits = self.allowed_edits(sizes)
-        return np.clip(sizes // (edits + 1 + np.minimum(edits // 3, 2)), 1, 8)
-
-    @staticmethod
-    def _slot(pieces: np.ndarray) -> np.ndarray:
-        return (pieces * arrays.GOLDEN >> 64 - _FILTER_BITS).view(np.int64)
+        return np.clip(sizes // (edits + 1 + np.minimum(edits // 2, 4)), 1, 8)
 
     def windows(self, data: np.ndarray) -> np.ndarray:
         """Rows of the starts and sizes of the windows that stay. A start may lie a little before the text."""
@@ -142,17 +135,17 @@ class WindowScreen:
         return np.concatenate(found, axis=1)
 
     def _windows(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece votes for a size and a start. Edits move the votes of one copy apart by one place each at most."""
         eights, votes = arrays.leading_bytes(data), []
-        for piece, present, pieces, sizes, places in self._tables:
-            grams = eights & arrays.byte_mask(piece)
-            at = np.flatnonzero(present.take(self._slot(grams)))
-            hit, entry = arrays.matches(pieces, grams[at].view(np.int64))
-            votes.append(sizes[entry] << 32 | at[hit] - places[entry] + self._longest)
+        for piece, pieces, sizes, places in self._tables:
+            at, entry = pieces.find(eights & arrays.byte_mask(piece))
+            votes.append(sizes[entry] << 32 | at - places[entry] + self._longest)
         votes = np.sort(np.concatenate(votes))
         size = votes >> 32
         edits = self.allowed_edits(size)
-        near = np.searchsorted(votes, votes + edits, side="right") - np.searchsorted(votes, votes - edits)
-        kept = np.unique(votes[near >= size // self._piece_size(size) - edits])
+        last = np.arange(len(votes)) + size // self._piece_size(size) - edits - 1
+        enough = (last < len(votes)) & (votes.take(last, mode="clip") - votes <= edits)
+        kept = np.unique(votes[np.maximum.accumulate(np.where(enough, last, -1)) >= np.arange(len(votes))])
         return (kept & 0xFFFFFFFF) - self._longest, kept >> 32
 
 
@@ -172,9 +165,7 @@ class ItemIndex:
         copied, copies, offsets = self._edited_copies(np.random.default_rng([matching.seed, 1]))
         for count in _WALK_COUNTS:
             self.walks = Walks(count, int(sizes.max(initial=0)), matching.seed)
-            keys = self.walks.keys(words.data, starts, sizes)
-            order = np.argsort(keys, axis=None)
-            self._keys, self._key_items = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+            self._keys = arrays.KeyTable(self.walks.keys(words.data, starts, sizes).ravel())
             copy, item, _ = self._candidates(copies, offsets)
             self.recall = len(np.unique(copy[copied[copy] == item])) / len(copied) if len(copied) else 1.0
             if self.recall >= matching.target_recall:
@@ -198,8 +189,8 @@ class ItemIndex:
         for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
             starts, sizes = windows[:, first : first + _WINDOWS_AT_ONCE]
             keys = self.walks.keys(data, starts, sizes)
-            key, entry = arrays.matches(self._keys, keys.ravel())
-            pairs = np.unique(key // keys.shape[1] << 32 | self._key_items[entry])
+            key, entry = self._keys.find(keys.ravel())
+            pairs = np.unique(key // keys.shape[1] << 32 | entry // keys.shape[1])
             window, item = pairs >> 32, pairs & 0xFFFFFFFF
             middle = np.clip(starts[window] + sizes[window] // 2, 0, len(data) - 1)
             found.append(np.stack([arrays.owners(offsets, middle), item, starts[window]]))
