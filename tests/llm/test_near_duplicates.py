@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
-from tripmill.llm import near_duplicates
+from tripmill.llm import overlap
 from tripmill.llm.bag_minhash import ShingleBags, signatures
 from tripmill.llm.components import connected_components
 from tripmill.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -28,8 +28,8 @@ def brute_force(rows):
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in bags}
     for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
-        overlap = sum(min(bags[a][shingle], bags[b][shingle]) for shingle in bags[a].keys() & bags[b].keys())
-        if classes[a] is not classes[b] and 5 * overlap >= 4 * (bags[a].total() + bags[b].total() - overlap):
+        common = sum(min(bags[a][shingle], bags[b][shingle]) for shingle in bags[a].keys() & bags[b].keys())
+        if classes[a] is not classes[b] and 5 * common >= 4 * (bags[a].total() + bags[b].total() - common):
             merged = classes[a] | classes[b]
             classes |= dict.fromkeys(merged, merged)
     return [(doc_id, min(members)) for doc_id, members in classes.items()]
@@ -77,7 +77,7 @@ def test_the_threshold_is_inclusive_and_repeats_weigh(spark):
 
 
 def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_TEXTS", 16)
+    monkeypatch.setattr(overlap, "TILE_TEXTS", 16)
     rng = random.Random(15)
     base, boilerplate, drifting = words(rng, 200), words(rng, 100), [words(rng, 200)]
     for _ in range(25):
@@ -89,6 +89,15 @@ def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypa
     assert bag(duplicate_classes(documents(spark, rows))) == bag(brute_force(rows))
 
 
+def test_unrelated_texts_around_a_common_passage_are_not_compared_with_each_other(spark):
+    rng = random.Random(22)
+    passage = words(rng, 104)
+    own_words = [10, 15, *[16] * 200]
+    rows = [(node, 100 + own, " ".join(passage + [f"{node}-{n}" for n in range(own)])) for node, own in enumerate(own_words)]
+    texts = spark.createDataFrame(rows, "node long, size long, text string")
+    assert bag(overlap.without_loners(texts.selectExpr("0 AS group", "node"), texts, 5, 0.8)) == bag([(0, 0), (0, 1)])
+
+
 def test_odd_rows_get_their_stated_classes_and_one_of_each_stays(spark):
     docs, least = documents(spark, odd_rows()), -(2**63)
     classes = {least: least, 2: 1, 3: 1, 2**63 - 1: least}

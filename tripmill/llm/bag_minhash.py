@@ -9,13 +9,14 @@ point is early enough to matter is it split in halves: one half inherits that po
 there. The roots are the ranges (0, 1], (1, 2], (2, 4], (4, 8] and so on, so the usual weight of 1 needs no split.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripmill.llm.arrays import GOLDEN, expand, mix, run_starts
+from tripmill.llm.arrays import GOLDEN, expand, mix, portions, run_starts
 from tripmill.llm.words import Words
 
 # When few single levels are left, each draws several points at once, about so many in all.
@@ -26,6 +27,9 @@ _MOST_POINTS_AHEAD = 256
 _SHINGLE_BITS = 52
 MAX_TEXTS = 1 << 64 - _SHINGLE_BITS
 
+_BATCH_BYTES = 1 << 19
+_BATCH_TEXTS = 1024
+
 
 class ShingleBags(NamedTuple):
     """The distinct shingles of several texts and how often each occurs, sorted by text."""
@@ -54,6 +58,19 @@ class ShingleBags(NamedTuple):
         """The number of shingles in each text, repeats counted."""
         return np.add.reduceat(self.weight, run_starts(self.text))
 
+    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bags as plain sets, in which the nth occurrence of a shingle is a token of its own: texts and tokens."""
+        entry, nth = expand(self.weight)
+        return self.text[entry], self.shingle[entry] + nth.view(np.uint64) * GOLDEN
+
+
+def bag_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, ShingleBags]]:
+    """Small batches of the rows, each with the bags of its ``text`` column."""
+    for batch in batches:
+        costs = pc.binary_length(batch["text"]).to_numpy() + _BATCH_BYTES // _BATCH_TEXTS
+        for rows in (batch[part] for part in portions(costs, _BATCH_BYTES)):
+            yield rows, ShingleBags.of(rows["text"], width)
+
 
 class _Processes(NamedTuple):
     """Ranges of levels. Of each range's ``width`` levels, the first ``owned`` belong to the element.

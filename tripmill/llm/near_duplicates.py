@@ -3,36 +3,28 @@
 Exact copies count as one text. Texts that agree in a band of their signatures share a bucket. A bucket's pairs are
 never listed, and yet none that could join two classes is left out:
 
-1. Each text is verified against the first text of its buckets, which connects most of any group of near copies.
-2. Where a bucket still holds several classes, the texts outside its first text's class are verified against all its
-   members.
-
-Both steps work on tiles of a bounded size, and a tile reports only enough links to connect what it has verified.
+1. Each text is verified against the most central text of each of its buckets, the *pivot*. That connects nearly all
+   of a group of near copies, however large.
+2. Where a bucket still holds several classes, the texts outside the pivot's class are verified against all its members.
+   Texts with too many shingles of their own to reach the threshold are spared this, so a passage that many unrelated
+   documents share costs little.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm import arrays
-from tripmill.llm.bag_minhash import ShingleBags, signatures
-from tripmill.llm.components import connected_components, local_components
+from tripmill.llm.bag_minhash import bag_batches, signatures
+from tripmill.llm.components import connected_components
 from tripmill.llm.frames import digest, readable_text, spread, store, unused_name
+from tripmill.llm.overlap import verified_links, without_loners
 
-_BATCH_BYTES = 1 << 19
-_BATCH_TEXTS = 1024
-
-# Each side of a tile has about so many texts, or fewer if they have so many shingles.
-_TILE_TEXTS = 1024
-_TILE_SHINGLES = 1 << 19
-_DENSE_CELLS = 1 << 22
+_SIGNED = "doc_id long, digest binary, size long, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -75,25 +67,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``doc_id``, ``digest`` and ``class_id``. A distinct text is a ``node``, named by its least id."""
     rows = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    signed = spread(rows).withColumn("digest", digest("text"))
-    signed = store(signed.mapInArrow(partial(_sign, similarity), "doc_id long, digest binary, size long, bands array<long>"))
-    nodes = signed.where(F.col("doc_id").isNotNull()).groupBy("digest", "size", "bands").agg(F.min("doc_id").alias("node"))
-    nodes = store(nodes)
+    signed = store(spread(rows).withColumn("digest", digest("text")).mapInArrow(partial(_sign, similarity), _SIGNED))
+    named = signed.where(F.col("doc_id").isNotNull())
+    nodes = store(named.groupBy("digest", "size", "bands").agg(F.min("doc_id").alias("node")))
+    buckets = _shared_buckets(nodes)
 
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    buckets = store(banded.join(shared.where(F.col("members") > 1), "bucket"))
     compared = nodes.join(buckets, "node", "semi").select(F.col("node").alias("doc_id"), "digest", "size")
     texts = rows.withColumn("digest", digest("text")).join(compared, ["doc_id", "digest"])
     texts = store(texts.select(F.col("doc_id").alias("node"), "size", "text").distinct())
+    rule = similarity.shingle_words, similarity.threshold
 
     is_pivot = F.col("node") == F.col("pivot")
     stars = buckets.select(F.col("pivot").alias("group"), "node", is_pivot.alias("asks"), (~is_pivot).alias("answers"))
-    roots = connected_components(_verified_links(stars, texts, similarity))
+    roots = connected_components(verified_links(stars, texts, *rule))
     rest = store(_unsettled(buckets, roots))
     if not rest.isEmpty():
-        roots = connected_components(roots.unionByName(_verified_links(rest, texts, similarity)))
+        more_links = verified_links(without_loners(rest, texts, *rule), texts, *rule)
+        roots = connected_components(roots.unionByName(more_links))
 
     by_digest = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
@@ -102,86 +94,34 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's number of shingles and a hash of each band. A point falls on one component only, so sums will do."""
-    for batch in batches:
-        costs = pc.binary_length(batch["text"]).to_numpy() + _BATCH_BYTES // _BATCH_TEXTS
-        for rows in (batch[part] for part in arrays.portions(costs, _BATCH_BYTES)):
-            bags = ShingleBags.of(rows["text"], similarity.shingle_words)
-            signature = signatures(bags, similarity.bands * similarity.rows, similarity.seed)
-            hashes = signature.reshape(-1, similarity.rows).sum(axis=1).view(np.int64)
-            bands = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * similarity.bands, hashes)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "digest": rows["digest"], "size": bags.sizes(), "bands": bands})
+    for rows, bags in bag_batches(batches, similarity.shingle_words):
+        signature = signatures(bags, similarity.bands * similarity.rows, similarity.seed)
+        hashes = signature.reshape(-1, similarity.rows).sum(axis=1).view(np.int64)
+        bands = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * similarity.bands, hashes)
+        yield pa.record_batch([rows["doc_id"], rows["digest"], bags.sizes(), bands], ["doc_id", "digest", "size", "bands"])
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``bucket`` with several ``members``. The ``pivot`` is the one with most company overall."""
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    buckets = store(banded.join(shared, "bucket"))
+    company = buckets.groupBy("node").agg(F.sum("members").alias("company"))
+    pivot = F.min(F.struct(-F.col("company"), "node")).getField("node").alias("pivot")
+    return store(buckets.join(buckets.join(company, "node").groupBy("bucket").agg(pivot), "bucket"))
 
 
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets that hold an untried pair from two classes, as groups for ``_verified_links``.
+    """The members of the buckets that hold an untried pair from two classes, as groups for ``verified_links``.
 
     All buckets whose pivots are in one class form one group, so that a pair is not tried again for every band.
     """
-    classed = (
+    classed = store(
         buckets.where(F.col("members") > 2)
         .join(roots, "node", "left")
         .join(roots.toDF("pivot", "group"), "pivot", "left")
         .withColumn("group", F.coalesce("group", "pivot"))
         .select("bucket", "group", "node", (F.coalesce("root", "node") != F.col("group")).alias("asks"))
     )
-    classed = store(classed)
     mixed = classed.where("asks").select("bucket").distinct()
-    return classed.join(mixed, "bucket").select("group", "node", "asks", F.lit(True).alias("answers"))
-
-
-def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect, within each ``group``, each ``node`` that ``asks`` with all similar ones that ``answers``."""
-    members = store(members.distinct().join(texts.select("node", "size"), "node"))
-    load = F.greatest(F.col("size") / _TILE_SHINGLES, F.lit(1 / _TILE_TEXTS))
-    strips = members.groupBy("group").agg(
-        *(F.ceil(F.sum(F.when(F.col(role), load))).alias(f"{role}_strips") for role in ("asks", "answers"))
-    )
-    rows, columns = F.col("asks_strips"), F.col("answers_strips")
-    row = F.when(F.col("asks"), F.pmod(F.xxhash64("node"), rows))
-    column = F.when(F.col("answers"), F.pmod(F.xxhash64("node"), columns))
-    across = F.transform(F.sequence(F.lit(0), F.when(F.col("asks"), columns - 1).otherwise(0)), lambda j: row * columns + j)
-    down = F.transform(F.sequence(F.lit(0), F.when(F.col("answers"), rows - 1).otherwise(0)), lambda i: i * columns + column)
-    tiles = (
-        members.join(strips, "group")
-        .withColumn("tile", F.explode(F.array_compact(F.array_union(across, down))))
-        .select(
-            "group",
-            "tile",
-            "node",
-            row.eqNullSafe(F.floor(F.col("tile") / columns)).alias("asks"),
-            column.eqNullSafe(F.col("tile") % columns).alias("answers"),
-        )
-    )
-    filled = tiles.join(texts.select("node", "text"), "node").groupBy("group", "tile")
-    return filled.applyInArrow(lambda tile: _verify(tile, similarity), "node long, root long")
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    tile = tile.sort_by("node")
-    bags = ShingleBags.of(tile["text"], similarity.shingle_words)
-    asking, answering = (np.flatnonzero(tile[role]) for role in ("asks", "answers"))
-    overlap, sizes = _overlaps(bags, asking, answering), bags.sizes()
-    first, second = np.nonzero(overlap / (sizes[asking, None] + sizes[answering] - overlap) >= similarity.threshold)
-    nodes = tile["node"].to_numpy()
-    roots = nodes[local_components(len(tile), asking[first], answering[second])]
-    return pa.table({"node": nodes[roots < nodes], "root": roots[roots < nodes]})
-
-
-def _overlaps(bags: ShingleBags, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The sum of the lesser weights, for each pair of two different texts from ``rows`` and ``columns``.
-
-    The nth occurrence of a shingle is a token of its own, which makes this a product of matrices of zeros and ones.
-    Tokens that a single text has are left out.
-    """
-    entry, nth = arrays.expand(bags.weight)
-    token = pa.array(bags.shingle[entry] + nth.view(np.uint64) * arrays.GOLDEN).dictionary_encode().indices.to_numpy()
-    shared = np.bincount(token) > 1
-    text, token = bags.text[entry][shared[token]], (np.cumsum(shared) - 1)[token[shared[token]]]
-    texts, overlap = int(bags.text[-1]) + 1, np.zeros((len(rows), len(columns)))
-    width = min(math.ceil(_DENSE_CELLS / texts), max(int(shared.sum()), 1))
-    for first in range(0, shared.sum(), width):
-        within = (token >= first) & (token < first + width)
-        holds = np.zeros((texts, width), np.float32)
-        holds[text[within], token[within] - first] = 1
-        overlap += holds[rows] @ holds[columns].T
-    return overlap
+    return classed.join(mixed, "bucket").select("group", "node", "asks", F.lit(True).alias("answers")).distinct()
