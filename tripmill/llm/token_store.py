@@ -26,10 +26,12 @@ from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.datasets import literal_path
 
 _TOKENS = "doc_id long, offset long, n_tokens long, ids array<int>"
+_ID_LISTS = pa.list_(pa.int32())
 
 _BATCH_BYTES = 1 << 22
 _ENCODE_BYTES = 1 << 16
-_REMEMBERED_BYTES = 1 << 25
+_LEARN_BYTES = 1 << 12
+_REMEMBERED_BYTES = 1 << 26
 
 # Made-up text that shows whether a tokenizer takes any notice of white space or of neighbouring words.
 _PROBE = " It's  one\tof the\n\nNew York 12 3 , . ( naïve ΟΔΟΣ ́x 東京\r\n\x0b\x0cend "
@@ -52,7 +54,7 @@ def write_tokens(
     A null or empty text gives the end id alone. Every row is written: null ids first, and rows of one id next to each
     other. Other columns are ignored, and an empty table gives a store without documents.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     order = [F.col("doc_id"), F.xxhash64("text")]
     options = {
         "compression": "zstd",
@@ -66,7 +68,7 @@ def write_tokens(
         docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_encode, definition, end_id), _TOKENS)
+        .mapInArrow(partial(_encode, shared, end_id), _TOKENS)
         .withColumn("part", F.spark_partition_id())
         .write.options(**options)
         .orc(path)
@@ -103,53 +105,61 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
         probe = pa.array([_PROBE])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spans_words = any(token.content.split() != [token.content] for token in added)
-        self.by_word = not spans_words and self._word_by_word(probe) == self._at_once(probe)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        only_markers = all(token.split() == [token] and not token.isalpha() for token in added)
+        self.by_word = only_markers and self._word_by_word(probe) == self._at_once(probe)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return self._word_by_word(texts) if self.by_word else self._at_once(texts)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
     def _at_once(self, texts: pa.Array) -> pa.ListArray:
         parts = (texts[part].to_pylist() for part in text_portions(texts, _ENCODE_BYTES))
         encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.array([np.int32(each.ids) for each in chain.from_iterable(encoded)], pa.list_(pa.int32()))
+        return pa.array([np.int32(each.ids) for each in chain.from_iterable(encoded)], _ID_LISTS)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # Common words are among the first to be met.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         words = Words(texts)
         encoded = words.encoded()
         seen = pc.index_in(self._words, encoded.dictionary)
         entry = np.full(len(encoded.dictionary), -1)
         entry[seen.drop_null().to_numpy()] = np.flatnonzero(seen.is_valid())
+
         new = np.flatnonzero(entry < 0)
+        spelled = pc.binary_slice(encoded.dictionary.take(new), 0, -1).cast(pa.string())
+        plain = np.asarray(pc.and_(pc.ascii_is_alpha(spelled), pc.ascii_is_lower(spelled)))
+        new = np.concatenate([new[plain], new[~plain]])
         entry[new] = len(self._words) + np.arange(len(new))
-        self._learn(encoded.dictionary.take(new))
+        self._words = pa.concat_arrays([self._words, encoded.dictionary.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *self._learn(spelled.filter(plain), spelled.filter(~plain))])
+
         ids = self._ids.take(entry).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for part in text_portions(words, _ENCODE_BYTES // 16):
-            plain = pc.binary_slice(words[part], 0, -1).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(plain) + 1)).astype(np.int32)
-            learned.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32())))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+    def _learn(self, plain: pa.Array, others: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of new words. Those of only the letters a to z need no normalising or splitting, which is slow."""
+        tokenize = self._tokenizer.model.tokenize
+        for part in text_portions(plain, _LEARN_BYTES):
+            yield pa.array([[token.id for token in tokenize(word)] for word in np.asarray(plain[part])], _ID_LISTS)
+        for part in text_portions(others, _LEARN_BYTES):
+            words = np.asarray(others[part]).tolist()
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
 
-def _encode(definition: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(shared: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of one file. ``offset`` counts the ids before each document within that file."""
-    encoder, written = None, 0
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    written = 0
     for batch in small_batches(batches, _BATCH_BYTES):
-        encoder = encoder or Encoder(definition.value)
-        ids = encoder(batch["text"])
+        ids = shared.value["encoder"](batch["text"])
         counts = ids.value_lengths().to_numpy().astype(np.int64)
         ended = np.insert(ids.flatten().to_numpy(), np.cumsum(counts), end_id)
         offsets = offsets_of(counts + 1)
