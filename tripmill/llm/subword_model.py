@@ -88,10 +88,10 @@ class SubwordModel(NamedTuple):
         """Learn the embeddings and the output layer together, by Adam on the cross-entropy.
 
         A few telling words in a long text barely move its mean, so embeddings take steps in proportion to the usual
-        length of a text. Each is held back in proportion to how little ``trust`` there is in its subword.
+        length of a text. The less ``trust`` there is in a subword, the more its embedding is held back.
         """
         random, shares = np.random.default_rng(seed), _shares(bags)
-        scale = trust[:, None] / trust.max(initial=1e-9) * (np.median(bags.totals) if len(labels) else 1)
+        scale = (trust[:, None] / trust.max(initial=1e-9)) ** 2 * (np.median(bags.totals) if len(labels) else 1)
         priors = np.log(np.bincount(labels, minlength=2) + [1, 1e-3])
         weights = [random.normal(0, 0.01, (len(buckets), width)), random.normal(0, width**-0.5, (width, 2)), priors]
         embeddings, output, bias = weights

@@ -34,7 +34,7 @@ class Training:
 
     max_rows: int = 30_000
     max_subwords: int = 4096
-    evidence: float = 3.0
+    evidence: float = 2.0
     width: int = 16
     epochs: int = 300
     seed: int = 0
