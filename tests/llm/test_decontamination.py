@@ -1,10 +1,8 @@
-import os
 import random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -66,7 +64,8 @@ def test_the_screen_loses_nothing_and_hashing_reaches_the_target_recall():
     spaced = (np.frombuffer(" ".join(texts[number].split()).encode(), np.uint8) for number in close)
     assert all(len(items[number]) in index.screen.windows(data)[1] for number, data in zip(close, spaced))
     assert all(held in ([], [{"item_id": number, "edits": distances[number]}]) for number, held in enumerate(found))
-    assert len(close) > 250 and index.recall >= 0.99 and sum(bool(found[number]) for number in close) >= 0.98 * len(close)
+    assert len(close) > 250 and index.recall >= 0.99
+    assert sum(bool(found[number]) for number in close) >= 0.98 * len(close)
 
 
 def test_a_higher_target_recall_takes_more_walks():
@@ -78,7 +77,8 @@ def test_a_higher_target_recall_takes_more_walks():
 def test_case_spacing_and_few_edits_do_not_hide_an_item_in_any_slice(spark):
     rng = random.Random(12)
     first, second, third = (ascii_prose(rng, 60)[:199] + "." for _ in range(3))
-    items = benchmark(spark, [(0, first), (1, second), (2, third), (3, first), (3, first), (4, None), (5, " "), (6, "la")])
+    unusable = [(4, None), (5, " "), (6, "la")]
+    items = benchmark(spark, [(0, first), (1, second), (2, third), (3, first), (3, first), *unusable])
     rows = [
         (20, first),
         (21, f"{prose(rng, 50)}{second.upper().replace(' ', ' \n ')}{prose(rng, 50)} {third[:80]}###{third[83:]}"),
@@ -101,6 +101,6 @@ def test_empty_tables_give_no_matches(spark):
 
 
 def test_the_sample_documents_are_flagged_where_they_quote_an_item(spark, sample_dir):
-    docs, items = (pq.read_table(os.path.join(sample_dir, f"{name}.parquet")).to_pylist() for name in ("documents", "benchmark"))
+    docs, items = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
     quoted = [(doc["doc_id"], item["item_id"], 0) for doc in docs for item in items if item["text"] in doc["text"]]
     assert quoted and bag(cgk_decontamination(spark, sample_dir).where("edits = 0")) == bag(quoted)

@@ -46,7 +46,7 @@ def test_markup_is_read_into_blocks(markup, blocks):
     assert texts_of(markup) == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/'\"= &a", "<p>", "</p>", "<li>", "<b>", "</b>", "<td>", "</div>", "<head>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/'\"= &a", *"<p> </p> <li> <b> </b> <td> </div> <head> <!--".split()])))
 def test_any_soup_of_markup_gives_trimmed_blocks(pieces):
     assert all(text and text == " ".join(text.split()) for text in texts_of("".join(pieces)))
 
@@ -65,7 +65,8 @@ def test_a_template_without_telling_names_is_learned_host_by_host(spark, use_mar
     rng, rows, expected = random.Random(16), [], {}
     offers, legal = [prose(rng, 8) for _ in range(3)], prose(rng, 30)
     for number in range(60):
-        blocks = ["Summary", *(prose(rng, 12) for _ in range(rng.randrange(1, 6)))] if number % 10 else ["Copied", "text"]
+        article = ["Summary", *(prose(rng, 12) for _ in range(rng.randrange(1, 6)))]
+        blocks = article if number % 10 else ["Copied", "text"]
         body = "".join(f"<p>{block}</p>" for block in blocks)
         top = f"<div class=a><ul><li>Home<li>News</ul></div><div class=b>{rng.choice(offers)}</div>"
         markup = f"{top}<div><div class=c>{body}<div class=d>Tell a friend</div></div></div><div>{legal}</div>"

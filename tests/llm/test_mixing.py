@@ -34,7 +34,8 @@ def assert_follows_cyclic_weights(plan):
     targets = reshared(sizes, {source: turn % 3 + 1 for turn, source in enumerate(order)})
     for source, rows in by_source.items():
         rate = targets[source] / sizes[source] if sizes[source] else 0
-        assert [(row.source_size, row.target) for row in rows] == [pytest.approx((sizes[source], targets[source]))] * len(rows)
+        [(size, target)] = {(row.source_size, row.target) for row in rows}
+        assert (size, target) == (sizes[source], pytest.approx(targets[source]))
         assert {row.copies for row in rows} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1.001
         assert abs(sum(row.size * row.copies for row in rows) - targets[source]) <= max(row.size for row in rows)
@@ -42,7 +43,8 @@ def assert_follows_cyclic_weights(plan):
 
 def test_sums_run_through_a_group_that_spans_many_ranges(spark):
     rows = [("hot" if n % 3 else None if n % 2 else "cold", n, n % 7) for n in range(600)]
-    summed = sums_before(spark.createDataFrame(rows, "key string, n long, amount long"), ["key"], ["n"], before=F.col("amount"))
+    table = spark.createDataFrame(rows, "key string, n long, amount long")
+    summed = sums_before(table, ["key"], ["n"], before=F.col("amount"))
     expected = [(key, n, sum(amount for other, m, amount in rows if other == key and m < n)) for key, n, _ in rows]
     assert bag(summed.select("key", "n", "before")) == bag(expected)
 
@@ -50,7 +52,7 @@ def test_sums_run_through_a_group_that_spans_many_ranges(spark):
 def test_what_a_capped_source_cannot_supply_can_push_the_next_over_its_cap(spark):
     sources = [("tiny", 10, 1.0), ("small", 130, 1.0), ("large", 760, 1.0), ("unwanted", 100, 0.0)]
     targets = source_targets(spark.createDataFrame(sources, "source string, source_size long, weight double"), 1, 3)
-    assert {row.source: row.target for row in targets.collect()} == {"tiny": 30, "small": 390, "large": 580, "unwanted": 0}
+    assert dict(targets.select("source", "target").collect()) == {"tiny": 30, "small": 390, "large": 580, "unwanted": 0}
 
 
 def test_the_plan_meets_its_targets_and_ignores_the_order_of_rows(spark):

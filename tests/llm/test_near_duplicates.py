@@ -44,7 +44,7 @@ def reworded(rng, text, changes):
 
 @pytest.mark.parametrize(
     "first, second",
-    [([1, 1, 1, 0], [0, 1, 1, 1]), ([3], [4]), ([5, 1], [7, 2]), ([1000, 3, 40], [700, 90, 33]), ([2**20 + 9], [2**19])],
+    [([1, 1, 1, 0], [0, 1, 1, 1]), ([3], [4]), ([5, 1], [7, 2]), ([999, 3, 40], [700, 90, 33]), ([2**20 + 9], [2**19])],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_says(first, second):
     weights = np.array([first, second])
@@ -93,7 +93,8 @@ def test_unrelated_texts_around_a_common_passage_are_not_compared_with_each_othe
     rng = random.Random(22)
     passage = words(rng, 104)
     own_words = [10, 15, *[16] * 200]
-    rows = [(node, 100 + own, " ".join(passage + [f"{node}-{n}" for n in range(own)])) for node, own in enumerate(own_words)]
+    endings = [[f"{node}-{n}" for n in range(own)] for node, own in enumerate(own_words)]
+    rows = [(node, 100 + len(ending), " ".join(passage + ending)) for node, ending in enumerate(endings)]
     texts = spark.createDataFrame(rows, "node long, size long, text string")
     assert bag(overlap.without_loners(texts.selectExpr("0 AS group", "node"), texts, 5, 0.8)) == bag([(0, 0), (0, 1)])
 

@@ -75,7 +75,8 @@ def test_every_odd_row_gets_a_slot(spark, rows):
     packed = pack_shards(documents(spark, rows), shards=16).collect()
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     assert bag(row[:3] for row in packed) == bag((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
-    assert len(checked_loads(packed)) == len({(row.text_crc32, row.shard) for row in packed}) == len({t for _, t in texts})
+    groups = {text for _, text in texts}
+    assert len(checked_loads(packed)) == len({(row.text_crc32, row.shard) for row in packed}) == len(groups)
 
 
 @pytest.mark.parametrize("limits", [{}, {"capacity": 5, "shards": 5}, {"shards": 0}])

@@ -52,7 +52,8 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, length, bucket_by
 def test_a_passage_in_a_third_of_the_documents_is_split_over_buckets_without_loss(spark):
     rng = random.Random(1)
     passage = prose(rng, 100)
-    rows = [(n, f"{prose(rng, 60)} {passage[rng.randrange(300) :] * (n % 3 == 0)} {prose(rng, 60)}") for n in range(150)]
+    quotes = [passage[rng.randrange(300) :] * (n % 3 == 0) for n in range(150)]
+    rows = [(n, f"{prose(rng, 60)} {quote} {prose(rng, 60)}") for n, quote in enumerate(quotes)]
     assert bag(remove_repeated_bytes(documents(spark, rows), bucket_bytes=2000)) == bag(brute_force(rows, 400))
 
 

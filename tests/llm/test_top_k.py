@@ -30,7 +30,8 @@ def test_a_tree_is_nested_covering_and_separated():
     assert sorted(tree.ids) == list(range(2000))
     for node in range(len(tree.first)):
         members, children = tree.members(np.array([node])), tree.below(np.array([node]))
-        assert np.linalg.norm(tree.points[members] - tree.centres(node), axis=1).max() == pytest.approx(tree.radius[node])
+        distances = np.linalg.norm(tree.points[members] - tree.centres(node), axis=1)
+        assert distances.max() == pytest.approx(tree.radius[node])
         if len(children):
             centres, scale = tree.centres(children), tree.radius[node] / 1.3
             gaps = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(children), 1)]
@@ -64,9 +65,11 @@ def test_pruned_blocks_of_doubles_match_brute_force(spark):
 
 
 def test_odd_vectors_take_no_part_and_the_rest_are_exact(spark):
-    usable = [(0, [1.0, -0.5]), (1, [0.25]), (2, []), (3, [2.0**20 + 2**-10, 3.0, 1.0]), (-4, [2.0**20 + 2**-10, -(2**-20)])]
+    large = 2.0**20 + 2**-10
+    usable = [(0, [1.0, -0.5]), (1, [0.25]), (2, []), (3, [large, 3.0, 1.0]), (-4, [large, -(2**-20)])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [9.0, 9.0])]
-    table = vectors(spark, [*usable, *unusable, usable[0]], "double").withColumn("embedding", quantized("embedding", 1024))
+    table = vectors(spark, [*usable, *unusable, usable[0]], "double")
+    table = table.withColumn("embedding", quantized("embedding", 1024))
     whole = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]
     assert bag(top_k(table, table)) == bag(brute_force(whole, whole, 10))
 

@@ -32,7 +32,8 @@ class Walks:
     def embed(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The output for windows of ``data``, by step, window and walk."""
         columns = np.arange(sizes.max() + 1)
-        strings = np.where(columns < sizes[:, None], data.take(starts[:, None] + columns, mode="clip"), _PADDING).ravel()
+        strings = data.take(starts[:, None] + columns, mode="clip")
+        strings = np.where(columns < sizes[:, None], strings, _PADDING).ravel()
         codes = np.where(strings == _PADDING, 0, self._byte_codes[strings])
         position = np.repeat(np.arange(len(starts)) * len(columns), self.count).reshape(-1, self.count)
         output = np.empty((_STEPS_PER_BYTE * sizes.max(), *position.shape), np.uint8)

@@ -1,4 +1,4 @@
-"""Cover trees over a block of vectors, and the dual-tree search for the highest inner products (Curtin and Ram, 2014)."""
+"""Cover trees over a block of vectors, and dual-tree search for the highest inner products (Curtin and Ram, 2014)."""
 
 import io
 from collections.abc import Iterator

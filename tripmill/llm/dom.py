@@ -33,7 +33,9 @@ _IMPLIED_ENDS = {
 
 # How authors mark what is not the article: by tag, by ARIA role, and by a word in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored "
@@ -56,8 +58,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """A container, or another block with a class or id. ``node`` stands for its whole path from the site's root.
 
-    ``style`` lists the labels of its child blocks. ``furniture`` and ``article`` say whether the markup calls it, or an
-    element around it, by such a name.
+    ``style`` lists the labels of its child blocks. It is ``furniture`` if the markup calls it, or an element around it,
+    a menu, an advert or the like.
     """
 
     node: int
@@ -65,7 +67,8 @@ class Element:
     parent: "Element | None" = None
     depth: int = 0
     furniture: bool = False
-    article: bool = False
+    is_article: bool = False
+    in_article: bool = False
     style: list[str] = field(default_factory=list)
     children: dict[str, int] = field(default_factory=dict)
 
@@ -163,18 +166,19 @@ class Page:
         role = attributes.get("role", "").lower()
         label = ".".join([tag, *sorted(words), *role.split()])
         parent.style.append(label)
-        if tag == "h1" and parent.article and not self._main:
+        if tag == "h1" and parent.in_article and not self._main:
             self._main.append(parent)
         if label in _FLOW:
             return parent
 
         cues = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
-        furniture = bool(cues - {"header"} if parent.article else cues)
+        furniture = bool(cues - {"header"} if parent.in_article else cues)
         if parent.depth >= MAX_DEPTH + furniture:
             return parent
         parent.children[label] = nth = parent.children.get(label, 0) + 1
-        article = parent.article or not {"article", "main"}.isdisjoint((tag, role))
-        element = Element(stable_hash(f"{parent.node} {label} {nth}"), label, parent, parent.depth + 1, furniture, article)
+        element = Element(stable_hash(f"{parent.node} {label} {nth}"), label, parent, parent.depth + 1, furniture)
+        element.is_article = not {"article", "main"}.isdisjoint((tag, role))
+        element.in_article = element.is_article or parent.in_article
         self.elements.append(element)
         if "main" in (tag, role):
             self._main.append(element)

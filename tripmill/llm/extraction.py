@@ -31,7 +31,7 @@ _ELEMENT = {
     "lineage": pa.list_(pa.int64()),
     "label": pa.string(),
     "furniture": pa.bool_(),
-    "article_text": pa.bool_(),
+    "is_article": pa.bool_(),
     "style": pa.int64(),
     "share": pa.float64(),
     "text_share": pa.float64(),
@@ -105,34 +105,33 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, Page]]:
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's elements, with hashes for their texts. An element's children and its own text have equal shares."""
     for batch in small_batches(batches, _BATCH_BYTES):
-        layouts, outlines = [], []
-        for layout, page in _parsed(batch):
-            features = {element.node: set() for element in page.elements}
-            for element, text in page.blocks:
-                features[element.node].add(stable_hash(text))
-            parts = {each.node: sum(each.children.values()) + bool(features[each.node]) for each in page.elements}
-            layouts.append(layout)
-            outlines.append(
-                [
-                    {
-                        "node": element.node,
-                        "lineage": [ancestor.node for ancestor in element.lineage()],
-                        "label": element.label,
-                        "furniture": element.furniture,
-                        "article_text": element.article and not element.parent.article or element.label[:7] == "article",
-                        "style": stable_hash(" ".join(element.style)),
-                        "share": 1 / parts[element.parent.node] if element.parent else 1,
-                        "text_share": 1 / parts[element.node] if features[element.node] else 0,
-                        "features": list(features[element.node]),
-                    }
-                    for element in page.elements
-                ]
-            )
+        layouts, outlines = zip(*((layout, _elements(page)) for layout, page in _parsed(batch)))
         yield pa.record_batch([batch["site"], layouts, outlines], _OUTLINES)
 
 
+def _elements(page: Page) -> list[dict]:
+    """A page's elements, with hashes for their texts. An element's children and its own text have equal shares."""
+    features = {element.node: set() for element in page.elements}
+    for element, text in page.blocks:
+        features[element.node].add(stable_hash(text))
+    parts = {element.node: sum(element.children.values()) + bool(features[element.node]) for element in page.elements}
+    return [
+        {
+            "node": element.node,
+            "lineage": [ancestor.node for ancestor in element.lineage()],
+            "label": element.label,
+            "furniture": element.furniture,
+            "is_article": element.is_article,
+            "style": stable_hash(" ".join(element.style)),
+            "share": 1 / parts[element.parent.node] if element.parent else 1,
+            "text_share": 1 / parts[element.node] if features[element.node] else 0,
+            "features": list(features[element.node]),
+        }
+        for element in page.elements
+    ]
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         parsed = ((layout, [(element.node, text) for element, text in page.blocks]) for layout, page in _parsed(batch))
@@ -146,7 +145,7 @@ def _measured_nodes(outlines: DataFrame) -> DataFrame:
     where a text that is spread over n pages has the entropy log n. Every page has the same say in that mean.
     """
     elements = outlines.select("site", F.inline("elements"))
-    described = ["site", "node", "lineage", "label", "article_text"]
+    described = ["site", "node", "lineage", "label", "is_article"]
     amounts = [F.sum(name).alias(name) for name in ("pages", "furniture", "share", "text_share")]
     counted = elements.withColumns({"pages": F.lit(1), "furniture": F.col("furniture").cast("int")})
     by_style = counted.groupBy(*described, "style").agg(*amounts)
@@ -154,7 +153,8 @@ def _measured_nodes(outlines: DataFrame) -> DataFrame:
     nodes = by_style.groupBy(*described).agg(*amounts, F.count("*").alias("styles"), sameness)
 
     features = elements.select("node", F.size("features").alias("texts"), F.explode("features").alias("feature"))
-    by_feature = features.groupBy("node", "feature").agg(F.count("*").alias("n"), F.sum(1 / F.col("texts")).alias("say"))
+    say = F.sum(1 / F.col("texts")).alias("say")
+    by_feature = features.groupBy("node", "feature").agg(F.count("*").alias("n"), say)
     texts = by_feature.groupBy("node").agg((F.sum(F.col("say") * F.log("n")) / F.sum("say")).alias("text_spread"))
 
     def importance(spread_over: str) -> Column:
@@ -164,32 +164,39 @@ def _measured_nodes(outlines: DataFrame) -> DataFrame:
     return nodes.join(texts, "node", "left").withColumns(measures).drop("style_spread", "text_spread")
 
 
-def _style_tree(outlines: DataFrame, pruning: Pruning) -> DataFrame:
-    """A node's composite importance mixes its presentation with the mean importance of its children and own text.
+def _branches(nodes: DataFrame) -> DataFrame:
+    """For each node its composite ``importance``, and as ``best_text`` the highest worth of any text in its branch.
 
-    That recursion is linear, so each node's part is sent to all its ancestors at once, scaled by the weights between.
+    The composite importance mixes a node's presentation with the mean importance of its children and its own text. That
+    recursion is linear, so each node's own part is sent to all its ancestors at once, scaled by the weights between.
     """
-    furniture = F.lit(pruning.use_markup) & (F.col("furniture") == F.col("pages"))
-    content = F.when(furniture, 0.0).when(F.lit(pruning.use_markup) & F.col("article_text"), 1.0).otherwise(F.col("content"))
-    inner = F.pow(F.lit(_ATTENUATION), "styles") / F.col("pages")
-    own = (1 - inner * F.col("pages")) * F.col("presentation") + inner * F.col("text_share") * F.coalesce(content, F.lit(0))
-    weighed = {"own": F.when(furniture, 0.0).otherwise(own), "inner": inner, "text": content, "marked": furniture}
-    nodes = store(_measured_nodes(outlines).withColumns(weighed))
-
+    inward = F.pow(F.lit(_ATTENUATION), "styles")
+    own_text = F.col("text_share") / F.col("pages") * F.coalesce("worth", F.lit(0))
+    own = F.when(F.col("marked"), 0.0).otherwise((1 - inward) * F.col("presentation") + inward * own_text)
+    ancestors = F.posexplode("lineage").alias("steps", "node")
     upwards = Window.partitionBy("descendant").orderBy("steps")
-    paths = nodes.select(F.col("node").alias("descendant"), "own", "text", F.posexplode("lineage").alias("steps", "node"))
-    paths = paths.join(nodes.select("node", "inner", "share"), "node")
-    paths = paths.withColumn("weight", F.coalesce(F.col("inner") * F.lag("share").over(upwards), F.lit(1.0)))
-    branches = (
-        paths.withColumn("part", F.col("own") * F.product("weight").over(upwards))
+    return (
+        nodes.select(F.col("node").alias("descendant"), own.alias("own"), "worth", ancestors)
+        .join(nodes.select("node", "styles", "pages", "share"), "node")
+        .withColumn("weight", F.coalesce(inward * F.lag("share").over(upwards) / F.col("pages"), F.lit(1.0)))
+        .withColumn("part", F.col("own") * F.product("weight").over(upwards))
         .groupBy("node")
-        .agg(F.round(F.sum("part"), 9).alias("importance"), F.max("text").alias("best_text"))
+        .agg(F.round(F.sum("part"), 9).alias("importance"), F.max("worth").alias("best_text"))
     )
+
+
+def _style_tree(outlines: DataFrame, pruning: Pruning) -> DataFrame:
+    marked = F.lit(pruning.use_markup) & (F.col("furniture") == F.col("pages"))
+    declared = F.lit(pruning.use_markup) & F.col("is_article")
+    worth = F.when(marked, 0.0).when(declared, 1.0).otherwise(F.col("content"))
+    nodes = store(_measured_nodes(outlines).withColumns({"marked": marked, "worth": worth}))
+
     bars = nodes.where(~F.col("marked")).groupBy("site").agg((F.max("content") * pruning.threshold).alias("bar"))
     low = F.col("marked") | (F.greatest("importance", "best_text") < F.col("bar"))
-    judged = store(nodes.join(branches, "node").join(bars, "site").withColumn("low", low))
+    judged = store(nodes.join(_branches(nodes), "node").join(bars, "site").withColumn("low", low))
 
-    cut = judged.select("node", F.explode("lineage").alias("ancestor"))
-    cut = cut.join(judged.where("low").select(F.col("node").alias("ancestor")), "ancestor", "semi").select("node").distinct()
-    tree = judged.join(cut.withColumn("noise", F.lit(True)), "node", "left").fillna(False, ["noise"])
+    cuts = judged.where("low").select(F.col("node").alias("ancestor"))
+    below_cuts = judged.select("node", F.explode("lineage").alias("ancestor")).join(cuts, "ancestor", "semi")
+    noise = below_cuts.groupBy("node").agg(F.lit(True).alias("noise"))
+    tree = judged.join(noise, "node", "left").fillna(False, ["noise"])
     return tree.select("site", "node", "label", "lineage", "pages", "presentation", "content", "importance", "noise")

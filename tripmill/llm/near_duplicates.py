@@ -98,7 +98,7 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
         signature = signatures(bags, similarity.bands * similarity.rows, similarity.seed)
         hashes = signature.reshape(-1, similarity.rows).sum(axis=1).view(np.int64)
         bands = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * similarity.bands, hashes)
-        yield pa.record_batch([rows["doc_id"], rows["digest"], bags.sizes(), bands], ["doc_id", "digest", "size", "bands"])
+        yield rows.select(["doc_id", "digest"]).append_column("size", bags.sizes()).append_column("bands", bands)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:

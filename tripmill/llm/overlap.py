@@ -1,7 +1,7 @@
 """Exact weighted Jaccard similarity within groups of candidate texts, without listing their pairs.
 
-``members`` has a row for each ``node`` of a ``group``. Each member that ``asks`` is compared with each that ``answers``.
-``texts`` has each node's ``text`` and its ``size`` in shingles.
+``members`` has one row for each ``node`` of a ``group``. Each member that ``asks`` is compared with each one that
+``answers``. ``texts`` has each node's ``text`` and its ``size`` in shingles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +25,7 @@ _TOKENS = "token long, holders long, node long"
 
 
 def verified_links(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Links from a ``node`` to a smaller ``root`` that connect all compared texts whose similarity reaches the threshold.
+    """Links from a ``node`` to a smaller ``root`` that connect all compared texts that are similar enough.
 
     A group's matrix of askers by answerers is cut into tiles of a bounded size, so many tasks share a large group. A
     tile reports fewer links than it has texts.
@@ -60,10 +60,10 @@ def without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, thr
     held = texts.join(members, "node", "semi").mapInArrow(partial(_tokens, shingle_words), _TOKENS)
     tokens = held.groupBy("token").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
     own = tokens.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
-    sizes = texts.groupBy("node").agg(F.max("size").alias("size"), F.count("*").alias("texts")).join(own, "node", "left")
+    sizes = texts.groupBy("node").agg(F.max("size").alias("size"), F.count("*").alias("texts"))
     # If one id stands for several texts, their private shingles can't be told apart.
     private = F.when(F.col("texts") == 1, F.coalesce("private", F.lit(0))).otherwise(0)
-    measured = store(members.join(sizes.select("node", "size", private.alias("private")), "node"))
+    measured = store(members.join(sizes, "node").join(own, "node", "left").withColumn("private", private))
     fewest = measured.groupBy("group").agg(F.min("private").alias("fewest"))
     most_similar = (F.col("size") - F.col("private")) / (F.col("size") + F.col("fewest"))
     return measured.join(fewest, "group").where(most_similar >= threshold).select(*members.columns)

@@ -29,7 +29,7 @@ END_ID = 2
 
 def cover_tree_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others, on components in steps of 1/1024."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 1024).alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding", 1024))
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

@@ -1,7 +1,7 @@
-"""A text classifier that averages embeddings of words and character n-grams into a linear softmax (Joulin et al., 2017)."""
+"""A classifier that averages embeddings of words and their n-grams into a linear softmax (Joulin et al., 2017)."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,11 @@ _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 
 # Adam's rates of decay for the mean and for the mean square of the gradients.
 _DECAY = 0.9, 0.99
+_FIRST_STEP = 0.05
+_PENALTY = 0.1
+
+# Added to the counts of the two classes, so that a model without examples leans to class 0.
+_PRIOR_EXAMPLES = 1, 1e-3
 
 
 class Bags(NamedTuple):
@@ -92,22 +97,34 @@ class SubwordModel(NamedTuple):
         """
         random, shares = np.random.default_rng(seed), _shares(bags)
         scale = (trust[:, None] / trust.max(initial=1e-9)) ** 2 * (np.median(bags.totals) if len(labels) else 1)
-        priors = np.log(np.bincount(labels, minlength=2) + [1, 1e-3])
-        weights = [random.normal(0, 0.01, (len(buckets), width)), random.normal(0, width**-0.5, (width, 2)), priors]
-        embeddings, output, bias = weights
-        moments = [[np.zeros_like(each) for each in weights] for _ in _DECAY]
-        for epoch in range(1, epochs + 1 if 0 < labels.sum() < len(labels) else 0):
+        embeddings, output = random.normal(0, 0.01, (len(buckets), width)), random.normal(0, width**-0.5, (width, 2))
+        bias = np.log(np.bincount(labels, minlength=2) + _PRIOR_EXAMPLES)
+
+        def gradients() -> list[np.ndarray]:
             errors = _softmax(_mean_logits(bags, shares, scale * embeddings @ output) + bias) - np.eye(2)[labels]
             by_subword = scale * _sums(bags.subword, shares, errors, bags.text, len(buckets))
-            gradients = by_subword @ output.T + 0.1 * embeddings, embeddings.T @ by_subword + 0.1 * output, errors.sum(0)
-            for weight, gradient, mean, square in zip(weights, gradients, *moments):
-                mean += (1 - _DECAY[0]) * (gradient - mean)
-                square += (1 - _DECAY[1]) * (gradient**2 - square)
-                step = mean / (1 - _DECAY[0] ** epoch) / (np.sqrt(square / (1 - _DECAY[1] ** epoch)) + 1e-9)
-                weight -= 0.05 * (1 - epoch / (epochs + 1)) * step
+            return [
+                by_subword @ output.T + _PENALTY * embeddings,
+                embeddings.T @ by_subword + _PENALTY * output,
+                errors.sum(axis=0),
+            ]
+
+        if 0 < labels.sum() < len(labels):
+            _descend([embeddings, output, bias], gradients, epochs)
         return cls(buckets, scale * embeddings, output, bias)
 
 
+def _descend(weights: list[np.ndarray], gradients: Callable[[], list[np.ndarray]], epochs: int) -> None:
+    """Change the weights in place by Adam, in steps that shrink to nothing."""
+    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    for epoch in range(1, epochs + 1):
+        for weight, gradient, mean, square in zip(weights, gradients(), means, squares):
+            mean += (1 - _DECAY[0]) * (gradient - mean)
+            square += (1 - _DECAY[1]) * (gradient**2 - square)
+            direction = mean / (1 - _DECAY[0] ** epoch) / (np.sqrt(square / (1 - _DECAY[1] ** epoch)) + 1e-9)
+            weight -= _FIRST_STEP * (1 - epoch / (epochs + 1)) * direction
+
+
 def _shares(bags: Bags) -> np.ndarray:
     return bags.count / bags.totals[bags.text]
 

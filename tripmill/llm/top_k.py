@@ -28,9 +28,7 @@ _MAX_CELLS = 1024
 _TREES = "cell int, block long, centre array<double>, length double, radius double, tree binary"
 
 
-def top_k(
-    queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 4096, leaf_size: int = 256
-) -> DataFrame:
+def top_k(queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 4096, leaf_size: int = 256) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. A query never finds its own id, ties go to the smaller id, and
@@ -121,7 +119,8 @@ def _block_pairs(query_trees: DataFrame, data_trees: DataFrame) -> DataFrame:
     """The ``query_block`` and data ``block`` of each pair of roots whose bound reaches the queries' lowest floor."""
     root = F.struct("centre", "length", "radius")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(data_trees.agg(F.max("block")).first()[0] or 0)))
-    roots = query_trees.select(F.col("block").alias("query_block"), root.alias("q"), F.array_min("floors").alias("floor"))
+    floor = F.array_min("floors").alias("floor")
+    roots = query_trees.select(F.col("block").alias("query_block"), root.alias("q"), floor)
     pairs = roots.withColumn("block", every_block).join(data_trees.select("block", root.alias("d")), "block")
     q, d = F.col("q"), F.col("d")
     product = F.aggregate(F.zip_with(q.centre, d.centre, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
