@@ -55,6 +55,15 @@ def test_clipping_survives_equal_huge_and_borderline_totals(spark):
     assert_close(clipped_means(kept_trips(trips)), {month: clip(totals) for month, totals in months.items()})
 
 
+@pytest.mark.parametrize(
+    ("scale", "extremes", "rounds"), [(1, [1e160], 1), (1, [-1e308, 1e308, 1e200], 2), (1e-200, [1], 1)]
+)
+def test_clipping_goes_on_where_squares_would_overflow_or_vanish(spark, scale, extremes, rounds):
+    totals = [(8 + n / 10) * scale for n in range(100)] + [*map(float, extremes)]
+    [(_, *figures)] = tuples(clipped_means(kept_trips(frame(spark, [trip(total_amount=total) for total in totals]))))
+    assert figures == pytest.approx([len(totals), rounds, 100, 12.95 * scale, 8 * scale, 17.9 * scale], rel=1e-9, abs=0)
+
+
 def test_mix_adjustment_matches_alternating_least_squares(spark, data_dir):
     rows = [row for row in billed(data_dir) if None not in route(row)]
     totals = np.array([row["total_amount"] for row in rows])
@@ -99,7 +108,8 @@ def test_zone_scores_match_a_long_walk(spark, data_dir):
     assert_close(zone_flow_rank(spark, data_dir), page_rank(routes, 0.85))
 
 
-def test_too_many_zones_to_solve_are_iterated_to_the_same_scores(spark):
+@pytest.mark.parametrize("damping", [0, 0.85])
+def test_zones_without_departures_or_arrivals_get_their_converged_scores(spark, damping):
     routes = [(1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (4, 1)]
     trips = frame(spark, [trip(PULocationID=origin, DOLocationID=end) for origin, end in routes])
-    assert_close(rank_zones(kept_trips(trips), max_solved_zones=3), page_rank(routes, 0.85))
+    assert_close(rank_zones(kept_trips(trips), damping), page_rank(routes, damping))

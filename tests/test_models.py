@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.trips import frame, kept_records, trip
 from tripmill import Period
-from tripmill.models import anomalies, demand, segments, trip_estimates
+from tripmill.models import additive, anomalies, demand, segments, trip_estimates
+from tripmill.models.features import code
 from tripmill.operators.curation import kept_trips
 from tripmill.quality.expectations import Expectation, judge
 from tripmill.quality.suggestions import suggest_quality_rules, suggest_rules
 from tripmill.schema import PICKUP
 from tripmill.session import overriding
-from tripmill.sources.datasets import read_trips
+from tripmill.sources.datasets import read_table, read_trips
 
 MAY = "2023-05-01"
 
@@ -103,6 +104,27 @@ def test_dispute_risk_does_not_depend_on_how_the_trips_are_partitioned(spark, sa
     assert np.allclose(risks(1), risks(7), rtol=1e-9, atol=0)
 
 
+def test_every_code_has_a_level_of_its_own_and_so_have_null_and_unseen_ones(spark):
+    zones = spark.createDataFrame([(185,), (998,), (-(2**63),), (None,), (7,), (456,)], "zone long")
+    feature = code("zone").among([-(2**63), 185, 998])
+    assert ([level for (level,) in zones.select(feature.value).collect()], feature.levels) == ([2, 3, 1, 4, 0, 0], 5)
+
+
+def test_zones_far_apart_in_number_get_their_own_estimates(spark):
+    riders = {185: 1.0, 998: 5.0}
+    days = ["2023-02-01"] * 500 + [MAY]
+    rows = [trip(day, PULocationID=zone, passenger_count=count) for zone, count in riders.items() for day in days]
+    estimates = trip_estimates.estimate_passengers(kept_trips(frame(spark, rows)))
+    assert dict(estimates.select("PULocationID", "estimated_passengers").collect()) == pytest.approx(riders, abs=0.3)
+
+
+def test_both_solvers_give_the_same_dispute_risks(spark, odd_dir, monkeypatch):
+    direct = np.sort(pandas(trip_estimates.dispute_risk_model(spark, odd_dir)).dispute_probability)
+    monkeypatch.setattr(additive, "_DIRECT_EFFECTS", 0)
+    by_gradient = np.sort(pandas(trip_estimates.dispute_risk_model(spark, odd_dir)).dispute_probability)
+    assert np.allclose(by_gradient, direct, rtol=0.03)
+
+
 def test_estimates_without_training_trips_or_without_variety(spark):
     later = [trip("2023-05-02", passenger_count=2.0)]
     untrained, uniform = (kept_trips(frame(spark, rows)) for rows in (later, [trip(), trip(), *later]))
@@ -139,16 +161,15 @@ def test_the_forecast_repeats_a_steady_week_and_copes_with_a_short_history(spark
     assert short.forecast_trips.sum(skipna=False) == pytest.approx(3)
 
 
-def test_the_forecast_does_not_expect_a_single_surge_again(spark):
+def test_the_forecast_learns_from_all_trips_of_a_surge(spark):
     mondays = [trip(f"2023-01-{day:02d} 08:30") for day in (2, 9, 16, 23)] * 20
     trips = kept_trips(frame(spark, mondays + [trip("2023-01-09 08:30")] * 5000))
     forecast = pandas(demand.forecast_week(trips, Period(date(2023, 1, 1), date(2023, 1, 29))))
-    assert 20 <= forecast.forecast_trips.sum() < 40
+    assert forecast.forecast_trips.sum() == pytest.approx(5080 / 4)
 
 
-@pytest.mark.parametrize(("folder", "max_cells"), [("sample_dir", 20_000), ("sample_dir", 100), ("odd_dir", 20_000)])
-def test_segment_centres_are_the_means_of_their_nearest_trips(spark, request, monkeypatch, folder, max_cells):
-    monkeypatch.setattr(segments, "MAX_GRID_CELLS", max_cells)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_segment_centres_are_the_means_of_their_nearest_trips(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     sizes = pd.DataFrame(kept_records(data_dir))[["trip_distance", "trip_duration_minutes", "total_amount"]].to_numpy()
     points = np.log(sizes[(np.isfinite(sizes) & (sizes > 0)).all(axis=1)])
@@ -183,10 +204,22 @@ def test_planted_defects_get_the_highest_anomaly_scores(spark, sample_dir, kept)
     assert len(scores) == len(kept) + len(planted)
     for aspect, row in planted.items():
         found = scores[(scores[PICKUP] == row[PICKUP]) & (scores.total_amount == row["total_amount"])].iloc[0]
-        assert found.anomaly_score > scores.anomaly_score.quantile(0.97)
+        assert found.anomaly_score > scores.anomaly_score.quantile(0.99)
         assert (found.oddest_aspect, found.has_known_anomaly) == (aspect, False)
 
 
+def test_day_long_trips_and_impossible_codes_are_in_the_top_percent(spark, sample_dir):
+    ordinary = {"VendorID": 2, "PULocationID": 77, "DOLocationID": 114, "payment_type": 2, "trip_distance": 1.5}
+    defects = [{}, {"VendorID": 12}, {"PULocationID": 348}, {"RatecodeID": 11.0}, {"payment_type": 12}]
+    rows = [trip(seconds=600, fare_amount=12.01, total_amount=12.01) | ordinary | defect for defect in defects]
+    trips = kept_trips(read_trips(spark, sample_dir).union(frame(spark, rows)))
+    scores = pandas(anomalies.score_trips(trips, read_table(spark, sample_dir, "taxi_zones")))
+    on_top = scores.anomaly_score > scores.anomaly_score.quantile(0.99)
+    planted = (scores[PICKUP] == rows[0][PICKUP]) & (scores.total_amount == 12.01)
+    assert sorted(scores.oddest_aspect[planted & on_top]) == ["payment", "rate", "unknown_zone", "vendor"]
+    assert on_top[scores.trip_duration_minutes > 23 * 60].mean() >= 0.9
+
+
 def test_every_kept_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scores = pandas(anomalies.trip_anomaly_scores(spark, data_dir)).anomaly_score
     assert len(scores) == len(kept_records(data_dir))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import tuples
 from tests.trips import arrow, frame, trip, write
 from tripmill.models import anomalies
 from tripmill.operators import joins, metrics
@@ -100,17 +100,11 @@ def test_a_join_side_is_broadcast_only_up_to_its_limit(spark):
     assert small.count() == large.count() == 10
 
 
-@pytest.mark.parametrize(("expected_keys", "most_rows"), [(1000, 1100), (10, 100_000)])
-def test_a_key_filter_loses_no_match_even_if_it_is_sized_too_small(spark, expected_keys, most_rows):
-    rows, key_hash = spark.range(100_000), F.xxhash64("id")
-    passed = joins.might_match(rows, key_hash, rows.where("id % 100 = 0").select(key_hash.alias("hash")), expected_keys)
-    matches, count = passed.agg(F.count_if(F.col("id") % 100 == 0), F.count("*")).first()
-    assert matches == 1000
-    assert count <= most_rows
+@pytest.mark.parametrize("query", [repeats.duplicate_trips, billing.reversal_matching, settlement.net_monthly_amount])
+def test_repeats_and_reversals_are_found_in_one_pass(spark, odd_dir, query):
+    text = plan(query(spark, odd_dir))
+    assert (text.count("FileScan"), "Broadcast" in text) == (1, False)
 
 
-def test_repeats_are_found_in_one_pass_when_there_are_too_many_to_filter_by(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 1)
-    repeated = repeats.duplicate_trips(spark, odd_dir)
-    assert (plan(repeated).count("FileScan"), "Broadcast" in plan(repeated)) == (1, False)
-    assert_same_rows(repeated, run_sql(odd_dir, repeats.REPEATED_RECORDS_SQL))
+def test_the_column_profile_expands_no_rows_before_it_aggregates(spark, odd_dir):
+    assert not re.search("Expand|Generate", plan(profiles.column_profile(spark, odd_dir)).rpartition("Aggregate")[2])

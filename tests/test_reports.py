@@ -1,16 +1,24 @@
 """Reports on a handful of trips whose answer can be worked out by hand."""
 
+import math
 from datetime import date
 
+import pytest
+
 from tests.compare import tuples
-from tests.trips import at, frame, trip
+from tests.trips import at, frame, trip, write_data_dir
 from tripmill import Period
-from tripmill.operators.curation import kept_trips
+from tripmill.operators.curation import kept_trips, removal_rules
 from tripmill.quality.billing import match_reversals
-from tripmill.quality.monitoring import silences
-from tripmill.quality.policies import removals_by_cutoff
+from tripmill.quality.monitoring import daily_alerts, distribution_drift, silences
+from tripmill.quality.policies import rejections_by_rule, removals_by_cutoff
+from tripmill.quality.profiles import numeric_profile
+from tripmill.quality.thresholds import zone_outliers
+from tripmill.reports.dashboard import trip_metrics_cube
 from tripmill.reports.fleet_use import daily_peaks
+from tripmill.reports.routes import busiest_routes
 from tripmill.reports.settlement import as_known_after, net_means
+from tripmill.streaming.monitors import stream_quality_windows
 
 
 def test_a_trip_counts_towards_the_peak_of_every_date_that_it_spans(spark):
@@ -50,3 +58,90 @@ def test_a_later_cutoff_removes_more_trips_without_distance(spark):
     still = [trip(seconds=seconds, trip_distance=0.0, total_amount=total) for seconds, total in ((20, 0.0), (90, 4.0))]
     removals = removals_by_cutoff(frame(spark, [*still, trip(seconds=20), trip(seconds=0)]), cutoffs=(60, 120))
     assert tuples(removals) == [(60, 1, 0, 2, 12.0), (120, 2, 1, 1, 20.0)]
+
+
+def test_an_alert_needs_more_than_twice_the_rate_of_the_seven_days_before(spark):
+    days = {"02-01": (4, 1), "02-08": (2, 1), "02-09": (2, 0), "02-16": (4, 1), "02-24": (1, 1)}
+    rows = [
+        trip(f"2023-{day} 10:00", passenger_count=None if n < missing else 1.0)
+        for day, (records, missing) in days.items()
+        for n in range(records)
+    ]
+    alerts = daily_alerts(frame(spark, rows)).where("indicator = 'null_passengers'").drop("indicator")
+    assert sorted(tuples(alerts)) == [
+        (date(2023, 2, 1), 4, 1, 0.25, None, False),
+        (date(2023, 2, 8), 2, 1, 0.5, 0.25, False),
+        (date(2023, 2, 9), 2, 0, 0.0, 0.5, False),
+        (date(2023, 2, 16), 4, 1, 0.25, 0.0, True),
+        (date(2023, 2, 24), 1, 1, 1.0, None, False),
+    ]
+
+
+def test_an_outlier_lies_strictly_above_the_threshold_of_the_fleet_or_of_its_zone(spark):
+    totals = {1: [-5.0, 10.0, 10.0, 11.0, None, math.nan], None: [20.0, 30.0]}
+    rows = [trip(PULocationID=zone, total_amount=total) for zone in totals for total in totals[zone]]
+    outliers = zone_outliers(kept_trips(frame(spark, rows)), quantile=0.5)
+    assert sorted(row[-5:] for row in tuples(outliers)) == [
+        (11.0, 10.0, 10.0, True, True),
+        (20.0, 10.0, 20.0, True, False),
+        (30.0, 10.0, 20.0, True, True),
+    ]
+
+
+def test_drift_is_the_widest_gap_between_the_shares_of_neighbouring_months(spark):
+    totals = {"01": [1.0, 2.0, 2.0, 4.0], "02": [2.0, 5.0, None, math.nan], "03": [2.0, 2.0, 5.0, 5.0], "05": [9.0]}
+    rows = [trip(f"2023-{month}-09", total_amount=total) for month in totals for total in totals[month]]
+    assert sorted(tuples(distribution_drift(kept_trips(frame(spark, rows)), ["total_amount"]))) == [
+        (at("2023-02-01"), "total_amount", 2, 4, 0.5),
+        (at("2023-03-01"), "total_amount", 4, 2, 0.0),
+    ]
+
+
+def test_tied_routes_go_by_their_zones_and_the_median_is_the_lower_middle(spark):
+    rides = [(2, 1, 60, 10.0), (2, 1, 600, None), (1, 9, 120, None), (1, 9, 180, None)]
+    rides += [(1, 1, 90, 7.0), (1, 3, 90, 8.0), *[(None, 1, 60, 1.0)] * 3]
+    rows = [trip(seconds=time, PULocationID=a, DOLocationID=b, total_amount=total) for a, b, time, total in rides]
+    assert sorted(tuples(busiest_routes(kept_trips(frame(spark, rows)), top=3).drop("pickup_month"))) == [
+        (1, 1, 9, 2, None, 2.0),
+        (2, 2, 1, 2, 10.0, 1.0),
+        (3, 1, 1, 1, 7.0, 1.5),
+    ]
+
+
+def test_the_cube_tells_a_null_vendor_from_a_subtotal(spark, tmp_path):
+    unknown = trip(VendorID=None, total_amount=None, passenger_count=0.0)
+    rows = [trip(passenger_count=3.0), trip(total_amount=-5.5), unknown]
+    cube = tuples(trip_metrics_cube(spark, write_data_dir(tmp_path, rows)))
+    assert len(cube) == 12
+    assert {row for row in cube if row[0] in (3, 5, 7)} == {
+        (3, at("2023-02-01"), None, None, 3, 14.5, 2.0),
+        (5, None, 1, None, 2, 14.5, 2.0),
+        (5, None, None, None, 1, None, None),
+        (7, None, None, None, 3, 14.5, 2.0),
+    }
+
+
+def test_each_rule_counts_all_that_it_rejects_and_what_it_rejects_alone(spark):
+    passing = [trip("2023-01-01 00:00"), trip(seconds=60, trip_distance=0.0), trip(seconds=1, trip_distance=-1.0)]
+    by_one_rule = [trip("2023-06-01"), trip(seconds=0.9), trip(seconds=None), trip(seconds=59, trip_distance=None)]
+    by_several = [trip(None, trip_distance=0.0), trip(seconds=0, trip_distance=0.0)]
+    impact = rejections_by_rule(frame(spark, passing + by_one_rule + by_several), removal_rules())
+    assert tuples(impact) == [("period", 2, 1), ("duration", 4, 2), ("phantom", 3, 1)]
+
+
+def test_a_pickup_lies_in_two_windows_that_include_their_start_but_not_their_end(spark, tmp_path):
+    first = trip("2023-01-01 02:59:59.999999", 0, passenger_count=None)
+    rows = [first, trip("2023-01-01 03:00", total_amount=-1.0), trip("2023-01-01", VendorID=None), trip("2022-12-31")]
+    assert set(tuples(stream_quality_windows(spark, write_data_dir(tmp_path, rows)))) == {
+        (at("2022-12-31 21:00"), 1, 1, 1, 1, 0),
+        (at("2023-01-01 00:00"), 1, 2, 1, 1, 1),
+        (at("2023-01-01 03:00"), 1, 1, 0, 0, 1),
+        (at("2022-12-31 21:00"), None, 1, 0, 0, 0),
+        (at("2023-01-01 00:00"), None, 1, 0, 0, 0),
+    }
+
+
+def test_a_profile_counts_nan_as_filled_but_leaves_it_out_of_range_and_mean(spark):
+    trips = frame(spark, [trip(VendorID=None, extra=extra) for extra in (None, math.nan, -0.0, -1.0, 5.0)])
+    [profile] = tuples(numeric_profile(trips, columns=["extra"]))
+    assert profile == (None, "extra", 5, 1, 1, 1, -1.0, 5.0, pytest.approx(4 / 3))

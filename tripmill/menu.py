@@ -49,6 +49,10 @@ class Inputs:
         files = landing.list_uploads(self.lake.spark, self.lake.settings.upload_path, suffix="")
         return spread(files).select("file_name", "path")
 
+    @property
+    def zones_if_loaded(self) -> DataFrame | None:
+        return self.lake.zones.read() if self.lake.zones.release() else None
+
     @property
     def bronze(self) -> DataFrame:
         return self.lake.bronze.read()
@@ -129,7 +133,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "dispute_risk_model": lambda on: trip_estimates.score_dispute_risk(on.kept, on.report_month.start),
     "hourly_trip_forecast": lambda on: demand.forecast_last_week(on.kept, on.period),
     "trip_segments": lambda on: segments.find_segments(on.silver),
-    "trip_anomaly_scores": lambda on: anomalies.score_trips(on.kept),
+    "trip_anomaly_scores": lambda on: anomalies.score_trips(on.kept, on.zones_if_loaded),
 }
 
 FEED_STREAMS = {

@@ -1,95 +1,159 @@
 """How unusual each trip is, to find the defects that no rule covers yet.
 
-A trip is judged on several aspects, such as its fare given its distance and rate. For each, all trips are counted in
-a coarse histogram, and the trip's surprise is the logarithm of how much rarer its cell is than the commonest one in
-the same circumstances (after Goldstein and Dengel's histogram-based outlier score). The score is the root of the summed
-squares, so that one glaring aspect outweighs several mildly unusual ones. One pass counts and a second scores; the
-trips themselves are not shuffled.
+A trip is judged on several aspects, such as its vendor's code, or its fare given its distance and rate. For each, all
+trips are counted in a histogram, and the trip's surprise is the logarithm of how much rarer its cell is than the
+commonest one in the same circumstances (after Goldstein and Dengel's histogram-based outlier score). A defect that
+recurs, such as a meter left on for a day, fills a cell of its own. So for sizes, the distance from the median counts
+as well. The score is the root of the summed squares, so that one glaring aspect outweighs several mildly unusual ones.
+
+What Silver's flags already mark adds nothing: a reversal is judged like its charge, and a distance of 0 not at all.
+One pass counts and a second scores. The trips are not shuffled while the histograms are small enough to broadcast.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import holds
-from tripmill.models.features import Feature, code, crossed, signed_class, size_class, time_of_day, weekday, zone
+from tripmill.functions.reshape import named
 from tripmill.operators.curation import kept_trips
+from tripmill.operators.joins import broadcast_if_small, sized_for_join
 from tripmill.quality.billing import charge_gap
 from tripmill.quality.evidence import anomalies
-from tripmill.schema import JOURNEY, MEASURES
+from tripmill.schema import JOURNEY, MEASURES, ROUTE
 from tripmill.session import in_long_tasks, materialize
-from tripmill.sources.datasets import read_trips
+from tripmill.sources.datasets import read_table, read_trips
+
+_MISSING = -(2**63)
+
+
+class Aspect(NamedTuple):
+    """A trait that is judged, and the traits that make up its circumstances.
+
+    A code from a short, fixed list has more ``weight``, since a rare value there is likelier wrong than unusual.
+    """
+
+    judged: str
+    given: Sequence[str] = ()
+    is_size: bool = False
+    weight: float = 1.0
+
 
-# For each aspect the traits that are judged, and the traits that make up the circumstances.
 ASPECTS = {
-    "time_of_day": (["hour"], ["weekday"]),
-    "destination": (["destination"], ["origin"]),
-    "distance": (["distance"], ["origin", "destination"]),
-    "duration": (["duration"], ["distance"]),
-    "fare": (["fare"], ["distance", "rate"]),
-    "tip": (["tip"], ["fare", "payment"]),
-    "billing_gap": (["gap"], ["vendor"]),
-    "size": (["miles", "total"], []),
+    "vendor": Aspect("vendor", weight=1.5),
+    "rate": Aspect("rate", weight=1.5),
+    "payment": Aspect("payment", weight=1.5),
+    "origin": Aspect("origin"),
+    "destination": Aspect("destination"),
+    "route": Aspect("destination", ["origin"]),
+    "time_of_day": Aspect("hour", ["weekday"]),
+    "distance": Aspect("miles", ["origin", "destination"], is_size=True),
+    "duration": Aspect("minutes", ["miles"], is_size=True),
+    "fare": Aspect("fare", ["miles", "rate"], is_size=True),
+    "tip": Aspect("tip", ["fare", "payment"]),
+    "billing_gap": Aspect("gap", ["vendor"]),
+    "miles": Aspect("miles"),
+    "total": Aspect("total"),
 }
 
 
-def score_trips(kept: DataFrame) -> DataFrame:
-    """Every trip with its ``anomaly_score``, its most surprising aspect, and whether a known anomaly covers it."""
-    traits = _traits()
+def score_trips(kept: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Every trip with its ``anomaly_score``, its most surprising aspect, and whether a known anomaly covers it.
 
-    def combined(names: list[str]) -> Feature:
-        return crossed(*(Feature(F.col(name), traits[name].levels) for name in names))
+    With the lookup of ``zones``, an id that it lacks is as surprising as a code that only one trip has.
+    """
+    classed = kept.withColumns({name: F.coalesce(trait, F.lit(_MISSING)) for name, trait in _traits().items()})
+    circumstances = {name: F.xxhash64(F.lit(name), *aspect.given) for name, aspect in ASPECTS.items()}
+    surprises = _surprises(classed, circumstances)
+    sizes = {row.aspect: row for row in surprises.groupBy("aspect").agg(F.count("*"), F.sum("count")).collect()}
 
-    scored = kept.withColumns({name: trait.value for name, trait in traits.items()}).select(
-        *JOURNEY,
-        *MEASURES,
-        holds(F.greatest(*anomalies().values())).alias("has_known_anomaly"),
-        *(combined(given + judged).value.alias(f"{name}_cell") for name, (judged, given) in ASPECTS.items()),
-    )
-    # This also parts the classing from the lookups, which as one generated method are too long for the JVM to compile.
-    scored = in_long_tasks(scored)
-    surprises = _surprises(scored, [combined(judged).levels for judged, _ in ASPECTS.values()])
+    cells = {f"{name}_cell": F.xxhash64(circumstances[name], aspect.judged) for name, aspect in ASPECTS.items()}
+    known = holds(F.greatest(*anomalies().values())).alias("has_known_anomaly")
+    scored = _compiled_apart(classed.select(*JOURNEY, *MEASURES, known, *named(cells)))
     for number, name in enumerate(ASPECTS):
-        # The traits' levels bound each histogram: the largest, distance by route, has under two million cells.
         histogram = surprises.where(F.col("aspect") == number).select("cell", "surprise").toDF(f"{name}_cell", name)
-        scored = scored.join(F.broadcast(histogram), f"{name}_cell", "left")
-
-    oddest = F.coalesce(*(F.when(F.col(name) == F.col("largest"), name) for name in ASPECTS))
-    return scored.withColumn("largest", F.greatest(*ASPECTS)).select(
-        *JOURNEY,
-        *MEASURES,
-        F.sqrt(sum(F.col(name) * F.col(name) for name in ASPECTS)).alias("anomaly_score"),
-        oddest.alias("oddest_aspect"),
-        "has_known_anomaly",
-    )
+        scored = scored.join(sized_for_join(histogram, sizes[number][1] if sizes else 0), f"{name}_cell", "left")
+    parts = {name: F.col(name) * aspect.weight for name, aspect in ASPECTS.items()}
+    parts |= {name: F.when(F.col("trip_distance") == 0, 0.0).otherwise(parts[name]) for name in ("distance", "miles")}
+    if zones is not None and sizes:
+        listed = broadcast_if_small(zones.select("location_id").distinct())
+        for end in ROUTE:
+            scored = scored.join(listed.toDF(f"listed_{end}"), F.col(end) == F.col(f"listed_{end}"), "left")
+        unlisted = F.greatest(*(F.isnotnull(end) & F.isnull(f"listed_{end}") for end in ROUTE))
+        parts["unknown_zone"] = unlisted.cast("double") * math.log(sizes[0][2])
+
+    oddest = F.coalesce(*(F.when(F.col(name) == F.col("largest"), name) for name in parts))
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in parts))
+    judged = scored.withColumns(parts).withColumn("largest", F.greatest(*parts))
+    verdict = named({"anomaly_score": score, "oddest_aspect": oddest})
+    return judged.select(*JOURNEY, *MEASURES, *verdict, "has_known_anomaly")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An anomaly score for every kept trip. High scores without a known anomaly are the ones to look into."""
-    return score_trips(kept_trips(read_trips(spark, data_dir)))
-
-
-def _traits() -> dict[str, Feature]:
-    return {
-        "hour": time_of_day(),
-        "weekday": weekday(),
-        "origin": zone("PULocationID"),
-        "destination": zone("DOLocationID"),
-        "distance": size_class("trip_distance", 0.1, 500, step=1.5),
-        "duration": size_class("trip_duration_minutes", 0.5, 1500, step=1.5),
-        "vendor": code("VendorID"),
-        "rate": code("RatecodeID"),
-        "payment": code("payment_type"),
-        "miles": signed_class(F.col("trip_distance")),
-        "fare": signed_class(F.col("fare_amount")),
-        "tip": signed_class(F.col("tip_amount")),
-        "total": signed_class(F.col("total_amount")),
-        "gap": signed_class(charge_gap()),
+    """An anomaly score for every kept trip. High scores without a known anomaly are the ones to look into.
+
+    The folder's zone lookup is used if it has one.
+    """
+    try:
+        zones = read_table(spark, data_dir, "taxi_zones")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        zones = None
+    return score_trips(kept_trips(read_trips(spark, data_dir)), zones)
+
+
+def _traits() -> dict[str, Column]:
+    """Codes as they are, and sizes in classes about 40% wide on both sides of one for next to nothing."""
+    codes = {
+        "hour": F.col("pickup_hour"),
+        "weekday": F.weekday("pickup_date"),
+        "origin": F.col("PULocationID"),
+        "destination": F.col("DOLocationID"),
+        "vendor": F.col("VendorID"),
+        "rate": F.col("RatecodeID"),
+        "payment": F.col("payment_type"),
+    }
+    sign = F.when(F.col("total_amount") < 0, -1).otherwise(1)
+    sizes = {
+        "miles": 4 * F.col("trip_distance"),
+        "minutes": F.col("trip_duration_minutes"),
+        "fare": sign * F.col("fare_amount"),
+        "tip": sign * F.col("tip_amount"),
+        "total": F.abs("total_amount"),
+        "gap": sign * charge_gap(),
     }
+    classes = {name: F.rint(3 * F.signum(size) * F.log1p(4 * F.abs(size))) for name, size in sizes.items()}
+    return {name: value.try_cast("long") for name, value in (codes | classes).items()}
+
+
+def _surprises(classed: DataFrame, circumstances: dict[str, Column]) -> DataFrame:
+    """The ``count`` and the ``surprise`` of each aspect's occupied cells."""
+    cells = [{"given": circumstances[name], "value": F.col(aspect.judged)} for name, aspect in ASPECTS.items()]
+    counts = (
+        in_long_tasks(classed.select(F.array(*(F.struct(*named(cell)) for cell in cells)).alias("cells")))
+        .select(F.posexplode("cells").alias("aspect", "cell"))
+        .groupBy("aspect", "cell.given", "cell.value")
+        .count()
+    )
+
+    alike = Window.partitionBy("aspect", "given")
+    trips, value = F.col("count"), F.nullif("value", F.lit(_MISSING)).cast("double")
+    measured = F.sum(F.when(value.isNotNull(), trips))
+    ranked = counts.withColumn("share_so_far", measured.over(alike.orderBy("value")) / measured.over(alike))
+    low, median, high = (F.min(F.when(F.col("share_so_far") >= n / 4, value)).over(alike) for n in (1, 2, 3))
+    # The surprise at that distance under a Laplace distribution whose middle half fills the same classes.
+    distance = F.abs(value - median) / (high - low + 1) * math.log(4)
+    is_size = F.col("aspect").isin([number for number, aspect in enumerate(ASPECTS.values()) if aspect.is_size])
+    surprise = F.log(F.max(trips).over(alike) / trips) + F.coalesce(F.when(is_size, distance), F.lit(0.0))
+    cell = F.xxhash64("given", "value").alias("cell")
+    return materialize(ranked.select("aspect", cell, trips, surprise.alias("surprise")))
 
 
-def _surprises(placed: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``surprise`` of each aspect's occupied cells. Runs of ``width`` cells share their circumstances."""
-    cells = F.posexplode(F.array(*(f"{name}_cell" for name in ASPECTS))).alias("aspect", "cell")
-    circumstances = Window.partitionBy("aspect", F.floor(F.col("cell") / F.lit(widths)[F.col("aspect")]))
-    surprise = F.log(F.max("count").over(circumstances) / F.col("count"))
-    return materialize(placed.select(cells).groupBy("aspect", "cell").count().withColumn("surprise", surprise))
+def _compiled_apart(rows: DataFrame) -> DataFrame:
+    """End a generated method here, keeping all tasks. Classing and lookups in one are too long to be compiled."""
+    return rows.coalesce(2**31 - 1)

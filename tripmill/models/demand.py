@@ -1,8 +1,7 @@
 """A week's forecast of hourly pickups in each zone, as an expected volume for monitoring and fleet planning.
 
 The forecast is the fleet's weekly rhythm times the zone's share of it. Two corrections follow the zone's own rhythm
-and its recent level, each as far as the zone has the trips to show them. A surge that came only once, such as a flood
-of resent records, is not expected again.
+and its recent level, each as far as the zone has the trips to show them. All past trips count.
 """
 
 from datetime import timedelta
@@ -22,10 +21,6 @@ _RECENT_WEEKS = 4
 # With this many expected trips, a zone's own count weighs as much as the expectation from the fleet.
 _PRIOR_TRIPS = 200
 
-# An hour counts for at most this many times the same hour of other weeks, plus a margin for quiet zones.
-_SURGE_FACTOR = 3
-_SURGE_MARGIN_TRIPS = 10
-
 
 def forecast_week(kept: DataFrame, history: Period) -> DataFrame:
     """Forecast the 168 hours after ``history`` for each zone with a pickup in it, beside the ``actual_trips``."""
@@ -75,22 +70,16 @@ def hourly_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weekly_slots(kept: DataFrame, history: Period, recent_hours: int) -> DataFrame:
     """For each zone and hour of the week its ``past`` and ``recent`` trips, and the ``actual_trips`` that followed."""
     zone, hour, trips = "PULocationID", F.col("hour"), F.col("count")
-    same_slot = Window.partitionBy(zone, "slot")
     past = F.when(hour < 0, trips).otherwise(0)
-    in_other_weeks = F.try_divide(
-        F.sum(past).over(same_slot) - F.max(past).over(same_slot), F.lit(max(history.days // 7 - 1, 0))
-    )
-    usual = F.least(past, _SURGE_FACTOR * in_other_weeks + _SURGE_MARGIN_TRIPS)
     return (
         kept.where(F.isnotnull(zone) & Period(history.start, history.end + timedelta(weeks=1)).contains("pickup_date"))
         .groupBy(zone, (F.datediff("pickup_date", F.lit(history.end)) * 24 + F.col("pickup_hour")).alias("hour"))
         .count()
         .withColumn("slot", F.pmod(hour, F.lit(HOURS_PER_WEEK)))
-        .withColumn("usual", usual)
         .groupBy(zone, "slot")
         .agg(
-            F.sum("usual").alias("past"),
-            F.sum(F.when(hour >= -recent_hours, F.col("usual")).otherwise(0)).alias("recent"),
+            F.sum(past).alias("past"),
+            F.sum(F.when(hour >= -recent_hours, past).otherwise(0)).alias("recent"),
             F.sum(trips - past).alias("actual_trips"),
         )
     )

@@ -1,11 +1,15 @@
 """The main kinds of trip: k-means over the logarithms of distance, duration and total.
 
 Each step of k-means is a pass over all trips, so it pays to start close to the answer. One pass sums the trips into a
-grid of bounded size, the best of several starts on that grid gives the first centres, and one or two steps remain.
+fine grid, MLlib's best of several starts on the weighted cells gives the first centres, and one or two steps remain.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,6 @@ from tripmill.operators.curation import all_of, kept_trips
 from tripmill.session import materialize
 from tripmill.sources.datasets import read_trips
 
-MAX_GRID_CELLS = 20_000
-
 _AXES = {"log_distance": "trip_distance", "log_minutes": "trip_duration_minutes", "log_amount": "total_amount"}
 _CELL_WIDTH = 0.1
 _STARTS = 8
@@ -28,7 +30,7 @@ def find_segments(kept: DataFrame, segments: int = 6, tolerance: float = 0.01, s
     """
     usable = all_of(is_finite(column) & (F.col(column) > 0) for column in _AXES.values())
     points = kept.where(usable).select(*(F.log(column).alias(axis) for axis, column in _AXES.items()))
-    centres, records = _first_centres(*_grid(points), segments, seed), []
+    centres, records = _first_centres(_grid(points), segments, seed), []
     while len(centres):
         centres = centres[np.lexsort(centres.T)]
         assigned = points.withColumn("segment", _nearest(centres))
@@ -70,37 +72,18 @@ def _split_widest(assigned: DataFrame, centres: np.ndarray) -> np.ndarray | None
     return np.vstack([np.delete(centres, widest.segment, axis=0), widest.low, widest.high])
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the trips of each occupied cell. Cells double in width until there are few enough."""
-    cell = {f"cell_{axis}": F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES}
-    sums = [F.sum(name).alias(name) for name in ("trips", *_AXES)]
-    cells = materialize(points.withColumns(cell | {"trips": F.lit(1)}).groupBy(*cell).agg(*sums))
-    while cells.count() > MAX_GRID_CELLS:
-        cells = cells.groupBy(*(F.shiftright(name, 1).alias(name) for name in cell)).agg(*sums)
-    grid = cells.toArrow().sort_by([(name, "ascending") for name in cell])
-    trips = grid["trips"].to_numpy()
-    return np.column_stack([grid[axis].to_numpy() / trips for axis in _AXES]), trips
-
-
-def _first_centres(cells: np.ndarray, trips: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """Weighted k-means on the grid, from several k-means++ starts (Arthur and Vassilvitskii, 2007)."""
-    if len(cells) <= segments:
-        return cells
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((centres[:, [axis]] - cells[:, axis]) ** 2 for axis in range(len(_AXES)))
-
-    def run() -> np.ndarray:
-        centres, odds = cells[:0], trips
-        for _ in range(segments):
-            centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-            odds = trips * distances(centres).min(axis=0)
-        while True:
-            shares = (distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * trips
-            shares = shares[shares.any(axis=1)]
-            previous, centres = centres, shares @ cells / shares.sum(axis=1, keepdims=True)
-            if len(previous) == len(centres) and np.allclose(previous, centres, atol=1e-4):
-                return centres
-
-    return min((run() for _ in range(_STARTS)), key=lambda centres: trips @ distances(centres).min(axis=0))
+def _grid(points: DataFrame) -> DataFrame:
+    """The ``trips`` of each occupied cell, and their mean point as ``features``."""
+    cell = F.struct(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES)).alias("cell")
+    cells = points.groupBy(cell).agg(F.count("*").alias("trips"), F.array(*map(F.avg, _AXES)).alias("mean"))
+    return materialize(cells.orderBy("cell").select("trips", array_to_vector(F.col("mean")).alias("features")))
+
+
+def _first_centres(cells: DataFrame, segments: int, seed: int) -> np.ndarray:
+    few = [cell.features.toArray() for cell in cells.take(segments + 1)]
+    if len(few) <= segments or segments == 1:
+        return np.reshape(few[:segments], (-1, len(_AXES)))
+    starts = (KMeans(k=segments, weightCol="trips", maxIter=200, tol=0.004, seed=seed + n) for n in range(_STARTS))
+    with ThreadPoolExecutor(_STARTS) as pool:
+        best = min(pool.map(lambda start: start.fit(cells), starts), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters())

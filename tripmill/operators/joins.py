@@ -10,10 +10,6 @@ from tripmill.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A key filter has at most this many 64-bit words. With the most keys it still drops about half of the other rows.
-MAX_FILTER_WORDS = 1 << 22
-MAX_FILTER_KEYS = 32 * MAX_FILTER_WORDS
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other. The keys come out once."""
@@ -25,7 +21,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join side of narrow rows once, and mark it for broadcast only if its row count allows."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+    return sized_for_join(stored, stored.count(), max_rows)
+
+
+def sized_for_join(rows: DataFrame, count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a join side of narrow rows for broadcast if its known ``count`` allows, and else for a shuffle."""
+    return F.broadcast(rows) if count <= max_rows else rows.hint("merge")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -34,40 +35,4 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
     ``rows`` is read twice and so is stored first; pass rows that are already aggregated.
     """
     stored = materialize(rows)
-    if not keys:
-        return stored.withColumns({name: stored.agg(total).scalar() for name, total in totals.items()})
     return join_on(stored, stored.groupBy(*keys).agg(*named(totals)), keys)
-
-
-def might_match(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame, expected_keys: int) -> DataFrame:
-    """Drop, without a shuffle, most rows whose 64-bit key hash is not in the one column of ``wanted_hashes``.
-
-    The hashes are folded into a Bloom filter whose size is set beforehand, so a wrong ``expected_keys`` costs only
-    time. No matching row is ever lost, and the exact join or grouping that follows removes the false hits. With too
-    many keys for a filter to help, all rows pass and the hashes are not computed at all.
-    """
-    if expected_keys > MAX_FILTER_KEYS:
-        return rows
-
-    def word(value: Column) -> Column:
-        return F.pmod(value, F.lit(min(expected_keys + 1, MAX_FILTER_WORDS)))
-
-    def bits(value: Column) -> Column:
-        first, second, third = (
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(value, shift).bitwiseAND(63).cast("int"))
-            for shift in (40, 46, 52)
-        )
-        return first.bitwiseOR(second).bitwiseOR(third)
-
-    wanted = F.col(wanted_hashes.columns[0])
-    words = wanted_hashes.groupBy(word(wanted).alias("filter_word")).agg(F.bit_or(bits(wanted)).alias("filter_bits"))
-    row = F.col("key_hash")
-    hit = (word(row) == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits(row)) == bits(row))
-    return rows.withColumn("key_hash", key_hash).join(F.broadcast(words), hit, "semi").drop("key_hash")
-
-
-def might_recur(rows: DataFrame, keys: Sequence[Column | str], expected_share: float = 0.02) -> DataFrame:
-    """Drop most rows whose keys no other row has. Only hashes are shuffled, so this pays where few keys recur."""
-    key_hash = F.xxhash64(*keys)
-    recurring = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
-    return might_match(rows, key_hash, recurring, round(rows.count() * expected_share))

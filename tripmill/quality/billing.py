@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
 from tripmill.operators.curation import all_of
-from tripmill.operators.joins import might_match, with_totals
+from tripmill.operators.joins import with_totals
 from tripmill.schema import CHARGES, JOURNEY
 from tripmill.sources.datasets import read_trips
 
@@ -21,12 +21,8 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     One charge explains one reversal. Both kinds are counted in one grouping, so no pairs are ever formed.
     """
     total = F.col("total_amount")
-    billed = trips.select(*JOURNEY, F.abs(total).alias("amount"), total)
-    key_hash = F.xxhash64(*JOURNEY, "amount")
-    reversals = billed.where(total < 0).select(key_hash.alias("hash"))
     return (
-        might_match(billed, key_hash, reversals, reversals.count())
-        .groupBy(*JOURNEY, "amount")
+        trips.groupBy(*JOURNEY, F.abs(total).alias("amount"))
         .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"))
         .where(F.col("reversals") > 0)
         .withColumn("unmatched_reversals", F.greatest(F.col("reversals") - F.col("charges"), F.lit(0)))

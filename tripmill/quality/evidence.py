@@ -5,7 +5,7 @@ All of these read uncleaned trips.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_number
@@ -39,7 +39,7 @@ def breakdown(trips: DataFrame, anomaly: str, *keys: Column | str) -> DataFrame:
 def missing_count_sources(trips: DataFrame) -> DataFrame:
     """Which payment types and vendors the trips without a passenger count come from."""
     counts = breakdown(trips, "null_passengers", "payment_type", "VendorID")
-    return with_totals(counts, [], all_records=F.sum("records"))
+    return counts.withColumn("all_records", F.sum("records").over(Window.partitionBy()))
 
 
 def missing_count_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:

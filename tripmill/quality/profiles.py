@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tripmill.functions.numbers import is_number, number_or_null
-from tripmill.functions.reshape import labelled_rows
+from tripmill.functions.numbers import is_number
+from tripmill.functions.reshape import labelled_rows, named
 from tripmill.functions.times import date_of, first_of_month, pickup_month
 from tripmill.operators.curation import CURATION_SQL, kept_trips
 from tripmill.operators.joins import with_totals
@@ -28,17 +28,21 @@ _MAX_SEGMENTS = 2048
 
 def numeric_profile(trips: DataFrame, by: str = "VendorID", columns: Sequence[str] = PROFILED) -> DataFrame:
     """Nulls, zeros, negatives, range and mean of each column in each group. NaN is left out of range and mean."""
-    value = F.col("value")
-    values = trips.unpivot(by, [F.col(name).cast("double").alias(name) for name in columns], "column_name", "value")
-    return values.groupBy(by, "column_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_if(value == 0).alias("zero_count"),
-        F.count_if(value < 0).alias("negative_count"),
-        F.min(number_or_null("value")).alias("min_value"),
-        F.max(number_or_null("value")).alias("max_value"),
-        F.avg(number_or_null("value")).alias("mean_value"),
-    )
+
+    def figures(name: str) -> dict[str, Column]:
+        value, number = F.col(name), F.nanvl(F.col(name).cast("double"), F.lit(None))
+        return {
+            "records": F.count("*"),
+            "null_count": F.count("*") - F.count(value),
+            "zero_count": F.count_if(value == 0),
+            "negative_count": F.count_if(value < 0),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
+            "mean_value": F.avg(number),
+        }
+
+    wide = trips.groupBy(by).agg(*(F.struct(*named(figures(name))).alias(name) for name in columns))
+    return wide.unpivot(by, list(columns), "column_name", "figures").select(by, "column_name", "figures.*")
 
 
 def cardinalities(trips: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

@@ -7,19 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.conform import conform
-from tripmill.operators.joins import might_recur
-from tripmill.schema import JOURNEY, SOURCE_COLUMNS, SOURCE_SCHEMA
+from tripmill.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from tripmill.sources.datasets import read_table, read_trips
 
 
 def repeated_records(trips: DataFrame) -> DataFrame:
-    """Each record that was delivered more than once, with its copies, files and first and last load.
-
-    Repeats are rare, so whole rows are shuffled only where a journey recurs with the same total.
-    """
+    """Each record that was delivered more than once, with its copies, files and first and last load."""
     return (
-        might_recur(trips, [*JOURNEY, "total_amount"])
-        .groupBy(*SOURCE_COLUMNS)
+        trips.groupBy(*SOURCE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("source_file").alias("file_count"),

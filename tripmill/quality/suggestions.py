@@ -92,8 +92,13 @@ def _far_out_sizes(past: DataFrame) -> Iterator[Candidate]:
     positive = sizes.select(*(F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).alias(name) for name in _SIZES))
     quartiles = in_long_tasks(positive).agg(*(approx_quantiles(name, [0.25, 0.75], 0.005) for name in _SIZES)).first()
     for (name, size), pair in zip(_SIZES.items(), quartiles, strict=True):
-        if pair and 0 < (width := math.log(pair[1]) - math.log(pair[0])) < 10:
-            basis = f"The middle half of past trips lies between {pair[0]:.3g} and {pair[1]:.3g}"
+        if not pair:
+            continue
+        basis = f"The middle half of past trips lies between {pair[0]:.3g} and {pair[1]:.3g}"
+        if not 0 < (width := math.log(pair[1]) - math.log(pair[0])) < 10:
+            outside = f"{size} > 0 AND {size} NOT BETWEEN {pair[0]:.17e} AND {pair[1]:.17e}"
+            yield Candidate(f"{name}_without_fences", outside, f"{basis}, which gives no usable fences", False)
+        else:
             reach = math.exp(3 * width)
             low, high = (float(f"{fence:.2g}") for fence in (pair[0] / reach, pair[1] * reach))
             yield Candidate(f"{name}_too_low", f"{size} > 0 AND {size} < {low:g}", basis)

@@ -20,31 +20,39 @@ from tripmill.session import materialize
 from tripmill.sources.datasets import read_trips
 
 _RANGE_SCHEMA = pa.schema(
-    {"month": pa.date32(), "low": pa.float64(), "high": pa.float64(), "centre": pa.float64(), "rounds": pa.int32()}
+    {"month": pa.date32(), **dict.fromkeys(("low", "high", "centre", "unit"), pa.float64()), "rounds": pa.int32()}
 )
 
+# Squares neither overflow nor vanish while the largest total is within this factor of the unit.
+_SAFE_FACTOR = 2.0**200
+
 
 @dataclass
 class _Range:
-    """What remains of a month. Sums are taken around ``centre``, which keeps the variance accurate."""
+    """What remains of a month. Sums are taken around ``centre`` and in a ``unit``, to keep the variance accurate."""
 
     month: date
     low: float
     high: float
     centre: float = 0.0
+    unit: float = 1.0
     rounds: int = 0
 
     def narrow(self, moments: Row, deviations: float) -> bool:
         """Take in the moments of the remaining totals, and tell whether another pass is needed."""
-        if moments.lowest == moments.highest or not math.isfinite(moments.square):
+        largest = max(abs(moments.lowest), abs(moments.highest))
+        if largest and not 1 / _SAFE_FACTOR < largest / self.unit < _SAFE_FACTOR:
+            self.centre, self.unit = 0.0, math.ldexp(0.5, math.frexp(largest)[1])
+            return True
+        if moments.lowest == moments.highest:
             return False
         variance = moments.square - moments.offset**2
-        mean = self.centre + moments.offset
+        mean = (self.centre / self.unit + moments.offset) * self.unit
         off_centre = variance < moments.square * 1e-4 and mean != self.centre
         self.centre = mean
         if off_centre:
             return True
-        reach = deviations * math.sqrt(max(variance, 0.0))
+        reach = deviations * math.sqrt(max(variance, 0.0)) * self.unit
         if mean - reach <= moments.lowest and moments.highest <= mean + reach:
             return False
         self.low, self.high = max(self.low, mean - reach), min(self.high, mean + reach)
@@ -60,7 +68,8 @@ def clipped_means(kept: DataFrame, deviations: float = 4) -> DataFrame:
     counts = materialize(value_counts(finite, ["month"], "total_amount"))
     ranges = {row.month: _Range(row.month, -math.inf, math.inf) for row in counts.select("month").distinct().collect()}
     total, copies = F.col("total_amount"), F.col("copies")
-    offset = total - F.col("centre")
+    scaled = total / F.col("unit")
+    offset = scaled - F.col("centre") / F.col("unit")
     remains = total.between(F.col("low"), F.col("high"))
 
     def with_ranges(chosen: list[_Range]) -> DataFrame:
@@ -90,7 +99,7 @@ def clipped_means(kept: DataFrame, deviations: float = 4) -> DataFrame:
             F.sum(copies).alias("amounts"),
             F.max("rounds").alias("rounds"),
             remaining.alias("remaining"),
-            (F.sum(F.when(remains, copies * total)) / remaining).alias("clipped_mean"),
+            (F.sum(F.when(remains, copies * scaled)) / remaining * F.max("unit")).alias("clipped_mean"),
             F.min(F.when(remains, total)).alias("lowest_amount"),
             F.max(F.when(remains, total)).alias("highest_amount"),
         )

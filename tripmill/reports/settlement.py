@@ -9,7 +9,6 @@ from tripmill.functions.numbers import is_finite
 from tripmill.functions.reshape import labelled_rows
 from tripmill.functions.times import date_of, pickup_month
 from tripmill.operators.curation import CURATION_SQL, kept_trips
-from tripmill.operators.joins import might_recur
 from tripmill.schema import JOURNEY, SOURCE_COLUMNS
 from tripmill.settings import PERIOD, Period
 from tripmill.sources.datasets import read_trips
@@ -47,43 +46,32 @@ def net_means(trips: DataFrame, period: Period = PERIOD) -> DataFrame:
     """Each month's kept trips and mean finite total, as published and without the records that are no further ride.
 
     A resent record counts once. Then a reversal and the charge that it cancels both go, which leaves the takings as
-    they are but not the number of trips. Both kinds repeat a journey and an amount, so only such rows are shuffled.
+    they are but not the number of trips. Copies are counted where they lie, so a hot record overloads no task.
     """
-    total, surplus = F.when(is_finite("total_amount"), F.col("total_amount")), F.col("count") - 1
-    charge = [*JOURNEY, F.abs("total_amount")]
-    published = (
+    total, copies = F.when(is_finite("total_amount"), F.col("total_amount")), F.col("count")
+    charges = (
         kept_trips(trips, period)
-        .groupBy(pickup_month())
-        .agg(F.count("*").alias("trips"), F.count(total).alias("amounts"), F.sum(total).alias("takings"))
-    )
-    corrections = (
-        kept_trips(might_recur(trips, charge), period)
         .groupBy(pickup_month(), *SOURCE_COLUMNS)
         .count()
-        .groupBy("pickup_month", *charge)
+        .groupBy("pickup_month", *JOURNEY, F.abs("total_amount"))
         .agg(
-            F.sum(surplus).alias("copies"),
-            F.sum(F.when(total.isNotNull(), surplus)).alias("copied_amounts"),
-            F.sum(surplus * total).alias("copied_takings"),
+            F.sum(copies).alias("trips"),
+            F.sum(F.when(total.isNotNull(), copies)).alias("amounts"),
+            F.sum(copies * total).alias("takings"),
+            F.count("*").alias("records"),
+            F.count(total).alias("distinct_amounts"),
+            F.sum(total).alias("distinct_takings"),
             F.least(F.count_if(total < 0), F.count_if(total > 0)).alias("pairs"),
         )
     )
-
-    def summed(column: str) -> Column:
-        return F.coalesce(F.sum(column), F.lit(0))
-
-    net_amounts = summed("amounts") - summed("copied_amounts") - 2 * summed("pairs")
-    return (
-        published.unionByName(corrections, allowMissingColumns=True)
-        .groupBy("pickup_month")
-        .agg(
-            summed("trips").alias("total_trips"),
-            F.try_divide(summed("takings"), summed("amounts")).alias("avg_total_amount"),
-            summed("copies").alias("resent_copies"),
-            summed("pairs").alias("cancelled_charges"),
-            (summed("trips") - summed("copies") - 2 * summed("pairs")).alias("net_trips"),
-            F.try_divide(summed("takings") - summed("copied_takings"), net_amounts).alias("net_avg_total_amount"),
-        )
+    cancelled = 2 * F.sum("pairs")
+    return charges.groupBy("pickup_month").agg(
+        F.sum("trips").alias("total_trips"),
+        F.try_divide(F.sum("takings"), F.sum("amounts")).alias("avg_total_amount"),
+        (F.sum("trips") - F.sum("records")).alias("resent_copies"),
+        F.sum("pairs").alias("cancelled_charges"),
+        (F.sum("records") - cancelled).alias("net_trips"),
+        F.try_divide(F.sum("distinct_takings"), F.sum("distinct_amounts") - cancelled).alias("net_avg_total_amount"),
     )
 
 

@@ -1,11 +1,8 @@
 """Where cabs end up in the long run as they follow passengers: PageRank over the zones.
 
-Spark reduces the trips to one row for each route. A city's few hundred zones then make a small linear system, which
-is solved exactly. Beyond ``MAX_SOLVED_ZONES`` the routes stay distributed and the scores are iterated instead.
+The trips are read once, into one row for each route. The scores then flow along the routes until they settle.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +12,13 @@ from tripmill.schema import ROUTE
 from tripmill.session import materialize
 from tripmill.sources.datasets import read_trips
 
-MAX_SOLVED_ZONES = 1_000
+_STEPS_PER_CHECKPOINT = 6
 
 # The most by which the iterated scores, all together, may differ from the converged ones.
 _TOLERANCE = 1e-11
 
 
-def rank_zones(kept: DataFrame, damping: float = 0.85, max_solved_zones: int = MAX_SOLVED_ZONES) -> DataFrame:
+def rank_zones(kept: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's departures, arrivals and ``score``; the scores add up to 1.
 
     A cab follows one of its zone's departing trips with probability ``damping``. Otherwise, and from a zone without
@@ -37,9 +34,7 @@ def rank_zones(kept: DataFrame, damping: float = 0.85, max_solved_zones: int = M
         .groupBy("location_id")
         .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     )
-    zone_count = zones.count()
-    scores = _solve(routes, damping) if zone_count <= max_solved_zones else _iterate(routes, zones, zone_count, damping)
-    return zones.join(scores, "location_id")
+    return zones.join(_iterate(routes, zones, damping), "location_id")
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,29 +42,25 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_zones(kept_trips(read_trips(spark, data_dir)))
 
 
-def _solve(routes: DataFrame, damping: float) -> DataFrame:
-    origins, destinations, trips = (column.to_numpy() for column in routes.toArrow().columns)
-    ids = np.union1d(origins, destinations)
-    flow = np.zeros((len(ids), len(ids)))
-    flow[np.searchsorted(ids, destinations), np.searchsorted(ids, origins)] = trips
-    follow = damping * flow / np.maximum(flow.sum(axis=0), 1)
-    # All jumps land evenly, so they only scale the solution, and scaling it to a sum of 1 accounts for them.
-    visits = np.linalg.solve(np.eye(len(ids)) - follow, np.ones(len(ids)))
-    return routes.sparkSession.createDataFrame(pa.table({"location_id": ids, "score": visits / visits.sum()}))
-
-
-def _iterate(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
+def _iterate(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """All jumps land evenly, so their amount only scales the scores. It is thus enough to set it at each checkpoint."""
+    origins = zones.select(F.col("location_id").alias("origin"), "departures")
+    chance = (damping * F.col("trips") / F.col("departures")).alias("chance")
+    moves = routes.join(origins, "origin").select(F.col("origin").alias("location_id"), "destination", chance)
+    moves = materialize(moves)
+    zone_count, left_over = max(zones.count(), 1), damping**_STEPS_PER_CHECKPOINT
     ranked = zones.select("location_id", "departures", F.lit(1 / zone_count).alias("score"), F.lit(1.0).alias("change"))
     while True:
         able_to_follow = F.sum(F.when(F.col("departures") > 0, F.col("score")))
-        change, following = ranked.agg(F.sum("change"), damping * able_to_follow).first()
-        if change * damping / (1 - damping) <= _TOLERANCE:
-            return ranked.select("location_id", "score")
-        inflow = (
-            routes.join(ranked.withColumnRenamed("location_id", "origin"), "origin")
-            .groupBy(F.col("destination").alias("location_id"))
-            .agg(F.sum(F.col("score") * F.col("trips") / F.col("departures")).alias("inflow"))
-        )
-        score = damping * F.coalesce("inflow", F.lit(0.0)) + (1 - following) / zone_count
-        moved = {"score": score, "change": F.abs(score - F.col("score"))}
-        ranked = materialize(ranked.join(inflow, "location_id", "left").withColumns(moved).drop("inflow"))
+        total, change, following = ranked.agg(F.sum("score"), F.sum("change"), damping * able_to_follow).first()
+        ranked = ranked.withColumn("score", F.col("score") / (total or 1))
+        scores = ranked.select("location_id", "score")
+        if not total or change * left_over / (1 - left_over) <= _TOLERANCE:
+            return scores
+        jumps = zones.select("location_id", F.lit((1 - following / total) / zone_count).alias("score"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            flows = moves.join(scores, "location_id").select("destination", F.col("score") * F.col("chance"))
+            scores = jumps.union(flows).groupBy("location_id").agg(F.sum("score").alias("score"))
+        moved = {"score": F.col("later"), "change": F.abs(F.col("later") - F.col("score"))}
+        compared = ranked.join(scores.toDF("location_id", "later"), "location_id")
+        ranked = materialize(compared.withColumns(moved).drop("later"))

@@ -1,31 +1,36 @@
 """A feed in which each trip record comes once, however much later it is sent again.
 
 Without a time limit on copies, ``dropDuplicates`` would hold every record ever seen in its state store, and send all
-copies of one record to one task. Here the output table is the memory: each batch collapses its own copies before the
-shuffle, and is then checked against the stored records of just the pickup months that it touches.
+copies of one record to one task. Here the output table is the memory. Each batch collapses its own copies before the
+shuffle, and looks its hashes up among those stored for its own pickup dates. Whole records are read and compared only
+on the dates where a hash is known.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.times import date_of, first_of_month
+from tripmill.functions.times import date_of
 from tripmill.lakehouse import Lakehouse
-from tripmill.operators.joins import might_match
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.schema import PICKUP, SOURCE_COLUMNS
+from tripmill.sources.tables import clustered
 from tripmill.streaming.feeds import BACKLOG, Pace, drain, start, trip_feed
 
-_MONTH = "pickup_month"
+_DATE, _HASH = "pickup_date", "record_hash"
 
 
 def drop_resends(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> StreamingQuery:
     """Append each distinct record of the feed to the table of unique trips when it is first seen."""
     table = lake.table(lake.settings.tables.unique_trips)
-    month = first_of_month(date_of(PICKUP)).alias(_MONTH)
-    records = trip_feed(lake.spark, feed_path, pace).select(*SOURCE_COLUMNS, month)
+    # A date that no partition name can spell is filed with the missing ones.
+    date = F.when(F.year(PICKUP).between(1, 9999), date_of(PICKUP))
+    keys = date.alias(_DATE), F.xxhash64(*SOURCE_COLUMNS).alias(_HASH)
+    records = trip_feed(lake.spark, feed_path, pace).select(*SOURCE_COLUMNS, *keys)
 
     def append_unseen(batch: DataFrame, note: dict) -> None:
-        table.append(_unseen(batch, table.read()) if table.release() else batch.distinct(), [_MONTH], note)
+        fresh = unseen(batch, table.read()) if table.release() else batch.distinct()
+        table.append(clustered(fresh, [_DATE]), [_DATE], note)
 
     return start(records, table, append_unseen, pace)
 
@@ -33,17 +38,21 @@ def drop_resends(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> Strea
 def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's trips without their copies, and return the final table."""
     lake = drain(spark, data_dir, drop_resends)
-    return lake.table(lake.settings.tables.unique_trips).read().drop(_MONTH)
+    return lake.table(lake.settings.tables.unique_trips).read().drop(_DATE, _HASH)
 
 
-def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    month = F.coalesce(F.col(_MONTH).cast("string"), F.lit("unknown"))
-    arrivals = dict(batch.groupBy(_MONTH).count().select(month, "count").collect())
-    record_hash = F.xxhash64(*SOURCE_COLUMNS)
-    same_months, arriving = stored.where(month.isin(list(arrivals))), batch.select(record_hash.alias("hash"))
-    suspects = might_match(same_months, record_hash, arriving, sum(arrivals.values()))
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct records of a batch that are not stored yet."""
+    arriving = broadcast_if_small(batch.select(_DATE, _HASH).distinct())
+    hits = broadcast_if_small(stored.where(_on_dates_of(arriving)).select(_DATE, _HASH).join(arriving, _HASH, "semi"))
     record = F.struct(*SOURCE_COLUMNS)
-    return batch.distinct().join(suspects.select(record.alias("seen")), record == F.col("seen"), "anti")
+    suspects = stored.where(_on_dates_of(hits)).join(hits, _HASH, "semi").select(record.alias("seen"))
+    return batch.distinct().join(suspects, record == F.col("seen"), "anti")
+
+
+def _on_dates_of(rows: DataFrame) -> Column:
+    date = F.coalesce(F.col(_DATE).cast("string"), F.lit("unknown"))
+    return date.isin([day for (day,) in rows.select(date).distinct().collect()])
 
 
 UNIQUE_RECORDS_SQL = f"SELECT DISTINCT {', '.join(SOURCE_COLUMNS)} FROM trips"
