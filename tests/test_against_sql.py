@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, run_sql, tuples
-from tripmill.plans import outlier_flags, publish
+from tripmill.plans import gate, outlier_flags, publish
 from tripmill.quality import (
     audits,
     billing,
@@ -25,6 +25,7 @@ STATEMENTS = {
     publish.answer_monthly_amount: publish.MONTHLY_AMOUNT_SQL,
     publish.answer_hourly_passengers: publish.HOURLY_PASSENGERS_SQL,
     outlier_flags.refresh_outlier_flags: outlier_flags.FLAG_REFRESH_SQL,
+    gate.gate_file_publication: gate.FILE_VERDICTS_SQL,
     audits.silver_null_audit: audits.NULL_COUNTS_SQL,
     audits.silver_range_audit: audits.RANGES_SQL,
     audits.retention_report: audits.RETENTION_SQL,

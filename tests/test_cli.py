@@ -57,6 +57,15 @@ def test_each_further_job_runs_on_the_stored_tables(spark, stocked, tmp_path, jo
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 
+def test_files_can_be_gated_and_tables_moved_and_compacted(lake, uploads, capsys):
+    deliver(uploads, "2023-05", [trip("2023-05-05 08:00", total_amount=-1.0)])
+    for job in (["ingest", "--verify"], ["gate", "--limit=negative_amount=1"], ["migrate", "--table-format=ORC"]):
+        assert tripmill(lake, *job) == 0
+    assert tripmill(lake, "compact", "silver", "--target-mib=1") == 0
+    assert "/silver" in capsys.readouterr().out.splitlines()[-1]
+    assert (lake.silver.read().count(), lake.silver.published().file_format) == (1, "orc")
+
+
 def test_the_ledger_and_the_lateness_monitor_can_be_reported(lake, uploads, tmp_path, capsys):
     (uploads / "yellow_tripdata_2023-01.parquet").touch()
     tripmill(lake, "load-new")

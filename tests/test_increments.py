@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, tuples
-from tests.trips import Stop, at, deliver, stopping_before_release, trip, upload, write
+from tests.trips import Stop, at, deliver, spoil_partition, stopping_before_release, trip, upload, write
 from tripmill import Lakehouse, OutlierRule, Period
 from tripmill.operators.curation import silver_rows
 from tripmill.plans import increments
@@ -17,7 +17,7 @@ from tripmill.plans.publish import publish_monthly_amount
 from tripmill.quality.consistency import compare_layers
 from tripmill.sources.drifting import BrokenUploadError
 from tripmill.sources.landing import NoUploadsError
-from tripmill.sources.tables import Table
+from tripmill.sources.tables import Changes, Table
 
 
 @pytest.fixture
@@ -83,6 +83,19 @@ def test_a_revision_reaches_every_layer_even_across_a_stop(built, uploads):
     assert {row.action for row in increments.merge_monthly_amount(built).collect()} == {"unchanged"}
 
 
+def test_a_revision_opens_only_the_silver_dates_that_it_touches(built, uploads):
+    spoil_partition(built.silver, "pickup_date=2023-01-10")
+    increments.reload_months(built, [deliver(uploads, "2023-03", [trip("2023-03-05 09:00")])])
+    assert list(map(str, increments.update_silver(built).touched_dates)) == ["2023-01-31", "2023-02-28", "2023-03-05"]
+
+
+def test_a_revision_is_carried_through_without_the_replaced_files_too(built, uploads, monkeypatch):
+    increments.reload_months(built, [deliver(uploads, "2023-03", [trip("2023-03-05 09:00")])])
+    monkeypatch.setattr(Changes, "old_rows", None)
+    increments.update_silver(built)
+    assert_as_if_rebuilt(built)
+
+
 def test_silver_catches_up_with_several_bronze_changes_at_once(built, uploads):
     increments.add_uploads(built, [deliver(uploads, "2023-04", [trip("2023-04-02 08:00")])])
     increments.reload_months(built, [deliver(uploads, "2023-04", [trip("2023-04-03 08:00")])])

@@ -1,32 +1,35 @@
 import hashlib
+import os
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, tuples
-from tests.trips import deliver, trip, upload, with_values, write
+from tests.trips import AWKWARD_NAMES, deliver, trip, upload, with_values, write
 from tripmill.operators.conform import SchemaError, conform
 from tripmill.plans.ingest import ingest, landed_rows
 from tripmill.schema import DROPOFF, PICKUP, SOURCE_COLUMNS
 from tripmill.sources import drifting
 from tripmill.sources.drifting import BrokenUploadError
-from tripmill.sources.landing import NoUploadsError, land_uploads
+from tripmill.sources.landing import RECEIPTS, NoUploadsError, land_uploads, list_uploads
 
 
-@pytest.fixture(params=["spark", "arrow"])
-def either_reader(request, monkeypatch):
-    monkeypatch.setattr(drifting, "SMALL_FILE_BYTES", 0 if request.param == "spark" else 1 << 30)
+def land(lake, **options):
+    return land_uploads(lake.spark, lake.settings.upload_path, lake.settings.landing_path, **options)
 
 
-def land(lake):
-    return land_uploads(lake.spark, lake.settings.upload_path, lake.settings.landing_path)
+def readers(rows) -> tuple[int, int]:
+    """How often a plan uses Spark's reader, and how often Arrow's."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return plan.count("FileScan"), plan.count("MapInArrow")
 
 
 def snapshot(folder: str | Path) -> dict:
-    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    files = (path for path in Path(folder).rglob("*") if path.is_file() and RECEIPTS not in path.parts)
     return {str(path.relative_to(folder)): (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
 
 
@@ -88,7 +91,6 @@ def test_ingest_fails_if_nothing_has_landed_for_its_years(lake, uploads):
     assert tuples(lake.bronze.read().select("year", "month")) == [(2022, 12)]
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_drifting_files_load_as_the_same_trips(lake, uploads):
     rows = [trip("2023-03-12 02:30:00.25", airport_fee=None)] * 2 + [trip(None, None, VendorID=None, airport_fee=None)]
     plain = upload(rows)
@@ -120,11 +122,8 @@ def test_drifting_files_load_as_the_same_trips(lake, uploads):
     assert bronze.select("ingestion_timestamp").distinct().count() == 1
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_awkward_names_and_uploads_in_pieces_keep_their_lineage(lake, uploads):
-    stems = ("_{}", ".{}", "a b+c%20 {}", "{} [1] {{x,y}} *?", "{}T10:30", "year=1999 {}", "ü {}")
-    names = [stem.format("yellow_tripdata_2023-01") + ".parquet" for stem in stems]
-    for name in names:
+    for name in AWKWARD_NAMES:
         write(uploads / name, upload([trip()]))
     in_pieces = "yellow_tripdata_2023-01.parquet"
     for piece in ("part-0.parquet", "part-1.parquet"):
@@ -134,24 +133,54 @@ def test_awkward_names_and_uploads_in_pieces_keep_their_lineage(lake, uploads):
     ingest(lake)
     ingest(lake)
 
-    expected = [(f"year=2023/month=01/{name}", 2023) for name in (*names, in_pieces, in_pieces)]
+    expected = [(f"year=2023/month=01/{name}", 2023) for name in (*AWKWARD_NAMES, in_pieces, in_pieces)]
     assert sorted(tuples(lake.bronze.read().select("source_file", "year"))) == sorted(expected)
 
 
 def test_the_plan_grows_with_layouts_and_not_with_files(lake, uploads, monkeypatch):
-    monkeypatch.setattr(drifting, "SMALL_FILE_BYTES", 0)
     for serial in range(12):
-        deliver(uploads, f"2023-01_{serial}", [trip()], passenger_count=pa.int64() if serial % 3 else pa.float64())
+        deliver(uploads, f"2023-01 ({serial})", [trip()], passenger_count=pa.int64() if serial % 3 else pa.float64())
     land(lake)
+    assert readers(landed_rows(lake, [(2023, 1)])) == (2, 0)
 
-    def scans() -> int:
-        rows = landed_rows(lake, [(2023, 1)])
-        assert rows.count() == 12
-        return rows._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+    monkeypatch.setattr(drifting, "TASKS_PER_SCAN", 1)
+    in_batches = landed_rows(lake, [(2023, 1)])
+    assert readers(in_batches)[0] > 2 and (readers(in_batches)[1], in_batches.count()) == (0, 12)
 
-    assert scans() == 2
-    monkeypatch.setattr(drifting, "MAX_SCAN_PATHS", 4)
-    assert scans() == 1
+
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [
+        *(({"compression": codec}, (1, 0)) for codec in ("none", "gzip", "zstd")),
+        *(({"compression": codec}, (0, 1)) for codec in ("brotli", "lz4")),
+        ({"use_byte_stream_split": ["total_amount"], "use_dictionary": False}, (0, 1)),
+    ],
+    ids=str,
+)
+def test_the_footer_and_not_the_size_picks_the_reader(lake, uploads, options, expected):
+    for count in (1, 100_000):
+        trips = with_values(upload([trip()]).take([0] * count), "total_amount", [n**0.5 for n in range(count)])
+        write(uploads / f"yellow_tripdata_2023-01_{count}.parquet", trips, **options)
+    land(lake)
+    rows = landed_rows(lake, [(2023, 1)])
+    assert (readers(rows), rows.where("total_amount >= 0").count()) == (expected, 100_001)
+
+
+def test_landing_again_reads_no_unchanged_file_unless_it_is_asked_to_verify(lake, uploads):
+    path = uploads / deliver(uploads, "2023-01", [trip()])
+    first, stat = land(lake).first().sha256, path.stat()
+    # A change made up for the test that only reading the file would show.
+    path.write_bytes(bytes(stat.st_size))
+    os.utime(path, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    assert land(lake).first().sha256 == first
+    assert land(lake, verify=True).first().sha256 == hashlib.sha256(path.read_bytes()).hexdigest()
+
+
+def test_uploads_in_pieces_are_listed_by_several_tasks(lake, uploads):
+    for month in range(1, 7):
+        write(uploads / f"yellow_tripdata_2023-0{month}.parquet" / "part-0.parquet", upload([]))
+    listed = list_uploads(lake.spark, lake.settings.upload_path)
+    assert listed.count() == 6 and listed.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,11 @@
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import tuples
 from tests.trips import Stop, deliver, stopping_before_release, trip, upload, with_values, write
 from tripmill.plans.ingest import ingest
-from tripmill.plans.new_files import load_new_files
+from tripmill.plans.new_files import handled_files, load_new_files
 
 
 def loaded(lake) -> list[tuple]:
@@ -39,6 +40,11 @@ def test_broken_files_are_quarantined_whole_with_a_reason(lake, uploads):
     # Damage made up for the test: the first data pages are overwritten, and the footer stays sound.
     sound = write(path("pages"), two).read_bytes()
     path("pages").write_bytes(sound[:4] + b"\xff" * 100 + sound[104:])
+    sound = write(path("brotli"), two, compression="brotli").read_bytes()
+    path("brotli").write_bytes(sound[:4] + b"\xff" * 100 + sound[104:])
+    sound = write(path("half"), two, row_group_size=1).read_bytes()
+    second = pq.read_metadata(pa.BufferReader(sound)).row_group(1).column(0).dictionary_page_offset
+    path("half").write_bytes(sound[:second] + b"\xff" * 100 + sound[second + 100 :])
 
     entries = {row.file_name: row for row in load_new_files(lake).collect()}
 
@@ -50,6 +56,8 @@ def test_broken_files_are_quarantined_whole_with_a_reason(lake, uploads):
         "column": "missing columns: extra,vendorid",
         "piece": "unreadable",
         "pages": "unreadable",
+        "brotli": "unreadable",
+        "half": "unreadable: 1 row(s)",
     }.items():
         assert entries[path(name).name].reason.startswith(reason)
     assert [row.extra for row in lake.bronze.read().orderBy("extra").collect()] == [None, 1.5]
@@ -63,9 +71,27 @@ def test_a_stop_neither_loses_nor_doubles_a_file(lake, uploads, stopped):
     deliver(uploads, "2023-02", [trip()])
     with stopping_before_release(lake.table(getattr(lake.settings.tables, stopped))), pytest.raises(Stop):
         load_new_files(lake)
-    assert loaded(lake) == [(1, 1, 1)]
+    assert loaded(lake) == ([(1, 1, 1)] if stopped == "bronze" else [(1, 1, 1), (1, 2, 2)])
+    assert tuples(handled_files(lake).select("run", "status")) == [(1, "loaded")]
     load_new_files(lake)
     assert loaded(lake) == [(1, 1, 1), (1, 2, 2)]
+    assert sorted(tuples(handled_files(lake).select("run", "status"))) == [(1, "loaded"), (2, "loaded")]
+
+
+def test_a_large_file_in_a_rare_codec_loads_beside_its_neighbour(lake, uploads):
+    many = with_values(upload([trip()]).take([0] * 100_000), "total_amount", [n**0.5 for n in range(100_000)])
+    write(uploads / "yellow_tripdata_2023-01.parquet", many, compression="brotli")
+    deliver(uploads, "2023-02", [trip()])
+    assert [row.status for row in load_new_files(lake).collect()] == ["loaded"] * 2
+    assert lake.bronze.read().count() == 100_001
+
+
+def test_a_repaired_file_is_loaded_once_on_request(lake, uploads):
+    (uploads / "yellow_tripdata_2023-01.parquet").touch()
+    load_new_files(lake)
+    deliver(uploads, "2023-01", [trip()])
+    assert [load_new_files(lake, retry_quarantined=True).count() for _ in range(2)] == [1, 0]
+    assert loaded(lake) == [(1, 1, 2)]
 
 
 def test_a_file_of_another_year_waits_until_its_year_is_set(lake, uploads):

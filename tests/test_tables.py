@@ -1,5 +1,7 @@
 from datetime import date
 from fnmatch import fnmatch
+from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tests.trips import Stop, stopping_before_release
-from tripmill.plans.maintenance import compact, load_zones, unused_folders
+from tripmill.plans.maintenance import compact, load_zones, stored_files, unused_folders
 from tripmill.plans.publish import upsert
 from tripmill.sources.storage import Journal
 from tripmill.sources.tables import Table
@@ -47,7 +49,7 @@ def test_replacing_changes_rows_and_schema_while_an_open_reader_keeps_the_old_on
     assert reader.count() == 3
 
 
-@pytest.mark.parametrize(
+each_kind_of_write = pytest.mark.parametrize(
     "write",
     [
         lambda table, rows: table.replace(rows, ["day"]),
@@ -56,6 +58,9 @@ def test_replacing_changes_rows_and_schema_while_an_open_reader_keeps_the_old_on
     ],
     ids=["replace", "append", "replace_partitions"],
 )
+
+
+@each_kind_of_write
 def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table, write):
     before = content(table)
     with pytest.raises(PySparkException, match="lost the disk"):
@@ -65,6 +70,48 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table, write):
     assert content(table) == before | {(FRIDAY, 4)}
 
 
+@each_kind_of_write
+def test_a_publication_is_undone_whichever_catalog_statement_fails(spark, table, write):
+    table.replace(table.read(), ["day"])
+    before, run_statement = content(table), spark.sql
+    for failing in count():
+        statements = count()
+
+        def fail_once(*arguments, **options):
+            if next(statements) == failing:
+                raise Stop("The catalog is down")
+            return run_statement(*arguments, **options)
+
+        try:
+            with mock.patch.object(spark, "sql", fail_once):
+                write(table, days(spark, (FRIDAY, failing)))
+            break
+        except Stop:
+            elsewhere = Table(spark.newSession(), table.name, table.location)
+            assert content(table) == set(tuples(table.read())) == set(tuples(elsewhere.read())) == before
+    assert failing >= 3
+    assert content(table) - before == {(FRIDAY, failing)}
+
+
+@each_kind_of_write
+def test_a_publication_is_undone_if_its_release_cannot_be_noted(spark, table, write):
+    before = content(table)
+    with mock.patch.object(Journal, "write", side_effect=OSError("The disk is full")), pytest.raises(OSError):
+        write(table, days(spark, (MONDAY, 9)))
+    assert content(table) == before
+    table.append(days(spark, (FRIDAY, 4)))
+    assert content(table) == before | {(FRIDAY, 4)}
+
+
+def test_a_column_name_with_a_dot_survives(spark, table):
+    rows = days(spark, (MONDAY, 1)).withColumnRenamed("trips", "fare.usd")
+    table.replace(rows, ["day"])
+    table.append(rows)
+    compact(table)
+    assert_same_rows(table.read(), rows.union(rows))
+    assert_same_rows(table.changes_since(1).new_rows, rows.union(rows))
+
+
 def test_a_retried_task_doubles_no_row(spark, lake):
     def fail_at_first(batches):
         yield from batches
@@ -135,11 +182,22 @@ def test_writing_leaves_the_settings_of_the_session_as_they_were(spark, table):
 def test_compacting_merges_only_scattered_partitions_and_changes_no_row(spark, table):
     table.append(days(spark, (MONDAY, 1), (None, 4), (FRIDAY, 5)))
     before = table.read().toArrow()
-    assert compact(table, max_writes=2) == []
+    assert compact(table, target_bytes=100) == []
     assert set(compact(table)) == {("2023-01-02",), (None,)}
     assert_same_rows(table.read(), before)
     assert len(table.read().inputFiles()) == 4
-    assert (compact(table), table.properties()) == ([], {"origin": "first"})
+    assert (compact(table), table.properties()["origin"]) == ([], "first")
+
+
+def test_a_large_partition_is_compacted_into_several_files_and_only_once(spark, table):
+    table.append(spark.range(0, 40_000, 1, 20).select(F.lit(MONDAY).alias("day"), F.xxhash64("id").alias("trips")))
+    before, files = table.read().toArrow(), stored_files(table)["2023-01-02",]
+    with stopping_before_release(table), pytest.raises(Stop):
+        compact(table)
+    assert compact(table, target_bytes=files.size_bytes // 3 - 1) == [("2023-01-02",)]
+    assert files.count == 21 and 1 < stored_files(table)["2023-01-02",].count <= 4
+    assert compact(table, target_bytes=files.size_bytes // 3 - 1) == []
+    assert_same_rows(table.read(), before)
 
 
 def test_a_table_without_partitions_can_be_compacted(spark, lake):
@@ -173,6 +231,13 @@ def test_a_second_writer_of_the_same_release_is_noticed(tmp_path):
     assert journal.last() == {"writer": "first"}
 
 
+def test_a_journal_finds_its_last_record_at_any_length(tmp_path):
+    journal = Journal(str(tmp_path))
+    for number in range(20):
+        assert journal.last_number() == number
+        journal.append({})
+
+
 def test_upsert_touches_only_what_differs(spark, lake):
     def metric(*rows):
         return spark.createDataFrame(list(rows), "code int, mean double")

@@ -20,6 +20,11 @@ from tripmill.sources.tables import Table
 
 at = datetime.fromisoformat
 
+AWKWARD_NAMES = [
+    stem.format("yellow_tripdata_2023-01") + ".parquet"
+    for stem in ("_{}", ".{}", "a b+c%20 {}", "{} [1] {{x,y}} *?", "{}T10:30", "year=1999 {}", "ü {}", "{}#\\+")
+]
+
 
 def trip(pickup: str | datetime | None = "2023-02-01 10:00", seconds: float | None = 900, **changes) -> dict:
     """An ordinary trip, but for the given changes."""
@@ -141,6 +146,14 @@ def write_data_dir(folder: Path, rows: list[dict]) -> str:
     return str(folder)
 
 
+def spoil_partition(table: Table, partition: str) -> None:
+    """Overwrite a partition's files with junk, so that any job that opens them fails."""
+    files = list(Path(table.location.removeprefix("file:")).glob(f"*/{partition}/part-*"))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 class Stop(Exception):
     """Stands for a job that is killed."""
 

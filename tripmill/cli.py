@@ -14,7 +14,9 @@ from tripmill.menu import FEED_STREAMS, REPORTS, Inputs
 from tripmill.plans import increments, maintenance
 from tripmill.plans.curate import curate
 from tripmill.plans.full_run import run_all
+from tripmill.plans.gate import FILE_LIMITS, gate_files
 from tripmill.plans.ingest import ingest
+from tripmill.plans.migration import MigrationError, migrate
 from tripmill.plans.new_files import load_new_files
 from tripmill.plans.outlier_flags import refresh_outliers
 from tripmill.plans.publish import publish
@@ -42,14 +44,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = _settings(args)
     try:
         return args.command(Lakehouse(spark or start_session(), settings), args) or 0
-    except (NoUploadsError, BrokenUploadError) as error:
+    except (NoUploadsError, BrokenUploadError, MigrationError) as error:
         log.error("%s", error)
         return 1
 
 
 def _ingest(lake: Lakehouse, args: Namespace) -> None:
     """Land the uploads and replace Bronze."""
-    _show(ingest(lake), args)
+    _show(ingest(lake, args.verify), args)
 
 
 def _curate(lake: Lakehouse, args: Namespace) -> None:
@@ -71,7 +73,7 @@ def _run(lake: Lakehouse, args: Namespace) -> None:
 
 def _load_new(lake: Lakehouse, args: Namespace) -> None:
     """Add the files that no earlier run has handled to Bronze, and quarantine the broken ones."""
-    _show(load_new_files(lake), args)
+    _show(load_new_files(lake, args.retry_quarantined), args)
 
 
 def _add(lake: Lakehouse, args: Namespace) -> None:
@@ -139,11 +141,21 @@ def _verify(lake: Lakehouse, args: Namespace) -> int:
 def _compact(lake: Lakehouse, args: Namespace) -> None:
     """Merge the small files that many writes have left in a table, and print the folders that it no longer uses."""
     table = lake.table(getattr(lake.settings.tables, args.role))
-    maintenance.compact(table, args.max_writes)
+    maintenance.compact(table, args.target_mib << 20)
     for folder in maintenance.unused_folders(table):
         print(folder)
 
 
+def _gate(lake: Lakehouse, args: Namespace) -> None:
+    """Rebuild Silver and Gold from the files that pass their checks, and hold the others back for review."""
+    _show(gate_files(lake, FILE_LIMITS | dict(args.limit)).orderBy("status", "source_file"), args)
+
+
+def _migrate(lake: Lakehouse, args: Namespace) -> None:
+    """Move every table to the --table-format, switching readers only once its rows are shown to be the same."""
+    _show(migrate(lake), args)
+
+
 def _load_zones(lake: Lakehouse, args: Namespace) -> None:
     """Replace the zone lookup."""
     _show(maintenance.load_zones(lake, lake.spark.read.parquet(literal_path(args.path))), args)
@@ -162,12 +174,16 @@ def _report(lake: Lakehouse, args: Namespace) -> None:
 
 def _follow(lake: Lakehouse, args: Namespace) -> None:
     """Stream landed files into Bronze."""
-    layers.follow_landing(lake, Pace(args.every, args.max_files)).awaitTermination()
+    layers.follow_landing(lake, _pace(args)).awaitTermination()
 
 
 def _stream(lake: Lakehouse, args: Namespace) -> None:
     """Keep a table current from a folder of arriving trips."""
-    FEED_STREAMS[args.name](lake, args.feed_path, Pace(args.every, args.max_files)).awaitTermination()
+    FEED_STREAMS[args.name](lake, args.feed_path, _pace(args)).awaitTermination()
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.every, args.max_files, args.compact_every)
 
 
 def _show(result: DataFrame, args: Namespace) -> None:
@@ -187,6 +203,7 @@ def _settings(args: Namespace) -> Settings:
         period=args.period,
         report_month=args.report_month,
         outliers=OutlierRule(args.outlier_quantile, args.rank_error, args.frozen_threshold),
+        table_format=args.table_format,
     )
 
 
@@ -197,6 +214,13 @@ def _table_name(text: str) -> tuple[str, str]:
     return role, name
 
 
+def _limit(text: str) -> tuple[str, float]:
+    check, _, share = text.rpartition("=")
+    if not check:
+        raise ArgumentTypeError(f"expected CHECK=SHARE with a condition in SQL or one of {', '.join(FILE_LIMITS)}")
+    return check, float(share)
+
+
 def _expectations_file(path: str) -> list[Expectation]:
     try:
         return [Expectation(**fields) for fields in json.loads(Path(path).read_text())]
@@ -211,6 +235,7 @@ def _shared_options() -> ArgumentParser:
     for folder in ("upload", "landing", "warehouse"):
         option(f"--{folder}-path", help=f"use this {folder} folder instead of the one under the root")
     option("--table", type=_table_name, action="append", default=[], metavar="ROLE=NAME", help="rename a table")
+    option("--table-format", default=Settings.table_format, help="such as orc (default: %(default)s)")
     option("--years", type=int, nargs="+", default=YEARS, help="years of the files to load (default: %(default)s)")
     option("--period", type=Period.parse, default=PERIOD, help="pickups to keep, end excluded (default: %(default)s)")
     option("--report-month", type=Period.parse, default=REPORT_MONTH, metavar="YYYY-MM", help="of the hourly metric")
@@ -232,11 +257,11 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    command("ingest", _ingest)
+    command("ingest", _ingest).add_argument("--verify", action="store_true", help="compare all landed files again")
     command("curate", _curate)
     command("publish", _publish)
     command("run", _run).add_argument("--resume", action="store_true", help="finish the last run if it stopped")
-    command("load-new", _load_new)
+    command("load-new", _load_new).add_argument("--retry-quarantined", action="store_true", help="try these again")
     command("add", _add).add_argument("file_names", nargs="+")
     command("revise", _revise).add_argument("file_names", nargs="+")
     command("update", _update)
@@ -251,7 +276,9 @@ def _parser() -> ArgumentParser:
     command("verify", _verify)
     compact = command("compact", _compact)
     compact.add_argument("role", choices=asdict(TableNames()), metavar="ROLE", help=", ".join(asdict(TableNames())))
-    compact.add_argument("--max-writes", type=int, default=1, help="leave partitions of no more writes as they are")
+    compact.add_argument("--target-mib", type=int, default=maintenance.TARGET_FILE_BYTES >> 20, help="size of a file")
+    command("gate", _gate).add_argument("--limit", type=_limit, action="append", default=[], metavar="CHECK=SHARE")
+    command("migrate", _migrate)
     command("load-zones", _load_zones).add_argument("path", help="Parquet with location_id and borough")
     diff = command("diff", _diff)
     diff.add_argument("old", help="path of the first issue")
@@ -263,4 +290,5 @@ def _parser() -> ArgumentParser:
     for paced in (follow, stream):
         paced.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else end when done")
         paced.add_argument("--max-files", type=int, help="the most files in one batch")
+        paced.add_argument("--compact-every", type=int, metavar="BATCHES", help="merge the table's small files")
     return parser

@@ -42,7 +42,8 @@ class Lakehouse:
         return qualify(self.spark, self.settings.warehouse_path)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, name, "/".join([self.warehouse, *name.split(".")[-2:]]))
+        location = "/".join([self.warehouse, *name.split(".")[-2:]])
+        return Table(self.spark, name, location, self.settings.table_format.lower())
 
     def journal(self, job: str) -> Journal:
         """The stored record of a job's runs."""

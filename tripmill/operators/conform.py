@@ -19,21 +19,26 @@ def conform(rows: DataFrame, target: StructType = SOURCE_SCHEMA, keep: Sequence[
 
     A missing column is an error, and so is a value that doesn't fit its type, with or without ANSI mode.
     """
-    casts = [_strict_cast(stored, wanted) for stored, wanted in _match(rows.schema, target)]
-    try:
-        return rows.select(*casts, *keep)
-    except AnalysisException as error:
-        raise SchemaError(f"Can't cast {rows.schema.simpleString()}: {error.getMessage()}") from error
+    return _select(rows, [*(_strict_cast(stored, wanted) for stored, wanted in _match(rows.schema, target)), *keep])
 
 
-def uncastable_column(stored: StructType, target: StructType = SOURCE_SCHEMA) -> Column | None:
-    """The name of a row's first value that ``conform`` would fail on; None if these types rule that out."""
-    doubtful = [
-        F.when(_cast_fails(field, wanted), wanted.name)
-        for field, wanted in _match(stored, target)
-        if not _always_casts(field.dataType, wanted.dataType)
+def try_conform(rows: DataFrame, target: StructType = SOURCE_SCHEMA, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Like ``conform``, but a value that doesn't fit becomes null, and the added column ``failure`` names it."""
+    pairs = _match(rows.schema, target)
+    casts = [F.expr(f"TRY_CAST(`{a.name}` AS {b.dataType.simpleString()}) AS `{b.name}`") for a, b in pairs]
+    failures = [
+        F.when(_cast_fails(stored, wanted), f"uncastable value in {wanted.name}")
+        for stored, wanted in pairs
+        if not _always_casts(stored.dataType, wanted.dataType)
     ]
-    return F.coalesce(*doubtful) if doubtful else None
+    return _select(rows, [*casts, *keep, F.coalesce(*failures, F.lit(None).cast("string")).alias("failure")])
+
+
+def _select(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    try:
+        return rows.select(*columns)
+    except AnalysisException as error:
+        raise SchemaError(f"Can't cast {rows.schema.simpleString()}: {error.getMessage()}") from error
 
 
 def _match(stored: StructType, target: StructType) -> list[tuple[StructField, StructField]]:

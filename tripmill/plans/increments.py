@@ -22,7 +22,7 @@ from tripmill.plans.ingest import bronze_rows, landed_rows
 from tripmill.plans.publish import gold_origin, mean_amount_by_month, publish_monthly_amount, upsert
 from tripmill.schema import BRONZE_PARTITIONS, PICKUP, SILVER_PARTITIONS
 from tripmill.settings import Period
-from tripmill.sources import drifting, landing
+from tripmill.sources import landing
 from tripmill.sources.tables import clustered
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def add_uploads(lake: Lakehouse, file_names: Collection[str]) -> None:
     new = source_files.keys() - {row.source_file for row in loaded.collect()}
     if new:
         landed = landing.land(uploads.where(F.col("source_file").isin(new)), lake.settings.landing_path)
-        lake.bronze.append(bronze_rows(drifting.describe(landed)), BRONZE_PARTITIONS)
+        lake.bronze.append(bronze_rows(landed), BRONZE_PARTITIONS)
     log.info("Added %d of %d upload(s) to %s", len(new), len(source_files), lake.bronze.name)
 
 
@@ -107,7 +107,9 @@ def update_silver(lake: Lakehouse) -> SilverUpdate:
     withdrawn = F.lit(False)
     for folder in replaced:
         withdrawn |= F.col("source_file").startswith(folder)
-    rewritten = [row.pickup_date for row in before.where(withdrawn).select("pickup_date").distinct().collect()]
+    # The replaced files say which dates they fed. Only if they have been cleared away must all of Silver be searched.
+    fed = before.where(withdrawn) if bronze.old_rows is None else kept_trips(bronze.old_rows, earlier_period)
+    rewritten = [row.pickup_date for row in fed.select("pickup_date").distinct().collect()] if replaced else []
     staying = before.where(F.col("pickup_date").isin(rewritten) & period.contains("pickup_date") & ~withdrawn)
     expired = [day for day in _dates(start.partitions) if not period.start <= day < period.end]
 

@@ -11,17 +11,23 @@ from tripmill.functions.times import stamp
 from tripmill.lakehouse import Lakehouse
 from tripmill.schema import BRONZE_PARTITIONS
 from tripmill.sources import drifting, landing
+from tripmill.sources.manifests import Workload, workload
 
 log = logging.getLogger(__name__)
 
 
-def bronze_rows(described: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Every row of the described landed files in Bronze's columns.
+def bronze_rows(files: DataFrame, load: Workload | None = None) -> DataFrame:
+    """Every row of a manifest of landed files, in Bronze's columns."""
+    return as_bronze(drifting.read_described(drifting.describe(files, load)))
+
+
+def as_bronze(trips: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Add Bronze's own columns to trips with their ``source_file``.
 
     ``year`` and ``month`` are those of the file. A trip's own month may differ, since trips arrive late.
     """
     # A landed path starts with year=YYYY/month=MM, so two slices spare each row a pattern match.
-    return drifting.read_described(described).withColumns(
+    return trips.withColumns(
         {
             "year": F.substring("source_file", 6, 4).cast("int"),
             "month": F.substring("source_file", 17, 2).cast("int"),
@@ -33,21 +39,20 @@ def bronze_rows(described: DataFrame, loaded_at: datetime | None = None) -> Data
 def landed_rows(lake: Lakehouse, months: Collection[landing.Month]) -> DataFrame:
     """The Bronze rows of all landed files of these months. It is an error if there is no such file."""
     files = landing.list_landed(lake.spark, lake.settings.landing_path, months)
-    if files.isEmpty():
+    load = workload(files)
+    if not load.files:
         raise landing.NoUploadsError(f"{lake.settings.landing_path} holds nothing to load for {lake.settings.years}")
-    return bronze_rows(drifting.describe(files))
+    return bronze_rows(files, load)
 
 
-def ingest(lake: Lakehouse) -> DataFrame:
+def ingest(lake: Lakehouse, verify: bool = False) -> DataFrame:
     """Land every upload, replace Bronze with the landed files of the set years, and return the landing report.
 
-    The write needs no shuffle, since each file belongs to one partition.
+    The write needs no shuffle, since each file belongs to one partition. With ``verify``, files that have landed before
+    are compared with their uploads byte by byte.
     """
     settings = lake.settings
-    report = landing.land_uploads(lake.spark, settings.upload_path, settings.landing_path)
-    skipped, example = report.where(F.col("status") == "skipped").agg(F.count("*"), F.min("file_name")).first()
-    if skipped:
-        log.warning("Skipped %d upload(s) with no period in the name, such as %r", skipped, example)
+    report = landing.land_uploads(lake.spark, settings.upload_path, settings.landing_path, verify)
     months = landing.landed_months(lake.spark, settings.landing_path, settings.years)
     lake.bronze.replace(landed_rows(lake, months), BRONZE_PARTITIONS)
     log.info("Published %s from %d month(s)", lake.bronze.name, len(months))

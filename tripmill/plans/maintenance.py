@@ -1,32 +1,77 @@
 """Housekeeping for tables that many runs have added to. Like any write, it must not overlap another to its table."""
 
 import logging
-from collections import Counter
+import math
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.lakehouse import Lakehouse
+from tripmill.operators.joins import sized_for_join
 from tripmill.sources import storage
-from tripmill.sources.tables import Partition, Table, clustered
+from tripmill.sources.manifests import Workload, map_files, spread
+from tripmill.sources.tables import Partition, Table, quoted
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 << 20
 
-def compact(table: Table, max_writes: int = 1) -> list[Partition]:
-    """Rewrite the partitions that hold files of over ``max_writes`` writes as few, large files, and return them.
 
-    Late trips make every load add a small file to dozens of dates, and each of those slows every later scan.
+class StoredFiles(NamedTuple):
+    count: int
+    size_bytes: int
+
+
+def stored_files(table: Table) -> dict[Partition, StoredFiles]:
+    """The data files of each partition, as tasks find them in storage."""
+    folders, location = table.published().folders, table.location
+    partitions = pa.array([folder.partition for folder in folders], pa.list_(pa.string()))
+    paths = pa.array([folder.path for folder in folders], pa.string())
+    rows = table.spark.createDataFrame(pa.table({"partition": partitions, "path": paths}))
+
+    def data_files(folder: dict) -> list[dict]:
+        entries = storage.entries(f"{location}/{folder['path']}")
+        return [{"size_bytes": entry.size} for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
+
+    files = map_files(spread(rows, Workload(len(folders), 0)), data_files, "size_bytes bigint")
+    totals = files.groupBy("partition").agg(F.count("*"), F.sum("size_bytes"))
+    return {tuple(partition): StoredFiles(*figures) for partition, *figures in totals.collect()}
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+    """Rewrite the partitions that have more files than their bytes need at the target size, and return them.
+
+    Late trips make every load add a small file to dozens of dates, and each of those slows every later scan. Merged
+    files are smaller than their parts, so a partition that nothing was added to since is not merged a second time.
     """
     release = table.published()
-    writes = Counter(folder.partition for folder in release.folders)
-    scattered = [partition for partition, count in writes.items() if count > max_writes]
-    if scattered:
-        partition = F.array(*(F.col(column).cast("string") for column in release.partition_by))
-        rows = table.read().where(partition.isin([F.array(*map(F.lit, values)) for values in scattered]))
-        table.replace_partitions(clustered(rows, release.partition_by), scattered)
-    log.info("Compacted %d of %d partition(s) of %s", len(scattered), len(writes), table.name)
-    return scattered
+    live = {str(folder.release) for folder in release.folders}
+    merged = {number: size for number, size in release.properties.get("compactions", {}).items() if number in live}
+    changed = {folder.partition for folder in release.folders if merged.get(str(folder.release)) != target_bytes}
+    wanted = {
+        partition: needed
+        for partition, files in stored_files(table).items()
+        if files.count > (needed := math.ceil(files.size_bytes / target_bytes)) and partition in changed
+    }
+    if wanted:
+        notes = {"compactions": merged | {str(release.number + 1): target_bytes}}
+        table.replace_partitions(_in_files(table.read(), release.partition_by, wanted), wanted, notes)
+    log.info("Compacted %d of %d partition(s) of %s", len(wanted), len(release.partitions), table.name)
+    return list(wanted)
+
+
+def _in_files(rows: DataFrame, partition_by: list[str], wanted: dict[Partition, int]) -> DataFrame:
+    """The rows of these partitions, each dealt out to no more tasks than it should have files."""
+    columns = [rows[quoted(name)] for name in rows.columns]
+    partition = F.array(*(rows[quoted(name)].cast("string") for name in partition_by))
+    plan = pa.table({"partition": pa.array(wanted, pa.list_(pa.string())), "files": list(wanted.values())})
+    plan = sized_for_join(rows.sparkSession.createDataFrame(plan), len(wanted))
+    chosen = rows.where(partition.isin([F.array(*map(F.lit, values)) for values in wanted]))
+    piece = F.pmod(F.xxhash64(*columns), plan["files"])
+    tasks = sum(wanted.values()) - max(len(wanted) - rows.sparkSession.sparkContext.defaultParallelism, 0)
+    return chosen.join(plan, partition == plan["partition"]).repartition(tasks, partition, piece).select(*columns)
 
 
 def unused_folders(table: Table) -> list[str]:

@@ -1,81 +1,92 @@
 """Incremental ingest for a folder that keeps growing: load each file once, and set the broken ones aside.
 
-A run first enters its verdicts in the file ledger and then adds the sound files to Bronze, which notes the run in the
-same step. A run that finds the ledger ahead of Bronze finishes that load, so a stop neither loses nor doubles a file.
+A run reads its new files once, stores a verdict on each, and adds the sound ones to Bronze, which notes where the
+verdicts lie in the same step. Only then do they enter the file ledger. A run that finds Bronze ahead of the ledger
+catches up first, so a stop neither loses nor doubles a file, and the ledger never shows a load that has not happened.
 """
 
 import logging
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.lakehouse import Lakehouse
-from tripmill.plans.ingest import bronze_rows
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.plans.ingest import as_bronze
 from tripmill.schema import BRONZE_PARTITIONS
 from tripmill.session import materialize
 from tripmill.sources import drifting, landing
+from tripmill.sources.datasets import literal_path
+from tripmill.sources.manifests import Workload, workload
 from tripmill.sources.tables import Table, clustered
 
 log = logging.getLogger(__name__)
 
+_SHOWN = ("run", "file_name", "status", "reason", "row_count", "path", "sha256")
 
-def load_new_files(lake: Lakehouse) -> DataFrame:
+
+def load_new_files(lake: Lakehouse, retry_quarantined: bool = False) -> DataFrame:
     """Add the uploads that no earlier run has handled to Bronze, and return this run's ledger entries.
 
     Files are known by name. Each becomes ``loaded``, or ``quarantined`` whole with a ``reason``, or ``deferred``
-    until its year is among the set years. Bronze gains the column ``loaded_in_run``.
+    until its year is among the set years. Bronze gains the column ``loaded_in_run``. Quarantined files that have been
+    repaired since get another chance with ``retry_quarantined``.
     """
     ledger = _ledger(lake)
     if lake.bronze.release() and "last_run" not in lake.bronze.properties():
         raise ValueError(f"{lake.bronze.name} was built by another job, so the ledger can't tell which files it holds")
-    _finish_load(lake)
-    run = {"last_run": ledger.properties().get("last_run", 0) + 1, "started_at": datetime.now(UTC).isoformat()}
-    unhandled = _unhandled_files(lake)
-    if ledger.release() and unhandled.isEmpty():
-        ledger.set_properties(run | {"needs_load": False})
+    _enter_verdicts(lake)
+    run = ledger.properties().get("last_run", 0) + 1
+    unhandled = _unhandled_files(lake, retry_quarantined)
+    load = workload(unhandled)
+    if load.files or not ledger.release():
+        _load(lake, unhandled, load, run)
+        _enter_verdicts(lake)
     else:
-        entries = _judge(lake, landing.land(unhandled, lake.settings.landing_path))
-        ledger.append(entries.withColumn("run", F.lit(run["last_run"])), properties=run | {"needs_load": True})
-        _finish_load(lake)
-    return handled_files(lake).where(F.col("run") == run["last_run"])
+        ledger.set_properties({"last_run": run})
+    return handled_files(lake).where(F.col("run") == run)
 
 
 def handled_files(lake: Lakehouse) -> DataFrame:
     """What became of each file in each run. A quarantined file stays in the landing zone, at ``path``."""
-    return _ledger(lake).read().select("run", "file_name", "status", "reason", "row_count", "path", "sha256")
+    return _ledger(lake).read().select(*_SHOWN)
 
 
 def _ledger(lake: Lakehouse) -> Table:
     return lake.table(lake.settings.tables.file_ledger)
 
 
-def _unhandled_files(lake: Lakehouse) -> DataFrame:
+def _unhandled_files(lake: Lakehouse, retry_quarantined: bool) -> DataFrame:
     uploads = landing.list_uploads(lake.spark, lake.settings.upload_path).where(F.col("source_file").isNotNull())
     if not _ledger(lake).release():
         return uploads
-    now_due = (F.col("status") == "deferred") & F.col("year").isin(*lake.settings.years)
+    waiting = F.col("status").isin("deferred", *["quarantined"] * retry_quarantined)
+    now_due = waiting & F.col("year").isin(*lake.settings.years)
     return materialize(uploads.join(_ledger(lake).read().where(~now_due), "file_name", "anti"))
 
 
-def _judge(lake: Lakehouse, landed: DataFrame) -> DataFrame:
-    files = drifting.describe(landed)
-    due = F.col("year").isin(*lake.settings.years)
+def _load(lake: Lakehouse, uploads: DataFrame, load: Workload, run: int) -> None:
+    started_at, due = datetime.now(UTC), F.col("year").isin(*lake.settings.years)
+    files = drifting.describe(landing.land(uploads, lake.settings.landing_path, load), load)
+    trips, broken = drifting.try_reading(files.where(due))
+    broken = broadcast_if_small(broken)
+
     status = F.when(~due, "deferred").when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
-    # Spark can't estimate the size of a manifest, so it must not choose to broadcast one.
-    broken = drifting.find_broken(files.where(due)).hint("merge")
-    return files.join(broken, "source_file", "left").withColumn("status", status)
-
-
-def _finish_load(lake: Lakehouse) -> None:
-    run = _ledger(lake).properties()
-    if not run.get("needs_load") or lake.bronze.properties().get("last_run") == run["last_run"]:
-        return
-    sound = _ledger(lake).read().where((F.col("run") == run["last_run"]) & (F.col("status") == "loaded"))
-    rows = bronze_rows(sound, datetime.fromisoformat(run["started_at"]))
-    lake.bronze.append(
-        clustered(rows.withColumn("loaded_in_run", F.lit(run["last_run"])), BRONZE_PARTITIONS),
-        BRONZE_PARTITIONS,
-        {"last_run": run["last_run"]},
-    )
-    log.info("Added the files of run %d to %s", run["last_run"], lake.bronze.name)
+    entries = files.join(broken, "source_file", "left").withColumns({"status": status, "run": F.lit(run)})
+    verdicts = f"{_ledger(lake).location}/_verdicts/run-{run}-{uuid.uuid4().hex[:8]}"
+    entries.select(*_SHOWN, "year").write.parquet(verdicts)
+
+    rows = as_bronze(trips.join(broken, "source_file", "anti").select(*trips.columns), started_at)
+    rows = clustered(rows.withColumn("loaded_in_run", F.lit(run)), BRONZE_PARTITIONS)
+    lake.bronze.append(rows, BRONZE_PARTITIONS, {"last_run": run, "verdicts": verdicts})
+    log.info("Added the files of run %d to %s", run, lake.bronze.name)
+
+
+def _enter_verdicts(lake: Lakehouse) -> None:
+    """Bring the ledger up to the last run that Bronze has committed."""
+    ledger, committed = _ledger(lake), lake.bronze.properties()
+    if committed.get("last_run", 0) > ledger.properties().get("last_run", 0):
+        entries = lake.spark.read.parquet(literal_path(committed["verdicts"]))
+        ledger.append(entries, properties={"last_run": committed["last_run"]})

@@ -1,6 +1,7 @@
 """The metrics job: Silver to the two Gold tables, and the business questions that they answer."""
 
 from collections.abc import Mapping, Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,18 +62,12 @@ def upsert(
 
 def mean_amount_by_month(lake: Lakehouse) -> DataFrame:
     """What does a trip bring in, on average, in each month?"""
-    return _ask(
-        lake.monthly_amount,
-        "SELECT pickup_month, avg_total_amount, total_trips FROM IDENTIFIER(:table) ORDER BY pickup_month",
-    )
+    return _ask(lake.monthly_amount, "monthly_amount")
 
 
 def mean_passengers_by_hour(lake: Lakehouse) -> DataFrame:
     """How many passengers ride in a cab, on average, at each hour of the day in the report month?"""
-    return _ask(
-        lake.hourly_passengers,
-        "SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM IDENTIFIER(:table) ORDER BY pickup_hour",
-    )
+    return _ask(lake.hourly_passengers, "hourly_passengers")
 
 
 def both_answers(lake: Lakehouse) -> DataFrame:
@@ -98,9 +93,11 @@ def answer_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_passengers_by_hour(lake)
 
 
-def _ask(table: Table, question: str) -> DataFrame:
+def _ask(table: Table, subject: str) -> DataFrame:
+    """Run the analysts' SQL file of that name as it stands, with the name standing for ``table``."""
+    question = (files("tripmill") / "answers" / f"{subject}.sql").read_text(encoding="utf-8")
     table.register()
-    return table.spark.sql(question, args={"table": sql_name(table.name)})
+    return table.spark.sql(f"WITH {subject} AS (TABLE {sql_name(table.name)})\n{question}")
 
 
 def _lake_over(spark: SparkSession, data_dir: str) -> Lakehouse:

@@ -80,6 +80,7 @@ class TableNames:
     bronze: str = "bronze.trips"
     file_ledger: str = "bronze.file_ledger"
     unique_trips: str = "bronze.unique_trips"
+    held_trips: str = "bronze.held_trips"
     silver: str = "silver.trips"
     quarantine: str = "silver.rejected_trips"
     monthly_amount: str = "gold.monthly_amount"
@@ -87,8 +88,10 @@ class TableNames:
     trip_cube: str = "gold.trip_cube"
     amount_summaries: str = "monitoring.amount_summaries"
     verdicts: str = "monitoring.expectation_verdicts"
+    file_verdicts: str = "monitoring.file_verdicts"
     quality_windows: str = "monitoring.quality_windows"
     late_trips: str = "monitoring.late_trips"
+    load_pickups: str = "monitoring.load_pickups"
     zones: str = "lookups.taxi_zones"
 
     def with_schema_suffix(self, suffix: str) -> TableNames:
@@ -112,6 +115,7 @@ class Settings:
     period: Period = PERIOD
     report_month: Period = REPORT_MONTH
     outliers: OutlierRule = OUTLIERS
+    table_format: str = "parquet"
 
     @classmethod
     def under(cls, root: str, **overrides) -> Settings:

@@ -3,34 +3,36 @@
 One scan can't read a column that is INT64 in one file and DOUBLE in the next. Files are therefore grouped by the
 layout in their footers, and each group is read under its own schema: the plan grows with layouts, not with files.
 
-Spark's own reader takes the large files. The rest stay in the manifest and are decoded with Arrow, row group by row
-group: swarms of small files, whose paths would swamp the plan, and names or types that Spark's reader can't open.
+Spark's own reader takes files of any size and number. Only a file whose name, types, codec or encoding Spark can't
+open is decoded with Arrow instead, row group by row group.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripmill.operators.conform import SchemaError, conform, uncastable_column
+from tripmill.operators.conform import SchemaError, conform, try_conform
 from tripmill.schema import SOURCE_SCHEMA
-from tripmill.session import materialize
+from tripmill.session import materialize, overriding
 from tripmill.sources import storage
 from tripmill.sources.datasets import literal_path
-from tripmill.sources.footers import damaged_pages, missing_columns, source_names, with_footers
-from tripmill.sources.manifests import spread, task_count, workload
+from tripmill.sources.footers import DAMAGE, missing_columns, source_names, with_footers
+from tripmill.sources.manifests import Workload, spread
 
-SMALL_FILE_BYTES = 256 << 10
-MAX_SCAN_PATHS = 200_000
+# One scan is given the paths that so many tasks have described, which is some tens of thousands at most.
+TASKS_PER_SCAN = 100
 
-# Landing paths that Spark neither hides nor escapes, so that its file metadata spells them as they are.
-_PLAIN_PATH = r"\Ayear=[0-9]{4}/month=[0-9]{2}(/[A-Za-z0-9][A-Za-z0-9._-]*)+\z"
+# Spark hides names that start with a dot or an underscore or end like an unfinished copy, and can't tell one that
+# starts like a year's folder from that folder. Hadoop rejects a colon.
+_CLOSED_TO_SPARK = r"/([._]|year=)|:|\._COPYING_\z"
 _SOURCE_FILE = StructField("source_file", StringType())
 
 
@@ -40,13 +42,12 @@ class BrokenUploadError(ValueError):
 
 @dataclass(frozen=True)
 class _Group:
-    """Files that store the source columns alike, and that one reader takes."""
+    """Files that store the source columns alike, and that one reader takes. Only Spark's reader needs ``paths``."""
 
     files: DataFrame
     layout: list[Row] | None
-    scannable: bool
-    file_count: int
-    size_bytes: int
+    paths: list[str]
+    load: Workload
     example: str
 
     @property
@@ -57,40 +58,49 @@ class _Group:
             raise SchemaError(f"Columns of a type that Spark lacks: {', '.join(unknown)}")
         return StructType.fromDDL(f"struct<{', '.join(f'{field.name}: {field.spark_type}' for field in self.layout)}>")
 
-    def read(self) -> DataFrame:
+    def read(self, skip_damage: bool = False) -> DataFrame:
         """The source columns as they are stored, and ``source_file``."""
-        return self._scan() if self.scannable and self.file_count <= MAX_SCAN_PATHS else self._decode()
-
-    def _scan(self) -> DataFrame:
-        paths = [literal_path(file.path) for file in self.files.select("path").collect()]
+        return self._scan(skip_damage) if self.paths else self._decode(skip_damage)
+
+    def _scan(self, skip_damage: bool) -> DataFrame:
+        spark = self.files.sparkSession
+        reader = spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_damage)
+        # Left to itself, Spark would look at each of many paths in a task of its own.
+        with overriding(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.load.tasks(spark)}):
+            rows = reader.parquet(*map(literal_path, self.paths))
         below_root = F.concat(F.lit("year="), F.substring_index("_metadata.file_path", "/year=", -1))
-        rows = self.files.sparkSession.read.schema(self.schema).parquet(*paths)
-        return rows.withColumn("source_file", F.substring_index(below_root, "/", 3))
+        escaped = F.substring_index(below_root, "/", 3)
+        decoded = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+        plain = F.when(F.col("source_file").contains("%"), decoded).otherwise(F.col("source_file"))
+        return rows.withColumn("source_file", escaped).withColumn("source_file", plain)
 
-    def _decode(self) -> DataFrame:
+    def _decode(self, skip_damage: bool) -> DataFrame:
         stored = to_arrow_schema(self.schema)
 
         def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in batch.to_pylist():
-                    yield from _read_row_group(stored, **part)
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                with storage.open_file(part["path"]) as source, suppress(*DAMAGE if skip_damage else ()):
+                    parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+                    for rows in parquet.iter_batches(row_groups=[part["row_group"]], columns=stored.names):
+                        rows = rows.select(stored.names).cast(stored, safe=False)
+                        yield rows.append_column("source_file", pa.repeat(part["source_file"], rows.num_rows))
 
-        row_groups = _row_groups(self.files, self.file_count, self.size_bytes)
-        return row_groups.mapInArrow(decode, StructType([*self.schema, _SOURCE_FILE]))
+        row_group = F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
+        parts = self.files.where(F.col("row_count") > 0).select("path", "source_file", row_group)
+        tasks = self.load.tasks(self.files.sparkSession)
+        return parts.repartition(tasks).mapInArrow(decode, StructType([*self.schema, _SOURCE_FILE]))
 
 
-def describe(files: DataFrame) -> DataFrame:
-    """Read the footers of a manifest of landed files, once, for ``read_described`` and ``find_broken``."""
+def describe(files: DataFrame, load: Workload | None = None) -> DataFrame:
+    """Read the footers of a manifest of landed files, once, for ``read_described`` or ``try_reading``."""
     layout = F.sort_array(F.filter("columns", lambda column: F.array_contains(source_names(), F.lower(column["name"]))))
-    scannable = (
-        (F.col("size_bytes") >= SMALL_FILE_BYTES)
-        & F.concat_ws("/", "source_file", "piece").rlike(_PLAIN_PATH)
-        & ~F.array_contains(layout["needs_conversion"], True)
-    )
-    footers = with_footers(spread(files))
-    summary = {"layout": layout, "scannable": scannable, "missing_columns": missing_columns()}
-    described = footers.withColumns(summary).drop("columns")
-    return materialize(described.withColumn("group", F.sha2(F.to_json(F.struct("layout", "scannable")), 256)))
+    visible = ~F.concat_ws("/", "source_file", "piece").rlike(_CLOSED_TO_SPARK)
+    scannable = visible & ~F.array_contains(layout["needs_arrow"], True)
+    scan = F.floor(F.spark_partition_id() / TASKS_PER_SCAN)
+    summary = {"layout": layout, "scannable": scannable, "scan": scan, "missing_columns": missing_columns()}
+    described = with_footers(spread(files, load)).withColumns(summary)
+    group = F.sha2(F.to_json(F.struct("layout", "scannable", "scan")), 256)
+    return materialize(described.withColumn("group", group).drop("columns", "scan"))
 
 
 def read_described(files: DataFrame) -> DataFrame:
@@ -100,49 +110,41 @@ def read_described(files: DataFrame) -> DataFrame:
         try:
             parts.append(conform(group.read(), keep=["source_file"]))
         except SchemaError as error:
-            raise BrokenUploadError(f"Can't load {group.file_count} file(s) like {group.example}. {error}") from error
-    if not parts:
-        return files.sparkSession.createDataFrame([], StructType([*SOURCE_SCHEMA, _SOURCE_FILE])).limit(0)
-    return reduce(DataFrame.unionByName, parts)
+            raise BrokenUploadError(f"Can't load {group.load.files} file(s) like {group.example}. {error}") from error
+    return reduce(DataFrame.unionByName, parts) if parts else _no_trips(files.sparkSession)
+
 
+def try_reading(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read described files into the shared folder as far as they can be read, and say which ones fell short.
 
-def find_broken(files: DataFrame) -> DataFrame:
-    """The ``source_file`` of each described upload that can't be loaded whole, with the ``reason``."""
+    Gives the trips as ``read_described`` does, and the ``source_file`` and ``reason`` of each upload that is not among
+    them whole. The verdict rests on the very rows that are kept, so a file that passes can't fail later.
+    """
     unreadable = F.concat(F.lit("unreadable: "), "error")
-    obvious = F.coalesce(unreadable, F.concat(F.lit("missing columns: "), "missing_columns"))
-    plausible = files.where(obvious.isNull())
-    damaged = materialize(damaged_pages(_row_groups(plausible, *workload(plausible))))
-    findings = [
-        files.select("source_file", obvious.alias("reason")),
-        damaged.select("source_file", unreadable.alias("reason")),
-    ]
-    # Spark can't estimate the size of a manifest, so it must not choose to broadcast one.
-    for group in _groups(plausible.join(damaged.hint("merge"), "path", "anti")):
+    reason = F.coalesce(unreadable, F.concat(F.lit("missing columns: "), "missing_columns"))
+    parts = [try_conform(_no_trips(files.sparkSession), keep=["source_file"])]
+    for group in _groups(files.where(reason.isNull())):
         try:
-            if (column := uncastable_column(group.schema)) is not None:
-                reason = F.concat(F.lit("uncastable value in "), column).alias("reason")
-                findings.append(conform(group.read(), keep=["source_file", reason]).select("source_file", "reason"))
+            parts.append(try_conform(group.read(skip_damage=True), keep=["source_file"]))
         except SchemaError as error:
-            findings.append(group.files.select("source_file", F.lit(f"unusable schema: {error}").alias("reason")))
-    reasons = reduce(DataFrame.unionByName, findings).where(F.col("reason").isNotNull())
-    return reasons.groupBy("source_file").agg(F.min("reason").alias("reason"))
+            parts.append(group.files.select("source_file", F.lit(f"unusable schema: {error}").alias("failure")))
+    staged = materialize(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts))
 
+    promised = files.select("source_file", reason.alias("failure"), F.col("row_count").alias("lacking"))
+    lost = F.when(F.sum("lacking") != 0, F.format_string("unreadable: %d row(s) can't be decoded", F.sum("lacking")))
+    verdicts = promised.union(staged.select("source_file", "failure", F.lit(-1))).groupBy("source_file")
+    broken = verdicts.agg(F.coalesce(F.min("failure"), lost).alias("reason")).where(F.col("reason").isNotNull())
+    return staged.where(F.col("failure").isNull()).drop("failure"), broken
 
-def _groups(files: DataFrame) -> list[_Group]:
-    sizes = files.groupBy("group", "layout", "scannable").agg(F.count("*"), F.sum("size_bytes"), F.min("source_file"))
-    return [_Group(files.where(F.col("group") == group), *facts) for group, *facts in sizes.collect()]
 
-
-def _row_groups(files: DataFrame, file_count: int, size_bytes: int) -> DataFrame:
-    """A row for each row group of the files, dealt out so that many tasks share the work on a huge file."""
-    row_group = F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
-    tasks = task_count(file_count, size_bytes, files.sparkSession.sparkContext.defaultParallelism)
-    return files.where(F.col("row_count") > 0).select("path", "source_file", row_group).repartition(tasks)
+def _groups(files: DataFrame) -> list[_Group]:
+    paths = F.sort_array(F.collect_list(F.when(F.col("scannable"), F.col("path"))))
+    facts = files.groupBy("group", "layout").agg(paths, F.count("*"), F.sum("size_bytes"), F.min("source_file"))
+    return [
+        _Group(files.where(F.col("group") == group), layout, paths, Workload(count, size_bytes), example)
+        for group, layout, paths, count, size_bytes, example in facts.collect()
+    ]
 
 
-def _read_row_group(schema: pa.Schema, path: str, source_file: str, row_group: int) -> Iterator[pa.RecordBatch]:
-    with storage.open_file(path) as source:
-        parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-        for batch in parquet.iter_batches(row_groups=[row_group], columns=schema.names, use_threads=False):
-            rows = batch.select(schema.names).cast(schema, safe=False)
-            yield rows.append_column("source_file", pa.repeat(source_file, rows.num_rows))
+def _no_trips(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], StructType([*SOURCE_SCHEMA, _SOURCE_FILE])).limit(0)

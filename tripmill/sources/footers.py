@@ -12,11 +12,15 @@ from tripmill.schema import SOURCE_COLUMNS
 from tripmill.sources import storage
 from tripmill.sources.manifests import map_files
 
-_DAMAGE = (pa.ArrowException, OSError, ValueError)
+DAMAGE = (pa.ArrowException, OSError, ValueError)
+
+# The Parquet codecs that Spark reads reliably (it fails on large LZ4 pages), and the one encoding that it doesn't.
+_SPARK_CODECS = {"GZIP", "SNAPPY", "UNCOMPRESSED", "ZSTD"}
+_FOREIGN_ENCODING = "BYTE_STREAM_SPLIT"
 
 _FOOTER_COLUMNS = """
     error string, row_count bigint, row_groups int,
-    columns array<struct<name: string, physical_type: string, spark_type: string, needs_conversion: boolean>>
+    columns array<struct<name: string, physical_type: string, spark_type: string, needs_arrow: boolean>>
 """
 
 
@@ -28,27 +32,13 @@ def with_footers(files: DataFrame) -> DataFrame:
         with pa.BufferReader(file["content"]) if "content" in file else storage.open_file(file["path"]) as source:
             try:
                 footer = _footer(pq.ParquetFile(source))
-            except _DAMAGE as error:
+            except DAMAGE as error:
                 footer = _complaint(error)
         yield footer
 
     return map_files(files, describe, _FOOTER_COLUMNS, drop=["content"])
 
 
-def damaged_pages(row_groups: DataFrame) -> DataFrame:
-    """Each ``row_group`` of a ``path`` that can't be decoded, with its ``error``. A sound footer can hide these."""
-
-    def decode(part: dict) -> Iterator[dict]:
-        with storage.open_file(part["path"]) as source:
-            try:
-                for batch in pq.ParquetFile(source).iter_batches(row_groups=[part["row_group"]], use_threads=False):
-                    batch.validate()
-            except _DAMAGE as error:
-                yield _complaint(error)
-
-    return map_files(row_groups, decode, "error string")
-
-
 def column_names() -> Column:
     """A described file's column names, in lower case."""
     return F.expr("transform(columns, c -> lower(c.name))")
@@ -71,14 +61,20 @@ def _complaint(error: Exception) -> dict:
 
 def _footer(parquet: pq.ParquetFile) -> dict:
     physical_types = {column.path: column.physical_type for column in parquet.schema}
-    return {
-        "row_count": parquet.metadata.num_rows,
-        "row_groups": parquet.num_row_groups,
-        "columns": [
-            {"name": field.name, "physical_type": physical_types.get(field.name, "GROUP"), **_spark_type(field.type)}
-            for field in parquet.schema_arrow
-        ],
+    groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
+    foreign = {
+        chunk.path_in_schema
+        for group in groups
+        for chunk in map(group.column, range(group.num_columns))
+        if chunk.compression not in _SPARK_CODECS or _FOREIGN_ENCODING in chunk.encodings
     }
+    columns = []
+    for field in parquet.schema_arrow:
+        column = {"name": field.name, "physical_type": physical_types.get(field.name, "GROUP")}
+        column |= _spark_type(field.type)
+        column["needs_arrow"] |= field.name in foreign
+        columns.append(column)
+    return {"row_count": parquet.metadata.num_rows, "row_groups": parquet.num_row_groups, "columns": columns}
 
 
 def _spark_type(stored: pa.DataType) -> dict:
@@ -98,4 +94,4 @@ def _spark_type(stored: pa.DataType) -> dict:
         spark_type = from_arrow_type(held, prefer_timestamp_ntz=True).simpleString()
     except TypeError:
         spark_type = None
-    return {"spark_type": spark_type, "needs_conversion": held != stored}
+    return {"spark_type": spark_type, "needs_arrow": held != stored}

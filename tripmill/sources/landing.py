@@ -3,26 +3,37 @@
 An upload is a file, or a folder of pieces as Spark writes them. A manifest has a row for each file or piece:
 ``file_name`` is the upload's name, ``piece`` the name within it if any, and ``path`` and ``size_bytes`` are its own.
 Listing happens in tasks, because Spark's file sources hide the empty files and odd names that must be reported.
+
+Each landed file has a small *receipt* under a plain name. It spares a rerun the reading of files that have not changed,
+and tells a stream of every file, whatever that file is called.
 """
 
+import hashlib
+import logging
 from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import lineage
 from tripmill.functions.lineage import UPLOAD_SUFFIX
 from tripmill.session import materialize, qualify
 from tripmill.sources import storage
-from tripmill.sources.manifests import map_files, spread
+from tripmill.sources.manifests import Workload, map_files, spread, workload
+
+log = logging.getLogger(__name__)
 
 Month = tuple[int, int]
 
 # Lists the pieces of a landed upload's latest issue, so that those of an earlier issue are not read with them.
 _PIECE_LIST = "_pieces.json"
 
+RECEIPTS = "_receipts"
+RECEIPT_SCHEMA = "source_file string, piece string, size_bytes bigint"
+
 
 class NoUploadsError(ValueError):
     """A job found nothing to load, which more often means a wrong path than a month without trips."""
@@ -42,29 +53,39 @@ def with_period(files: DataFrame) -> DataFrame:
     return files.withColumns({"year": lineage.file_year(), "month": lineage.file_month()})
 
 
-def land(files: DataFrame, landing_path: str) -> DataFrame:
+def land(files: DataFrame, landing_path: str, load: Workload | None = None, verify: bool = False) -> DataFrame:
     """Copy the routable files of a manifest, and return the manifest of the copies with their ``sha256``.
 
-    A copy that already has the right bytes is left alone, so a rerun only completes the landing zone.
+    A copy that already has the right bytes is left alone, so a rerun only completes the landing zone. Where neither
+    file's size or time of modification has changed since the receipt, the bytes are compared only with ``verify``.
     """
     root = qualify(files.sparkSession, landing_path)
     routable = files.where(F.col("source_file").isNotNull())
-    pending = routable.withColumns(
-        {"original": F.col("path"), "path": F.concat_ws("/", F.lit(root), "source_file", "piece")}
-    )
-    copies = materialize(map_files(spread(pending), _copy, "size_bytes bigint, sha256 string"))
-    pieces = copies.where(F.col("piece").isNotNull())
-    if not pieces.isEmpty():
-        map_files(pieces.dropDuplicates(["source_file"]), _note_pieces, "pieces bigint").count()
+    load = load or workload(routable)
+    pending = routable.withColumns({"original": F.col("path"), "path": landed_path(root)})
+    copy = partial(_copy, root, verify)
+    copies = materialize(map_files(spread(pending, load), copy, "size_bytes bigint, sha256 string"))
+    if load.pieces:
+        uploads = copies.where(F.col("piece").isNotNull()).dropDuplicates(["source_file"])
+        map_files(spread(uploads), _note_pieces, "pieces bigint").count()
     return copies.drop("original")
 
 
-def land_uploads(spark: SparkSession, upload_path: str, landing_path: str) -> DataFrame:
+def landed_path(root: str) -> Column:
+    return F.concat_ws("/", F.lit(root), "source_file", "piece")
+
+
+def land_uploads(spark: SparkSession, upload_path: str, landing_path: str, verify: bool = False) -> DataFrame:
     """Land a whole upload folder, and report each ``.parquet`` name as landed or skipped."""
     uploads = list_uploads(spark, upload_path)
-    if uploads.isEmpty():
+    unroutable = F.when(F.col("source_file").isNull(), F.col("file_name"))
+    figures = F.count("*"), F.sum("size_bytes"), F.count("piece"), F.count(unroutable), F.min(unroutable)
+    *load, passed_over, example = uploads.agg(*figures).first()
+    if not load[0]:
         raise NoUploadsError(f"{upload_path} holds no {UPLOAD_SUFFIX} file")
-    landed = land(uploads, landing_path).select(
+    if passed_over:
+        log.warning("Skipped %d upload(s) with no period in the name, such as %r", passed_over, example)
+    landed = land(uploads, landing_path, Workload(*load), verify).select(
         "file_name",
         F.lit("landed").alias("status"),
         "year",
@@ -98,21 +119,38 @@ def list_landed(spark: SparkSession, landing_path: str, months: Collection[Month
     return with_period(files.withColumn("source_file", F.concat("folder", "file_name")).drop("folder"))
 
 
+def issue_missing_receipts(spark: SparkSession, landing_path: str, years: Collection[int]) -> None:
+    """Give a receipt to each file of these years that was put into the landing zone by other means than ``land``."""
+    root = qualify(spark, landing_path)
+
+    def issue(file: dict) -> Iterator[dict]:
+        if not storage.exists(location := _receipt_path(root, file)):
+            storage.write_json(location, {name: file[name] for name in ("source_file", "piece", "size_bytes")})
+            yield {"receipt": location}
+
+    map_files(spread(list_landed(spark, root, landed_months(spark, root, years))), issue, "receipt string").count()
+
+
 def _list(spark: SparkSession, root: str, folders: Sequence[str], suffix: str = UPLOAD_SUFFIX) -> DataFrame:
+    """One task lists each folder. The uploads in it that are folders themselves are then dealt out to be listed."""
+
     def list_folder(row: dict) -> Iterator[dict]:
         folder = f"{root}/{row['folder']}"
         for upload in storage.entries(folder.rstrip("/")):
-            name, path = upload.base_name, folder + upload.base_name
-            if not name.endswith(suffix):
-                continue
-            if upload.is_file:
-                yield {"file_name": name, "path": path, "size_bytes": upload.size}
-                continue
-            for piece, info in _pieces(path).items():
-                yield {"file_name": name, "piece": piece, "path": f"{path}/{piece}", "size_bytes": info.size}
+            if (name := upload.base_name).endswith(suffix):
+                yield {"file_name": name, "path": folder + name, "size_bytes": upload.size if upload.is_file else None}
+
+    def list_pieces(upload: dict) -> Iterator[dict]:
+        for piece, info in _pieces(upload["path"]).items():
+            yield {"piece": piece, "path": f"{upload['path']}/{piece}", "size_bytes": info.size}
 
+    columns, is_folder = "piece string, path string, size_bytes bigint", F.col("size_bytes").isNull()
     rows = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
-    return materialize(map_files(rows, list_folder, "file_name string, piece string, path string, size_bytes bigint"))
+    uploads = materialize(map_files(rows, list_folder, f"file_name string, {columns}"))
+    if not (in_pieces := uploads.where(is_folder).count()):
+        return uploads
+    pieces = map_files(spread(uploads.where(is_folder), Workload(in_pieces, 0)), list_pieces, columns)
+    return materialize(uploads.where(~is_folder).unionByName(pieces))
 
 
 def _pieces(upload: str) -> dict[str, FileInfo]:
@@ -129,9 +167,26 @@ def _note_pieces(piece: dict) -> Iterator[dict]:
     yield {"pieces": len(names)}
 
 
-def _copy(file: dict) -> Iterator[dict]:
-    original, copy = file["original"], file["path"]
-    digest = storage.sha256(copy) if storage.size(copy) == file["size_bytes"] else None
-    if digest is None or digest != storage.sha256(original):
-        digest = storage.write(copy, storage.chunks(original))
-    yield {"size_bytes": storage.size(copy), "sha256": digest}
+def _receipt_path(root: str, file: dict) -> str:
+    name = hashlib.sha256(f"{file['source_file']}/{file['piece'] or ''}".encode()).hexdigest()
+    return f"{root}/{RECEIPTS}/{file['year']:04d}/{name}.json"
+
+
+def _copy(root: str, verify: bool, file: dict) -> Iterator[dict]:
+    original, copy, location = file["original"], file["path"], _receipt_path(root, file)
+    earlier = receipt = storage.read_json(location) if storage.exists(location) else {}
+    copied_version = storage.version(original)
+    if verify or earlier.get("versions") != [copied_version, storage.version(copy)]:
+        digest = storage.sha256(copy) if storage.size(copy) == file["size_bytes"] else None
+        if digest is None or digest != storage.sha256(original):
+            digest = storage.write(copy, storage.chunks(original))
+        receipt = {
+            "source_file": file["source_file"],
+            "piece": file["piece"],
+            "size_bytes": storage.size(copy),
+            "sha256": digest,
+            "versions": [copied_version, storage.version(copy)],
+        }
+    if receipt != earlier:
+        storage.write_json(location, receipt)
+    yield {"size_bytes": receipt["size_bytes"], "sha256": receipt["sha256"]}

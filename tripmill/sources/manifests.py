@@ -3,9 +3,10 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,19 +32,24 @@ def map_files(
     return files.mapInArrow(run, schema)
 
 
-def workload(files: DataFrame) -> tuple[int, int]:
-    """How many files and bytes a manifest stands for."""
-    count, size_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
-    return count, size_bytes or 0
+class Workload(NamedTuple):
+    """How many files and bytes a manifest stands for, and how many of those files are pieces of an upload."""
 
+    files: int
+    size_bytes: int
+    pieces: int = 0
 
-def task_count(files: int, size_bytes: int, cores: int) -> int:
-    """Enough tasks to use every core, and to keep each one short in both files and bytes."""
-    return max(1, min(files, cores), math.ceil(files / FILES_PER_TASK), math.ceil(size_bytes / BYTES_PER_TASK))
+    def tasks(self, spark: SparkSession) -> int:
+        """Enough tasks to use every core, and to keep each one short in both files and bytes."""
+        busy = min(self.files, spark.sparkContext.defaultParallelism)
+        return max(1, busy, math.ceil(self.files / FILES_PER_TASK), math.ceil(self.size_bytes / BYTES_PER_TASK))
 
 
-def spread(files: DataFrame) -> DataFrame:
+def workload(files: DataFrame) -> Workload:
+    return Workload(*files.agg(F.count("*"), F.coalesce(F.sum("size_bytes"), F.lit(0)), F.count("piece")).first())
+
+
+def spread(files: DataFrame, load: Workload | None = None) -> DataFrame:
     """Deal a manifest out to tasks by the work that it stands for. Spark would go by its own few bytes."""
-    count, size_bytes = workload(files)
-    tasks = task_count(count, size_bytes, files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(max(1, min(tasks, count)))
+    load = load or workload(files)
+    return files.repartition(max(1, min(load.tasks(files.sparkSession), load.files)))

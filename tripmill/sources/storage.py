@@ -8,6 +8,7 @@ import json
 import os
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,13 @@ def size(location: str) -> int | None:
     return filesystem.get_file_info(path).size
 
 
+def version(location: str) -> str:
+    """Changes whenever a file is written: its location, size and time of modification."""
+    filesystem, path = _resolve(location)
+    info = filesystem.get_file_info(path)
+    return f"{location} {info.size} {info.mtime_ns}"
+
+
 def open_file(location: str) -> pa.NativeFile:
     filesystem, path = _resolve(location)
     return filesystem.open_input_file(path)
@@ -98,8 +106,11 @@ class Journal:
     folder: str
 
     def last_number(self) -> int:
-        names = (entry.base_name for entry in entries(self.folder))
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Numbers have no gaps, so the last is found by doubling and halving, without listing all records."""
+        beyond = 1
+        while exists(self._location(beyond)):
+            beyond *= 2
+        return bisect(range(beyond), False, beyond // 2 + 1, key=lambda number: not exists(self._location(number))) - 1
 
     def read(self, number: int) -> dict:
         return read_json(self._location(number))

@@ -1,16 +1,18 @@
-"""Tables that change in one step, made of plain Parquet tables and views.
+"""Tables that change in one step, made of Spark's plain file tables and views.
 
-Overwriting a Parquet table in place leaves nothing readable if the write fails. Here each write goes to a new folder.
+Overwriting such a table in place leaves nothing readable if the write fails. Here each write goes to a new folder.
 Only a finished write is added to an external table, and the public name is a view that is then pointed at it. No file
-is ever changed or deleted. Each such release is also noted beside the data, so a session that lacks the catalog entry
-restores it on first use. A table expects one writer at a time.
+is ever changed or deleted. Last of all the release is noted beside the data, and that note is what commits it: a
+session whose catalog says something else, or nothing, restores the entry on first use. A table expects one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,6 +22,7 @@ from pyspark.sql.catalog import Table as CatalogEntry
 
 from tripmill.session import overriding
 from tripmill.sources import storage
+from tripmill.sources.datasets import literal_path
 
 # The partition column that holds the number of the release that added a row. The public view hides it.
 _RELEASE = "added_in_release"
@@ -61,6 +64,7 @@ class Release:
     properties: dict
     external_table: str
     earlier_external_table: str | None
+    file_format: str = "parquet"
 
     @classmethod
     def from_record(cls, record: dict) -> Release:
@@ -71,19 +75,52 @@ class Release:
         return {folder.partition for folder in self.folders}
 
 
-class Changes(NamedTuple):
-    """What happened to a table after some release: its new rows, and the partitions that gained or lost rows."""
+@dataclass(frozen=True)
+class Changes:
+    """What happened to a table between two releases. There is no ``earlier`` one before the first."""
+
+    table: Table
+    earlier: Release | None
+    current: Release
+
+    @property
+    def extended(self) -> set[Partition]:
+        """The partitions that gained rows."""
+        kept = set(self.earlier.folders if self.earlier else ())
+        return {folder.partition for folder in self.current.folders if folder not in kept}
+
+    @property
+    def withdrawn(self) -> set[Partition]:
+        """The partitions that lost rows."""
+        return {folder.partition for folder in self._dropped}
 
-    new_rows: DataFrame
-    extended: set[Partition]
-    withdrawn: set[Partition]
+    @property
+    def new_rows(self) -> DataFrame:
+        return _rows(self.table.spark, self.current, after=self.earlier.number if self.earlier else 0)
+
+    @cached_property
+    def old_rows(self) -> DataFrame | None:
+        """The lost rows without their partition columns. None if there are none, or if their files are gone."""
+        paths = [f"{self.table.location}/{folder.path}" for folder in self._dropped]
+        if not paths or not all(map(storage.exists, paths)):
+            return None
+        columns, partition_by = self.earlier.columns, self.earlier.partition_by
+        schema = _declared({name: kind for name, kind in columns.items() if name not in partition_by})
+        return self.table.spark.read.load(list(map(literal_path, paths)), self.earlier.file_format, schema)
+
+    @property
+    def _dropped(self) -> set[Folder]:
+        return set(self.earlier.folders if self.earlier else ()) - set(self.current.folders)
 
 
 @dataclass(frozen=True)
 class Table:
+    """``file_format`` applies when the table is replaced. Rows that are added follow the stored format."""
+
     spark: SparkSession
     name: str
     location: str
+    file_format: str = "parquet"
 
     def release(self) -> Release | None:
         """The current release, or None before the first."""
@@ -121,16 +158,19 @@ class Table:
     def changes_since(self, number: int) -> Changes:
         current = self.published()
         self._register(current)
-        earlier = set(Release.from_record(self._releases.read(number)).folders) if number else set()
-        added = F.col(_RELEASE).between(number + 1, current.number)
-        return Changes(
-            new_rows=self.spark.table(sql_name(current.external_table)).where(added).select(*current.columns),
-            extended={folder.partition for folder in set(current.folders) - earlier},
-            withdrawn={folder.partition for folder in earlier - set(current.folders)},
-        )
+        return Changes(self, Release.from_record(self._releases.read(number)) if number else None, current)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        properties: Mapping | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace rows, schema and properties. If any step fails, readers keep the earlier table.
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> None:
-        """Replace rows, schema and properties. If the write fails, readers keep the earlier table."""
+        ``check`` gets the written rows before any reader does, and can refuse them by raising an error.
+        """
         current = self.release()
         if current is None and (entry := self._catalog_entry()) and entry.tableType != "VIEW":
             raise ValueError(f"{self.name} is already a table of another kind; publish under another name")
@@ -141,10 +181,12 @@ class Table:
                 number=number,
                 columns=dict(rows.dtypes),
                 partition_by=list(partition_by),
-                folders=self.write_files(rows, partition_by, number),
+                folders=self.write_files(rows, partition_by, number, self.file_format),
                 properties=dict(properties or {}),
+                file_format=self.file_format,
                 **self._new_external_table(current),
             ),
+            check,
         )
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> None:
@@ -169,7 +211,7 @@ class Table:
             replace(
                 current,
                 number=number,
-                folders=staying + self.write_files(rows, current.partition_by, number),
+                folders=staying + self.write_files(rows, current.partition_by, number, current.file_format),
                 properties=current.properties | dict(properties or {}),
                 **(self._new_external_table(current) if staying != current.folders else {}),
             ),
@@ -181,11 +223,11 @@ class Table:
         if merged != current.properties:
             self._publish(current, replace(current, number=current.number + 1, properties=merged))
 
-    def write_files(self, rows: DataFrame, partition_by: Sequence[str], number: int) -> list[Folder]:
+    def write_files(self, rows: DataFrame, partition_by: Sequence[str], number: int, file_format: str) -> list[Folder]:
         """Write rows to a new folder. Readers don't see them until a release lists it."""
         path = f"write-{number}-{uuid.uuid4().hex[:8]}"
         with overriding(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
-            rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{path}")
+            rows.write.partitionBy(*partition_by).save(f"{self.location}/{path}", file_format)
         return [Folder(number, leaf) for leaf in self._folders_below(path, partition_by)]
 
     @property
@@ -209,36 +251,60 @@ class Table:
             "earlier_external_table": current.external_table if current else None,
         }
 
-    def _publish(self, current: Release | None, release: Release) -> None:
-        self._releases.write(release.number, asdict(release))
-        self._register(release)
+    def _publish(
+        self, current: Release | None, release: Release, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        known = 0
+        if current and current.external_table == release.external_table:
+            self._register(current)
+            failed = f"SHOW PARTITIONS {sql_name(current.external_table)} PARTITION ({_RELEASE} = {release.number})"
+            if self.spark.sql(failed).first():
+                # An attempt at this release has failed before, and its partitions must not come into view.
+                release = replace(release, **self._new_external_table(current))
+            else:
+                known = current.number
+        self._declare(release, known)
+        if check:
+            check(_rows(self.spark, release))
         if current and current.earlier_external_table not in (None, release.earlier_external_table):
             self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(current.earlier_external_table)}")
+        self._show(release)
+        try:
+            self._releases.write(release.number, asdict(release))
+        except Exception:
+            if not self.release():
+                self.spark.sql(f"DROP VIEW {sql_name(self.name)}")
+            self.register()
+            raise
 
     def _register(self, release: Release) -> None:
-        """Bring the catalog up to a release. Readers notice only the last statement."""
-        shown = self._shown_number(release)
-        if shown >= release.number:
-            return
+        if (shown := self._shown_number(release)) != release.number:
+            self._declare(release, shown)
+            self._show(release)
+
+    def _declare(self, release: Release, known: int) -> None:
+        """Give the external table the folders that have come since release ``known``. Readers notice nothing."""
         external = sql_name(release.external_table)
-        partition_by = [sql_name(column) for column in (*release.partition_by, _RELEASE)]
-        if not shown:
+        partition_by = [quoted(column) for column in (*release.partition_by, _RELEASE)]
+        if not known:
             if schema := self.name.rpartition(".")[0]:
                 # Dropping a schema deletes its folder, so that folder must not be the one above the data.
                 schema_folder = _sql_text(f"{self.location.rpartition('/')[0]}/_schema")
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {schema_folder}")
-            columns = ", ".join(f"{sql_name(name)} {kind}" for name, kind in release.columns.items())
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {external} ({columns}, {_RELEASE} int) USING parquet "
-                f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_sql_text(self.location)}"
+                f"CREATE TABLE IF NOT EXISTS {external} ({_declared(release.columns)}, {_RELEASE} int) "
+                f"USING {release.file_format} PARTITIONED BY ({', '.join(partition_by)}) "
+                f"LOCATION {_sql_text(self.location)}"
             )
-        clauses = [self._partition_clause(folder, partition_by) for folder in release.folders if folder.release > shown]
+        clauses = [self._partition_clause(folder, partition_by) for folder in release.folders if folder.release > known]
         if clauses:
             self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _show(self, release: Release) -> None:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {sql_name(self.name)} "
             f"COMMENT {_sql_text(f'{release.external_table}@{release.number}')} "
-            f"AS SELECT {', '.join(map(sql_name, release.columns))} FROM {external} "
+            f"AS SELECT {', '.join(map(quoted, release.columns))} FROM {sql_name(release.external_table)} "
             f"WHERE {_RELEASE} <= {release.number}"
         )
 
@@ -263,8 +329,21 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def sql_name(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+def quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def sql_name(table: str) -> str:
+    return ".".join(map(quoted, table.split(".")))
+
+
+def _declared(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def _rows(spark: SparkSession, release: Release, after: int = 0) -> DataFrame:
+    added = F.col(_RELEASE).between(after + 1, release.number)
+    return spark.table(sql_name(release.external_table)).where(added).select(*map(quoted, release.columns))
 
 
 def _sql_text(value: str | None) -> str:

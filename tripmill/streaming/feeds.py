@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tripmill.lakehouse import Lakehouse
+from tripmill.plans.maintenance import compact
 from tripmill.plans.publish import upsert
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.session import overriding, qualify
@@ -17,15 +18,19 @@ from tripmill.sources import storage
 from tripmill.sources.datasets import literal_path, table_path
 from tripmill.sources.tables import Table
 
-_LAST_BATCH = "last_stream_batch"
+LAST_BATCH = "last_stream_batch"
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its files. Without an interval such as ``5 minutes`` it works off the backlog and ends."""
+    """How a stream takes its files. Without an interval such as ``5 minutes`` it works off the backlog and ends.
+
+    Each batch adds files to its table. A stream that runs for long should merge them every ``compact_every`` batches.
+    """
 
     every: str | None = None
     max_files_per_batch: int | None = None
+    compact_every: int | None = None
 
 
 BACKLOG = Pace()
@@ -55,15 +60,17 @@ def start(
     After a stop Spark offers the last batch again. The properties show whether the table already has it.
     """
     checkpoint = f"{table.location}/_checkpoint"
-    if table.release() and not (_LAST_BATCH in table.properties() and storage.exists(checkpoint)):
+    if table.release() and not (LAST_BATCH in table.properties() and storage.exists(checkpoint)):
         raise ValueError(f"{table.name} was built by another job or has lost its checkpoint; stream into a new table")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        written = table.properties().get(_LAST_BATCH, -1)
+        written = table.properties().get(LAST_BATCH, -1)
         if batch_id < written:
             raise RuntimeError(f"{table.name} has batch {written}, but its checkpoint has fallen back to {batch_id}")
         if batch_id > written:
-            write(batch, {_LAST_BATCH: batch_id})
+            write(batch, {LAST_BATCH: batch_id})
+            if pace.compact_every and (batch_id + 1) % pace.compact_every == 0:
+                compact(table)
         else:
             # A stateful stream saves its state only as its batch is consumed.
             batch.write.format("noop").mode("append").save()

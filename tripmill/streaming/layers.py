@@ -1,53 +1,34 @@
 """Bronze, Silver and Gold kept current as data arrives, by the same operators as the batch jobs."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.lineage import UPLOAD_SUFFIX
 from tripmill.lakehouse import Lakehouse
 from tripmill.operators import metrics
 from tripmill.operators.curation import kept_trips, to_silver
 from tripmill.plans.ingest import bronze_rows
 from tripmill.schema import BRONZE_PARTITIONS, SILVER_PARTITIONS
 from tripmill.session import qualify
-from tripmill.sources import drifting
+from tripmill.sources import landing
 from tripmill.sources.datasets import literal_path
 from tripmill.sources.tables import clustered
 from tripmill.streaming.feeds import BACKLOG, Pace, drain, file_stream, keep_current, start, trip_feed
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_LANDED_PATH = rf"/(year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*{re.escape(UPLOAD_SUFFIX)})(?:/([^/]+))?\z"
-
 
 def follow_landing(lake: Lakehouse, pace: Pace = BACKLOG) -> StreamingQuery:
     """Append each file that lands for the set years to Bronze, once.
 
-    A stream has one schema and the files have many, so the stream carries only their paths, and each batch reads its
-    files under their own schemas. Spark's file stream sees no empty file, none whose name starts with a dot or an
-    underscore, and no new issue of a path that it knows; revisions go through ``reload_months``.
+    A stream has one schema and the files have many, and Spark's file stream would not see every name. So the stream
+    carries the files' receipts, and each batch reads its files under their own schemas. Files that were put into the
+    landing zone by hand are taken in when the stream starts. Revisions go through ``reload_months``.
     """
-    root = literal_path(qualify(lake.spark, lake.settings.landing_path))
-    years = ",".join(f"{year:04d}" for year in lake.settings.years)
-    files = (
-        file_stream(lake.spark, pace)
-        .format("binaryFile")
-        .schema(_FILE_LISTING)
-        .option("recursiveFileLookup", True)
-        .load(f"{root}/year={{{years}}}")
-        .select(
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.regexp_extract("path", _LANDED_PATH, 1).alias("source_file"),
-            F.nullif(F.regexp_extract("path", _LANDED_PATH, 2), F.lit("")).alias("piece"),
-        )
-        .where(F.col("source_file") != "")
-    )
+    root, years = qualify(lake.spark, lake.settings.landing_path), lake.settings.years
+    landing.issue_missing_receipts(lake.spark, root, years)
+    receipts = f"{literal_path(root)}/{landing.RECEIPTS}/{{{','.join(f'{year:04d}' for year in years)}}}"
+    files = file_stream(lake.spark, pace).schema(landing.RECEIPT_SCHEMA).json(receipts, mode="FAILFAST")
 
     def load(batch: DataFrame, note: dict) -> None:
-        lake.bronze.append(bronze_rows(drifting.describe(batch)), BRONZE_PARTITIONS, note)
+        lake.bronze.append(bronze_rows(batch.withColumn("path", landing.landed_path(root))), BRONZE_PARTITIONS, note)
 
     return start(files, lake.bronze, load, pace)
 

@@ -12,13 +12,10 @@ from tripmill.operators.curation import CURATION_SQL
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.quality.monitoring import indicators
 from tripmill.schema import PICKUP
-from tripmill.streaming.feeds import BACKLOG, Pace, drain, keep_current, start, trip_feed
+from tripmill.sources.tables import clustered
+from tripmill.streaming.feeds import BACKLOG, LAST_BATCH, Pace, drain, keep_current, start, trip_feed
 
-_LOAD = "ingestion_timestamp"
-
-
-class LoadOrderError(RuntimeError):
-    """A load came so far out of order that later loads were counted against the wrong cutoff."""
+_LOAD, _DAY = "ingestion_timestamp", "load_date"
 
 
 def watch_quality(
@@ -49,50 +46,45 @@ def watch_lateness(
     """Keep a table of loads, with the trips of each that lie more than ``allowance`` behind the earlier loads.
 
     Spark's watermark moves from batch to batch, so counts based on it would depend on the batching. Here the feed's
-    progress is kept for each load in the table itself, and a load may be split over any number of batches. Files must
-    arrive in the order of their loads; if one comes too late for that, a stream into a new table counts all afresh.
+    progress is kept for each load in the table itself. Each load's pickup times are stored as well, so that it can be
+    counted again when more of it comes, or when an earlier load turns up and moves its cutoff. Rows may thus arrive in
+    any order and any batches.
     """
-    table = lake.table(lake.settings.tables.late_trips)
+    table, history = (lake.table(name) for name in (lake.settings.tables.late_trips, lake.settings.tables.load_pickups))
     pickups = trip_feed(lake.spark, feed_path, pace).where(lake.settings.period.contains(PICKUP)).select(_LOAD, PICKUP)
 
     def count_batch(batch: DataFrame, note: dict) -> None:
-        table.replace(add_loads(table.read() if table.release() else None, batch, allowance), properties=note)
+        counts = batch.groupBy(_LOAD, PICKUP).agg(F.count("*").alias("records")).withColumn(_DAY, date_of(_LOAD))
+        if not table.release():
+            history.replace(clustered(counts, [_DAY]), [_DAY], note)
+        elif history.properties()[LAST_BATCH] < note[LAST_BATCH]:
+            history.append(clustered(counts, [_DAY]), properties=note)
+        counted = table.read() if table.release() else None
+        table.replace(recount_loads(counted, batch, history.read(), allowance), properties=note)
 
     return start(pickups, table, count_batch, pace)
 
 
-def add_loads(counted: DataFrame | None, pickups: DataFrame, allowance: timedelta) -> DataFrame:
-    """The table of loads after more ``pickups``. A load's set of late dates is no larger than the period."""
-    reach = pickups.select(_LOAD, F.col(PICKUP).alias("latest_pickup"))
-    if counted is not None:
-        reach = reach.union(counted.select(*reach.columns))
-    cutoffs = broadcast_if_small(_cutoffs(reach, allowance))
-    late_date = F.when(F.col(PICKUP) < F.col("cutoff"), date_of(PICKUP))
-    tallies = (
-        pickups.join(cutoffs, _LOAD)
-        .groupBy(_LOAD, late_date.alias("late_date"))
-        .agg(F.count("*").alias("records"), F.count(late_date).alias("late_records"))
-        .select(_LOAD, "records", "late_records", F.array_compact(F.array("late_date")).alias("late_pickup_dates"))
-    )
-    if counted is not None:
-        moved = counted.select(_LOAD, F.col("cutoff").alias("used")).join(cutoffs, _LOAD)
-        if overtaken := moved.where(~F.col("used").eqNullSafe(F.col("cutoff"))).first():
-            raise LoadOrderError(f"An earlier load arrived after that of {overtaken[_LOAD]} and moves its cutoff")
-        tallies = tallies.union(counted.select(*tallies.columns))
-    totals = tallies.groupBy(_LOAD).agg(
-        F.sum("records").alias("records"),
-        F.sum("late_records").alias("late_records"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("late_pickup_dates")))).alias("late_pickup_dates"),
-    )
-    return totals.join(cutoffs, _LOAD)
+def recount_loads(counted: DataFrame | None, arrived: DataFrame, history: DataFrame, allowance: timedelta) -> DataFrame:
+    """The table of loads after more pickups have ``arrived`` and been added to the ``history``.
+
+    Only the days are read on which a load has gained pickups or has got another cutoff.
+    """
+    reach = arrived.select(_LOAD, F.col(PICKUP).alias("latest_pickup"))
+    if counted is None:
+        return _count_late(history, broadcast_if_small(_cutoffs(reach, allowance)))
+    cutoffs = broadcast_if_small(_cutoffs(reach.union(counted.select(*reach.columns)), allowance))
+    moved = counted.select(_LOAD, "cutoff").subtract(cutoffs.select(_LOAD, "cutoff"))
+    days = moved.select(date_of(_LOAD)).union(arrived.select(date_of(_LOAD))).distinct()
+    stale = F.col(_DAY).isin([day for (day,) in days.collect()])
+    still_right = counted.withColumn(_DAY, date_of(_LOAD)).where(~stale).drop(_DAY)
+    return _count_late(history.where(stale), cutoffs).unionByName(still_right)
 
 
 def late_trips_by_load(lake: Lakehouse) -> DataFrame:
     """Each load's trips, its cutoff, its late trips and the number of pickup dates that these fall on."""
     loads = lake.table(lake.settings.tables.late_trips).read()
-    return loads.select(
-        _LOAD, "records", "cutoff", "late_records", F.size("late_pickup_dates").cast("long").alias("late_dates")
-    )
+    return loads.select(_LOAD, "records", "cutoff", "late_records", "late_dates")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +98,19 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_trips_by_load(drain(spark, data_dir, watch_lateness))
 
 
+def _count_late(history: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    is_late = F.col(PICKUP) < F.col("cutoff")
+    return (
+        history.join(cutoffs, _LOAD)
+        .groupBy(*cutoffs.columns)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum(F.when(is_late, F.col("records")).otherwise(0)).alias("late_records"),
+            F.count_distinct(F.when(is_late, date_of(PICKUP))).alias("late_dates"),
+        )
+    )
+
+
 def _cutoffs(reach: DataFrame, allowance: timedelta) -> DataFrame:
     """Each load's latest pickup and cutoff. Loads are ordered within their day, and the days among themselves."""
     latest = F.max("latest_pickup")
