@@ -13,8 +13,9 @@ from pyarrow import orc
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tripmill.llm.encoder import Encoder
 from tripmill.llm.queries import TOKENIZER_FILE, orc_token_store
-from tripmill.llm.token_store import Encoder, read_tokens, write_tokens
+from tripmill.llm.token_store import read_tokens, write_tokens
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -35,7 +36,7 @@ def encoder(tokenizer):
     return Encoder(tokenizer.to_str())
 
 
-PIECES = st.text(max_size=3) | st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "'s", "Σ", "́", "<|endoftext|>"])
+PIECES = st.text(max_size=3) | st.sampled_from([*" \n\x0b\x1c\x85.,^aΣ\u0301", "'s", "<|endoftext|>"])
 
 
 @settings(deadline=None)
@@ -45,6 +46,12 @@ def test_remembering_words_changes_no_id(tokenizer, encoder, texts):
     assert encoder(pa.array(texts)).to_pylist() == plainly_encoded(texts, tokenizer)
 
 
+def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("tripmill.llm.encoder.REMEMBERED_BYTES", 1000)
+    texts = [prose(random.Random(seed % 3), 300) for seed in range(9)]
+    assert [encoder(pa.array([text])).to_pylist()[0] for text in texts] == plainly_encoded(texts, tokenizer)
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_rows_make_the_round_trip(spark, tmp_path, name):
     rows, path = odd_rows(), str(tmp_path / "tokens [1]")

@@ -8,33 +8,23 @@ let a reader skip files, stripes and row groups that don't hold a wanted documen
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import offsets_of, small_batches, text_portions
+from tripmill.llm.arrays import offsets_of, small_batches
+from tripmill.llm.encoder import Encoder
 from tripmill.llm.frames import readable_text
-from tripmill.llm.words import Words
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.datasets import literal_path
 
 _TOKENS = "doc_id long, offset long, n_tokens long, ids array<int>"
-_ID_LISTS = pa.list_(pa.int32())
-
 _BATCH_BYTES = 1 << 22
-_ENCODE_BYTES = 1 << 16
-_LEARN_BYTES = 1 << 12
-_REMEMBERED_BYTES = 1 << 26
-
-# Made-up text that shows whether a tokenizer takes any notice of white space or of neighbouring words.
-_PROBE = " It's  one\tof the\n\nNew York 12 3 , . ( naïve ΟΔΟΣ ́x 東京\r\n\x0b\x0cend "
 
 
 def write_tokens(
@@ -98,60 +88,6 @@ def ids_checksum(ids: Column | str) -> Column:
     return checksums(ids)
 
 
-class Encoder:
-    """Encodes whole texts. If the tokenizer treats each word by itself, each distinct word is encoded only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
-        probe = pa.array([_PROBE])
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        only_markers = all(token.split() == [token] and not token.isalpha() for token in added)
-        self.by_word = only_markers and self._word_by_word(probe) == self._at_once(probe)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return self._word_by_word(texts) if self.by_word else self._at_once(texts)
-
-    def _at_once(self, texts: pa.Array) -> pa.ListArray:
-        parts = (texts[part].to_pylist() for part in text_portions(texts, _ENCODE_BYTES))
-        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.array([np.int32(each.ids) for each in chain.from_iterable(encoded)], _ID_LISTS)
-
-    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            # Common words are among the first to be met.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
-        words = Words(texts)
-        encoded = words.encoded()
-        seen = pc.index_in(self._words, encoded.dictionary)
-        entry = np.full(len(encoded.dictionary), -1)
-        entry[seen.drop_null().to_numpy()] = np.flatnonzero(seen.is_valid())
-
-        new = np.flatnonzero(entry < 0)
-        spelled = pc.binary_slice(encoded.dictionary.take(new), 0, -1).cast(pa.string())
-        plain = np.asarray(pc.and_(pc.ascii_is_alpha(spelled), pc.ascii_is_lower(spelled)))
-        new = np.concatenate([new[plain], new[~plain]])
-        entry[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, encoded.dictionary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *self._learn(spelled.filter(plain), spelled.filter(~plain))])
-
-        ids = self._ids.take(entry).take(encoded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-    def _learn(self, plain: pa.Array, others: pa.Array) -> Iterator[pa.ListArray]:
-        """The ids of new words. Those of only the letters a to z need no normalising or splitting, which is slow."""
-        tokenize = self._tokenizer.model.tokenize
-        for part in text_portions(plain, _LEARN_BYTES):
-            yield pa.array([[token.id for token in tokenize(word)] for word in np.asarray(plain[part])], _ID_LISTS)
-        for part in text_portions(others, _LEARN_BYTES):
-            words = np.asarray(others[part]).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
-
-
 def _encode(shared: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of one file. ``offset`` counts the ids before each document within that file."""
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
@@ -172,3 +108,4 @@ def _encode(shared: Broadcast, end_id: int, batches: Iterable[pa.RecordBatch]) -
             }
         )
         written += offsets[-1]
+        pa.default_memory_pool().release_unused()
