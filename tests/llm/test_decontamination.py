@@ -59,19 +59,36 @@ def test_the_screen_loses_nothing_and_hashing_reaches_the_target_recall():
     distances = [least_edits(item.encode(), " ".join(text.split()).encode()) for item, text in zip(items, texts)]
     close = [number for number, item in enumerate(items) if distances[number] <= len(item) // 10]
     index = index_of(items, target_recall=0.99)
+    screen = index.windows.screen
     found = index.search(pa.array(texts)).to_pylist()
 
     spaced = (np.frombuffer(" ".join(texts[number].split()).encode(), np.uint8) for number in close)
-    assert all(len(items[number]) in index.screen.windows(data)[1] for number, data in zip(close, spaced))
+    assert all(len(items[number]) in screen.windows(data)[1] for number, data in zip(close, spaced))
     assert all(held in ([], [{"item_id": number, "edits": distances[number]}]) for number, held in enumerate(found))
-    assert len(close) > 250 and index.recall >= 0.99
+    assert len(close) > 250 and index.windows.recall >= 0.99
     assert sum(bool(found[number]) for number in close) >= 0.98 * len(close)
 
 
 def test_a_higher_target_recall_takes_more_walks():
     rng = random.Random(11)
     items = [ascii_prose(rng, 40) for _ in range(20)]
-    assert index_of(items, target_recall=0.3).walks.count < index_of(items, target_recall=0.99).walks.count
+    few, many = (index_of(items, target_recall=recall).windows.walks.count for recall in (0.3, 0.99))
+    assert few < many
+
+
+def test_a_very_long_item_is_matched_whole_and_not_by_a_part():
+    rng = random.Random(23)
+    item = ascii_prose(rng, 2000)
+    copy = " ".join(edited(rng, item, len(item) // 12).split())
+    found = index_of([item]).search(pa.array([f"{prose(rng, 99)} {copy}", item[:6000] + prose(rng, 2000), item]))
+    edits = least_edits(item.encode(), copy.encode())
+    assert found.to_pylist() == [[{"item_id": 0, "edits": edits}], [], [{"item_id": 0, "edits": 0}]]
+
+
+def test_odd_texts_as_items_are_found_in_themselves():
+    texts = [text or "" for _, text in odd_rows()]
+    found = index_of(texts).search(pa.array(texts)).to_pylist()
+    assert [{"item_id": n, "edits": 0} in held for n, held in enumerate(found)] == [len(text) >= 8 for text in texts]
 
 
 def test_case_spacing_and_few_edits_do_not_hide_an_item_in_any_slice(spark):

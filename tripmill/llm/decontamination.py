@@ -12,10 +12,12 @@ matter how many of them hold the same item.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ from tripmill.llm.cgk import Walks, least_edits
 from tripmill.llm.frames import readable_text, spread
 from tripmill.llm.words import Words
 
-_WORK_BYTES = 1 << 20
-_WINDOWS_AT_ONCE = 2048
+MAX_WINDOW_BYTES = 512
+
+_BATCH_BYTES = 1 << 22
+_WORK_BYTES = 1 << 17
+_WINDOWS_AT_ONCE = 256
 
 _WALK_COUNTS = (8, 16, 32, 64, 128, 256, 512)
 _TRIALS = 400
@@ -80,7 +85,7 @@ def held_items(text: Column, benchmark: DataFrame, matching: Matching) -> Column
         def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = cloudpickle.loads(shipped.value)
             for texts in batches:
-                yield from (index.search(texts[part]) for part in arrays.text_portions(texts, 4 * _WORK_BYTES))
+                yield from (index.search(texts[part]) for part in arrays.text_portions(texts, _BATCH_BYTES))
 
         # Without this mark Spark may copy the call into a filter, and so search each text twice.
         return F.arrow_udf(look_up, "array<struct<item_id: long, edits: long>>").asNondeterministic()(text)
@@ -149,62 +154,103 @@ class WindowScreen:
         return (kept & 0xFFFFFFFF) - self._longest, kept >> 32
 
 
-class ItemIndex:
-    """The hash tables for one slice of a benchmark. ``recall`` is what its ``walks`` reached on edited copies."""
+class WindowIndex:
+    """The hash tables that find windows close to some ``patterns``. ``recall`` is what its ``walks`` reached."""
 
-    def __init__(self, items: pa.Table, matching: Matching):
-        words = Words(pc.utf8_lower(items["text"]))
-        starts, sizes = words.byte_offsets[:-1], np.diff(words.byte_offsets) - 1
-        usable = np.flatnonzero(sizes >= matching.min_item_bytes)
-        starts, sizes = starts[usable], sizes[usable]
-        self._ids = items["item_id"].combine_chunks().take(usable)
-        self._texts = [words.data[start : start + size].tobytes() for start, size in zip(starts, sizes)]
-        self.screen = WindowScreen(words.data, starts, sizes, matching.max_edit_rate)
-        self._edits = self.screen.allowed_edits(sizes)
-
-        copied, copies, offsets = self._edited_copies(np.random.default_rng([matching.seed, 1]))
+    def __init__(self, patterns: list[bytes], matching: Matching):
+        data, offsets = arrays.flat_bytes(pa.array(patterns, pa.binary()))
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        self.screen = WindowScreen(data, starts, sizes, matching.max_edit_rate)
+
+        random = np.random.default_rng([matching.seed, 1])
+        copied = random.integers(len(patterns), size=_TRIALS) if patterns else np.empty(0, int)
+        copies = [_edited(patterns[each], self.screen.allowed_edits(sizes[each]), random) for each in copied]
         for count in _WALK_COUNTS:
             self.walks = Walks(count, int(sizes.max(initial=0)), matching.seed)
-            self._keys = arrays.KeyTable(self.walks.keys(words.data, starts, sizes).ravel())
-            copy, item, _ = self._candidates(copies, offsets)
-            self.recall = len(np.unique(copy[copied[copy] == item])) / len(copied) if len(copied) else 1.0
+            self._keys = arrays.KeyTable(self.walks.keys(data, starts, sizes).ravel())
+            copy, pattern, _ = self.candidates(*arrays.flat_bytes(pa.array(copies, pa.binary())))
+            self.recall = len(np.unique(copy[copied[copy] == pattern])) / _TRIALS if patterns else 1.0
             if self.recall >= matching.target_recall:
                 return
         raise ValueError(f"{count} walks reach a recall of {self.recall:.3f} only; allow fewer edits or ask for less")
 
-    def _edited_copies(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Random items, and the bytes and offsets of copies with as many random edits as are allowed."""
-        copied, copies = random.integers(len(self._texts), size=_TRIALS) if self._texts else np.empty(0, int), []
-        for item in copied:
-            copy = bytearray(self._texts[item])
-            for place, source, kind in random.integers(1 << 30, size=(self._edits[item], 3)).tolist():
-                place, (removed, added) = place % len(copy), ((1, 0), (0, 1), (1, 1))[kind % 3]
-                copy[place : place + removed] = [copy[source % len(copy)]] * added
-            copies.append(bytes(copy))
-        return copied, *arrays.flat_bytes(pa.array(copies, pa.binary()))
-
-    def _candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows of the text, the item and the start of each window that shares a key with an item."""
-        found, windows = [np.empty((3, 0), np.int64)], self.screen.windows(data)
-        for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
-            starts, sizes = windows[:, first : first + _WINDOWS_AT_ONCE]
-            keys = self.walks.keys(data, starts, sizes)
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the pattern and the start of each window that shares a key with a pattern."""
+        starts, sizes = self.screen.windows(data)
+        spans = zip(starts.tolist(), sizes.tolist())
+        hashes = [xxhash.xxh3_64_intdigest(data[max(start, 0) : start + size], size) for start, size in spans]
+        contents = np.array(hashes, np.uint64)
+        distinct, pairs = np.unique(contents, return_index=True)[1], [np.empty(0, np.int64)]
+        distinct = distinct[np.argsort(sizes[distinct])]
+        for first in range(0, len(distinct), _WINDOWS_AT_ONCE):
+            windows = distinct[first : first + _WINDOWS_AT_ONCE]
+            keys = self.walks.keys(data, starts[windows], sizes[windows])
             key, entry = self._keys.find(keys.ravel())
-            pairs = np.unique(key // keys.shape[1] << 32 | entry // keys.shape[1])
-            window, item = pairs >> 32, pairs & 0xFFFFFFFF
-            middle = np.clip(starts[window] + sizes[window] // 2, 0, len(data) - 1)
-            found.append(np.stack([arrays.owners(offsets, middle), item, starts[window]]))
-        return np.concatenate(found, axis=1)
+            pairs.append(np.unique(windows[key // keys.shape[1]] << 32 | entry // keys.shape[1]))
+        embedded, pattern = np.divmod(np.concatenate(pairs), 1 << 32)
+        pair, window = arrays.KeyTable(contents).find(contents[embedded])
+        middle = np.clip(starts[window] + sizes[window] // 2, 0, len(data) - 1)
+        return arrays.owners(offsets, middle), pattern[pair], starts[window]
+
+
+class ItemIndex:
+    """One slice of a benchmark, ready to be searched for.
+
+    Walks that meet very many edits don't get back into step. So an item above ``MAX_WINDOW_BYTES`` is hashed in equal
+    parts, of which at least one has no more than its share of the edits, and is then verified whole.
+    """
+
+    def __init__(self, items: pa.Table, matching: Matching):
+        words = Words(pc.utf8_lower(items["text"]))
+        texts = [text[:-1] for text in arrays.binary_array(words.data, words.byte_offsets).to_pylist()]
+        usable = np.array([len(text) >= matching.min_item_bytes for text in texts], bool)
+        self._ids, self._texts = items["item_id"].combine_chunks().filter(usable), list(compress(texts, usable))
+        self._sizes = np.array(list(map(len, self._texts)), np.int64)
+
+        counts = -(-self._sizes // MAX_WINDOW_BYTES)
+        self._items, nth = arrays.expand(counts)
+        self._places, ends = (self._sizes[self._items] * each // counts[self._items] for each in (nth, nth + 1))
+        parts = [self._texts[item][place:end] for item, place, end in zip(self._items, self._places, ends)]
+        patterns = pa.array(parts, pa.binary()).dictionary_encode()
+        self._parts = arrays.KeyTable(patterns.indices.to_numpy().astype(np.uint64))
+        self.windows = WindowIndex(patterns.dictionary.to_pylist(), matching)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text a list of the ``item_id`` and ``edits`` of the items that it holds."""
-        words = Words(pc.utf8_lower(texts))
-        offsets, least = words.byte_offsets, {}
-        for text, item, start in self._candidates(words.data, offsets).T.tolist():
-            pattern, allowed = self._texts[item], int(self._edits[item])
+        words, least = Words(pc.utf8_lower(texts)), {}
+        for text, item, begin, end, allowed in self._suspect_regions(words.data, words.byte_offsets).tolist():
             known = least.get((text, item), allowed + 1)
-            begin, end = max(start - allowed, offsets[text]), min(start + len(pattern) + allowed, offsets[text + 1] - 1)
-            if known and (edits := least_edits(pattern, words.data[begin:end].tobytes())) < known:
+            if known and (edits := least_edits(self._texts[item], words.data[begin:end].tobytes())) < known:
                 least[text, item] = edits
         text, item, edits = np.array([(*pair, least[pair]) for pair in sorted(least)], np.int64).reshape(-1, 3).T
         return arrays.struct_lists(len(texts), text, item_id=self._ids.take(item), edits=edits)
+
+    def _suspect_regions(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of a text, an item, the bytes in which its candidates lie, and its allowed edits."""
+        text, pattern, start = self.windows.candidates(data, offsets)
+        text, pattern, first, last = _merged(text, pattern, start, start, MAX_WINDOW_BYTES)
+        found, part = self._parts.find(pattern.view(np.uint64))
+        item, first, last = self._items[part], first[found] - self._places[part], last[found] - self._places[part]
+        text, item, first, last = _merged(text[found], item, first, last, self._sizes[item])
+        size, allowed = self._sizes[item], self.windows.screen.allowed_edits(self._sizes[item])
+        begin = np.maximum(first - allowed, offsets[text])
+        end = np.minimum(last + size + allowed, offsets[text + 1] - 1)
+        return np.column_stack([text, item, begin, end, allowed])[end - begin >= size - allowed]
+
+
+def _merged(
+    text: np.ndarray, sought: np.ndarray, first: np.ndarray, last: np.ndarray, reach: np.ndarray | int
+) -> tuple[np.ndarray, ...]:
+    """Join the ranges of starts at which the same thing is sought in the same stretch of ``reach`` bytes of a text."""
+    order = np.lexsort((first, sought, text))
+    runs = arrays.run_starts(text[order], sought[order], (first // reach)[order])
+    return text[order[runs]], sought[order[runs]], first[order[runs]], np.maximum.reduceat(last[order], runs)
+
+
+def _edited(text: bytes, edits: int, random: np.random.Generator) -> bytes:
+    """A copy with so many random deletions, insertions and replacements."""
+    copy = bytearray(text)
+    for place, source, kind in random.integers(1 << 30, size=(edits, 3)).tolist():
+        place, (removed, added) = place % len(copy), ((1, 0), (0, 1), (1, 1))[kind % 3]
+        copy[place : place + removed] = [copy[source % len(copy)]] * added
+    return bytes(copy)
