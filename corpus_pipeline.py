@@ -2,8 +2,12 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder with the side tables.
 What a stage does with nulls, repeated rows and other odd input is stated with the operator that it calls.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.decontamination import drop_contaminated
@@ -12,6 +16,7 @@ from tripmill.llm.mixing import mix_sources
 from tripmill.llm.near_duplicates import drop_near_duplicates
 from tripmill.llm.queries import SOURCE_WEIGHTS, stored_tokens, toxicity_model
 from tripmill.llm.toxicity import drop_toxic
+from tripmill.session import start_session
 from tripmill.sources.datasets import read_table
 
 
@@ -35,9 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_path: str | None = None) -> DataFrame:
     """Write the token ids as ORC, and give each row's ``file``, ``start``, ``n_tokens`` and checksum as read back."""
-    return stored_tokens(docs)
+    return stored_tokens(docs, token_path)
 
 
 STAGES = [
@@ -49,9 +54,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again for the next."""
+def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again for the next.
+
+    The tokens go to the new folder ``token_path``, or else to the session's shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        destination = {"token_path": token_path} if stage is as_tokens else {}
+        docs = store(stage(spark, docs, sf_dir, **destination))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the ORC files")
+    args = parser.parse_args()
+    written = run(start_session("corpus_pipeline"), args.data_folder, args.token_folder)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
