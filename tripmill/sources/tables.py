@@ -276,6 +276,8 @@ class Table:
                 self.spark.sql(f"DROP VIEW {sql_name(self.name)}")
             self.register()
             raise
+        # A reader that came just before the commit has pointed the view back.
+        self._register(release)
 
     def _register(self, release: Release) -> None:
         if (shown := self._shown_number(release)) != release.number:
