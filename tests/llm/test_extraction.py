@@ -61,6 +61,7 @@ def test_importance_follows_the_entropies_worked_by_hand(spark):
 
 
 @pytest.mark.parametrize("use_markup", [True, False])
+@pytest.mark.usefixtures("as_if_large")
 def test_a_template_without_telling_names_is_learned_host_by_host(spark, use_markup):
     rng, rows, expected = random.Random(16), [], {}
     offers, legal = [prose(rng, 8) for _ in range(3)], prose(rng, 30)

@@ -3,10 +3,8 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows
-from tripmill.llm.frames import sums_before
 from tripmill.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix, source_targets
 from tripmill.llm.queries import systematic_source_mix
 
@@ -41,20 +39,13 @@ def assert_follows_cyclic_weights(plan):
         assert abs(sum(row.size * row.copies for row in rows) - targets[source]) <= max(row.size for row in rows)
 
 
-def test_sums_run_through_a_group_that_spans_many_ranges(spark):
-    rows = [("hot" if n % 3 else None if n % 2 else "cold", n, n % 7) for n in range(600)]
-    table = spark.createDataFrame(rows, "key string, n long, amount long")
-    summed = sums_before(table, ["key"], ["n"], before=F.col("amount"))
-    expected = [(key, n, sum(amount for other, m, amount in rows if other == key and m < n)) for key, n, _ in rows]
-    assert bag(summed.select("key", "n", "before")) == bag(expected)
-
-
 def test_what_a_capped_source_cannot_supply_can_push_the_next_over_its_cap(spark):
     sources = [("tiny", 10, 1.0), ("small", 130, 1.0), ("large", 760, 1.0), ("unwanted", 100, 0.0)]
     targets = source_targets(spark.createDataFrame(sources, "source string, source_size long, weight double"), 1, 3)
     assert dict(targets.select("source", "target").collect()) == {"tiny": 30, "small": 390, "large": 580, "unwanted": 0}
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_the_plan_meets_its_targets_and_ignores_the_order_of_rows(spark):
     rng = random.Random(4)
     sources = ["hot"] * 20 + ["Z", "a", "a", "é", "￿", "🙂", "", None, None]

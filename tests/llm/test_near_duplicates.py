@@ -76,6 +76,7 @@ def test_the_threshold_is_inclusive_and_repeats_weigh(spark):
     assert dict(duplicate_classes(documents(spark, rows)).collect()) == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 4}
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE_TEXTS", 16)
     rng = random.Random(15)

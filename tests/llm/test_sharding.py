@@ -60,6 +60,7 @@ def test_groups_enter_the_tightest_shard_whole(spark):
     assert len({(row.doc_id % 700, row.shard) for row in packed}) == 700
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_third_of_the_rows_as_copies_fill_one_shard_and_leave_the_others_even(spark):
     rng = random.Random(6)
     copied = prose(rng, 30)

@@ -58,6 +58,7 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, window, anchor_hi
     assert bag(remove_repeated_passages(documents(spark, rows), window, anchor_hits)) == bag(brute_force(rows, window))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_passage_in_a_third_of_the_documents_is_shared_among_tasks_without_loss(spark):
     rng = random.Random(3)
     passage = words(rng, 90)

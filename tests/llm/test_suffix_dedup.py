@@ -49,6 +49,7 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, length, bucket_by
     assert bag(remove_repeated_bytes(documents(spark, rows), length, bucket_bytes)) == bag(brute_force(rows, length))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_passage_in_a_third_of_the_documents_is_split_over_buckets_without_loss(spark):
     rng = random.Random(1)
     passage = prose(rng, 100)

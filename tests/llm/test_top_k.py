@@ -50,6 +50,7 @@ def test_the_dual_search_is_exact_and_prunes_most_of_clustered_data():
     assert search.scored < 0.25 * scores.size
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_many_blocks_with_ties_and_a_third_as_copies_match_brute_force(spark):
     points = np.random.default_rng(1).integers(-2, 3, (600, 4))
     points[::3] = [2, 2, 1, 0]

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.frames import store
+from tripmill.llm.frames import join_summary, store, with_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         both_ways = links.union(links.select("root", "node"))
         hubs = both_ways.groupBy("root").agg(F.least("root", F.min("node")).alias("hub"))
-        lifted = links.join(hubs, "root").select("node", F.col("hub").alias("root"))
-        least = lifted.groupBy("node").agg(F.min("root").alias("hub"))
-        gathered = lifted.join(least, "node").where(F.col("root") != F.col("hub")).select("root", "hub")
-        links = store(least.union(gathered).toDF("node", "root").distinct())
+        lifted = join_summary(links, hubs, "root").select("node", F.col("hub").alias("root"))
+        least = with_summary(lifted, "node", F.min("root").alias("hub"))
+        ends = least.select(F.explode(F.array("node", "root")), "hub")
+        links = store(ends.toDF("node", "root").where(F.col("node") != F.col("root")).distinct())
     return links
 
 

@@ -13,7 +13,12 @@ from tripmill.sources.datasets import literal_path
 # Together these tell rows apart even where an id is null or is used for several texts.
 ROW_KEY = ("doc_id", "text_hash")
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A join's hot keys are split over many tasks, even if that takes another shuffle afterwards.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def whole_text() -> Column:
@@ -63,11 +68,32 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    with overriding(spark, _RELEASE_SHUFFLES):
+    with overriding(spark, _STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows with a table that has just been grouped by the same key.
+
+    Spark splits a join's hot keys only if both sides come straight from a shuffle, so the summary is dealt out anew.
+    """
+    return rows.join(summary.hint("rebalance"), key)
+
+
+def with_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
+    return join_summary(rows, rows.groupBy(key).agg(*aggregates), key)
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of each key next to each other in one task.
+
+    After a join on the key, Spark would skip a shuffle by the key itself, and might then split its rows among tasks.
+    """
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key)
+
+
 def sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of that amount over the earlier rows of the same group.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.bag_minhash import bag_batches, signatures
 from tripmill.llm.components import connected_components
-from tripmill.llm.frames import digest, readable_text, spread, store, unused_name
+from tripmill.llm.frames import digest, join_summary, readable_text, spread, store, unused_name
 from tripmill.llm.overlap import verified_links, without_loners
 
 _SIGNED = "doc_id long, digest binary, size long, bands array<long>"
@@ -81,7 +81,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     is_pivot = F.col("node") == F.col("pivot")
     stars = buckets.select(F.col("pivot").alias("group"), "node", is_pivot.alias("asks"), (~is_pivot).alias("answers"))
-    roots = connected_components(verified_links(stars, texts, *rule))
+    roots = connected_components(verified_links(stars.distinct(), texts, *rule))
     rest = store(_unsettled(buckets, roots))
     if not rest.isEmpty():
         more_links = verified_links(without_loners(rest, texts, *rule), texts, *rule)
@@ -105,10 +105,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` with several ``members``. The ``pivot`` is the one with most company overall."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    buckets = store(banded.join(shared, "bucket"))
+    buckets = store(join_summary(banded, shared, "bucket"))
     company = buckets.groupBy("node").agg(F.sum("members").alias("company"))
     pivot = F.min(F.struct(-F.col("company"), "node")).getField("node").alias("pivot")
-    return store(buckets.join(buckets.join(company, "node").groupBy("bucket").agg(pivot), "bucket"))
+    pivots = buckets.join(company, "node").groupBy("bucket").agg(pivot)
+    return store(join_summary(buckets, pivots, "bucket"))
 
 
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -123,5 +124,5 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
         .withColumn("group", F.coalesce("group", "pivot"))
         .select("bucket", "group", "node", (F.coalesce("root", "node") != F.col("group")).alias("asks"))
     )
-    mixed = classed.where("asks").select("bucket").distinct()
-    return classed.join(mixed, "bucket").select("group", "node", "asks", F.lit(True).alias("answers")).distinct()
+    mixed = join_summary(classed, classed.where("asks").select("bucket").distinct(), "bucket")
+    return mixed.select("group", "node", "asks", F.lit(True).alias("answers")).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.bag_minhash import ShingleBags, bag_batches
 from tripmill.llm.components import local_components
-from tripmill.llm.frames import store
+from tripmill.llm.frames import store, with_summary
 
 # Each side of a tile has about so many texts, or fewer if they have so many shingles.
 TILE_TEXTS = 1024
@@ -30,10 +30,10 @@ def verified_links(members: DataFrame, texts: DataFrame, shingle_words: int, thr
     A group's matrix of askers by answerers is cut into tiles of a bounded size, so many tasks share a large group. A
     tile reports fewer links than it has texts.
     """
-    members = store(members.distinct().join(texts.select("node", "size"), "node"))
+    members = store(members.join(texts.select("node", "size"), "node"))
     load = F.greatest(F.col("size") / _TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
     height, width = (F.ceil(F.sum(F.when(F.col(role), load))) for role in ("asks", "answers"))
-    shapes = members.groupBy("group").agg(height.alias("height"), width.alias("width")).dropna()
+    shaped = with_summary(members, "group", height.alias("height"), width.alias("width")).dropna()
     row = F.when(F.col("asks"), F.pmod(F.xxhash64("node"), "height"))
     column = F.when(F.col("answers"), F.pmod(F.xxhash64("node"), "width"))
 
@@ -42,7 +42,7 @@ def verified_links(members: DataFrame, texts: DataFrame, shingle_words: int, thr
 
     across = F.transform(steps("asks", "width"), lambda each: row * F.col("width") + each)
     down = F.transform(steps("answers", "height"), lambda each: each * F.col("width") + column)
-    tiles = members.join(shapes, "group").withColumn("tile", F.explode(F.array_union(across, down)))
+    tiles = shaped.withColumn("tile", F.explode(F.array_union(across, down)))
     asks = row.eqNullSafe(F.floor(F.col("tile") / F.col("width"))).alias("asks")
     answers = column.eqNullSafe(F.col("tile") % F.col("width")).alias("answers")
     filled = tiles.select("group", "tile", "node", asks, answers).join(texts.select("node", "text"), "node")
@@ -64,9 +64,9 @@ def without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, thr
     # If one id stands for several texts, their private shingles can't be told apart.
     private = F.when(F.col("texts") == 1, F.coalesce("private", F.lit(0))).otherwise(0)
     measured = store(members.join(sizes, "node").join(own, "node", "left").withColumn("private", private))
-    fewest = measured.groupBy("group").agg(F.min("private").alias("fewest"))
+    measured = with_summary(measured, "group", F.min("private").alias("fewest"))
     most_similar = (F.col("size") - F.col("private")) / (F.col("size") + F.col("fewest"))
-    return measured.join(fewest, "group").where(most_similar >= threshold).select(*members.columns)
+    return measured.where(most_similar >= threshold).select(*members.columns)
 
 
 def _tokens(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
