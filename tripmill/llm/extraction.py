@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmill.llm.arrays import small_batches
 from tripmill.llm.dom import Page, stable_hash
-from tripmill.llm.frames import spread, store
+from tripmill.llm.frames import join_summary, spread, store
 
 _BATCH_BYTES = 1 << 20
 
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     """
     sited = _sited(pages)
     outlines = _outlines(sited)
-    noise = _style_tree(outlines, pruning).where("noise").select("node")
+    noise = store(_style_tree(outlines, pruning).where("noise").select("node"))
     layouts = outlines.select("layout", F.col("elements.node").alias("nodes")).distinct()
     noisy = layouts.select("layout", F.explode("nodes").alias("node")).join(noise, "node", "semi")
     by_layout = store(noisy.groupBy("layout").agg(F.collect_list("node").alias("noise")))
@@ -193,7 +193,7 @@ def _style_tree(outlines: DataFrame, pruning: Pruning) -> DataFrame:
 
     bars = nodes.where(~F.col("marked")).groupBy("site").agg((F.max("content") * pruning.threshold).alias("bar"))
     low = F.col("marked") | (F.greatest("importance", "best_text") < F.col("bar"))
-    judged = store(nodes.join(_branches(nodes), "node").join(bars, "site").withColumn("low", low))
+    judged = store(join_summary(nodes.join(_branches(nodes), "node"), bars, "site").withColumn("low", low))
 
     cuts = judged.where("low").select(F.col("node").alias("ancestor"))
     below_cuts = judged.select("node", F.explode("lineage").alias("ancestor")).join(cuts, "ancestor", "semi")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
-from tripmill.llm.frames import ROW_KEY, digest, keyed_texts, store
+from tripmill.llm.frames import ROW_KEY, digest, gathered, keyed_texts, store, with_summary
 from tripmill.llm.words import Words
 from tripmill.operators.joins import join_on
 
@@ -196,7 +196,7 @@ def _extensions(hits: DataFrame, blocks: _Blocks, anchor_hits: int) -> DataFrame
     """For each distinct hit the ``earliest`` document that has it, and the part that is a repeat even there."""
     distinct = store(hits.groupBy("context", "anchor", "lead", "words", "text").agg(F.min("doc_id").alias("earliest")))
     crowded = store(distinct.groupBy("anchor").count().where(F.col("count") > anchor_hits))
-    by_anchor = distinct.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = gathered(distinct.join(crowded, "anchor", "anti"), "anchor")
     extended = by_anchor.mapInArrow(lambda batches: blocks.extend(batches), _EXTENSIONS)
     if crowded.isEmpty():
         return extended
@@ -208,9 +208,8 @@ def _extend_by_grouping(hits: DataFrame, window: int) -> DataFrame:
     words = F.slice(F.split(F.col("text").cast("string"), " "), F.col("first") + 1, window)
     windows = hits.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("words") - window)))
     windows = store(windows.select("context", "earliest", "first", digest(F.array_join(words, " ")).alias("window")))
-    origins = windows.groupBy("window").agg(F.min("earliest").alias("origin"))
     repeated = F.when(F.col("origin") < F.col("earliest"), F.col("first"))
-    by_hit = windows.join(origins, "window").groupBy("context", "earliest")
+    by_hit = with_summary(windows, "window", F.min("earliest").alias("origin")).groupBy("context", "earliest")
     return by_hit.agg(F.min(repeated).alias("start"), (F.max(repeated) + window).alias("end"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
-from tripmill.llm.frames import ROW_KEY, keyed_texts, spread, store
+from tripmill.llm.frames import ROW_KEY, gathered, keyed_texts, spread, store
 from tripmill.llm.suffix_sort import MAX_BYTES, sort_suffixes
 from tripmill.operators.joins import join_on
 
@@ -62,7 +62,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, bucket_bytes:
         segments = store(_counted(cut, "anchor", "text"))
         loads = segments.groupBy("anchor").agg(F.sum(F.col("windows") + min_length - 1).alias("bytes"))
         crowded = store(loads.where((F.col("bytes") > bucket_bytes) & F.lit(gram < min_length)))
-        buckets = segments.join(crowded, "anchor", "anti").repartition("anchor").sortWithinPartitions("anchor")
+        buckets = gathered(segments.join(crowded, "anchor", "anti"), "anchor")
         unique.append(store(buckets.mapInArrow(partial(_unique_windows, min_length), _RUNS)))
         if crowded.isEmpty():
             break
