@@ -2,6 +2,7 @@ import html
 import os
 import random
 import re
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,11 +37,14 @@ def texts_of(markup):
         ("<div id=userComments><article>a</article></div><div class='shadow has-sidebar'>b</div>", ["b"]),
         ("<form><nav>a</nav><main>b<form>c</form></main></form><div role=banner>d</div>", ["b"]),
         ("<h2 id=comments-in-python>a</h2><p class=cookie-notice>b", ["a"]),
+        ("<div>a</div><div><article><h1>b</h1><div>c</div></article></div>", ["b", "c"]),
+        ("<div>the story</div><article><h1>a</h1></article>", ["the story", "a"]),
+        ("<span hidden><p>a</span>b", ["b"]),
         ("<p>a</p><p>b <a href='cut", ["a", "b"]),
         ("<div>" * 5000 + "a<nav>b</nav>", ["a"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(13),
+    ids=count(),
 )
 def test_markup_is_read_into_blocks(markup, blocks):
     assert texts_of(markup) == blocks

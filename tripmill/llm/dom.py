@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
@@ -77,16 +78,25 @@ class Element:
         return [self, *self.parent.lineage()] if self.parent else [self]
 
 
+class _Open(NamedTuple):
+    """An open tag, the element that its text belongs to, and whether that text is hidden from readers."""
+
+    tag: str
+    element: Element
+    unseen: bool
+
+
 class Page:
     """``elements`` lists parents before their children. ``blocks`` has each text, in page order, with its element."""
 
     def __init__(self, site: str, html: str):
         self.elements = [Element(stable_hash(site), "body")]
         self.blocks: list[tuple[Element, str]] = []
-        self._open: list[tuple[str, Element, bool]] = [("", self.elements[0], False)]
+        self._open = [_Open("", self.elements[0], False)]
         self._depths: dict[str, list[int]] = {}
         self._text: list[str] = []
         self._main: list[Element] = []
+        self._has_headline = False
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -99,24 +109,35 @@ class Page:
                 self._start(tag.lower(), attributes)
         self._add_text(html[position:])
         self._end_block()
+        self._settle_furniture()
 
-        # A form or a "sidebar" layout that wraps the whole article is not furniture.
+    def _settle_furniture(self) -> None:
+        """A form or a "sidebar" layout that wraps the article is not furniture, but what lies within furniture is.
+
+        So is what stands beside a declared article that has the headline and most of the page's text.
+        """
         for main in self._main:
             for element in main.lineage():
                 element.furniture = False
         for element in self.elements[1:]:
             element.furniture |= element.parent.furniture
 
+        texts = [(element, len(text)) for element, text in self.blocks if not element.furniture]
+        if self._has_headline and sum(size if element.in_article else -size for element, size in texts) > 0:
+            around = {ancestor.node for each in self.elements if each.is_article for ancestor in each.lineage()}
+            for element in self.elements:
+                element.furniture |= not element.in_article and element.node not in around
+
     def _add_text(self, text: str) -> None:
-        if text and self._open[-1][0] == "head" and not text.isspace():
+        if text and self._open[-1].tag == "head" and not text.isspace():
             self._end("head")
-        if text and not self._open[-1][2]:
+        if text and not self._open[-1].unseen:
             self._text.append(_decode(text))
 
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append((self._open[-1][1], text))
+                self.blocks.append((self._open[-1].element, text))
             self._text.clear()
 
     def _innermost(self, tags: set[str]) -> int:
@@ -124,21 +145,21 @@ class Page:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            if self._open[-1][0] in _BLOCKS:
+            if self._open[-1].tag in _BLOCKS:
                 self._end_block()
-            self._depths[self._open.pop()[0]].pop()
+            self._depths[self._open.pop().tag].pop()
 
     def _end(self, tag: str) -> None:
-        depths = self._depths.get(tag)
-        if depths and (tag in _BLOCKS or tag in _UNSEEN or depths[-1] == len(self._open) - 1):
-            self._close_from(depths[-1])
-        elif depths and depths[-1] > self._innermost(_BLOCKS):
-            self._close_from(depths[-1])
+        """Close an element and all that is open in it. The end of an inline element closes no block."""
+        if depths := self._depths.get(tag):
+            innermost = depths[-1] == len(self._open) - 1
+            if innermost or tag in _BLOCKS or self._open[depths[-1]].unseen or depths[-1] > self._innermost(_BLOCKS):
+                self._close_from(depths[-1])
         elif tag == "p":
             self._end_block()
 
     def _start(self, tag: str, attributes: str) -> None:
-        if self._open[-1][0] == "head" and tag not in _IN_HEAD:
+        if self._open[-1].tag == "head" and tag not in _IN_HEAD:
             self._end("head")
         if tag in _BLOCKS or tag == "hr":
             self._end("p")
@@ -157,7 +178,7 @@ class Page:
         if tag in _BLOCKS and not unseen:
             element = self._place(element, tag, named)
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, element, unseen))
+        self._open.append(_Open(tag, element, unseen))
 
     def _place(self, parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         """The element that a new block's text belongs to. Plain paragraphs, lists and headings are their parent's."""
@@ -166,7 +187,8 @@ class Page:
         role = attributes.get("role", "").lower()
         label = ".".join([tag, *sorted(words), *role.split()])
         parent.style.append(label)
-        if tag == "h1" and parent.in_article and not self._main:
+        if tag == "h1" and parent.in_article and not self._has_headline:
+            self._has_headline = True
             self._main.append(parent)
         if label in _FLOW:
             return parent

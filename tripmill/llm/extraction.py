@@ -47,8 +47,8 @@ class Pruning:
     """A branch goes if neither it nor any text in it has ``threshold`` times the importance of the site's best text.
 
     Entropy can't tell a host's only page from its template, nor readers' comments from an article. With ``use_markup``,
-    what the markup itself calls a menu, advert, comment or the like has importance 0, and the text that stands directly
-    in an ``article`` or ``main`` element has importance 1.
+    what the markup itself calls a menu, advert, comment or the like, or puts beside the article, has importance 0. The
+    text that stands directly in an ``article`` or ``main`` element then has importance 1.
     """
 
     threshold: float = 0.4
