@@ -57,8 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, anchor_hits: int
     chunks = texts.where(F.col("doc_id").isNotNull()).withColumn("chunk", chunk).groupBy("chunk")
     blocks = _Blocks(window, lanes=max(cores, math.ceil(size / _LANE_BYTES)))
 
+    # Probing and cutting out the hits are one job, so that they share one shuffle of the texts.
     lanes = chunks.applyInArrow(lambda rows: blocks.probes(rows), _PROBES).groupBy("lane")
-    found = store(lanes.applyInArrow(_look_up, "chunk long, anchor long")).groupBy("chunk")
+    found = lanes.applyInArrow(_look_up, "chunk long, anchor long").groupBy("chunk")
     hits = chunks.cogroup(found).applyInArrow(lambda rows, anchors: blocks.hits(rows, anchors), _HITS)
     hits = store(hits.withColumn("context", digest("text")))
 
