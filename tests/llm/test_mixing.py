@@ -62,13 +62,29 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     settings = {"weighting": fixed_weights({"web": 1, None: 1}), "budget": 2.0, "seed": 5}
     mix, planned = mix_sources(docs, **settings), Counter()
     for row in plan_mix(docs, **settings).collect():
-        planned[row.doc_id, row.source] += row.copies * row.occurrences
+        planned[row.doc_id, row.source] += row.copies
     mixed = mix.collect()
     assert mix.columns == docs.columns and set(bag(mixed)) <= set(bag(docs))
     assert Counter((row.doc_id, row.source) for row in mixed) == planned
     assert (planned[5, None], planned[None, None], planned[11, "spam"]) == (6, 6, 0)
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_leaves_its_source_on_target(spark):
+    rows = [(n, "w " * (n % 9), "ab"[n % 2]) for n in range(200)] + [(200, "w " * 8, "a")] * 100
+    plan = plan_mix(documents(spark, rows, SCHEMA), cyclic_weights([1, 2, 3])).collect()
+    assert len(plan) == len(rows)
+    assert_follows_cyclic_weights(plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_that_differ_in_another_column_share_their_copies_whatever_their_order(spark):
+    rows = [(None, "one text", None, crawl) for crawl in range(40)]
+    tables = (documents(spark, ordered, f"{SCHEMA}, row int") for ordered in (rows, rows[::-1]))
+    mix, again = (mix_sources(docs, fixed_weights({None: 1}), budget=1.25).collect() for docs in tables)
+    assert sorted(Counter(each.row for each in mix).values()) == [1] * 30 + [2] * 10
+    assert bag(mix) == bag(again)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "web")]], ids=["empty", "wordless"])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert mix_sources(documents(spark, rows, SCHEMA), cyclic_weights([1])).isEmpty()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.frames import spread, store, sums_before, unused_name, whole_text
+from tripmill.llm.frames import spread, store, sums_before, whole_text
 from tripmill.llm.words import WORD_PATTERN
 from tripmill.operators.joins import join_on
 
@@ -67,35 +67,51 @@ def plan_mix(
     gets its expectation rounded up or down. Documents are lined up by size, which brings the words taken from a source
     to within its longest document of the target. The draw depends on the seed and the rows, but not on their order.
 
-    Returns ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``occurrences``, ``source_size``, ``target`` and
-    ``copies``. A null text has no words, and a null source or id is a value like any other. Rows that agree in id,
-    source and text are ``occurrences`` of one document: each counts towards the source, and all are drawn alike.
+    Returns each row's ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``source_size``, ``target`` and
+    ``copies``. A null text has no words, and a null source or id is a value like any other. A repeated row is a
+    document of its own each time, with its own stretch, so many repeats don't pull a source off its target.
     Nothing is taken from a source without words or weight. Other columns are ignored; an empty table gives no rows.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("The budget can't be negative, and max_epochs must be positive")
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     rows = spread(docs.select("doc_id", "source", "text")).select(*_identity(), size.alias("size"))
-    sized = store(rows.groupBy(*rows.columns).agg(F.count("*").alias("occurrences")))
-    sources = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("occurrences")).alias("source_size"))
+    # The number only lets the repeats of one row be shared among tasks. Being alike, they may come in any order.
+    sized = store(rows.withColumn("number", F.monotonically_increasing_id()))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(store(weighting(sources)), budget, max_epochs).select("source", "source_size", "target")
 
     expected = F.coalesce(F.round(F.try_divide("target", "source_size") * _PARTS), F.lit(0)).cast("long")
-    line_up = ["size", F.xxhash64("doc_id", "text_hash", F.lit(seed)), "doc_id"]
+    line_up = ["size", F.xxhash64("doc_id", "text_hash", F.lit(seed)), "doc_id", "number"]
     summed = sums_before(join_on(sized, targets, ["source"]), ["source"], line_up, before=expected)
     start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_PARTS))
-    return summed.withColumn("copies", F.floor((start % _PARTS + expected) / _PARTS)).drop("before")
+    return summed.withColumn("copies", F.floor((start % _PARTS + expected) / _PARTS)).drop("before", "number")
 
 
 def mix_sources(
     docs: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, with all its columns, as many times as ``plan_mix`` takes it."""
-    key, copies = unused_name(docs, "document"), unused_name(docs, "copies")
-    plan = plan_mix(docs, weighting, budget, max_epochs, seed).where(F.col("copies") > 0)
-    taken = plan.select(F.struct("doc_id", "source", "text_hash").alias(key), F.col("copies").alias(copies))
-    drawn = docs.withColumn(key, F.struct(*_identity())).join(store(taken), key)
-    return drawn.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    plan = plan_mix(docs, weighting, budget, max_epochs, seed)
+    alike = plan.groupBy(F.struct("doc_id", "source", "text_hash").alias("document"))
+    taken = store(alike.agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).where(F.col("copies") > 0))
+    packed = docs.select(F.struct(*_identity()).alias("document"), F.struct("*").alias("row"))
+    drawn = _shared_out(packed, taken)
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _shared_out(packed: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each ``row`` with its part of the ``copies`` that are taken of the ``rows`` with its id, source and text.
+
+    Rows are numbered only where the copies don't divide evenly among them, which takes a repeated row.
+    """
+    even = F.col("copies") % F.col("rows") == 0
+    drawn = packed.join(taken.where(even), "document").withColumn("nth", F.lit(0))
+    if not taken.where(~even).isEmpty():
+        repeats = store(packed.join(taken.where(~even), "document").withColumn("tie", F.monotonically_increasing_id()))
+        order = [F.xxhash64(F.col("row").cast("string")), "tie"]
+        drawn = drawn.unionByName(sums_before(repeats, ["document"], order, nth=F.lit(1)).drop("tie"))
+    return drawn.select("row", F.floor((F.col("copies") + F.col("nth")) / F.col("rows")).alias("copies"))
 
 
 def _identity() -> list[Column]:
