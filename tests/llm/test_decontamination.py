@@ -1,12 +1,15 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tripmill.llm import decontamination
 from tripmill.llm.arrays import flat_bytes
 from tripmill.llm.cgk import Walks, least_edits
 from tripmill.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination
@@ -112,6 +115,18 @@ def test_case_spacing_and_few_edits_do_not_hide_an_item_in_any_slice(spark):
     assert bag(drop_contaminated(docs, items, matching)) == bag(documents(spark, [*rows[3:6], *odd_rows()]))
 
 
+@pytest.mark.parametrize("matching", [Matching(slice_items=3), Matching(slice_bytes=300)], ids=["items", "bytes"])
+def test_a_large_benchmark_is_searched_one_bounded_index_at_a_time(spark, capsys, matching):
+    rng = random.Random(13)
+    rows = [(n, ascii_prose(rng, 40)[:99] + ".") for n in range(12)]
+    with mock.patch.object(decontamination, "_shipped_index", wraps=decontamination._shipped_index) as shipping:
+        kept = drop_contaminated(documents(spark, rows), benchmark(spark, rows[:8]), matching)
+    kept.explain()
+    assert capsys.readouterr().out.count("look_up") == 1
+    assert [call.args[0].count() for call in shipping.call_args_list] == [3, 3, 2]
+    assert bag(kept) == bag(documents(spark, rows[8:]))
+
+
 def test_empty_tables_give_no_matches(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "an item of some length")])).isEmpty()
     assert drop_contaminated(documents(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())

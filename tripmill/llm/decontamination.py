@@ -6,26 +6,28 @@ one. The walks are repeated until the target recall is reached, and every candid
 
 Embedding is costly, so windows that provably are close to no item of their size are skipped. That loses no match.
 
-The benchmark goes to the documents, in slices of a bounded size. The documents are never shuffled, so it does not
-matter how many of them hold the same item.
+The benchmark goes to the documents, so it does not matter how many of them hold the same item. It is cut into slices of
+a bounded size, and each slice has a pass over the documents to itself. So no process holds more than one index.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
 from tripmill.llm.cgk import Walks, least_edits
-from tripmill.llm.frames import readable_text, spread
+from tripmill.llm.frames import digest, readable_text, spread, store, sums_before, unused_name
 from tripmill.llm.words import Words
+from tripmill.operators.joins import broadcast_if_small
 
 MAX_WINDOW_BYTES = 512
 
@@ -58,6 +60,8 @@ class Matching:
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_rate <= 0.25 and 0 < self.target_recall <= 1 and self.min_item_bytes > 0):
             raise ValueError("Need an edit rate from 0 to 0.25, a recall above 0 and up to 1, and items with bytes")
+        if min(self.slice_items, self.slice_bytes) < 1:
+            raise ValueError("A slice needs room for at least one item")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -67,44 +71,59 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     is reported each time and a repeated item once, while items with equal texts are all reported. Long texts are
     searched piece by piece, to their end. Other columns are ignored, and if either table is empty there are no rows.
     """
-    texts = spread(docs.select("doc_id", "text"))
-    return texts.select("doc_id", F.inline(held_items(readable_text(), benchmark, matching)))
+    return _matches(docs, "doc_id", _slices(benchmark, matching), matching)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs``, unchanged, for which ``find_contamination`` reports nothing."""
-    return spread(docs).where(F.size(held_items(readable_text(), benchmark, matching)) == 0)
+    """The rows of ``docs``, unchanged, for which ``find_contamination`` reports nothing.
 
+    The last slice filters the rows as they go by. Any slices before it note only the keys of the rows that they reject.
+    """
+    *earlier, last = _slices(benchmark, matching)
+    if earlier:
+        key = unused_name(docs, "document")
+        keyed = docs.withColumn(key, F.struct("doc_id", digest(readable_text())))
+        rejected = _matches(keyed, key, earlier, matching).select(key).distinct()
+        docs = keyed.join(broadcast_if_small(rejected), key, "anti").drop(key)
+    return spread(docs).where(F.size(_held_items(_shipped_index(last, matching))) == 0)
 
-def held_items(text: Column, benchmark: DataFrame, matching: Matching) -> Column:
-    """An array of the ``item_id`` and ``edits`` of each item that a text holds."""
 
-    def search(items: pa.Table) -> Column:
-        shipped = benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(items, matching)))
+def _slices(benchmark: DataFrame, matching: Matching) -> list[DataFrame]:
+    """The distinct items, in at least one slice. A short item is charged enough bytes to keep to ``slice_items``."""
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text")).distinct()
+    size = F.octet_length("text")
+    charge = F.greatest(size, F.lit(-(-matching.slice_bytes // matching.slice_items)))
+    summed = sums_before(items, [], [size, F.xxhash64("text"), "item_id"], before=charge)
+    sliced = store(summed.withColumn("slice", F.floor(F.col("before") / matching.slice_bytes)))
+    numbers = sorted(row.slice for row in sliced.select("slice").distinct().collect())
+    return [sliced.where(F.col("slice") == number) for number in numbers or [0]]
 
-        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = cloudpickle.loads(shipped.value)
-            for texts in batches:
-                yield from (index.search(texts[part]) for part in arrays.text_portions(texts, _BATCH_BYTES))
 
-        # Without this mark Spark may copy the call into a filter, and so search each text twice.
-        return F.arrow_udf(look_up, "array<struct<item_id: long, edits: long>>").asNondeterministic()(text)
+def _matches(docs: DataFrame, key: str, slices: list[DataFrame], matching: Matching) -> DataFrame:
+    """``key``, ``item_id`` and ``edits`` of each match. A slice's matches are stored before its index is let go."""
+    texts, found = spread(docs.select(key, "text")), []
+    for items in slices:
+        shipped = _shipped_index(items, matching)
+        found.append(store(texts.select(key, F.inline(_held_items(shipped)))))
+        shipped.destroy()
+    return reduce(DataFrame.union, found)
 
-    return F.concat(*map(search, _slices(benchmark, matching)))
 
+def _shipped_index(items: DataFrame, matching: Matching) -> Broadcast:
+    index = ItemIndex(items.toArrow().sort_by("before"), matching)
+    return items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
-def _slices(benchmark: DataFrame, matching: Matching) -> Iterator[pa.Table]:
-    """The distinct items, in at least one slice."""
-    schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text")).distinct()
-    rows, size = [], 0
-    for item in items.orderBy(F.octet_length("text"), "text", "item_id").toLocalIterator():
-        if len(rows) >= matching.slice_items or size >= matching.slice_bytes:
-            yield pa.Table.from_pylist(rows, schema)
-            rows, size = [], 0
-        rows.append(item.asDict())
-        size += len(item.text.encode())
-    yield pa.Table.from_pylist(rows, schema)
+
+def _held_items(shipped: Broadcast) -> Column:
+    """An array of the ``item_id`` and ``edits`` of each item of one index that a row's text holds."""
+
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = cloudpickle.loads(shipped.value)
+        for texts in batches:
+            yield from (index.search(texts[part]) for part in arrays.text_portions(texts, _BATCH_BYTES))
+
+    # Without this mark Spark may copy the call into a filter, and so search each text twice.
+    return F.arrow_udf(look_up, "array<struct<item_id: long, edits: long>>").asNondeterministic()(readable_text())
 
 
 class WindowScreen:
