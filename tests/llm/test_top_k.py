@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents
-from tripmill.llm.cover_tree import CoverTree, DualSearch
+from tripmill.llm.cover_tree import CoverTree, DualSearch, search_forest
 from tripmill.llm.queries import HIGHEST_PRODUCTS_SQL, cover_tree_top_k
 from tripmill.llm.top_k import quantized, top_k
 
@@ -50,12 +50,23 @@ def test_the_dual_search_is_exact_and_prunes_most_of_clustered_data():
     assert search.scored < 0.25 * scores.size
 
 
+def test_a_floor_from_one_tree_does_not_hide_a_tie_with_a_smaller_id_in_the_next():
+    ids, points = np.arange(300), np.random.default_rng(2).integers(-1, 2, (300, 3))
+    queries = CoverTree.build(ids[::10], points[::10], leaf_size=4)
+    forest = [CoverTree.build(part, points[part], leaf_size=4) for part in np.split(ids[::-1], 6)]
+    query, found, scores = search_forest(queries, forest, 4, np.full(30, -np.inf))
+    data = list(enumerate(points.tolist()))
+    assert bag(zip(queries.ids[query], [1, 2, 3, 4] * 30, found, scores)) == bag(brute_force(data[::10], data, 4))
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_many_blocks_with_ties_and_a_third_as_copies_match_brute_force(spark):
+@pytest.mark.parametrize("shelf_bytes", [1, 1 << 25])
+def test_many_blocks_with_ties_and_a_third_as_copies_match_brute_force(spark, shelf_bytes):
     points = np.random.default_rng(1).integers(-2, 3, (600, 4))
     points[::3] = [2, 2, 1, 0]
     data = list(enumerate(points.tolist()))
-    found = top_k(vectors(spark, data[::7]), vectors(spark, data), k=10, block_rows=50, leaf_size=4)
+    sizes = {"block_rows": 50, "leaf_size": 4, "shelf_bytes": shelf_bytes}
+    found = top_k(vectors(spark, data[::7]), vectors(spark, data), k=10, **sizes)
     assert bag(found) == bag(brute_force(data[::7], data, 10))
 
 

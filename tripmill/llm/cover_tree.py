@@ -1,7 +1,7 @@
 """Cover trees over a block of vectors, and dual-tree search for the highest inner products (Curtin and Ram, 2014)."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,9 @@ _SLACK = 1e-9
 # The kth scores are brought up to date each time that about so many more points have been scored.
 _POINTS_PER_STEP = 2048
 
+# Positions of queries in their tree, data ids and scores.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def farthest_first(points: np.ndarray, scale: float, most: int) -> tuple[list[int], np.ndarray]:
     """Centres over ``scale`` apart, from the first point on, until all points are that close to one or there are
@@ -98,8 +101,8 @@ class DualSearch:
         self._largest = np.prod([np.linalg.norm(tree.centres(0)) + tree.radius[0] for tree in (queries, data)])
         self._kth = floors - _SLACK * self._largest
 
-    def results(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each leaf of queries: their positions in the tree, data ids and scores, each query's best first."""
+    def results(self) -> Iterator[Hits]:
+        """The hits of each leaf of queries, each query's best first."""
         pending = [(0, np.zeros(1, np.int64))]
         while pending:
             group, nodes = pending.pop()
@@ -127,19 +130,19 @@ class DualSearch:
         kept = np.flatnonzero(~(bounds < worst))
         return nodes[kept[np.argsort(-bounds[kept])]]
 
-    def _search_leaf(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _search_leaf(self, group: int, nodes: np.ndarray) -> Hits:
         queries = self.queries.members(np.array([group]))
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.data.points.dtype)
+        best = _no_hits(self.queries)
         while len(nodes):
             step = next(portions(self.data.size[nodes], _POINTS_PER_STEP))
             taken, leaves = nodes[step], self.data.is_leaf(nodes[step])
             if leaves.any():
                 found = self._score(queries, self.data.members(taken[leaves]))
-                best = self._keep_best(*map(np.concatenate, zip(best, found)))
+                best = _keep_best([best, found], self.k, self._kth)
             nodes = self._promising(group, np.concatenate([self.data.below(taken[~leaves]), nodes[step.stop :]]))
         return best
 
-    def _score(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _score(self, queries: np.ndarray, points: np.ndarray) -> Hits:
         scores = self._products(self.queries.points[queries], self.data.points[points])
         self.scored += scores.size
         others = self.queries.ids[queries, None] != self.data.ids[points]
@@ -156,9 +159,24 @@ class DualSearch:
         limits = np.iinfo(np.int64)
         return np.clip(left.astype(object) @ right.astype(object).T, limits.min, limits.max).astype(np.int64)
 
-    def _keep_best(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((~ids, scores, -query))[::-1]
-        query, ids, scores = query[order], ids[order], scores[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        np.maximum.at(self._kth, query[rank == self.k - 1], scores[rank == self.k - 1])
-        return query[rank < self.k], ids[rank < self.k], scores[rank < self.k]
+
+def search_forest(queries: CoverTree, forest: Iterable[CoverTree], k: int, floors: np.ndarray) -> Hits:
+    """``DualSearch`` in several trees, likeliest first. What a query finds in one raises its floor for the next."""
+    best, floors = _no_hits(queries), floors.copy()
+    for data in sorted(forest, key=lambda tree: -tree.centres(0) @ queries.centres(0)):
+        best = _keep_best([best, *DualSearch(queries, data, k, floors).results()], k, floors)
+    return best
+
+
+def _no_hits(queries: CoverTree) -> Hits:
+    return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.points.dtype)
+
+
+def _keep_best(lots: list[Hits], k: int, kth: np.ndarray) -> Hits:
+    """Each query's ``k`` best hits. ``kth`` is raised in place for the queries that have so many."""
+    query, ids, scores = map(np.concatenate, zip(*lots))
+    order = np.lexsort((~ids, scores, -query))[::-1]
+    query, ids, scores = query[order], ids[order], scores[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    np.maximum.at(kth, query[rank == k - 1], scores[rank == k - 1])
+    return query[rank < k], ids[rank < k], scores[rank < k]

@@ -4,62 +4,72 @@ Vectors are dealt into *cells* around far-apart pivots, and each cell into *bloc
 dense region nor many copies of one vector overload a task. Each block becomes a cover tree. Every block of queries
 first searches one block of data in its own cell, which gives each query a floor under its kth score. Spark then drops
 the pairs of blocks whose roots can't reach the floors, and the remaining pairs descend their two trees together.
+
+Consecutive blocks form a *shelf*, and a task searches one shelf of data for one shelf of queries. So a tree is shuffled
+once for each shelf that needs it, not once for each block.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tripmill.llm.arrays import expand
-from tripmill.llm.cover_tree import CoverTree, DualSearch, farthest_first
+from tripmill.llm.cover_tree import CoverTree, DualSearch, farthest_first, search_forest
 from tripmill.llm.frames import store
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import materialize
 
 # The pivots come from a sample. They decide only how much can be pruned, never the result.
 _PIVOT_SAMPLE = 4096
 _MAX_CELLS = 1024
 
-_TREES = "cell int, block long, centre array<double>, length double, radius double, tree binary"
+_TREES = "cell int, block long, shelf long, centre array<double>, length double, radius double, tree binary"
 
 
-def top_k(queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 4096, leaf_size: int = 256) -> DataFrame:
+def top_k(
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = 10,
+    block_rows: int = 4096,
+    leaf_size: int = 256,
+    shelf_bytes: int = 1 << 25,
+) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. A query never finds its own id, ties go to the smaller id, and
     with fewer than ``k`` candidates all are returned. If both tables hold integers, scores are exact longs that stop at
-    the ends of that type; otherwise they are doubles. ``block_rows`` and ``leaf_size`` never change the result.
+    the ends of that type; otherwise they are doubles. The sizes of blocks, leaves and shelves never change the result.
 
     A row takes no part if its id or vector is null, or if a component is null or not finite. Shorter vectors are
     padded with zeros. Repeated rows count once. Different vectors under one id are separate candidates, and as queries
     they share one ranking. Other columns are ignored, and if either table is empty there are no rows.
     """
-    if min(k, block_rows, leaf_size) < 1:
-        raise ValueError("k, block_rows and leaf_size must be positive")
+    if min(k, block_rows, leaf_size, shelf_bytes) < 1:
+        raise ValueError("k, block_rows, leaf_size and shelf_bytes must be positive")
     whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, data))
     kind = "long" if whole else "double"
     queries, data = store(_usable(queries, kind)), store(_usable(data, kind))
     sample = data.orderBy(F.xxhash64("vec_id")).limit(_PIVOT_SAMPLE).toArrow()["embedding"]
     width = queries.unionByName(data).agg(F.max(F.size("embedding"))).first()[0] or 1
-    pivots = _pivots(_matrix(sample, width), min(_MAX_CELLS, math.ceil(data.count() / block_rows)))
-    query_trees, data_trees = (_trees(rows, pivots, block_rows, leaf_size) for rows in (queries, data))
+    count, cores = data.count(), data.sparkSession.sparkContext.defaultParallelism
+    pivots = _pivots(_matrix(sample, width), min(_MAX_CELLS, math.ceil(count / block_rows)))
+    shelf_rows = max(1, min(shelf_bytes // (8 * width), count // cores))
+    query_trees, data_trees = (_trees(rows, pivots, block_rows, leaf_size, shelf_rows) for rows in (queries, data))
 
     home = data_trees.join(data_trees.groupBy("cell").agg(F.min("block").alias("block")), ["cell", "block"], "semi")
     paired = query_trees.join(home.select("cell", F.col("tree").alias("data")).hint("merge"), "cell", "left")
     floors = F.arrow_udf(lambda trees, homes: _floors(k, trees, homes), "array<double>")
     query_trees = materialize(paired.withColumn("floors", floors("tree", "data")).drop("data"))
 
-    pairs = (
-        _block_pairs(query_trees, data_trees)
-        .join(query_trees.select(F.col("block").alias("query_block"), "tree", "floors").hint("merge"), "query_block")
-        .join(data_trees.select("block", F.col("tree").alias("data")).hint("merge"), "block")
-    )
-    found = pairs.mapInArrow(partial(_search, k), f"query_id long, vec_id long, score {kind}")
+    pairs = store(_block_pairs(query_trees, data_trees))
+    asking = _by_tile(query_trees.select("block", "tree", "floors"), pairs, "query_block")
+    searched = _by_tile(data_trees.select("block", "tree"), pairs, "block")
+    schema = f"query_id long, vec_id long, score {kind}"
+    found = asking.cogroup(searched).applyInArrow(lambda left, right: _search(k, left, right), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -92,8 +102,8 @@ def _pivots(sample: np.ndarray, cells: int) -> np.ndarray:
     return sample[farthest_first(sample, 0, max(cells, 1))[0]]
 
 
-def _trees(vectors: DataFrame, pivots: np.ndarray, block_rows: int, leaf_size: int) -> DataFrame:
-    """One row for each block, with its tree and its root. Blocks are numbered from 0."""
+def _trees(vectors: DataFrame, pivots: np.ndarray, block_rows: int, leaf_size: int, shelf_rows: int) -> DataFrame:
+    """One row for each block, with its shelf, its tree and its root. Blocks are numbered from 0."""
     width = pivots.shape[1]
 
     @F.arrow_udf("int")
@@ -105,19 +115,26 @@ def _trees(vectors: DataFrame, pivots: np.ndarray, block_rows: int, leaf_size: i
         block = block.sort_by("vec_id")
         tree = CoverTree.build(block["vec_id"].to_numpy(), _matrix(block["embedding"], width), leaf_size)
         root = {"centre": [tree.centres(0)], "length": [np.linalg.norm(tree.centres(0))], "radius": tree.radius[:1]}
-        return pa.table({"cell": block["cell"][:1], "block": block["block"][:1], **root, "tree": [tree.to_bytes()]})
+        place = {name: block[name][:1] for name in ("cell", "block", "shelf")}
+        return pa.table({**place, **root, "tree": [tree.to_bytes()]})
 
     placed = store(vectors.withColumn("cell", nearest_pivot("embedding")))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    cells = cells.withColumn("first_block", F.sum("blocks").over(Window.orderBy("cell")) - F.col("blocks"))
-    block = F.col("first_block") + F.pmod(F.xxhash64("vec_id", "embedding"), "blocks")
-    blocks = placed.join(F.broadcast(cells), "cell").select("cell", block.alias("block"), "vec_id", "embedding")
+    earlier = Window.orderBy("cell")
+    cells = placed.groupBy("cell").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / block_rows).alias("blocks"))
+    cells = cells.withColumns({f"{n}_before": F.sum(n).over(earlier) - F.col(n) for n in ("rows", "blocks")})
+    nth = F.pmod(F.xxhash64("vec_id", "embedding"), "blocks")
+    block = (F.col("blocks_before") + nth).alias("block")
+    shelf = F.floor((F.col("rows_before") + F.col("rows") / F.col("blocks") * nth) / shelf_rows).alias("shelf")
+    blocks = placed.join(F.broadcast(cells), "cell").select("cell", block, shelf, "vec_id", "embedding")
     return materialize(blocks.groupBy("block").applyInArrow(build, _TREES))
 
 
 def _block_pairs(query_trees: DataFrame, data_trees: DataFrame) -> DataFrame:
-    """The ``query_block`` and data ``block`` of each pair of roots whose bound reaches the queries' lowest floor."""
-    root = F.struct("centre", "length", "radius")
+    """The ``query_block`` and data ``block`` of each pair of roots whose bound reaches the queries' lowest floor.
+
+    Their ``tile`` stands for their two shelves.
+    """
+    root = F.struct("shelf", "centre", "length", "radius")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(data_trees.agg(F.max("block")).first()[0] or 0)))
     floor = F.array_min("floors").alias("floor")
     roots = query_trees.select(F.col("block").alias("query_block"), root.alias("q"), floor)
@@ -125,7 +142,14 @@ def _block_pairs(query_trees: DataFrame, data_trees: DataFrame) -> DataFrame:
     q, d = F.col("q"), F.col("d")
     product = F.aggregate(F.zip_with(q.centre, d.centre, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     bound = product + (1 + 1e-6) * (q.length + q.radius) * (d.length + d.radius) - q.length * d.length
-    return pairs.where(bound >= F.col("floor")).select("query_block", "block")
+    tile = (F.shiftleft(q.shelf, 32) + d.shelf).alias("tile")
+    return pairs.where(bound >= F.col("floor")).select(tile, "query_block", "block")
+
+
+def _by_tile(trees: DataFrame, pairs: DataFrame, side: str) -> GroupedData:
+    """The trees of one side of the pairs, once for each tile that needs them."""
+    needed = pairs.select("tile", side).distinct().toDF("tile", "block")
+    return trees.join(broadcast_if_small(needed), "block").groupBy("tile")
 
 
 def _floors(k: int, query_trees: pa.Array, data_trees: pa.Array) -> pa.Array:
@@ -141,9 +165,11 @@ def _floors(k: int, query_trees: pa.Array, data_trees: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.float64()))
 
 
-def _search(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stored_queries, floors, stored_data in zip(batch["tree"], batch["floors"], batch["data"]):
-            queries, data = CoverTree.from_bytes(stored_queries.as_py()), CoverTree.from_bytes(stored_data.as_py())
-            for query, ids, scores in DualSearch(queries, data, k, floors.values.to_numpy()).results():
-                yield pa.record_batch({"query_id": queries.ids[query], "vec_id": ids, "score": scores})
+def _search(k: int, query_trees: pa.Table, data_trees: pa.Table) -> pa.Table:
+    """Each query's best hits in one tile."""
+    forest, found = [CoverTree.from_bytes(stored.as_py()) for stored in data_trees["tree"]], []
+    for stored, floors in zip(query_trees["tree"], query_trees["floors"]):
+        queries = CoverTree.from_bytes(stored.as_py())
+        query, ids, scores = search_forest(queries, forest, k, floors.values.to_numpy())
+        found.append(pa.table({"query_id": queries.ids[query], "vec_id": ids, "score": scores}))
+    return pa.concat_tables(found)
