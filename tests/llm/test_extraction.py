@@ -36,6 +36,11 @@ def texts_of(markup):
         ("<header>a</header><article><header><h1>b</h1></header>c<footer>d</footer></article>", ["b", "c"]),
         ("<div id=userComments><article>a</article></div><div class='shadow has-sidebar'>b</div>", ["b"]),
         ("<form><nav>a</nav><main>b<form>c</form></main></form><div role=banner>d</div>", ["b"]),
+        ("<form><nav>a</nav><div><h1>b</h1>the story</div></form>", ["b", "the story"]),
+        ("<div class=content-sidebar-wrap><h1>a</h1>the story<div class=sidebar>b</div></div>", ["a", "the story"]),
+        ("<nav>a</nav><form><h1>Sign in</h1>to read on</form>", []),
+        ("<div class=sidebar><h1>a</h1><nav>b</nav></div>the story", ["the story"]),
+        ("<header><h1>the site</h1><nav>a</nav></header>", []),
         ("<h2 id=comments-in-python>a</h2><p class=cookie-notice>b", ["a"]),
         ("<div>a</div><div><article><h1>b</h1><div>c</div></article></div>", ["b", "c"]),
         ("<div>the story</div><article><h1>a</h1></article>", ["the story", "a"]),

@@ -1,6 +1,7 @@
 """Read a page's HTML, however broken, into its layout elements and its blocks of text."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -43,6 +44,9 @@ _FURNITURE_WORDS = frozenset(
     "subscribe".split()
 )
 
+# Some site generators put these marks on an element around the whole page.
+_WRAPPER_CUES = frozenset({"form", "sidebar"})
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:({'|'.join(_RAW_TEXT)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
@@ -68,6 +72,7 @@ class Element:
     parent: "Element | None" = None
     depth: int = 0
     furniture: bool = False
+    may_wrap: bool = False
     is_article: bool = False
     in_article: bool = False
     style: list[str] = field(default_factory=list)
@@ -96,6 +101,7 @@ class Page:
         self._depths: dict[str, list[int]] = {}
         self._text: list[str] = []
         self._main: list[Element] = []
+        self._headed: list[Element] = []
         self._has_headline = False
 
         position = 0
@@ -119,6 +125,8 @@ class Page:
         for main in self._main:
             for element in main.lineage():
                 element.furniture = False
+        for element in self._undeclared_wrappers():
+            element.furniture = False
         for element in self.elements[1:]:
             element.furniture |= element.parent.furniture
 
@@ -128,6 +136,19 @@ class Page:
             for element in self.elements:
                 element.furniture |= not element.in_article and element.node not in around
 
+    def _undeclared_wrappers(self) -> list[Element]:
+        """Where no article is declared, a wrapper is known by holding a headline, other furniture and most text."""
+        suspects = [element for headed in self._headed for element in headed.lineage() if element.may_wrap]
+        if self._main or not suspects:
+            return []
+        sizes, marks = Counter(), Counter()
+        for element, text in self.blocks:
+            sizes[element.node] += len(text)
+        for element in reversed(self.elements[1:]):
+            sizes[element.parent.node] += sizes[element.node]
+            marks[element.parent.node] += marks[element.node] + element.furniture
+        return [each for each in suspects if marks[each.node] and 2 * sizes[each.node] > sizes[self.elements[0].node]]
+
     def _add_text(self, text: str) -> None:
         if text and self._open[-1].tag == "head" and not text.isspace():
             self._end("head")
@@ -190,6 +211,8 @@ class Page:
         if tag == "h1" and parent.in_article and not self._has_headline:
             self._has_headline = True
             self._main.append(parent)
+        elif tag == "h1":
+            self._headed.append(parent)
         if label in _FLOW:
             return parent
 
@@ -199,6 +222,7 @@ class Page:
             return parent
         parent.children[label] = nth = parent.children.get(label, 0) + 1
         element = Element(stable_hash(f"{parent.node} {label} {nth}"), label, parent, parent.depth + 1, furniture)
+        element.may_wrap = furniture and cues <= _WRAPPER_CUES
         element.is_article = not {"article", "main"}.isdisjoint((tag, role))
         element.in_article = element.is_article or parent.in_article
         self.elements.append(element)
