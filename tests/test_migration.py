@@ -1,10 +1,12 @@
 import math
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tests.trips import deliver, odd_trips, trip
+from tests.compare import assert_same_rows, tuples
+from tests.trips import deliver, frame, odd_trips, spoil_partition, trip
 from tripmill.plans import increments
 from tripmill.plans.full_run import run_all
 from tripmill.plans.migration import MigrationError, changed_rows, migrate
@@ -49,6 +51,52 @@ def test_a_move_leaves_nothing_for_the_next_update(lake, uploads):
     assert increments.update_silver(lake).touched_dates == []
 
 
+def test_a_move_goes_back_to_neither_the_old_nor_the_new_files(spark, lake):
+    lake.bronze.replace(frame(spark, [trip(), trip(), trip(None, total_amount=math.nan)]), ["VendorID"])
+    write_files = Table.write_files
+
+    def copy_and_spoil_the_originals(self, *arguments):
+        originals = list(Path(self.location.removeprefix("file:")).glob("*/VendorID=1/part-*"))
+        folders = write_files(self, *arguments)
+        assert originals
+        for file in originals:
+            file.write_bytes(bytes(file.stat().st_size))
+        return folders
+
+    with mock.patch.object(Table, "write_files", copy_and_spoil_the_originals):
+        summary = migrate(lake.with_settings(table_format="orc"))
+    spoil_partition(lake.bronze, "VendorID=1")
+    assert tuples(summary) == [("bronze", "orc", 3, 40.0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("totals", "amount"),
+    [([], None), ([None, None, math.nan], None), ([2.5, 2.5, -0.0, None, math.nan, -math.inf], 5.0)],
+    ids=["empty", "no number", "odd"],
+)
+@pytest.mark.parametrize("partition_by", [[], ["zone"]], ids=["whole", "partitioned"])
+def test_a_move_and_its_rerun_describe_a_table_alike(spark, lake, totals, amount, partition_by):
+    rows = spark.createDataFrame([(None, None, total) for total in totals], "zone int, `a.b` int, total_amount double")
+    lake.bronze.replace(rows, partition_by)
+    moved, rerun = (migrate(lake.with_settings(table_format="orc")) for _ in range(2))
+    assert tuples(moved) == [("bronze", "orc", len(totals), amount, 0)]
+    assert_same_rows(rerun, moved)
+
+
+@pytest.mark.parametrize(
+    ("spoil", "changed"),
+    [(lambda rows: rows.fillna(0.0), 2), (lambda rows: rows.dropna(), 1), (lambda rows: rows.where(F.lit(False)), 3)],
+    ids=["value", "row", "all rows"],
+)
+def test_a_faulty_copy_is_refused_with_the_count_of_its_changes(spark, lake, spoil, changed):
+    lake.bronze.replace(frame(spark, [trip(), trip(), trip(tip_amount=None)]))
+    write_files = Table.write_files
+    faulty = mock.patch.object(Table, "write_files", lambda self, rows, *place: write_files(self, spoil(rows), *place))
+    with faulty, pytest.raises(MigrationError, match=f"lose or gain {changed} row"):
+        migrate(lake.with_settings(table_format="orc"))
+    assert (lake.bronze.published().file_format, lake.bronze.read().count()) == ("parquet", 3)
+
+
 @pytest.mark.parametrize(
     ("new", "changed"),
     [([(math.nan, 2.0), (None, 1.0)], 0), ([(1.0, None), (math.nan, 2.0)], 2), ([(None, 1.0)] * 3, 3), ([], 2)],

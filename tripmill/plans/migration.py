@@ -1,10 +1,11 @@
 """Move the published tables to another file format, under their own names and without changing a row."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
@@ -27,15 +28,21 @@ def migrate(lake: Lakehouse) -> DataFrame:
 
     Readers are switched to a table's new files only if these hold the same rows, so a failed move leaves the earlier
     table in place, and a rerun moves only what is left. The analysts' questions must get the same answers as before.
+
+    A move reads the old files once, taking their checksums as it copies them. It reads the new files once as well,
+    for both their checksums and their description.
     """
     tables = {role: lake.table(name) for role, name in asdict(lake.settings.tables).items()}
     tables = {role: table for role, table in tables.items() if table.release()}
     if not tables:
         raise LookupError(f"No table has been published in {lake.warehouse}")
-    answers, renumbered, differences = _answers(lake), {}, dict.fromkeys(tables, 0)
+    answers, renumbered, read_back, differences = _answers(lake), {}, {}, dict.fromkeys(tables, 0)
 
-    def require_same(role: str, old: DataFrame, new: DataFrame) -> None:
-        differences[role] = changed_rows(old, new)
+    def require_same(role: str, old: DataFrame, copied: Observation, new: DataFrame) -> None:
+        stored = read_back[role] = new.agg(_checksums(old.columns), *_totals(new.columns)).first()
+        # Spark may observe nothing in a write without rows.
+        checksums = (copied.get["checksums"], stored.checksums) if stored.row_count else None
+        differences[role] = changed_rows(old, new, checksums)
         if differences[role]:
             raise MigrationError(f"{tables[role].name} would lose or gain {differences[role]} row(s)")
 
@@ -45,43 +52,64 @@ def migrate(lake: Lakehouse) -> DataFrame:
             # A table that was up to date with the one before it stays so, and the next update has nothing to redo.
             notes = release.properties
             notes = notes | {name: new for name, (old, new) in renumbered.items() if notes.get(name) == old}
-            rows = table.read()
-            table.replace(rows, release.partition_by, notes, check=partial(require_same, role, rows))
+            rows, copied = table.read(), Observation()
+            observed = rows.observe(copied, _checksums(rows.columns))
+            table.replace(observed, release.partition_by, notes, check=partial(require_same, role, rows, copied))
             renumbered[f"{role}_release"] = release.number, table.release_number()
             log.info("Moved %s from %s to %s", table.name, release.file_format, table.file_format)
     if _answers(lake) != answers:
         raise MigrationError("The Gold tables no longer give the same answers")
-    return reduce(DataFrame.unionByName, (_summary(role, tables[role], differences[role]) for role in tables))
+    summaries = (_summary(role, table, differences[role], read_back.get(role)) for role, table in tables.items())
+    return reduce(DataFrame.unionByName, summaries)
+
 
+def changed_rows(old: DataFrame, new: DataFrame, checksums: tuple[list, list] | None = None) -> int:
+    """The rows lost plus the rows gained. Rows are shuffled to count them only if 128 bits of checksums differ.
 
-def changed_rows(old: DataFrame, new: DataFrame) -> int:
-    """The rows lost plus the rows gained. Rows are shuffled to count them only if 128 bits of checksums differ."""
+    A caller that already has the ``checksums`` of both sides saves reading them again.
+    """
+    before, after = checksums or (side.agg(_checksums(old.columns)).first().checksums for side in (old, new))
+    if before == after:
+        return 0
     columns = list(map(quoted, old.columns))
     sides = old.select(F.struct(*columns).alias("row"), F.lit(1).alias("sign"))
     sides = sides.union(new.select(F.struct(*columns), F.lit(-1)))
-    # A hash passes over nulls, so it must be told where they are.
-    nulls = [F.col("row")[name].isNull() for name in old.columns]
-    checksums = (F.sum(F.xxhash64(F.lit(seed), "row", *nulls).cast("decimal(20)") * F.col("sign")) for seed in (0, 1))
-    if not any(sides.agg(*checksums).first()):
-        return 0
     return sides.groupBy("row").agg(F.abs(F.sum("sign")).alias("changed")).agg(F.sum("changed")).first()[0]
 
 
+def _checksums(names: Sequence[str]) -> Column:
+    """Two sums of the rows' hashes, which the order of the rows does not change."""
+    columns = [F.col(quoted(name)) for name in names]
+    # A hash passes over nulls, so it must be told where they are.
+    nulls = [column.isNull() for column in columns]
+    hashes = (F.xxhash64(F.lit(seed), *columns, *nulls) for seed in (0, 1))
+    return F.array(*(F.sum(value.cast("decimal(20)")) for value in hashes)).alias("checksums")
+
+
 def _answers(lake: Lakehouse) -> list[str]:
     """The answers as text, in which NaN equals itself. They have a row for each month or hour."""
     questions = ((lake.monthly_amount, mean_amount_by_month), (lake.hourly_passengers, mean_passengers_by_hour))
     return [repr(ask(lake).collect()) for table, ask in questions if table.release()]
 
 
-def _summary(role: str, table: Table, changed: int) -> DataFrame:
-    rows = table.read()
+def _totals(names: Sequence[str]) -> tuple[Column, Column]:
     amount = F.lit(None).cast("double")
-    if "total_amount" in rows.columns:
+    if "total_amount" in names:
         amount = F.round(F.sum(F.when(is_finite("total_amount"), F.col("total_amount"))), 2)
-    return rows.agg(
+    return F.count("*").alias("row_count"), amount.alias("amount")
+
+
+def _summary(role: str, table: Table, changed: int, read_back: Row | None) -> DataFrame:
+    """Describe a table. It is read only if no move has just ``read_back`` its totals."""
+    if read_back:
+        totals = table.spark.sql("SELECT ? AS row_count, ? AS amount", [read_back.row_count, read_back.amount])
+    else:
+        rows = table.read()
+        totals = rows.agg(*_totals(rows.columns))
+    return totals.select(
         F.lit(_LABELS.get(role, role)).alias("table_name"),
         F.lit(table.published().file_format).alias("stored_format"),
-        F.count("*").alias("row_count"),
-        amount.alias("amount"),
+        F.col("row_count").cast("long"),
+        F.col("amount").cast("double"),
         F.lit(changed).cast("long").alias("changed_rows"),
     )
