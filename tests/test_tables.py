@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from fnmatch import fnmatch
 from itertools import count
 from unittest import mock
@@ -200,6 +200,33 @@ def test_a_large_partition_is_compacted_into_several_files_and_only_once(spark,
     assert_same_rows(table.read(), before)
 
 
+def test_each_task_of_a_compaction_holds_one_partition(spark, lake):
+    dates = [None, *(MONDAY + timedelta(later) for later in range(2 * spark.sparkContext.defaultParallelism))]
+    load = days(spark, *((day, trips) for day in dates for trips in (1, 1, None)))
+    for _ in range(2):
+        lake.silver.append(load, ["day"])
+    with mock.patch.object(Table, "write_files", autospec=True, side_effect=Table.write_files) as write_files:
+        compact(lake.silver)
+    placed = set(tuples(write_files.call_args.args[1].select(F.spark_partition_id(), "day")))
+    assert len({task for task, _ in placed}) == len(placed) == len(dates)
+    assert_same_rows(lake.silver.read(), load.union(load))
+
+
+def test_a_large_partition_and_its_small_neighbours_each_get_the_files_that_they_need(spark, table):
+    table.append(spark.range(0, 40_000, 1, 20).select(F.lit(MONDAY).alias("day"), F.xxhash64("id").alias("trips")))
+    table.append(days(spark, (TUESDAY, None), (None, 3)))
+    before = table.read().toArrow()
+    compact(table, target_bytes=stored_files(table)["2023-01-02",].size_bytes // 10 + 1)
+    files = {day: stored.count for (day,), stored in stored_files(table).items()}
+    assert files == {"2023-01-02": 10, "2023-01-03": 1, None: 1}
+    assert_same_rows(table.read(), before)
+
+
+def test_an_empty_table_needs_no_compaction(spark, lake):
+    lake.silver.replace(days(spark), ["day"])
+    assert (compact(lake.silver), lake.silver.release_number()) == ([], 1)
+
+
 def test_a_table_without_partitions_can_be_compacted(spark, lake):
     for trips in (1, 2):
         lake.silver.append(days(spark, (MONDAY, trips)))

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,15 +64,19 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
 
 
 def _in_files(rows: DataFrame, partition_by: list[str], wanted: dict[Partition, int]) -> DataFrame:
-    """The rows of these partitions, each dealt out to no more tasks than it should have files."""
+    """The rows of these partitions, dealt out to one task for each file that they should have.
+
+    A task with rows of one partition streams them to its file. One with several would hold and sort them all first.
+    """
     columns = [rows[quoted(name)] for name in rows.columns]
     partition = F.array(*(rows[quoted(name)].cast("string") for name in partition_by))
-    plan = pa.table({"partition": pa.array(wanted, pa.list_(pa.string())), "files": list(wanted.values())})
+    files = list(wanted.values())
+    *first_tasks, tasks = accumulate(files, initial=0)
+    plan = pa.table({"partition": pa.array(wanted, pa.list_(pa.string())), "files": files, "first_task": first_tasks})
     plan = sized_for_join(rows.sparkSession.createDataFrame(plan), len(wanted))
     chosen = rows.where(partition.isin([F.array(*map(F.lit, values)) for values in wanted]))
-    piece = F.pmod(F.xxhash64(*columns), plan["files"])
-    tasks = sum(wanted.values()) - max(len(wanted) - rows.sparkSession.sparkContext.defaultParallelism, 0)
-    return chosen.join(plan, partition == plan["partition"]).repartition(tasks, partition, piece).select(*columns)
+    task = (plan["first_task"] + F.pmod(F.xxhash64(*columns), plan["files"])).cast("int")
+    return chosen.join(plan, partition == plan["partition"]).repartitionById(tasks, task).select(*columns)
 
 
 def unused_folders(table: Table) -> list[str]:
