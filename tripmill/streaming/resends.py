Drop resent trips in the shuffle that gathers their dates

Symptom: stream_drop_resent_trips shuffled nearly seven times the bytes that it read.
Evidence: On 3,000,000 trips (0.06 GB), whole records were shuffled to drop copies (199 MB) and again to gather dates for writing (206 MB), both times with a hash that does not compress.
Fix: Shuffle records once, by date and without the hash, and drop new and stored copies there. A count of the batch sets the number of partitions, cuts busy dates into pieces and finds dates flooded by one record, which are still collapsed first. The added broadcast has one row per date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 592 s, shuffle 4.20 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.86 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 2182 -> 2242 s, shuffle 25.19 -> 10.20 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 11.33 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 644 -> 593 s, shuffle 4.18 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.85 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -1,23 +1,35 @@
 """A feed in which each trip record comes once, however much later it is sent again.
 
 Without a time limit on copies, ``dropDuplicates`` would hold every record ever seen in its state store, and send all
-copies of one record to one task. Here the output table is the memory. Each batch collapses its own copies before the
-shuffle, and looks its hashes up among those stored for its own pickup dates. Whole records are read and compared only
-on the dates where a hash is known.
+copies of one record to one task. Here the output table is the memory. Each batch looks its hashes up among those
+stored for its own pickup dates. Whole records are read and compared only on the dates where a hash is known.
+
+Copies have the same date and hash, so they meet in the shuffle that gathers the dates for writing. Spark can't split a
+busy date in that shuffle without parting copies, so each batch is counted first and its busy dates are cut by hash.
 """
 
+import math
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.times import date_of
 from tripmill.lakehouse import Lakehouse
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, sized_for_join
 from tripmill.schema import PICKUP, SOURCE_COLUMNS
+from tripmill.session import overriding
 from tripmill.sources.tables import clustered
 from tripmill.streaming.feeds import BACKLOG, Pace, drain, start, trip_feed
 
-_DATE, _HASH = "pickup_date", "record_hash"
+_DATE, _HASH, _PIECE = "pickup_date", "record_hash", "piece"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# What a record takes in a task's memory: eight bytes for each column, and a few words for its keys and bookkeeping.
+_RECORD_BYTES = 8 * (len(SOURCE_COLUMNS) + 6)
+_HASH_BUCKETS = 16
 
 
 def drop_resends(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> StreamingQuery:
@@ -29,8 +41,13 @@ def drop_resends(lake: Lakehouse, feed_path: str, pace: Pace = BACKLOG) -> Strea
     records = trip_feed(lake.spark, feed_path, pace).select(*SOURCE_COLUMNS, *keys)
 
     def append_unseen(batch: DataFrame, note: dict) -> None:
-        fresh = unseen(batch, table.read()) if table.release() else batch.distinct()
-        table.append(clustered(fresh, [_DATE]), [_DATE], note)
+        spark, days = batch.sparkSession, _sized_days(batch)
+        batch = _collapse_floods(batch, days)
+        fresh = unseen(batch, table.read(), days) if table.release() else _gathered(batch, days).distinct()
+        # With two partitions for each full piece, few pieces fall together. Spark merges the small partitions.
+        partitions = max(math.ceil(2 * sum(days["pieces"].to_pylist())), int(spark.conf.get(_PARTITIONS)))
+        with overriding(spark, {_PARTITIONS: partitions}):
+            table.append(fresh.select(*SOURCE_COLUMNS, *keys), [_DATE], note)
 
     return start(records, table, append_unseen, pace)
 
@@ -41,13 +58,56 @@ def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(lake.settings.tables.unique_trips).read().drop(_DATE, _HASH)
 
 
-def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct records of a batch that are not stored yet."""
+def unseen(batch: DataFrame, stored: DataFrame, days: pa.Table) -> DataFrame:
+    """The distinct records of a batch that are not stored yet, gathered by the pieces of its ``days``."""
     arriving = broadcast_if_small(batch.select(_DATE, _HASH).distinct())
     hits = broadcast_if_small(stored.where(_on_dates_of(arriving)).select(_DATE, _HASH).join(arriving, _HASH, "semi"))
-    record = F.struct(*SOURCE_COLUMNS)
-    suspects = stored.where(_on_dates_of(hits)).join(hits, _HASH, "semi").select(record.alias("seen"))
-    return batch.distinct().join(suspects, record == F.col("seen"), "anti")
+    suspects = stored.where(_on_dates_of(hits)).join(hits, _HASH, "semi")
+    sides = batch.withColumn("is_new", F.lit(True)).unionByName(suspects.withColumn("is_new", F.lit(False)))
+    records = _gathered(sides, days).groupBy(*SOURCE_COLUMNS, _DATE, _PIECE)
+    return records.agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
+def _sized_days(batch: DataFrame) -> pa.Table:
+    """For each pickup ``day``, how many ``pieces`` its rows fill, and whether it is ``flooded`` with copies.
+
+    Distinct records spread evenly over buckets of their hashes. A bucket that is a whole piece fuller than its share
+    holds that many copies.
+    """
+    piece_rows = _advised_task_bytes(batch.sparkSession) / _RECORD_BYTES
+    buckets = batch.groupBy(_day().alias("day"), F.pmod(_HASH, F.lit(_HASH_BUCKETS))).count()
+    rows, fullest = F.sum("count"), F.max("count")
+    flooded = fullest - rows / _HASH_BUCKETS > piece_rows
+    return buckets.groupBy("day").agg((rows / piece_rows).alias("pieces"), flooded.alias("flooded")).toArrow()
+
+
+def _collapse_floods(batch: DataFrame, days: pa.Table) -> DataFrame:
+    """Drop the copies of flooded days where they lie, so that a record repeated without end overloads no task."""
+    if not (flooded := days.filter(days["flooded"])["day"].to_pylist()):
+        return batch
+    is_flooded = _day().isin(flooded)
+    return batch.where(~is_flooded).union(batch.where(is_flooded).distinct())
+
+
+def _gathered(rows: DataFrame, days: pa.Table) -> DataFrame:
+    """Gather rows by date and piece, so that a grouping with both needs no shuffle of its own.
+
+    Hashes don't compress, so they are left behind and taken again for the write.
+    """
+    sizes = sized_for_join(rows.sparkSession.createDataFrame(days), len(days))
+    placed = rows.join(sizes, _day() == sizes["day"]).withColumn(_PIECE, F.pmod(_HASH, F.ceil(sizes["pieces"])))
+    return clustered(placed.drop(_HASH, *sizes.columns), [_DATE, _PIECE])
+
+
+def _day() -> Column:
+    """The pickup date as a number. A missing date gets one that no other has."""
+    return F.coalesce(F.unix_date(_DATE), F.lit(-(2**31)))
+
+
+def _advised_task_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _on_dates_of(rows: DataFrame) -> Column:
